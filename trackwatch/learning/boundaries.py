@@ -43,7 +43,7 @@ def redraw_sectors(positions: DataFrame, sectors: DataFrame) -> DataFrame:
     octagon around its traffic. Sectors without traffic keep their shape.
     """
     points = positions.where(has_valid_coordinates()).select("longitude", "latitude")
-    claims = SectorIndex(sectors).with_sectors(points).selectExpr("posexplode(sectors.code) AS (rank, code)")
+    claims = SectorIndex(sectors).with_sectors(points).selectExpr("posexplode(sectors) AS (rank, code)")
     loads = claims.groupBy("code").agg(F.count_if(F.col("rank") == 0).alias("positions_before"))
     busy = with_rank(sector_extents(sectors).join(loads, "code"), ["label_longitude", "code"], "rank")
 

@@ -3,64 +3,23 @@
 Degrees are taken as planar. A sector contains a point that lies inside its outline, outside its holes
 and on none of its edges; the inside of a ring follows the even-odd rule.
 
-Sectors are cut along a grid, with one row per cell. A point therefore meets exactly one row, in an
-equi-join, and nothing has to be grouped afterwards. Most cells lie wholly inside or outside a ring and
-are settled in advance. The others keep just the edges that a ray from the cell eastwards can meet.
+Sectors are cut along a grid, with one row per cell (see ``sector_grid``). A point therefore meets
+exactly one row, in an equi-join, and nothing has to be grouped afterwards.
 """
 
 from __future__ import annotations
 
-import math
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackwatch.functions.geo import has_valid_coordinates
+from trackwatch.operators import sector_grid
+from trackwatch.operators.sector_grid import Grid
 from trackwatch.session import checkpoint
 
-BROADCAST_BYTES = 64 * 2**20
-
-# Powers of two, finest first, so that dividing a coordinate by the size never rounds.
-_CELL_SIZES = (0.125, 0.25, 0.5, 1.0, 2.0)
-# Upper bounds on the bytes that a sector and an edge add to a cell's row, apart from their text.
-_SECTOR_BYTES, _EDGE_BYTES = 96, 80
-_SALTS = 16
-_CELL = ["_cell_x", "_cell_y"]
-
-_RING_EDGES = """
-    transform(rings, (ring, number) -> struct(
-        number > 0 AS hole,
-        transform(slice(ring, 2, size(ring)), (p, i) ->
-            struct(ring[i].x AS x0, ring[i].y AS y0, p.x AS x1, p.y AS y1)) AS edges))
-"""
-_SIDE = "((e.x1 - e.x0) * (latitude - e.y0) - (longitude - e.x0) * (e.y1 - e.y0))"
-# Each edge gives -1 if the ray crosses it, 0 if the point lies on it, and 1 otherwise. The product
-# over a ring is then -1 inside it, 1 outside it and 0 on its boundary.
-_CONTAINING = f"""
-    filter(_sectors, sector -> forall(sector.rings, ring ->
-        aggregate(ring.edges, 1d, (product, e) -> product * CASE
-            WHEN (e.y0 > latitude) != (e.y1 > latitude) THEN sign({_SIDE}) * sign(e.y0 - e.y1)
-            WHEN latitude = greatest(e.y0, e.y1) AND {_SIDE} = 0
-                 AND longitude >= least(e.x0, e.x1) AND longitude <= greatest(e.x0, e.x1) THEN 0d
-            ELSE 1d END) = if(ring.hole, 1d, -1d)))
-"""
-
-
-def _clamped(degrees: str) -> str:
-    """Coordinates beyond the globe share the outermost cells, which bounds the grid."""
-    return f"least(greatest({degrees}, -180d), 180d)"
-
-
-def _cell(degrees: str, size: float) -> str:
-    return f"floor({_clamped(degrees)} / {size}d)"
-
-
-def _edge_distance(x: str, y: str) -> str:
-    """The distance from a point to the edge ``e``, which leads from x0, y0 by dx, dy."""
-    along = f"try_divide(({x} - e.x0) * e.dx + ({y} - e.y0) * e.dy, e.dx * e.dx + e.dy * e.dy)"
-    held = f"least(greatest({along}, 0d), 1d)"
-    return f"sqrt(pow({x} - (e.x0 + {held} * e.dx), 2) + pow({y} - (e.y0 + {held} * e.dy), 2))"
+BROADCAST_BYTES = 128 * 2**20
 
 
 def with_extents(sectors: DataFrame) -> DataFrame:
@@ -88,7 +47,7 @@ class SectorIndex:
     """
 
     def __init__(self, sectors: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> None:
-        self._shapes = with_extents(sectors).where("west IS NOT NULL").withColumn("rings", F.expr(_RING_EDGES))
+        self._shapes = sector_grid.with_edges(with_extents(sectors).where("west IS NOT NULL"))
         self._broadcast_bytes = broadcast_bytes
 
     def prepared(self) -> SectorIndex:
@@ -96,20 +55,18 @@ class SectorIndex:
         self._cells = checkpoint(self._cells)
         return self
 
-    def with_sectors(self, points: DataFrame) -> DataFrame:
-        """Add ``sectors``: id, code and name of all that contain the point, lowest id first."""
-        found = f"coalesce(transform({_CONTAINING}, s -> struct(s.id, s.code, s.name)), array())"
-        joined = self._join(points, self._cells, *self._grid)
-        return joined.withColumn("sectors", F.expr(f"explode(array({found}))")).drop("_sectors")
-
     def classify(self, points: DataFrame) -> DataFrame:
         """Add ``sector_code`` and ``sector_name`` of the containing sector with the lowest id, if any."""
-        winner = {"sector_code": F.expr("get(sectors, 0).code"), "sector_name": F.expr("get(sectors, 0).name")}
-        return self.with_sectors(points).withColumns(winner).drop("sectors")
+        winner = (F.expr(f"get(_found, 0).{name} AS sector_{name}") for name in ("code", "name"))
+        return self._containing(points).select(*points.columns, *winner)
+
+    def with_sectors(self, points: DataFrame) -> DataFrame:
+        """Add ``sectors``: the codes of all that contain the point, lowest id first."""
+        return self._containing(points).select(*points.columns, F.expr("coalesce(_found.code, array()) AS sectors"))
 
     def memberships(self, points: DataFrame) -> DataFrame:
         """One row per point and sector that contains it, whatever its priority, with ``sector_code``."""
-        return self.with_sectors(points).withColumn("sector_code", F.explode("sectors.code")).drop("sectors")
+        return self._containing(points).select(*points.columns, F.explode("_found.code").alias("sector_code"))
 
     def nearest(self, points: DataFrame, reach: float = 0.25) -> DataFrame:
         """For valid points in no sector, the sector whose boundary is closest, within ``reach`` degrees.
@@ -117,93 +74,23 @@ class SectorIndex:
         ``distance_degrees`` is rounded to six decimals, and the lowest id wins a tie.
         """
         margin = reach + 1e-6
-        size, small = self._choose_grid(f"""
-            aggregate(flatten(rings.edges), 0d, (cells, e) -> cells
-                + (least(abs(e.x1 - e.x0) + {2 * margin}, 360) / size + 2)
-                * (least(abs(e.y1 - e.y0) + {2 * margin}, 360) / size + 2))
-            * ({_EDGE_BYTES} + octet_length(code))""")
+        grid = Grid.fitting(sector_grid.boundary_footprint(self._shapes, margin), self._broadcast_bytes)
         outside = self.with_sectors(points.where(has_valid_coordinates())).where("size(sectors) = 0")
-        rounded = f"floor({_edge_distance('longitude', 'latitude')} * 1e6 + 0.5) / 1e6"
-        closest = F.expr(f"array_min(transform(_edges, e -> struct({rounded} AS distance, e.id, e.code)))")
-        joined = self._join(outside.drop("sectors"), self._edges_near_cells(size, margin), size, small)
-        in_reach = F.col("_closest.distance") <= reach
-        return joined.withColumn("_closest", closest).select(
+        closest = sector_grid.closest_edge(grid.join(outside, sector_grid.boundary_cells(self._shapes, grid, margin)))
+        in_reach = F.col("_distance") <= reach
+        return closest.select(
             *points.columns,
-            F.when(in_reach, F.col("_closest.code")).alias("sector_code"),
-            F.when(in_reach, F.col("_closest.distance")).alias("distance_degrees"),
+            F.when(in_reach, F.col("_code")).alias("sector_code"),
+            F.when(in_reach, F.col("_distance")).alias("distance_degrees"),
         )
 
-    def _choose_grid(self, sector_bytes: str) -> tuple[float, bool]:
-        """A cell size, and whether it fits a broadcast, given a bound on one sector's bytes at ``size``."""
-        sizes = self._shapes.withColumn("size", F.explode(F.lit(list(_CELL_SIZES))))
-        totals = sizes.groupBy("size").agg(F.sum(F.expr(sector_bytes))).collect()
-        fitting = [size for size, total in totals if total <= self._broadcast_bytes]
-        return min(fitting, default=_CELL_SIZES[0]), bool(fitting or not totals)
-
     @cached_property
-    def _grid(self) -> tuple[float, bool]:
-        return self._choose_grid(f"""
-            (least(east - west, 360) / size + 2) * (
-                (least(north - south, 360) / size + 2)
-                    * ({_SECTOR_BYTES} * size(rings) + octet_length(concat_ws('', code, name)))
-                + {_EDGE_BYTES} * aggregate(flatten(rings.edges), 0d, (copies, e) ->
-                    copies + least(abs(e.y1 - e.y0), 360) / size + 2))""")
+    def _grid(self) -> Grid:
+        return Grid.fitting(sector_grid.containment_footprint(self._shapes), self._broadcast_bytes)
 
     @cached_property
     def _cells(self) -> DataFrame:
-        """Per cell, the sectors that reach into it, each with the rings that are still undecided there."""
-        size, _ = self._grid
-
-        def edges_where(condition: str):
-            return F.expr(f"transform(rings, r -> struct(r.hole, filter(r.edges, e -> {condition}) AS edges))")
-
-        lowest, highest = _cell("least(e.y0, e.y1)", size), _cell("greatest(e.y0, e.y1)", size)
-        touches_cell = f"exists(r.edges, e -> {_cell('least(e.x0, e.x1)', size)} <= _cell_x)"
-        crossings = f"size(filter(r.edges, e -> (e.y0 > _cell_y * {size}d) != (e.y1 > _cell_y * {size}d)))"
-        return (
-            self._shapes.withColumn("_cell_y", self._cells_between("south", "north", size))
-            .withColumn("rings", edges_where(f"{lowest} <= _cell_y AND {highest} >= _cell_y"))
-            .withColumn("_cell_x", self._cells_between("west", "east", size))
-            .withColumn("rings", edges_where(f"{_cell('greatest(e.x0, e.x1)', size)} >= _cell_x"))
-            .where(f"forall(rings, r -> {touches_cell} OR ({crossings} % 2 = 0) = r.hole)")
-            .withColumn("rings", F.expr(f"filter(rings, r -> {touches_cell})"))
-            .groupBy(*_CELL)
-            .agg(F.sort_array(F.collect_list(F.struct("id", "code", "name", "rings"))).alias("_sectors"))
-        )
-
-    def _edges_near_cells(self, size: float, reach: float) -> DataFrame:
-        """Per cell, the edges that can be the closest one within ``reach`` for some point of it."""
-        edges = self._shapes.select("id", "code", F.expr("inline(flatten(rings.edges))"))
-        centre_distance = _edge_distance(f"(_cell_x + 0.5d) * {size}d", f"(_cell_y + 0.5d) * {size}d")
-        radius = size / math.sqrt(2) + 1e-6
-        for axis in "xy":
-            low, high = f"least({axis}0, {axis}1) - {reach}d", f"greatest({axis}0, {axis}1) + {reach}d"
-            edges = edges.withColumn(f"_cell_{axis}", self._cells_between(low, high, size))
-        return (
-            edges.select(*_CELL, F.expr("struct(id, code, x0, y0, x1 - x0 AS dx, y1 - y0 AS dy) AS e"))
-            .withColumn("distance", F.expr(centre_distance))
-            .where(F.col("distance") <= reach + radius)
-            .withColumn("best", F.min("distance").over(Window.partitionBy(*_CELL)))
-            .where(F.col("distance") <= F.col("best") + 2 * radius)
-            .groupBy(*_CELL)
-            .agg(F.collect_list("e").alias("_edges"))
-        )
+        return sector_grid.containment_cells(self._shapes, self._grid)
 
-    @staticmethod
-    def _cells_between(low: str, high: str, size: float):
-        return F.expr(f"explode(sequence({_cell(low, size)}, {_cell(high, size)}))")
-
-    @staticmethod
-    def _join(points: DataFrame, cells: DataFrame, size: float, small: bool) -> DataFrame:
-        finite = "abs(longitude) < double('inf') AND abs(latitude) < double('inf')"
-        placed = points.selectExpr(
-            "*",
-            f"if({finite}, {_cell('longitude', size)}, NULL) AS _cell_x",
-            f"{_cell('latitude', size)} AS _cell_y",
-        )
-        if small:
-            return placed.join(F.broadcast(cells), _CELL, "left").drop(*_CELL)
-        varying = [name for name in ("longitude", "latitude", "icao24", "last_contact") if name in points.columns]
-        salted = placed.withColumn("_salt", F.pmod(F.hash(*varying), F.lit(_SALTS)))
-        copies = cells.withColumn("_salt", F.explode(F.lit(list(range(_SALTS)))))
-        return salted.join(copies.hint("merge"), [*_CELL, "_salt"], "left").drop(*_CELL, "_salt")
+    def _containing(self, points: DataFrame) -> DataFrame:
+        return self._grid.join(points, self._cells).withColumn("_found", sector_grid.containing_sectors())

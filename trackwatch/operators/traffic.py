@@ -145,7 +145,7 @@ def sector_anomaly_rates(positions: DataFrame, sectors: SectorIndex, settings: S
 def sector_overlaps(positions: DataFrame, sectors: SectorIndex) -> DataFrame:
     """The traffic that each sector loses to each overlapping sector of higher priority."""
     claims = sectors.with_sectors(positions).selectExpr(
-        "icao24", "get(sectors, 0).code AS winner_code", "explode(sectors.code) AS loser_code"
+        "icao24", "get(sectors, 0) AS winner_code", "explode(sectors) AS loser_code"
     )
     return (
         claims.groupBy("winner_code", "loser_code")
