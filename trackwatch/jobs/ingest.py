@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from trackwatch import schemas
 from trackwatch.functions.text import clean_callsign
-from trackwatch.jobs.writes import insert_new, not_yet_stored, upsert, with_id
+from trackwatch.jobs.writes import insert_new, rows_beside, upsert, with_id
 from trackwatch.operators import ingest
-from trackwatch.session import cached, checkpoint
+from trackwatch.operators.keys import unseen_rows
+from trackwatch.schemas import OBSERVATION_KEY
+from trackwatch.session import checkpoint, widened
 from trackwatch.settings import DEFAULTS, BoundingBox
 from trackwatch.sources.snapshots import explode_vectors
 from trackwatch.sources.store import Store
@@ -32,31 +34,27 @@ class IngestReport(NamedTuple):
 def ingest_polls(store: Store, polls: DataFrame, box: BoundingBox = DEFAULTS.box) -> IngestReport:
     """Store the new observations in ``polls``, and the counts of each poll that is new.
 
-    The counts are saved first: once the positions are stored, a retry could no longer tell which of
-    them had been new.
+    A position records the poll that brought it, so the counts come out right even if an earlier
+    attempt stopped between the two writes.
     """
-    vectors = ingest.judge_polled_vectors(explode_vectors(polls, keep_empty_polls=True), box)
-    with (
-        cached(vectors),
-        cached(ingest.positions_from_polls(vectors)) as positions,
-        cached(not_yet_stored(store.positions, positions)) as new,
-        cached(ingest.ingest_stats(vectors, new)) as stats,
-    ):
-        totals = stats.agg(*(F.sum(name) for name in IngestReport._fields)).first()
-        insert_new(store.poll_stats, stats, ["poll_id"], "poll_time")
-        store.positions.append(with_id(new))
-    report = IngestReport(*(total or 0 for total in totals))
+    judged = checkpoint(ingest.judge_polled_vectors(explode_vectors(widened(polls), keep_empty_polls=True), box))
+    stored = rows_beside(store.positions, judged.where("kept"), OBSERVATION_KEY, "last_contact")
+    new = store.positions.append(with_id(unseen_rows(ingest.positions_from_polls(judged), stored, OBSERVATION_KEY)))
+    stats = ingest.ingest_stats(judged, new.select("poll_id").union(stored.select("poll_id")))
+    insert_new(store.poll_stats, stats, ["poll_id"], "poll_time")
+    fetched, kept = stats.agg(F.sum("fetched"), F.sum("kept")).first()
+    report = IngestReport(fetched or 0, kept or 0, new.count())
     log.info("%d vectors fetched, %d kept, %d positions inserted", *report)
     return report
 
 
 def append_vectors(store: Store, vectors: DataFrame, box: BoundingBox = DEFAULTS.box) -> DataFrame:
-    """Merge a backlog of typed vectors into the positions. Returns the vectors that were inserted."""
-    with cached(ingest.positions_from_vectors(vectors, box)) as positions:
-        new = checkpoint(not_yet_stored(store.positions, positions))
+    """Merge a backlog of typed vectors into the positions, and return the inserted ones."""
+    stored = rows_beside(store.positions, vectors.where(ingest.has_key()), OBSERVATION_KEY, "last_contact")
+    new = unseen_rows(ingest.positions_from_vectors(vectors, box), stored, OBSERVATION_KEY)
     inserted = store.positions.append(with_id(new))
     log.info("%d positions inserted", inserted.count())
-    return new
+    return inserted
 
 
 def quarantine_vectors(
@@ -66,14 +64,12 @@ def quarantine_vectors(
 
     Usable vectors get a clean callsign. Refused ones stay as they came, with the reason.
     """
-    usable = store.table("usable_vectors", schemas.VECTOR, "poll_time")
+    usable = store.table("usable_vectors", schemas.VECTOR, "poll_time", "hour")
     quarantine = store.table("quarantine", schemas.record(schemas.VECTOR, reason=schemas.STRING), "poll_time")
-    with cached(vectors.distinct().withColumn("reason", ingest.refusal_reason(box))) as judged:
-        accepted = judged.where("reason IS NULL").withColumn("callsign", clean_callsign())
-        return (
-            insert_new(usable, accepted, ["vector_id"], "poll_time"),
-            insert_new(quarantine, judged.where("reason IS NOT NULL"), ["vector_id"], "poll_time"),
-        )
+    accepted = ingest.usable_vectors(vectors, box).distinct().withColumn("callsign", clean_callsign())
+    refused = vectors.withColumn("reason", ingest.refusal_reason(box)).where("reason IS NOT NULL").distinct()
+    key = ["vector_id"]
+    return insert_new(usable, accepted, key, "poll_time"), insert_new(quarantine, refused, key, "poll_time")
 
 
 def aircraft_state_table(store: Store, positions: DataFrame) -> Table:

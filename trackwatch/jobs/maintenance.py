@@ -10,10 +10,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackwatch.functions.times import HOUR, before, instant, micros, to_micros
+from trackwatch.functions.times import HOUR, before, instant, period_number
 from trackwatch.settings import DEFAULTS
 from trackwatch.sources.store import Store
-from trackwatch.sources.table import Table, hour_of
+from trackwatch.sources.table import Table, partition_of
 
 log = logging.getLogger(__name__)
 
@@ -21,22 +21,24 @@ ROWS_PER_FILE = 10_000_000
 
 
 def prune_table(table: Table, cutoff: datetime) -> dict[int, int]:
-    """Delete the rows before ``cutoff`` in one step. Returns how many went in each hour.
+    """Delete the rows before ``cutoff`` in one step. Returns how many went in each hour since the epoch.
 
-    Earlier hours are dropped whole. Only the hour of the cutoff is rewritten, and only if it has to be.
+    Earlier partitions are dropped whole. Only that of the cutoff is rewritten, and only if it has to be.
     """
-    last_hour = to_micros(cutoff) // micros(HOUR)
-    old = [folder for folder in table.contents().folders if hour_of(folder) <= last_hour]
+    last = table.partition_at(cutoff)
+    old = [folder for folder in table.folders() if partition_of(folder) <= last]
     if not old:
         return {}
     expired = F.col(table.time_column) < instant(cutoff)
-    deleted = dict(table.read_folders(old).where(expired).groupBy(table.hour).count().collect())
+    hours = table.read_folders(old).where(expired).groupBy(table.partition, period_number(table.time_column, HOUR))
+    deleted = hours.count().collect()
     if deleted:
-        touched = [folder for folder in old if hour_of(folder) in deleted]
-        divided = [folder for folder in touched if hour_of(folder) == last_hour]
+        partitions = {partition for partition, _, _ in deleted}
+        touched = [folder for folder in old if partition_of(folder) in partitions]
+        divided = [folder for folder in touched if partition_of(folder) == last]
         table.replace(table.read_folders(divided).where(~expired) if divided else None, touched)
         table.sweep()
-    return deleted
+    return {hour: rows for _, hour, rows in deleted}
 
 
 def prune_history(store: Store, as_of: datetime, retention: float = DEFAULTS.retention) -> dict[str, dict[int, int]]:
@@ -47,25 +49,25 @@ def prune_history(store: Store, as_of: datetime, retention: float = DEFAULTS.ret
 
 
 def compact_table(table: Table, rows_per_file: int = ROWS_PER_FILE) -> dict[int, int]:
-    """Rewrite, in one step, the hours that lie in more files than their rows need.
+    """Rewrite, in one step, the partitions that lie in more files than their rows need.
 
-    Rows appended meanwhile are left alone. Returns the number of files that each hour had.
+    Rows appended meanwhile are left alone. Returns the number of files that each partition had.
     """
-    folders = table.contents().folders
-    files = table.read_folders(folders).groupBy(table.hour.alias("hour"), "_metadata.file_path").count()
-    layout = files.groupBy("hour").agg(F.count("*").alias("files"), F.sum("count").alias("rows")).collect()
-    needed = {row.hour: math.ceil(row.rows / rows_per_file) for row in layout}
-    scattered = {row.hour: needed[row.hour] for row in layout if row.files > needed[row.hour]}
+    folders = table.folders()
+    files = table.read_folders(folders).groupBy(table.partition.alias("part"), "_metadata.file_path").count()
+    layout = files.groupBy("part").agg(F.count("*").alias("files"), F.sum("count").alias("rows")).collect()
+    needed = {row.part: math.ceil(row.rows / rows_per_file) for row in layout}
+    scattered = {row.part: needed[row.part] for row in layout if row.files > needed[row.part]}
     if scattered:
-        touched = [folder for folder in folders if hour_of(folder) in scattered]
-        file_count = F.map_from_arrays(F.lit(list(scattered)), F.lit(list(scattered.values())))[table.hour]
+        touched = [folder for folder in folders if partition_of(folder) in scattered]
+        file_count = F.map_from_arrays(F.lit(list(scattered)), F.lit(list(scattered.values())))[table.partition]
         file_number = F.pmod(F.xxhash64(*table.schema.names), file_count)
         tasks = max(sum(scattered.values()), table.spark.sparkContext.defaultParallelism)
-        rows = table.read_folders(touched).repartition(tasks, table.hour, file_number)
+        rows = table.read_folders(touched).repartition(tasks, table.partition, file_number)
         table.replace(rows, touched, rebalance=False)
         table.sweep()
-    log.info("compacted %d of %d hours in %s", len(scattered), len(layout), table.root.path)
-    return {row.hour: row.files for row in layout}
+    log.info("compacted %d of %d partitions in %s", len(scattered), len(layout), table.root.path)
+    return {row.part: row.files for row in layout}
 
 
 def scan_history(

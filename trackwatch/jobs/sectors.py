@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackwatch.jobs.writes import folders_of, hours_of, upsert
+from trackwatch.jobs.writes import upsert
 from trackwatch.operators.keys import first_per_key, unseen_rows, with_rank
 from trackwatch.operators.sketches import aircraft_sketches
 from trackwatch.operators.spatial import SectorIndex
@@ -33,7 +33,7 @@ def register_sectors(store: Store, drafts: DataFrame) -> DataFrame:
 
 def label_history(store: Store, positions: DataFrame) -> Table:
     """Store ``positions`` with the code of their sector, as the table ``labelled_positions``."""
-    table = store.table("labelled_positions", record(POSITION, sector_code=STRING), "last_contact")
+    table = store.table("labelled_positions", record(POSITION, sector_code=STRING), "last_contact", "hour")
     table.replace(SectorIndex(store.sectors.read()).classify(positions))
     return table
 
@@ -44,7 +44,7 @@ def reclassify_positions(labelled: Table, new_sectors: DataFrame) -> DataFrame:
     New sectors rank last, so only positions without a label have to be tested, and only against them.
     """
     unlabelled = labelled.read().where("sector_code IS NULL").drop("sector_code")
-    changed = checkpoint(SectorIndex(new_sectors).classify(unlabelled).where("sector_code IS NOT NULL"))
+    changed = checkpoint(SectorIndex(new_sectors).inside(unlabelled))
     upsert(labelled, changed, OBSERVATION_KEY)
     return changed
 
@@ -66,9 +66,8 @@ def refresh_sector_hours(summary: Table, positions: Table, sectors: SectorIndex)
     if done is None:
         summary.replace(sector_hours(positions.read(), sectors), marks=marks)
     elif appended := positions.appended_folders(done, latest):
-        hours = hours_of(positions, positions.read_folders(appended))
-        recounted = sector_hours(positions.read_folders(folders_of(positions, hours)), sectors)
-        summary.replace(recounted, folders_of(summary, hours), marks)
+        grown = positions.read_folders(appended).agg(F.collect_set(positions.partition)).first()[0]
+        upsert(summary, sector_hours(positions.read_folders(positions.folders(grown)), sectors), ["hour_start"], marks)
     key = ["sector_code", "hour_start"]
     action = "CASE WHEN old IS NULL THEN 'inserted' WHEN old = positions THEN 'unchanged' ELSE 'updated' END"
     return (
@@ -81,10 +80,5 @@ def refresh_sector_hours(summary: Table, positions: Table, sectors: SectorIndex)
 def store_aircraft_sketches(store: Store, positions: DataFrame, sectors: SectorIndex) -> Table:
     """Store the sketches of the hours in ``positions``. Those of other hours outlive their positions."""
     table = store.table("aircraft_sketches", record(SECTOR_HOUR, sketch=BINARY), "hour_start")
-    sketches = aircraft_sketches(positions, sectors)
-    if table.exists():
-        sketches = checkpoint(sketches)
-        table.replace(sketches, folders_of(table, hours_of(table, sketches)))
-    else:
-        table.replace(sketches)
+    upsert(table, aircraft_sketches(positions, sectors), ["hour_start"])
     return table

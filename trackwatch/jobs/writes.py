@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Mapping, Sequence
+from contextlib import nullcontext
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -11,10 +12,13 @@ from pyspark.sql import functions as F
 from trackwatch.operators.keys import unseen_rows
 from trackwatch.schemas import OBSERVATION_KEY
 from trackwatch.session import cached
-from trackwatch.sources.table import Table, hour_of
+from trackwatch.sources.table import Table
 
 # Up to this many keys of a batch are sent to the stored rows, rather than shuffling those.
 BROADCAST_KEYS = 200_000
+# Reading a table of up to this size whole costs less than finding out which part of it matters.
+SMALL_TABLE_SETTING = "spark.trackwatch.smallTableBytes"
+DEFAULT_SMALL_TABLE_BYTES = 16 * 2**20
 
 
 def with_id(rows: DataFrame) -> DataFrame:
@@ -22,39 +26,20 @@ def with_id(rows: DataFrame) -> DataFrame:
     return rows.withColumn("id", F.shiftrightunsigned(F.xxhash64(*OBSERVATION_KEY), 1))
 
 
-def folders_of(table: Table, hours: Collection[int]) -> list[str]:
-    """The folders that hold the table's rows of the given hours."""
-    wanted = set(hours)
-    return [folder for folder in table.contents().folders if hour_of(folder) in wanted]
+def rows_beside(table: Table, rows: DataFrame, key: Sequence[str], time: str) -> DataFrame:
+    """A part of the table that holds at least all stored rows with a key of ``rows``.
 
-
-def hours_of(table: Table, rows: DataFrame) -> list[int]:
-    """The hours under which ``rows`` would be stored in the table."""
-    return rows.agg(F.collect_set(table.hour)).first()[0]
-
-
-def not_yet_stored(
-    table: Table, rows: DataFrame, key: Sequence[str] = OBSERVATION_KEY, time: str = "last_contact"
-) -> DataFrame:
-    """The rows whose key the table lacks. Rows with equal keys must have equal ``time``.
-
-    ``rows`` is read more than once, so it should be cached. Only its span of time is read from the
-    table, and for a small batch the table is not shuffled.
+    Rows with equal keys must have equal ``time``. Of a large table only the span of time of ``rows`` is
+    read, and for a small batch that span is filtered by key, so that it need not be shuffled.
     """
-    if not table.contents().folders:
-        return rows
-    by_hour = time == table.time_column
-    at = F.unix_micros(time)
-    hours = F.collect_set(table.hour if by_hour else F.lit(0))
-    count, first, last, hours = rows.agg(F.count("*"), F.min(at), F.max(at), hours).first()
-    folders = folders_of(table, hours) if by_hour else table.contents().folders
-    if not (count and folders):
-        return rows
+    if _is_small(table):
+        return table.read()
+    at, by_time = F.unix_micros(time), time == table.time_column
+    partitions = F.collect_set(table.partition) if by_time else F.lit(None)
+    count, first, last, partitions = rows.agg(F.count("*"), F.min(at), F.max(at), partitions).first()
     span = F.col(time).between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))
-    stored = table.read_folders(folders).where(span).select(*key)
-    if count <= BROADCAST_KEYS:
-        stored = stored.join(F.broadcast(rows.select(*key)), list(key), "left_semi")
-    return unseen_rows(rows, stored, key)
+    stored = table.read_folders(table.folders(partitions)).where(span)
+    return stored.join(F.broadcast(rows.select(*key)), list(key), "left_semi") if count <= BROADCAST_KEYS else stored
 
 
 def insert_new(
@@ -65,19 +50,27 @@ def insert_new(
     marks: Mapping[str, Any] | None = None,
 ) -> DataFrame:
     """Append the rows whose key is new, and return them. ``rows`` must be unique on the key."""
-    if not table.contents().folders:
+    if not table.folders():
         return table.append(rows, marks)
-    with cached(rows):
-        return table.append(not_yet_stored(table, rows, key, time), marks)
+    with nullcontext() if _is_small(table) else cached(rows):
+        return table.append(unseen_rows(rows, rows_beside(table, rows, key, time), key), marks)
 
 
-def upsert(table: Table, rows: DataFrame, key: Sequence[str]) -> None:
-    """Store ``rows`` in the place of those with the same key, rewriting only the hours they touch."""
+def upsert(table: Table, rows: DataFrame, key: Sequence[str], marks: Mapping[str, Any] | None = None) -> None:
+    """Store ``rows`` in the place of those with the same key, rewriting only the partitions they touch."""
+    if not table.folders():
+        table.replace(rows, (), marks)
+        return
     with cached(rows):
-        if rows.isEmpty():
-            return
-        touched = table.contents().folders
-        if touched and table.time_column:
-            touched = folders_of(table, hours_of(table, rows))
-        others = unseen_rows(table.read_folders(touched), rows, key)
-        table.replace(others.unionByName(rows.select(*table.schema.names)), touched)
+        partitions = rows.agg(F.collect_set(table.partition if table.time_column else F.lit(0))).first()[0]
+        if partitions:
+            touched = table.folders(partitions if table.time_column else None)
+            others = unseen_rows(table.read_folders(touched), rows, key)
+            table.replace(others.unionByName(rows.select(*table.schema.names)), touched, marks)
+        elif marks:
+            table.mark(marks)
+
+
+def _is_small(table: Table) -> bool:
+    limit = int(table.spark.conf.get(SMALL_TABLE_SETTING, str(DEFAULT_SMALL_TABLE_BYTES)))
+    return not table.exists() or table.root.size() <= limit

@@ -1,8 +1,8 @@
 """The geometry behind ``SectorIndex``: what each grid cell holds, and how a point is tested against it.
 
-Spark interprets lambdas over arrays, at many times the cost of generated code. They are used freely to
-build the cells, which is small work. The test of a point, though, spells out its first few edges as
-plain expressions, and turns to a lambda only in the rare cells that have more.
+A point is tested with a ray to the east. Each edge gives -1 if the ray crosses it, 0 if the point lies
+on it, and otherwise 1. The product over a ring is therefore -1 inside, 0 on the boundary and 1 outside.
+Most rings do not touch a given cell, so their product is worked out once for the whole cell.
 """
 
 from __future__ import annotations
@@ -13,19 +13,22 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trackwatch.functions.evaluation import computed_once
+
 # Powers of two, finest first, so that dividing a coordinate by the size never rounds.
 _CELL_SIZES = (0.0625, 0.125, 0.25, 1.0)
 _CELL = ["_cell_x", "_cell_y"]
 _SALTS = 16
-# The edges of a cell that are spelled out, and the rings up to which all outcomes are listed in advance.
-_QUICK_EDGES, _QUICK_RINGS = 8, 4
 # Upper bounds on the bytes that an edge and any other record take in a cell's row, apart from text.
-_EDGE_BYTES, _RECORD_BYTES = 112, 64
+_EDGE_BYTES, _RECORD_BYTES = 80, 64
 
 
 @dataclass(frozen=True)
 class Grid:
-    """Square cells of ``size`` degrees. ``small`` says that a table of them fits a broadcast."""
+    """Square cells of ``size`` degrees. ``small`` says that a table of them fits a broadcast.
+
+    Coordinates beyond the globe share the outermost cells, which bounds the number of cells.
+    """
 
     size: float
     small: bool
@@ -33,186 +36,137 @@ class Grid:
     @classmethod
     def fitting(cls, footprint: DataFrame, limit: int) -> Grid:
         """The finest grid within ``limit`` bytes, if each row adds ``bytes`` over a ``width`` and ``height``."""
-        cells = "(least(width, 360) / {0} + 2) * (least(height, 360) / {0} + 2)"
-        totals = footprint.agg(*(F.expr(f"sum(bytes * {cells.format(size)})") for size in _CELL_SIZES)).first()
-        sizes = [size for size, total in zip(_CELL_SIZES, totals) if (total or 0) <= limit]
+        total = "sum(bytes * (least(width, 360) / {0}d + 2) * (least(height, 360) / {0}d + 2))"
+        totals = footprint.selectExpr(*map(total.format, _CELL_SIZES)).first()
+        sizes = [size for size, needed in zip(_CELL_SIZES, totals) if (needed or 0) <= limit]
         return cls(min(sizes, default=_CELL_SIZES[-1]), bool(sizes))
 
     def cell(self, degrees: str) -> str:
-        """Coordinates beyond the globe share the outermost cells, which bounds the grid."""
-        return f"floor(least(greatest({degrees}, -180d), 180d) / {self.size}d)"
-
-    def cells_between(self, low: str, high: str) -> Column:
-        return F.expr(f"explode(sequence({self.cell(low)}, {self.cell(high)}))")
+        return f"int(floor(least(greatest({degrees}, -180d), 180d) / {self.size}d))"
+
+    def spread(self, rows: DataFrame, axis: str, low: str, high: str) -> DataFrame:
+        """Copy rows into the cells from ``low`` to ``high`` along an axis, with each cell's limits and middle."""
+        start = f"_cell_{axis} * {self.size}d"
+        copies = rows.selectExpr("*", f"explode(sequence({self.cell(low)}, {self.cell(high)})) AS _cell_{axis}")
+        return copies.selectExpr(
+            "*",
+            f"if({start} > -180, {start}, double('-inf')) AS min_{axis}",
+            f"if({start} < 180, {start} + {self.size}d, double('inf')) AS max_{axis}",
+            f"{start} + {self.size / 2}d AS mid_{axis}",
+        )
 
     def join(self, points: DataFrame, cells: DataFrame) -> DataFrame:
         """Add the columns of each point's cell; null if that has no row or the point is not finite."""
         finite = "abs(longitude) < double('inf') AND abs(latitude) < double('inf')"
-        x, y = f"if({finite}, {self.cell('longitude')}, NULL)", self.cell("latitude")
-        placed = points.selectExpr("*", f"{x} * 65536 + {y} AS _cell")
-        cells = cells.withColumn("_cell", F.expr("_cell_x * 65536 + _cell_y")).drop(*_CELL)
+        placed = points.selectExpr(
+            "*", f"if({finite}, {self.cell('longitude')}, NULL) AS _cell_x", f"{self.cell('latitude')} AS _cell_y"
+        )
         if self.small:
-            return placed.join(F.broadcast(cells), "_cell", "left")
+            return placed.join(F.broadcast(cells), _CELL, "left")
         varying = [name for name in ("longitude", "latitude", "icao24", "last_contact") if name in points.columns]
         salted = placed.withColumn("_salt", F.pmod(F.hash(*varying), F.lit(_SALTS)))
-        copies = cells.withColumn("_salt", F.expr(f"explode(sequence(0, {_SALTS - 1}))"))
-        return salted.join(copies.hint("merge"), ["_cell", "_salt"], "left")
+        copies = cells.selectExpr("*", f"explode(sequence(0, {_SALTS - 1})) AS _salt")
+        return salted.join(copies.hint("merge"), [*_CELL, "_salt"], "left")
 
 
 def with_edges(sectors: DataFrame) -> DataFrame:
-    """Turn each ring into its ``edges``, and whether a ray from inside the sector crosses an ``odd`` number."""
-    rings = """
-        transform(rings, (ring, number) -> struct(
-            number = 0 AS odd,
-            transform(slice(ring, 2, size(ring)), (p, i) ->
-                struct(ring[i].x AS x0, ring[i].y AS y0, p.x AS x1, p.y AS y1)) AS edges))"""
+    """Turn each ring into its ``edges``, all leading north, and the ``sign`` that it has within the sector."""
+    ends = "transform(slice(ring, 2, size(ring)), (p, i) -> sort_array(array((p.y, p.x), (ring[i].y, ring[i].x))))"
+    edges = f"transform({ends}, e -> (e[0].x AS x0, e[0].y AS y0, e[1].x AS x1, e[1].y AS y1))"
+    rings = f"transform(rings, (ring, number) -> (if(number = 0, -1d, 1d) AS sign, {edges} AS edges))"
     return sectors.withColumn("rings", F.expr(rings))
 
 
+def _side(x: str, y: str) -> str:
+    """Negative if the point is west of the line through the edge ``e``, and zero if it is on it."""
+    return f"(({x} - e.x0) * (e.y1 - e.y0) - (e.x1 - e.x0) * ({y} - e.y0))"
+
+
+def _ring_test(x: str, y: str) -> str:
+    """1 if the point is on the side of the ring ``r`` where its sector is; otherwise 0 or -1."""
+    return f"""
+        aggregate(r.edges, r.sign, (product, e) -> CASE
+            WHEN {y} < e.y0 OR {y} > e.y1 THEN product
+            WHEN {y} < e.y1 THEN product * signum({_side(x, y)})
+            WHEN {x} <= e.x1 AND {x} >= if(e.y0 = e.y1, e.x0, e.x1) THEN 0d
+            ELSE product END)"""
+
+
 def containment_footprint(shapes: DataFrame) -> DataFrame:
     """A bound on what ``containment_cells`` holds, for ``Grid.fitting``."""
-    text = "octet_length(concat_ws('', code, name))"
-    return shapes.selectExpr(f"""inline(array_append(
-        transform(flatten(rings.edges), e ->
-            struct(east - west AS width, abs(e.y1 - e.y0) AS height, {_EDGE_BYTES} AS bytes)),
-        struct(east - west AS width, north - south AS height,
-               {_RECORD_BYTES} * size(rings) + {2**_QUICK_RINGS + 1} * ({_RECORD_BYTES} + {text}) AS bytes)))""")
+    records = f"{_RECORD_BYTES} * (size(rings) + 2) + octet_length(concat_ws('', code, name))"
+    edges = f"transform(flatten(rings.edges), e -> (e.y1 - e.y0 AS height, {_EDGE_BYTES} AS bytes))"
+    parts = f"inline(array_append({edges}, (north - south AS height, {records} AS bytes)))"
+    return shapes.selectExpr("east - west AS width", parts)
 
 
 def containment_cells(shapes: DataFrame, grid: Grid) -> DataFrame:
-    """Per cell, the ``_sectors`` that reach into it, each with the rings that are still undecided there.
-
-    A simple cell also lists its ``_edges``, each with a bit for its ring, and the ``_outcomes`` for
-    every set of rings that a ray can cross an odd number of times.
-    """
-    pieces = (
-        _in_rows(shapes, grid)
-        .withColumn("_cell_x", grid.cells_between("west", "east"))
-        .withColumn("rings", _rings_in_cell())
-        .where("forall(rings, r -> size(r.edges) > 0)")
-    )
-    simple = f"size(rings) <= {_QUICK_RINGS} AND size(flatten(rings.edges)) <= {_QUICK_EDGES}"
-    edges = """
-        flatten(transform(rings, (r, n) -> transform(r.edges, e ->
-            struct(e.x0, e.y0, e.x1, e.y1, shiftleft(1, n) AS bit))))"""
-    outcomes = """
-        transform(sequence(0, shiftleft(1, size(rings)) - 1), crossed -> filter(labels, (label, place) ->
-            size(filter(rings, (r, n) -> r.id = _sectors[place].id AND r.odd != (getbit(crossed, n) = 1))) = 0))"""
+    """Per cell and by id, the ``_sectors`` that reach into it, each with the rings that are undecided there."""
+    in_row = "transform(rings, r -> (r.sign, filter(r.edges, e -> e.y0 <= max_y AND e.y1 >= min_y) AS edges))"
+    rows = grid.spread(shapes, "y", "south", "north").withColumn("rings", F.expr(in_row))
+    rows = rows.repartition(shapes.sparkSession.sparkContext.defaultParallelism, "_cell_y")
+
+    not_behind = "greatest(e.x0, e.x1) >= min_x"
+    # A little more than half a cell from the middle, so that rounding cannot hide an edge.
+    reach = "0.51d * ((max_x - min_x) * (e.y1 - e.y0) + (max_y - min_y) * abs(e.x1 - e.x0))"
+    touches = f"{not_behind} AND least(e.x0, e.x1) <= max_x AND abs({_side('mid_x', 'mid_y')}) <= {reach}"
+    always_crossed = "(least(e.x0, e.x1) > max_x AND e.y0 <= min_y AND e.y1 >= max_y)"
+    rings = f"""
+        transform(rings, r -> if(
+            exists(r.edges, e -> {touches}),
+            (r.sign * pow(-1, size(filter(r.edges, e -> {always_crossed}))) AS sign,
+             filter(r.edges, e -> {not_behind} AND NOT {always_crossed}) AS edges),
+            ({_ring_test('mid_x', 'mid_y')} AS sign, slice(r.edges, 1, 0) AS edges)))"""
+    undecided = F.expr(f"filter({rings}, r -> r.sign < 1 OR size(r.edges) > 0)")
     return (
-        pieces.groupBy(*_CELL)
-        .agg(F.expr("sort_array(collect_list(struct(id, struct(code, name) AS label, rings))) AS _sectors"))
-        .selectExpr("*", "flatten(_sectors.rings) AS rings", "_sectors.label AS labels")
-        .selectExpr(
-            *_CELL, "_sectors", f"if({simple}, {edges}, NULL) AS _edges", f"if({simple}, {outcomes}, NULL) AS _outcomes"
-        )
+        grid.spread(rows, "x", "west", "east")
+        .select(*_CELL, "id", "code", "name", computed_once(undecided).alias("rings"))
+        .where("forall(rings, r -> size(r.edges) > 0)")
+        .groupBy(*_CELL)
+        .agg(F.expr("sort_array(collect_list((id, code, name, rings))) AS _sectors"))
     )
 
 
-def _in_rows(shapes: DataFrame, grid: Grid) -> DataFrame:
-    """Per sector and row of cells, the edges in that row, with the first and last cell that each can touch."""
-    corner = f"_cell_y * {grid.size}d"
-    limits = {
-        "bottom": F.expr(f"if({corner} > -180, {corner}, double('-inf'))"),
-        "top": F.expr(f"if({corner} < 180, {corner} + {grid.size}d, double('inf'))"),
-    }
-    in_row = "filter(r.edges, e -> least(e.y0, e.y1) < top AND greatest(e.y0, e.y1) >= bottom)"
-    ends = ", ".join(f"e.x0 + try_divide({y} - e.y0, e.y1 - e.y0) * (e.x1 - e.x0)" for y in limits)
-    rounding = "1e-12 * (abs(e.x0) + abs(e.x1))"
-    west = f"greatest(least(e.x0, e.x1), nanvl(least({ends}) - {rounding}, NULL))"
-    east = f"least(greatest(e.x0, e.x1), greatest({ends}) + {rounding})"
-    rings = f"""
-        transform(rings, r -> struct(r.odd, transform({in_row}, e -> struct(
-            e AS edge, {grid.cell(west)} AS first, {grid.cell(east)} AS last,
-            least(e.y0, e.y1) <= bottom AND greatest(e.y0, e.y1) >= top AS spans_row,
-            (e.y0 > {corner}) != (e.y1 > {corner}) AS spans_corner)) AS edges))"""
-    rows = shapes.withColumn("_cell_y", grid.cells_between("south", "north"))
-    return rows.withColumns(limits).withColumn("rings", F.expr(rings))
-
-
-def _rings_in_cell() -> Column:
-    """The rings that some point of the cell can fail, with the edges that a ray to the east may or may not cross.
-
-    A ring that does not touch the cell is the same all over it, so one corner decides and no edge stays.
-    The explode keeps the filter on the result from being rewritten into a second copy of all this.
-    """
-    return F.expr("""
-        explode(array(filter(transform(rings, r -> if(
-            exists(r.edges, e -> e.first <= _cell_x AND e.last >= _cell_x),
-            struct(id, r.odd != (size(filter(r.edges, e -> e.first > _cell_x AND e.spans_row)) % 2 = 1) AS odd,
-                   filter(r.edges, e -> if(e.first > _cell_x, NOT e.spans_row, e.last >= _cell_x)).edge AS edges),
-            struct(id, r.odd != (size(filter(r.edges, e -> e.first > _cell_x AND e.spans_corner)) % 2 = 1) AS odd,
-                   slice(r.edges, 1, 0).edge AS edges))),
-            r -> r.odd OR size(r.edges) > 0)))""")
-
-
-def _side(e: str) -> str:
-    """Positive if the point is left of the edge's line and zero if it is on it, without any division."""
-    return f"(({e}.x1 - {e}.x0) * (latitude - {e}.y0) - (longitude - {e}.x0) * ({e}.y1 - {e}.y0))"
-
-
-def _crosses(e: str) -> str:
-    return f"(({e}.y0 > latitude) != ({e}.y1 > latitude) AND ({_side(e)} > 0) = ({e}.y1 > {e}.y0))"
-
-
 def containing_sectors() -> Column:
-    """Code and name of the sectors that contain a point which is joined to its row of ``containment_cells``."""
-    on_edge = f"""{_side('e')} = 0 AND longitude >= least(e.x0, e.x1) AND longitude <= greatest(e.x0, e.x1)
-        AND latitude >= least(e.y0, e.y1) AND latitude <= greatest(e.y0, e.y1)"""
-    thorough = f"""
-        filter(_sectors, s -> forall(s.rings, r ->
-            r.odd = (size(filter(r.edges, e -> {_crosses('e')})) % 2 = 1) AND NOT exists(r.edges, e -> {on_edge})))"""
-    # A point on the line of an edge gets a bit beyond all outcomes, which sends it the thorough way.
-    crossed = " ^ ".join(
-        f"""if(size(_edges) > {n}, CASE WHEN {_side(f'_edges[{n}]')} = 0 THEN {2 ** (_QUICK_RINGS + n)}
-            WHEN {_crosses(f'_edges[{n}]')} THEN _edges[{n}].bit ELSE 0 END, 0)"""
-        for n in range(_QUICK_EDGES)
-    )
-    return F.expr(f"coalesce(get(_outcomes, {crossed}), {thorough}.label)")
+    """The sectors that contain a point which is joined to its row of ``containment_cells``."""
+    return F.expr(f"filter(_sectors, s -> forall(s.rings, r -> {_ring_test('longitude', 'latitude')} = 1))")
 
 
 def boundary_footprint(shapes: DataFrame, reach: float) -> DataFrame:
     """A bound on what ``boundary_cells`` holds, for ``Grid.fitting``."""
     return shapes.selectExpr("code", "inline(flatten(rings.edges))").selectExpr(
-        f"abs(x1 - x0) + {2 * reach} AS width",
-        f"abs(y1 - y0) + {2 * reach} AS height",
+        f"abs(x1 - x0) + {2 * reach}d AS width",
+        f"y1 - y0 + {2 * reach}d AS height",
         f"{_EDGE_BYTES} + octet_length(code) AS bytes",
     )
 
 
 def boundary_cells(shapes: DataFrame, grid: Grid, reach: float) -> DataFrame:
-    """Per cell and by sector id, the ``_edges`` that can be the closest within ``reach`` for some point of it."""
+    """Per cell, the ``_edges`` that can be the closest within ``reach`` for some point of it."""
     edges = shapes.selectExpr("id", "code", "inline(flatten(rings.edges))")
     edges = edges.selectExpr("*", "x1 - x0 AS dx", "y1 - y0 AS dy")
     for axis in "xy":
-        low, high = f"least({axis}0, {axis}1) - {reach}d", f"greatest({axis}0, {axis}1) + {reach}d"
-        edges = edges.withColumn(f"_cell_{axis}", grid.cells_between(low, high))
+        ends = f"{axis}0, {axis}1"
+        edges = grid.spread(edges, axis, f"least({ends}) - {reach}d", f"greatest({ends}) + {reach}d")
     radius = grid.size / math.sqrt(2) + 1e-6
     return (
-        edges.selectExpr(*_CELL, "struct(id, code, x0, y0, dx, dy, nullif(dx * dx + dy * dy, 0) AS square) AS e")
-        .withColumn("distance", F.expr(_distance("e", *(f"({cell} + 0.5d) * {grid.size}d" for cell in _CELL))))
+        edges.selectExpr("*", "(id, code, x0, y0, dx, dy, nullif(dx * dx + dy * dy, 0) AS square) AS e")
+        .selectExpr(*_CELL, "e", f"{_distance('mid_x', 'mid_y')} AS distance")
         .where(F.col("distance") <= reach + radius)
         .withColumn("best", F.min("distance").over(Window.partitionBy(*_CELL)))
         .where(F.col("distance") <= F.col("best") + 2 * radius)
         .groupBy(*_CELL)
-        .agg(F.sort_array(F.collect_list("e")).alias("_edges"))
+        .agg(F.collect_list("e").alias("_edges"))
     )
 
 
-def _distance(e: str, x: str = "longitude", y: str = "latitude") -> str:
-    """The distance from a point to the edge that leads from x0, y0 by dx, dy."""
-    along = f"least(greatest((({x} - {e}.x0) * {e}.dx + ({y} - {e}.y0) * {e}.dy) / {e}.square, 0d), 1d)"
-    return f"sqrt(pow({x} - ({e}.x0 + {along} * {e}.dx), 2) + pow({y} - ({e}.y0 + {along} * {e}.dy), 2))"
-
+def _distance(x: str, y: str) -> str:
+    """The distance from a point to the edge ``e``, which leads from x0, y0 by dx, dy."""
+    along = f"least(greatest((({x} - e.x0) * e.dx + ({y} - e.y0) * e.dy) / e.square, 0d), 1d)"
+    return f"sqrt(pow({x} - (e.x0 + {along} * e.dx), 2) + pow({y} - (e.y0 + {along} * e.dy), 2))"
 
-def closest_edge(points: DataFrame) -> DataFrame:
-    """Add ``_distance`` and ``_code`` to points that are joined to their row of ``boundary_cells``."""
 
-    def rank(e: str, place: int | str) -> str:
-        """Millionths of a degree in the high bits and the edge's place in the low ones, so the least wins."""
-        return f"shiftleft(floor({_distance(e)} * 1e6 + 0.5), 31) + {place}"
-
-    ranks = [f"if(size(_edges) > {n}, {rank(f'_edges[{n}]', n)}, NULL)" for n in range(_QUICK_EDGES)]
-    ranks.append(f"if(size(_edges) > {_QUICK_EDGES}, array_min(transform(_edges, (e, n) -> {rank('e', 'n')})), NULL)")
-    return points.withColumn("_best", F.expr(f"least({', '.join(ranks)})")).selectExpr(
-        "*", "shiftright(_best, 31) / 1e6 AS _distance", f"_edges[int(_best % {2**31})].code AS _code"
-    )
+def closest_edge() -> Column:
+    """``distance`` to six decimals, and ``code``, for a point that is joined to its row of ``boundary_cells``."""
+    distance = f"floor({_distance('longitude', 'latitude')} * 1e6 + 0.5d) / 1e6"
+    return F.expr(f"array_min(transform(_edges, e -> ({distance} AS distance, e.id, e.code)))")

@@ -60,6 +60,10 @@ class SectorIndex:
         winner = (F.expr(f"get(_found, 0).{name} AS sector_{name}") for name in ("code", "name"))
         return self._containing(points).select(*points.columns, *winner)
 
+    def inside(self, points: DataFrame) -> DataFrame:
+        """Only the points that lie in a sector, with the ``sector_code`` that ``classify`` gives them."""
+        return self._containing(points).select(*points.columns, F.expr("explode(slice(_found.code, 1, 1)) sector_code"))
+
     def with_sectors(self, points: DataFrame) -> DataFrame:
         """Add ``sectors``: the codes of all that contain the point, lowest id first."""
         return self._containing(points).select(*points.columns, F.expr("coalesce(_found.code, array()) AS sectors"))
@@ -75,13 +79,13 @@ class SectorIndex:
         """
         margin = reach + 1e-6
         grid = Grid.fitting(sector_grid.boundary_footprint(self._shapes, margin), self._broadcast_bytes)
-        outside = self.with_sectors(points.where(has_valid_coordinates())).where("size(sectors) = 0")
-        closest = sector_grid.closest_edge(grid.join(outside, sector_grid.boundary_cells(self._shapes, grid, margin)))
-        in_reach = F.col("_distance") <= reach
-        return closest.select(
+        outside = self.classify(points.where(has_valid_coordinates())).where("sector_code IS NULL")
+        near = grid.join(outside, sector_grid.boundary_cells(self._shapes, grid, margin))
+        in_reach = F.col("_closest.distance") <= reach
+        return near.withColumn("_closest", sector_grid.closest_edge()).select(
             *points.columns,
-            F.when(in_reach, F.col("_code")).alias("sector_code"),
-            F.when(in_reach, F.col("_distance")).alias("distance_degrees"),
+            F.when(in_reach, F.col("_closest.code")).alias("sector_code"),
+            F.when(in_reach, F.col("_closest.distance")).alias("distance_degrees"),
         )
 
     @cached_property

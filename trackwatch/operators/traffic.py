@@ -35,8 +35,7 @@ def roll_up_sector_hours(rows: DataFrame, *figures: Column) -> DataFrame:
 def sector_hours(positions: DataFrame, sectors: SectorIndex) -> DataFrame:
     """Positions and distinct aircraft per sector and UTC hour."""
     return (
-        sectors.classify(positions)
-        .where("sector_code IS NOT NULL")
+        sectors.inside(positions)
         .groupBy("sector_code", hour_start())
         .agg(F.count("*").alias("positions"), F.count_distinct("icao24").alias("aircraft"))
     )
@@ -66,7 +65,7 @@ def sector_crossings(labelled: DataFrame, within: float) -> DataFrame:
 def sector_flows(positions: DataFrame, sectors: SectorIndex, longest: float = 1800) -> DataFrame:
     """Moves from one sector to the next within ``longest`` seconds, across any open air between them."""
     route = ["from_code", "to_code"]
-    crossings = sector_crossings(sectors.classify(positions).where("sector_code IS NOT NULL"), longest)
+    crossings = sector_crossings(sectors.inside(positions), longest)
     moves = checkpoint(crossings.select(*route, "icao24", gap_seconds("prev_contact", "last_contact").alias("gap")))
     flows = moves.groupBy(*route).agg(F.count("*").alias("moves"), F.count_distinct("icao24").alias("aircraft"))
     share = F.col("moves") / F.sum("moves").over(Window.partitionBy("from_code"))

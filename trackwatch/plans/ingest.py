@@ -8,7 +8,7 @@ from trackwatch.functions.text import clean_callsign
 from trackwatch.jobs import ingest as jobs
 from trackwatch.operators import feeds, ingest, keys, sketches
 from trackwatch.schemas import OBSERVATION, OBSERVATION_KEY
-from trackwatch.session import checkpoint
+from trackwatch.session import checkpoint, widened
 from trackwatch.settings import DEFAULTS, Settings
 from trackwatch.sources import snapshots
 from trackwatch.sources.archive import Archive
@@ -24,13 +24,13 @@ def ingest_snapshots(spark: SparkSession, data_dir: str, settings: Settings = DE
     archive = Archive(spark, data_dir)
     store = archive.working_store()
     jobs.ingest_polls(store, archive.polls, settings.box)
-    return store.positions.read().drop("id")
+    return store.positions.read().select(*OBSERVATION.names, "poll_time")
 
 
 def ingest_stats(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Count for each poll the vectors fetched, kept and new to the stored positions."""
     archive = Archive(spark, data_dir)
-    vectors = snapshots.explode_vectors(archive.polls, keep_empty_polls=True)
+    vectors = snapshots.explode_vectors(widened(archive.polls), keep_empty_polls=True)
     needed = [*OBSERVATION_KEY, "feed_id", *ingest.POLL_ARRIVAL, "kept"]
     judged = checkpoint(ingest.judge_polled_vectors(vectors, settings.box).select(*needed))
     new = keys.unseen_rows(ingest.positions_from_polls(judged), archive.positions, OBSERVATION_KEY)

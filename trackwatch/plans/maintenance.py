@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from trackwatch.functions.times import HOUR, before, instant, period_start
+from trackwatch.functions.times import HOUR, before, instant, period_number, period_start
 from trackwatch.jobs import maintenance, migration
 from trackwatch.plans import AS_OF
 from trackwatch.schemas import INT, LONG, POSITION, STRING, record
@@ -28,7 +28,8 @@ def _report(spark: SparkSession, rows: Iterable[tuple], schema: StructType) -> D
 
 def _per_hour(table: Table, counts: Mapping[int, int], name: str, **figures: Column) -> DataFrame:
     """A job's counts per hour, beside figures on what the table now holds for that hour."""
-    held = table.read().groupBy(table.hour.alias("hour")).agg(*(value.alias(key) for key, value in figures.items()))
+    hour = period_number(table.time_column, HOUR).alias("hour")
+    held = table.read().groupBy(hour).agg(*(value.alias(key) for key, value in figures.items()))
     both = held.join(_report(table.spark, counts.items(), record(**{"hour": LONG, name: LONG})), "hour", "full")
     return both.withColumn("hour_start", period_start(F.col("hour"), HOUR))
 

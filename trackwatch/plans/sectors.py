@@ -75,7 +75,7 @@ def reclassify_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_sector_hours(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Build the hourly summary per sector, merge the backlog into history, and refresh the summary."""
     archive = Archive(spark, data_dir)
-    store, sectors = archive.working_store("positions"), SectorIndex(archive.sectors)
+    store, sectors = archive.working_store("positions"), SectorIndex(archive.sectors).prepared()
     summary = jobs.sector_hours_table(store)
     jobs.refresh_sector_hours(summary, store.positions, sectors)
     ingest.append_vectors(store, archive.vectors, settings.box)

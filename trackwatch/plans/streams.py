@@ -82,7 +82,7 @@ def stream_detect_stateful(
     """Flag each anomaly the moment its second vector arrives, with Spark's own state and file sink."""
     folder = scratch_folder(spark, "live-events")
     replay = Replay(Archive(spark, data_dir).vectors, "poll_time", installments)
-    events = detect_in_stream(replay.stream, settings)
+    events = detect_in_stream(replay.stream, spark.sparkContext.defaultParallelism, settings)
     writer = events.writeStream.option("checkpointLocation", f"{folder}/progress").trigger(availableNow=True)
     for _ in deliveries(replay):
         writer.start(f"{folder}/events", format="parquet").awaitTermination()

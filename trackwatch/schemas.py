@@ -63,8 +63,8 @@ OBSERVATION = record(
     latitude=DOUBLE,
 )
 POSITION = record(record(id=LONG), OBSERVATION)
-# poll_time says when the position arrived. It is null for history loaded from elsewhere.
-STORED_POSITION = record(POSITION, poll_time=TIMESTAMP)
+# When a position arrived, and in which poll or typed vector. Null for history loaded from elsewhere.
+STORED_POSITION = record(POSITION, poll_time=TIMESTAMP, poll_id=LONG, vector_id=LONG)
 
 EVIDENCE = record(
     icao24=STRING,

@@ -50,6 +50,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def widened(rows: DataFrame) -> DataFrame:
+    """Rows read from files, spread over all cores if the files are too few for that. For costly parsing."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors while a block uses them. Lost partitions are recomputed."""

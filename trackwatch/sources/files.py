@@ -40,6 +40,10 @@ class Folder:
         matches = self._matches(pattern)
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
+    def size(self) -> int:
+        """The bytes of all files in the folder, at any depth."""
+        return self._files.getContentSummary(self._hadoop_path(self.path)).getLength()
+
     def make(self, name: str) -> None:
         self._files.mkdirs(self._at(name))
 

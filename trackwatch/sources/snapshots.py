@@ -9,18 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackwatch import schemas
+from trackwatch.functions.evaluation import computed_once
 from trackwatch.functions.json_values import item_is_null, typed_item
 
 # The slots that ingest looks at. A wrong type in any other slot does no harm.
 _CHECKED_SLOTS = [*schemas.OBSERVATION.names, "on_ground"]
 
-# The brackets make the parser read to the end of the body, so that text after the object counts as
-# an error. The explode keeps later filters from being rewritten into further copies of the parse.
+# The brackets make the parser read to the end of the body, so that text after the object is an error.
 _PARSED_BODY = """
-    explode(array(from_json(
+    from_json(
         concat('[', if(http_status = 200, body, NULL), ']'),
         'array<struct<states: variant>>',
-        map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'))))
+        map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'))
 """
 
 
@@ -35,7 +35,7 @@ def parse_polls(polls: DataFrame) -> DataFrame:
     A poll is good if it has status 200 and a JSON object as body. ``states`` holds its vectors as
     arrays of variants. A vector that is no array is null, and so is a list that is missing.
     """
-    parsed = polls.withColumn("_parsed", F.expr(_PARSED_BODY))
+    parsed = polls.withColumn("_parsed", computed_once(F.expr(_PARSED_BODY)))
     good = F.expr("coalesce(array_size(_parsed) = 1 AND get(_parsed, 0) IS NOT NULL, false)")
     states = F.expr("try_cast(get(_parsed, 0).states AS array<array<variant>>)")
     return parsed.withColumns({"good": good, "states": F.when(good, states)}).drop("_parsed", "body")

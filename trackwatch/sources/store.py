@@ -20,9 +20,9 @@ class Store:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def table(self, name: str, schema: StructType, time_column: str | None = None) -> Table:
-        """A table of any name in this store's folder."""
-        return Table(self.spark, f"{self.path}/{name}", schema, time_column)
+    def table(self, name: str, schema: StructType, time_column: str | None = None, period: str = "day") -> Table:
+        """A table of any name in this store's folder. Only the largest tables are worth hourly partitions."""
+        return Table(self.spark, f"{self.path}/{name}", schema, time_column, period)
 
     def tables(self) -> list[Table]:
         """All standard tables, whether or not they exist yet."""
@@ -31,7 +31,7 @@ class Store:
     @cached_property
     def positions(self) -> Table:
         """Airborne positions, one per observation."""
-        return self.table("flight_positions", schemas.STORED_POSITION, "last_contact")
+        return self.table("flight_positions", schemas.STORED_POSITION, "last_contact", "hour")
 
     @cached_property
     def events(self) -> Table:

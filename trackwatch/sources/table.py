@@ -18,7 +18,7 @@ just the same, but stay on disk; ``obsolete`` lists them for whoever manages the
 from __future__ import annotations
 
 import uuid
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
 from typing import Any
@@ -27,11 +27,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from trackwatch.functions.times import HOUR, instant, micros, period_number, to_micros
+from trackwatch.functions.times import DAY, HOUR, instant, micros, period_number, to_micros
 from trackwatch.sources.files import Folder, literal_path
 
 _VERSIONS = "v[0-9]*"
 _CONTENTS = "_contents.json"
+_PERIOD_SECONDS = {"hour": HOUR, "day": DAY}
 
 
 class ConcurrentRewrite(RuntimeError):
@@ -47,8 +48,8 @@ class Contents:
     marks: dict[str, Any] = field(default_factory=dict)
 
 
-def hour_of(folder: str) -> int:
-    """The hour, counted from the epoch, whose rows a folder holds."""
+def partition_of(folder: str) -> int:
+    """The hour or day, counted from the epoch, whose rows a folder holds."""
     return int(folder.rpartition("=")[2])
 
 
@@ -57,21 +58,25 @@ def _version_name(version: int) -> str:
 
 
 class Table:
-    """A stored table, laid out by the UTC hour of ``time_column`` if it has one."""
+    """A stored table, partitioned by the UTC ``period`` (hour or day) of ``time_column`` if it has one."""
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, time_column: str | None = None
+        self, spark: SparkSession, path: str, schema: StructType, time_column: str | None = None, period: str = "day"
     ) -> None:
         self.spark = spark
         self.schema = schema
         self.time_column = time_column
+        self.period = period
         self.root = Folder(spark, path)
         self._written: dict[str, set[str]] = {}
 
     @property
-    def hour(self) -> Column:
-        """The hour under which a row is stored."""
-        return period_number(self.time_column, HOUR)
+    def partition(self) -> Column:
+        """The partition in which a row is stored."""
+        return period_number(self.time_column, _PERIOD_SECONDS[self.period])
+
+    def partition_at(self, moment: datetime) -> int:
+        return to_micros(moment) // micros(_PERIOD_SECONDS[self.period])
 
     def contents(self) -> Contents:
         latest = self.root.last_name(_VERSIONS)
@@ -82,13 +87,20 @@ class Table:
     def exists(self) -> bool:
         return self.root.last_name(_VERSIONS) is not None
 
-    def read(self, since: datetime | None = None) -> DataFrame:
-        """The rows at or after ``since``, without opening older hours. A missing table is empty."""
+    def folders(self, partitions: Iterable[int] | None = None) -> list[str]:
+        """The folders that now hold the table's rows, or those of some partitions."""
         folders = self.contents().folders
+        if partitions is None:
+            return folders
+        wanted = set(partitions)
+        return [folder for folder in folders if partition_of(folder) in wanted]
+
+    def read(self, since: datetime | None = None) -> DataFrame:
+        """The rows at or after ``since``, without opening older partitions. A missing table is empty."""
         if since is None:
-            return self.read_folders(folders)
-        first_hour = to_micros(since) // micros(HOUR)
-        rows = self.read_folders([folder for folder in folders if hour_of(folder) >= first_hour])
+            return self.read_folders(self.folders())
+        first = self.partition_at(since)
+        rows = self.read_folders([folder for folder in self.folders() if partition_of(folder) >= first])
         return rows.where(F.col(self.time_column) >= instant(since))
 
     def read_folders(self, folders: Collection[str]) -> DataFrame:
@@ -131,7 +143,7 @@ class Table:
 
         The old files stay readable until the next ``replace`` or ``sweep``.
         """
-        replaced = self.contents().folders if folders is None else folders
+        replaced = self.folders() if folders is None else folders
         if rows is not None:
             rows = self._balanced(rows) if rebalance else self._conformed(rows)
         stored = self._change(rows, "rewritten", replaced, marks)
@@ -160,18 +172,18 @@ class Table:
         older = (name for name in self.root.names(_VERSIONS) if name < _version_name(contents.version))
         unused = [name for name in older if name not in in_use]
         for write in writes:
-            unused += {f"{write}/{name}" for name in self.root.names(f"{write}/hour=*")} - live
+            unused += {f"{write}/{name}" for name in self.root.names(f"{write}/{self.period}=*")} - live
         return sorted(f"{self.root.path}/{name}" for name in unused)
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
-        """The table's columns in its order and types, null where ``rows`` lacks one, and the hour."""
+        """The table's columns in its order and types, null where ``rows`` lacks one, and the partition."""
         conformed = rows.to(self.schema)
-        return conformed.withColumn("hour", self.hour) if self.time_column else conformed
+        return conformed.withColumn(self.period, self.partition) if self.time_column else conformed
 
     def _balanced(self, rows: DataFrame) -> DataFrame:
-        """Rows arranged for few files per hour. Spark splits an hour that is too large for a task."""
+        """Rows arranged for few files per partition. Spark splits one that is too large for a task."""
         conformed = self._conformed(rows)
-        return conformed.hint("rebalance", "hour") if self.time_column else conformed
+        return conformed.hint("rebalance", self.period) if self.time_column else conformed
 
     def _change(
         self, rows: DataFrame | None, kind: str, replaced: Collection[str], marks: Mapping[str, Any] | None
@@ -192,9 +204,9 @@ class Table:
         if self.time_column is None:
             rows.write.parquet(f"{self.root.path}/{target}")
             return [kind]
-        ordered = rows.sortWithinPartitions("hour", self.time_column)
-        ordered.write.partitionBy("hour").parquet(f"{self.root.path}/{target}")
-        return [f"{kind}/{name}" for name in self.root.names(f"{target}/hour=*")]
+        ordered = rows.sortWithinPartitions(self.period, self.time_column)
+        ordered.write.partitionBy(self.period).parquet(f"{self.root.path}/{target}")
+        return [f"{kind}/{name}" for name in self.root.names(f"{target}/{self.period}=*")]
 
     def _publish(self, staging: str, parts: list[str], replaced: set[str], marks: Mapping[str, Any]) -> str:
         while True:

@@ -56,7 +56,7 @@ class DedupeService(Service):
 
     def __init__(self, store: Store, settings: Settings = DEFAULTS) -> None:
         super().__init__(store, settings)
-        self.output = store.table("unique_vectors", VECTOR, "poll_time")
+        self.output = store.table("unique_vectors", VECTOR, "poll_time", "hour")
 
     def step(self, rows: DataFrame) -> DataFrame | None:
         lookback = self.settings.lookback

@@ -11,7 +11,8 @@ from trackwatch.session import scratch_folder
 from trackwatch.sources.files import Folder
 from trackwatch.streaming.service import read_landed
 
-INSTALLMENTS = 3
+# The fewest with which a service has to stop and resume.
+INSTALLMENTS = 2
 
 
 class Replay:

@@ -75,7 +75,7 @@ class SectorCountService(SectorService):
         new = self._in_open_minutes(airborne.withColumn("minute_start", floor_time("last_contact", MINUTE)))
         if not self.advance_clock(rows, "poll_time"):
             return None
-        sightings = self.with_memory(self.sectors.classify(new).where("sector_code IS NOT NULL")).distinct()
+        sightings = self.with_memory(self.sectors.inside(new)).distinct()
         key = ["sector_code", "minute_start"]
         counts = sightings.groupBy(*key).agg(
             F.count_distinct("icao24").alias("aircraft"), F.count("*").alias("observations")
@@ -129,7 +129,7 @@ class AlertLoadService(SectorService):
             earliest = rows.agg(F.min(F.unix_micros("detected_at"))).first()[0]
             if earliest is None:
                 return
-            self.emit(self._located, self.sectors.classify(rows).where("sector_code IS NOT NULL"))
+            self.emit(self._located, self.sectors.inside(rows))
         length = self.settings.flag_lifetime
         since = before(from_micros(earliest), length)
         load = (

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from functools import partial
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +17,15 @@ from trackwatch.operators.ingest import VECTOR_ARRIVAL, is_late, normalize_posit
 from trackwatch.operators.sequences import SLICE, overlapping_slices, slice_seconds
 from trackwatch.settings import DEFAULTS, Settings
 
-_STATE = "times array<long>, speeds array<double>, callsigns array<string>, seen array<long>, flagged array<long>"
+_ARRAY_TYPES = {"string": object, "long": np.int64, "double": np.float64}
+_READING = {
+    "icao24": "string",
+    "time": "long",
+    "arrival": "long",
+    "vector_id": "long",
+    "velocity": "double",
+    "callsign": "string",
+}
 _FINDING = {
     "icao24": "string",
     "callsign": "string",
@@ -29,31 +37,35 @@ _FINDING = {
 }
 
 
-def detect_in_stream(vectors: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def detect_in_stream(vectors: DataFrame, lanes: int, settings: Settings = DEFAULTS) -> DataFrame:
     """Turn a stream of vectors, in order of arrival, into a stream of events without waiting for a cycle.
 
     A vector that arrives within the lookback is slotted into its track by event time and compared with
     both neighbours there. An observation is flagged at most once, at the ``poll_time`` that completes
-    the pair. State is kept per aircraft and slice, and times out when no vector can reach it any more.
+    the pair.
+
+    Aircraft are dealt into ``lanes``, about one per core, so that one Python call serves many of them.
+    State is kept per lane and slice of time, and expires when no vector can reach it any more. Neither
+    the number of lanes nor the width of a slice may change for an existing checkpoint.
     """
     timely = usable_vectors(vectors, settings.box).where(~is_late(settings.lookback))
     readings = overlapping_slices(normalize_positions(timely, *VECTOR_ARRIVAL), back=settings.max_gap).select(
-        "icao24",
+        F.pmod(F.xxhash64("icao24"), F.lit(lanes)).alias("lane"),
         SLICE,
+        "icao24",
         *VECTOR_ARRIVAL,
         "callsign",
         "velocity",
         F.unix_micros("poll_time").alias("arrival"),
         F.unix_micros("last_contact").alias("time"),
     )
-    limits = (settings.threshold, micros(settings.max_gap), micros(settings.lookback), micros(slice_seconds(vectors)))
     findings = (
         readings.withWatermark("poll_time", f"{settings.lookback + 1} seconds")
-        .groupBy("icao24", SLICE)
+        .groupBy("lane", SLICE)
         .applyInPandasWithState(
-            partial(_update_track, *limits),
+            partial(_update_slice, settings, micros(slice_seconds(vectors))),
             ", ".join(f"{name} {kind}" for name, kind in _FINDING.items()),
-            _STATE,
+            ", ".join(f"{name} array<{kind}>" for name, kind in _READING.items()),
             "append",
             GroupStateTimeout.EventTimeTimeout,
         )
@@ -63,39 +75,64 @@ def detect_in_stream(vectors: DataFrame, settings: Settings = DEFAULTS) -> DataF
     return build_evidence(pairs, settings.threshold, "detected_at")
 
 
-def _update_track(
-    threshold: float,
-    max_gap: int,
-    lookback: int,
-    width: int,
-    key: tuple[str, int],
-    batches: Iterable[pd.DataFrame],
-    state: GroupState,
+def _update_slice(
+    settings: Settings, width: int, key: tuple[int, int], batches: Iterable[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    """Merge new readings into one slice of one track. Times and durations are in microseconds."""
+    """Add a batch's readings to those of one lane and slice, and give the findings that they complete."""
     if state.hasTimedOut:
         state.remove()
         return
-    icao24, start = key[0], int(key[1]) * width
-    times, speeds, callsigns, seen, flagged = map(list, state.get) if state.exists else ([], [], [], [], [])
-    seen, flagged, findings = set(seen), set(flagged), []
-    columns = ("arrival", "vector_id", "time", "velocity", "callsign")
-    readings = [row for batch in batches for row in zip(*(batch[name].tolist() for name in columns))]
-    for arrival, _, time, speed, callsign in sorted(readings, key=lambda row: row[:2]):
-        is_repeat = time in seen
-        seen.add(time)
-        if is_repeat or pd.isna(speed):
-            continue
-        place = bisect_left(times, time)
-        for values, value in ((times, time), (speeds, speed), (callsigns, callsign)):
-            values.insert(place, value)
-        for new in range(max(place, 1), min(place + 2, len(times))):
-            old, gap = new - 1, times[new] - times[new - 1]
-            is_open = times[new] >= start and times[new] not in flagged and times[old] >= arrival - lookback
-            if is_open and gap <= max_gap and abs(speeds[new] - speeds[old]) / (gap / 1e6) > threshold:
-                flagged.add(times[new])
-                findings.append((icao24, callsigns[new], speeds[old], speeds[new], times[old], times[new], arrival))
-    state.update((times, speeds, callsigns, list(seen), list(flagged)))
-    state.setTimeoutTimestamp(max((start + width + lookback) // 1000, state.getCurrentWatermarkMs()) + 1)
-    if findings:
-        yield pd.DataFrame(findings, columns=list(_FINDING))
+    start, layout = int(key[1]) * width, [(name, _ARRAY_TYPES[kind]) for name, kind in _READING.items()]
+    known = np.rec.fromarrays(state.get if state.exists else [[]] * len(layout), layout)
+    arrived = (np.rec.fromarrays([batch[name].to_numpy() for name in _READING], layout) for batch in batches)
+    readings = np.concatenate([known, *arrived])
+
+    order = np.lexsort((readings["vector_id"], readings["arrival"], readings["time"], _aircraft(readings)))
+    is_first = np.ones(len(order), dtype=bool)
+    is_first[1:] = (np.diff(readings["time"][order]) != 0) | (np.diff(_aircraft(readings)[order]) != 0)
+    readings, is_new = readings[order[is_first]], order[is_first] >= len(known)
+    state.update(tuple(readings[name].tolist() for name in _READING))
+    expiry = (start + width + micros(settings.lookback)) // 1000
+    state.setTimeoutTimestamp(max(expiry, state.getCurrentWatermarkMs()) + 1)
+
+    has_speed = ~np.isnan(readings["velocity"])
+    readings, is_new = readings[has_speed], is_new[has_speed]
+    older, newer = _first_flagged_pairs(readings, settings)
+    wanted = (is_new[older] | is_new[newer]) & (readings["time"][newer] >= start)
+    if wanted.any():
+        old, new = readings[older[wanted]], readings[newer[wanted]]
+        figures = old["velocity"], new["velocity"], old["time"], new["time"], np.maximum(old["arrival"], new["arrival"])
+        yield pd.DataFrame(dict(zip(_FINDING, (new["icao24"], new["callsign"], *figures))))
+
+
+def _aircraft(readings: np.ndarray) -> np.ndarray:
+    return np.unique(readings["icao24"], return_inverse=True)[1]
+
+
+def _first_flagged_pairs(readings: np.ndarray, settings: Settings) -> tuple[np.ndarray, np.ndarray]:
+    """For readings sorted by aircraft and time, the two rows of the first anomalous pair that ends at each."""
+    rows, last = np.arange(len(readings)), len(readings) - 1
+    turn = np.argsort(np.lexsort((readings["vector_id"], readings["arrival"])))
+    older = np.concatenate([_nearest_earlier(turn), rows])
+    newer = np.concatenate([rows, last - _nearest_earlier(turn[::-1])[::-1]])
+    paired = (older >= 0) & (newer <= last)
+    older, newer = older[paired], newer[paired]
+
+    old, new = readings[older], readings[newer]
+    gap = (new["time"] - old["time"]) / 1e6
+    in_lookback = old["time"] >= np.maximum(old["arrival"], new["arrival"]) - micros(settings.lookback)
+    with np.errstate(all="ignore"):
+        abrupt = np.abs(new["velocity"] - old["velocity"]) / gap > settings.threshold
+    flagged = np.flatnonzero((old["icao24"] == new["icao24"]) & (gap <= settings.max_gap) & in_lookback & abrupt)
+    flagged = flagged[np.argsort(np.maximum(turn[older], turn[newer])[flagged])]
+    first = flagged[np.unique(newer[flagged], return_index=True)[1]]
+    return older[first], newer[first]
+
+
+def _nearest_earlier(turn: np.ndarray) -> np.ndarray:
+    """For each row, the closest row above it that had its turn earlier; -1 if there is none."""
+    nearest = np.arange(len(turn)) - 1
+    searching = np.arange(1, len(turn))
+    while len(searching := searching[(nearest[searching] >= 0) & (turn[nearest[searching]] > turn[searching])]):
+        nearest[searching] = nearest[nearest[searching]]
+    return nearest
