@@ -5,23 +5,30 @@ from __future__ import annotations
 import json
 import math
 import os
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from itertools import count
 from pathlib import Path
 from typing import Any
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from trackwatch import schemas
 from trackwatch.plans import AS_OF
+from trackwatch.session import get_session
+from trackwatch.sources.archive import Archive
+from trackwatch.sources.files import Folder
+from trackwatch.sources.table import Table
 
 NAN, INF = math.nan, math.inf
 TABLES = {
@@ -43,6 +50,29 @@ def data_dir(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
+def local_session(shared_folder: Path) -> SparkSession:
+    config = {
+        "spark.master": "local[*]",
+        "spark.driver.memory": "6g",
+        "spark.sql.shuffle.partitions": "4",
+        "spark.checkpoint.dir": str(shared_folder),
+        "spark.ui.showConsoleProgress": "false",
+        "spark.log.level": "ERROR",
+    }
+    return get_session(config)
+
+
+def session_with(spark: SparkSession, config: Mapping[str, str]) -> SparkSession:
+    session = spark.newSession()
+    for key, value in config.items():
+        session.conf.set(key, value)
+    return session
+
+
+def run(query: Callable[..., DataFrame], archive: Archive, **options: Any) -> DataFrame:
+    return query(archive.spark, archive.path, **options)
+
+
 def at(seconds: float) -> datetime:
     """The instant ``seconds`` after the moment that the queries take for now."""
     return AS_OF + timedelta(seconds=seconds)
@@ -110,6 +140,24 @@ def values(result: DataFrame, *columns: str) -> list:
     return rows if len(columns) > 1 else [value for (value,) in rows]
 
 
+class Crash(Exception):
+    """Stands for a process that dies."""
+
+
+@contextmanager
+def crash_before(table: Table) -> Iterator[None]:
+    """Expect the block to die when it is about to publish a change to ``table``."""
+    rename = Folder.rename
+
+    def dying(folder: Folder, name: str, new_name: str) -> None:
+        if folder.path == table.root.path:
+            raise Crash("simulated crash")
+        rename(folder, name, new_name)
+
+    with patch.object(Folder, "rename", dying), pytest.raises(Exception, match="simulated crash"):
+        yield
+
+
 def write_archive(folder: Path, **tables: list[Record]) -> str:
     """An archive with the given rows, in which all other tables are empty."""
     for name, schema in TABLES.items():

@@ -58,11 +58,12 @@ def round_even(value: Column, places: int) -> Column:
 def decimal_text(column: str, places: int, *, ties_away: bool = False) -> Column:
     """Print a column with ``places`` decimals, without digit grouping or exponent.
 
-    Exact ties go to the even digit, or away from zero. Other values read ``nan``, ``inf``, ``-inf``.
+    Exact ties go to the even digit. With ``ties_away`` they go away from zero, as in a browser, and
+    negative zero loses its sign. Values that are not finite read ``nan``, ``inf`` and ``-inf``.
     """
     x, pattern = f"double(`{column}`)", _pattern(places)
     digits = _LARGE_DIGITS.format(x=x, exponent=f"(floor(log2(abs({x}))) - 54)", base=10**18)
-    rounded = f"if(abs({x}) * {2 ** (places + 1)} % 2 = 1, round({x}, {places}), {x})" if ties_away else x
+    rounded = f"if(abs({x}) * {2 ** (places + 1)} % 2 = 1, round({x}, {places}), {x} + 0d)" if ties_away else x
     return F.expr(f"""
         CASE WHEN isnan({x}) THEN 'nan'
              WHEN abs({x}) < {2**52} THEN format_number({rounded}, '{pattern}')

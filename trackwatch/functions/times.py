@@ -73,6 +73,11 @@ def shifted(time: Column | str, seconds: float) -> Column:
     return F.timestamp_micros(F.unix_micros(time) + micros(seconds))
 
 
+def watermark_time(time: Column | str) -> Column:
+    """``time``, but no earlier than just after the epoch: Spark's first watermark drops all up to then."""
+    return F.greatest(time, instant(from_micros(1)))
+
+
 def gap_seconds(earlier: Column | str, later: Column | str) -> Column:
     """Seconds from ``earlier`` to ``later``, with their fraction."""
     return (F.unix_micros(later) - F.unix_micros(earlier)) / 1e6

@@ -12,7 +12,6 @@ from trackwatch import schemas
 from trackwatch.functions.text import clean_callsign
 from trackwatch.jobs.writes import insert_new, rows_beside, upsert, with_id
 from trackwatch.operators import ingest
-from trackwatch.operators.keys import unseen_rows
 from trackwatch.schemas import OBSERVATION_KEY
 from trackwatch.session import checkpoint, widened
 from trackwatch.settings import DEFAULTS, BoundingBox
@@ -38,9 +37,9 @@ def ingest_polls(store: Store, polls: DataFrame, box: BoundingBox = DEFAULTS.box
     attempt stopped between the two writes.
     """
     judged = checkpoint(ingest.judge_polled_vectors(explode_vectors(widened(polls), keep_empty_polls=True), box))
-    stored = rows_beside(store.positions, judged.where("kept"), OBSERVATION_KEY, "last_contact")
-    new = store.positions.append(with_id(unseen_rows(ingest.positions_from_polls(judged), stored, OBSERVATION_KEY)))
-    stats = ingest.ingest_stats(judged, new.select("poll_id").union(stored.select("poll_id")))
+    usable = judged.where("kept")
+    new = insert_new(store.positions, with_id(ingest.positions_from_polls(judged)), source=usable)
+    stats = ingest.ingest_stats(judged, rows_beside(store.positions, usable, OBSERVATION_KEY, "last_contact"))
     insert_new(store.poll_stats, stats, ["poll_id"], "poll_time")
     fetched, kept = stats.agg(F.sum("fetched"), F.sum("kept")).first()
     report = IngestReport(fetched or 0, kept or 0, new.count())
@@ -50,9 +49,8 @@ def ingest_polls(store: Store, polls: DataFrame, box: BoundingBox = DEFAULTS.box
 
 def append_vectors(store: Store, vectors: DataFrame, box: BoundingBox = DEFAULTS.box) -> DataFrame:
     """Merge a backlog of typed vectors into the positions, and return the inserted ones."""
-    stored = rows_beside(store.positions, vectors.where(ingest.has_key()), OBSERVATION_KEY, "last_contact")
-    new = unseen_rows(ingest.positions_from_vectors(vectors, box), stored, OBSERVATION_KEY)
-    inserted = store.positions.append(with_id(new))
+    positions = with_id(ingest.positions_from_vectors(vectors, box))
+    inserted = insert_new(store.positions, positions, source=vectors.where(ingest.has_key()))
     log.info("%d positions inserted", inserted.count())
     return inserted
 

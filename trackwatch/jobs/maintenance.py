@@ -18,6 +18,7 @@ from trackwatch.sources.table import Table, partition_of
 log = logging.getLogger(__name__)
 
 ROWS_PER_FILE = 10_000_000
+SCANNED_COLUMNS = ("icao24", "last_contact", "callsign", "velocity")
 
 
 def prune_table(table: Table, cutoff: datetime) -> dict[int, int]:
@@ -70,9 +71,7 @@ def compact_table(table: Table, rows_per_file: int = ROWS_PER_FILE) -> dict[int,
     return {row.part: row.files for row in layout}
 
 
-def scan_history(
-    store: Store, start: datetime, columns: Sequence[str] = ("icao24", "last_contact", "callsign", "velocity")
-) -> DataFrame:
+def scan_history(store: Store, start: datetime, columns: Sequence[str] = SCANNED_COLUMNS) -> DataFrame:
     """Positions and events from ``start`` on, with the time that was tested as ``row_time``.
 
     A column that only one of the tables has is null for the other. An event's ``velocity`` is its new one.

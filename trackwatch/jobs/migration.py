@@ -15,6 +15,7 @@ from pyspark.sql.types import IntegerType, StructType, TimestampNTZType
 
 from trackwatch.functions.times import clock_reading_as_utc
 from trackwatch.jobs.sectors import register_sectors
+from trackwatch.jobs.writes import retried_on_conflict
 from trackwatch.operators.keys import first_per_key, unseen_rows
 from trackwatch.schemas import OBSERVATION_KEY
 from trackwatch.sources.files import literal_path
@@ -65,14 +66,20 @@ def count_rows(table: Table) -> int | None:
 def migrate_store(store: Store, drafts: DataFrame | None = None) -> None:
     """Upgrade old tables, create missing ones, and register the drafts whose codes are new.
 
-    Every service calls this at its start. On a current store it reads no history, and each step either
-    happens completely or is done again by the next call. Old files are left where they are.
+    Every service calls this at its start, and several may do so at once. On a current store it reads no
+    history, and each step either happens completely or is done again by the next call. Old files are
+    left where they are.
     """
     for table, key in ((store.positions, OBSERVATION_KEY), (store.events, OBSERVATION_KEY), (store.sectors, ["code"])):
-        old = old_rows(table)
-        if old is not None:
-            log.info("upgrading %s", table.root.path)
-            table.replace(unseen_rows(upgraded(old, key), table.read(), key), (), {"adopted": True})
+        _adopt_old_rows(table, key)
         table.create()
     if drafts is not None:
         register_sectors(store, drafts)
+
+
+@retried_on_conflict
+def _adopt_old_rows(table: Table, key: Sequence[str]) -> None:
+    version, old = table.contents().version, old_rows(table)
+    if old is not None:
+        log.info("upgrading %s", table.root.path)
+        table.replace(unseen_rows(upgraded(old, key), table.read(), key), (), {"adopted": True}, if_version=version)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackwatch.jobs.writes import upsert
+from trackwatch.jobs.writes import retried_on_conflict, upsert
 from trackwatch.operators.keys import first_per_key, unseen_rows, with_rank
 from trackwatch.operators.sketches import aircraft_sketches
 from trackwatch.operators.spatial import SectorIndex
@@ -19,16 +19,17 @@ from trackwatch.sources.wkt import load_sectors
 SECTOR_HOUR = record(sector_code=STRING, hour_start=TIMESTAMP, positions=LONG)
 
 
+@retried_on_conflict
 def register_sectors(store: Store, drafts: DataFrame) -> DataFrame:
     """Add the first acceptable draft of each new code, and return the added sectors.
 
     New ids follow all old ones in the order of submission, so no registered sector loses priority.
     """
     accepted = first_per_key(load_sectors(drafts).where("reason IS NULL"), ["code"], ["draft_id"])
-    registered = store.sectors.read()
+    version, registered = store.sectors.contents().version, store.sectors.read()
     highest_id = registered.agg(F.max("id")).first()[0] or 0
     new = with_rank(unseen_rows(accepted, registered, ["code"]), ["draft_id"], "id")
-    return store.sectors.append(new.withColumn("id", F.col("id") + highest_id))
+    return store.sectors.append(new.withColumn("id", F.col("id") + highest_id), if_version=version)
 
 
 def label_history(store: Store, positions: DataFrame) -> Table:

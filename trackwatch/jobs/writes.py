@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from contextlib import nullcontext
-from typing import Any
+from collections.abc import Callable, Sequence
+from contextlib import nullcontext, suppress
+from functools import wraps
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,13 +12,27 @@ from pyspark.sql import functions as F
 from trackwatch.operators.keys import unseen_rows
 from trackwatch.schemas import OBSERVATION_KEY
 from trackwatch.session import cached
-from trackwatch.sources.table import Table
+from trackwatch.sources.table import ConcurrentChange, Marks, Table
 
 # Up to this many keys of a batch are sent to the stored rows, rather than shuffling those.
 BROADCAST_KEYS = 200_000
 # Reading a table of up to this size whole costs less than finding out which part of it matters.
 SMALL_TABLE_SETTING = "spark.trackwatch.smallTableBytes"
 DEFAULT_SMALL_TABLE_BYTES = 16 * 2**20
+_RETRIES = 5
+
+
+def retried_on_conflict(job: Callable) -> Callable:
+    """Run a job again, on the table as it then is, if another writer got in first."""
+
+    @wraps(job)
+    def retrying(*args, **kwargs):
+        for _ in range(_RETRIES):
+            with suppress(ConcurrentChange):
+                return job(*args, **kwargs)
+        return job(*args, **kwargs)
+
+    return retrying
 
 
 def with_id(rows: DataFrame) -> DataFrame:
@@ -42,29 +56,37 @@ def rows_beside(table: Table, rows: DataFrame, key: Sequence[str], time: str) ->
     return stored.join(F.broadcast(rows.select(*key)), list(key), "left_semi") if count <= BROADCAST_KEYS else stored
 
 
+@retried_on_conflict
 def insert_new(
     table: Table,
     rows: DataFrame,
     key: Sequence[str] = OBSERVATION_KEY,
     time: str = "last_contact",
-    marks: Mapping[str, Any] | None = None,
+    marks: Marks | None = None,
+    *,
+    source: DataFrame | None = None,
 ) -> DataFrame:
-    """Append the rows whose key is new, and return them. ``rows`` must be unique on the key."""
-    if not table.folders():
-        return table.append(rows, marks)
-    with nullcontext() if _is_small(table) else cached(rows):
-        return table.append(unseen_rows(rows, rows_beside(table, rows, key, time), key), marks)
+    """Append the rows whose key is new, and return them. ``rows`` must be unique on the key.
+
+    ``source`` spares caching ``rows``: something that is cheaper to read and has at least their keys.
+    """
+    contents = table.contents()
+    if not contents.folders:
+        return table.append(rows, marks, if_version=contents.version)
+    with cached(rows) if source is None and not _is_small(table) else nullcontext():
+        stored = rows_beside(table, rows if source is None else source, key, time)
+        return table.append(unseen_rows(rows, stored, key), marks, if_version=contents.version)
 
 
-def upsert(table: Table, rows: DataFrame, key: Sequence[str], marks: Mapping[str, Any] | None = None) -> None:
+def upsert(table: Table, rows: DataFrame, key: Sequence[str], marks: Marks | None = None) -> None:
     """Store ``rows`` in the place of those with the same key, rewriting only the partitions they touch."""
     if not table.folders():
         table.replace(rows, (), marks)
         return
     with cached(rows):
-        partitions = rows.agg(F.collect_set(table.partition if table.time_column else F.lit(0))).first()[0]
+        partitions = rows.agg(F.collect_set(table.partition)).first()[0]
         if partitions:
-            touched = table.folders(partitions if table.time_column else None)
+            touched = table.folders(partitions)
             others = unseen_rows(table.read_folders(touched), rows, key)
             table.replace(others.unionByName(rows.select(*table.schema.names)), touched, marks)
         elif marks:

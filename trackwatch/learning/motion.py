@@ -75,9 +75,7 @@ def calibrate_thresholds(
     """
     pairs = comparable_pairs(pair_observations(positions, settings.max_gap), settings.max_gap, min_gap=1)
     values = checkpoint(sectors.classify(pairs).groupBy("sector_code", implied_acceleration().alias("value")).count())
-    limits = values.groupBy("sector_code").agg(
-        F.expr("sum(value * count) / sum(count)").alias("mean"), F.max("value").alias("ceiling")
-    )
+    limits = values.groupBy("sector_code").agg(F.min("value").alias("lowest"), F.max("value").alias("ceiling"))
     for _ in range(passes + 1):
         limits = checkpoint(_clip(values, limits, deviations))
         if limits.where("highest > ceiling").isEmpty():
@@ -88,25 +86,20 @@ def calibrate_thresholds(
 def _clip(values: DataFrame, limits: DataFrame, deviations: float) -> DataFrame:
     """The figures of the values up to each sector's ceiling, and the next ceiling.
 
-    Sums are taken around the previous mean, which keeps the variance from cancelling out.
+    Sums are taken from the lowest value, which always remains, so that the variance cannot cancel out.
     """
-    previous = limits.selectExpr("sector_code AS code", "mean AS origin", "ceiling")
+    previous = limits.selectExpr("sector_code AS code", "lowest", "ceiling")
     left = "FILTER (WHERE value <= ceiling)"
-    sums = (
+    return (
         values.join(previous, F.expr("sector_code <=> code"))
-        .groupBy("sector_code", "origin")
+        .groupBy("sector_code", "lowest")
         .agg(
             F.sum("count").alias("pairs"),
             F.expr(f"sum(count) {left}").alias("remaining"),
-            F.expr(f"sum(count * (value - origin)) {left} / sum(count) {left}").alias("shift"),
-            F.expr(f"sum(count * pow(value - origin, 2)) {left} / sum(count) {left}").alias("square"),
-            F.expr(f"min(value) {left}").alias("lowest"),
+            F.expr(f"sum(count * (value - lowest)) {left} / sum(count) {left}").alias("excess"),
+            F.expr(f"sum(count * pow(value - lowest, 2)) {left} / sum(count) {left}").alias("square"),
             F.expr(f"max(value) {left}").alias("highest"),
         )
-    )
-    limit = f"if(lowest = highest, highest, mean + {deviations}d * sqrt(greatest(square - shift * shift, 0)))"
-    return (
-        sums.withColumn("mean", F.expr("origin + shift"))
-        .withColumn("threshold", F.expr(limit))
-        .withColumn("ceiling", F.expr("greatest(least(threshold, highest), lowest)"))
+        .selectExpr("*", f"lowest + excess + {deviations}d * sqrt(greatest(square - excess * excess, 0)) AS threshold")
+        .selectExpr("*", "least(threshold, highest) AS ceiling")
     )

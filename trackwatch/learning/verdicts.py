@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from trackwatch.functions.numbers import clamp
 from trackwatch.functions.times import instant
 from trackwatch.learning.models import SEED, fit_and_reload, report_quality, tree_features
-from trackwatch.learning.surroundings import with_surroundings
+from trackwatch.learning.surroundings import REACH_SECONDS, with_surroundings
 from trackwatch.operators.keys import last_per_key
+from trackwatch.operators.sequences import positions_near
 from trackwatch.schemas import OBSERVATION_KEY
 from trackwatch.session import checkpoint
 
@@ -42,7 +43,8 @@ def score_events(
     events: DataFrame, reviews: DataFrame, positions: DataFrame, held_out_from: datetime, folder: str
 ) -> DataFrame:
     """A ``glitch_score`` from 0 to 1 for every event, from a forest trained on the earlier labelled ones."""
-    around = with_surroundings(positions).select(*OBSERVATION_KEY, "speed_after", "moved_before", "moved_after")
+    near = positions_near(positions, events, F.col("last_contact"), REACH_SECONDS, REACH_SECONDS)
+    around = with_surroundings(near).select(*OBSERVATION_KEY, "speed_after", "moved_before", "moved_after")
     rows = checkpoint(
         events.withColumnRenamed("id", "event_id")
         .join(around.join(events, OBSERVATION_KEY, "left_semi"), OBSERVATION_KEY, "left")

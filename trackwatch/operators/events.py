@@ -10,9 +10,9 @@ from trackwatch.functions.numbers import finite_or_null, is_finite
 from trackwatch.functions.times import floor_div, micros, period_number, shifted
 from trackwatch.operators.components import AXES, grid_components
 from trackwatch.operators.detection import anomalous_pairs
-from trackwatch.operators.sequences import Measure, Runs, asof_join, so_far
+from trackwatch.operators.sequences import Measure, Runs, asof_join, positions_near, so_far
 from trackwatch.operators.spatial import SectorIndex
-from trackwatch.schemas import OBSERVATION_KEY
+from trackwatch.schemas import OBSERVATION_KEY, PLACE
 from trackwatch.session import checkpoint
 from trackwatch.settings import DEFAULTS, Settings
 
@@ -22,10 +22,9 @@ def locate_anomalies(
 ) -> DataFrame:
     """Place each event at its aircraft's newest position up to ``max_gap`` seconds before it."""
     probes = events.select(F.col("id").alias("event_id"), "icao24", "implied_accel", "last_contact")
-    places = positions.select(*OBSERVATION_KEY, "longitude", "latitude")
-    placed = asof_join(probes, places, F.col("last_contact"), settings.max_gap).select(
-        "event_id", "icao24", "implied_accel", "match.*"
-    )
+    at = F.col("last_contact")
+    places = positions_near(positions.select(*OBSERVATION_KEY, *PLACE), events, at, settings.max_gap, 0)
+    placed = asof_join(probes, places, at, settings.max_gap).select("event_id", "icao24", "implied_accel", "match.*")
     return sectors.classify(placed).withColumnRenamed("last_contact", "position_time").drop("sector_name")
 
 
@@ -89,7 +88,8 @@ def anomaly_context(events: DataFrame, positions: DataFrame, seconds: float = DE
         f"""stack(4, 'before', true, at - {span}, 'before', false, at,
                      'after', true, at + 1, 'after', false, at + 1 + {span}) AS (side, opens, at)""",
     )
-    speeds = positions.where(is_finite("velocity")).selectExpr("icao24", "unix_micros(last_contact) AS at", "velocity")
+    near = positions_near(positions.where(is_finite("velocity")), events, F.col("last_contact"), seconds, seconds)
+    speeds = near.selectExpr("icao24", "unix_micros(last_contact) AS at", "velocity")
     merged = cuts.unionByName(speeds, allowMissingColumns=True).withColumns(
         {"block": floor_div(F.col("at"), span), "is_speed": F.isnull("side")}
     )
@@ -118,7 +118,7 @@ def anomaly_clusters(
     Many aircraft in a cluster point to a disturbance in the area, a single one to faulty equipment.
     The graph is made of cells, so a crowd of events in one cell adds nothing to it.
     """
-    places = positions.where(has_valid_coordinates()).select(*OBSERVATION_KEY, "longitude", "latitude")
+    places = positions.where(has_valid_coordinates()).select(*OBSERVATION_KEY, *PLACE)
     placed = checkpoint(
         events.join(places, OBSERVATION_KEY).select(
             F.col("id").alias("event_id"),

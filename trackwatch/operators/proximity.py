@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackwatch.functions.geo import EARTH_RADIUS_M, has_valid_coordinates, metres_from
 from trackwatch.functions.times import period_number, shifted
 from trackwatch.operators.sequences import asof_join
+from trackwatch.schemas import PLACE
+from trackwatch.session import checkpoint
 
-_SPOT = ["longitude", "latitude"]
 _CUBE = ["level", "cube_x", "cube_y", "cube_z"]
 # The grids are cubes in Earth-centred metres, which have no seam at the poles or the date line. Each
 # level's cubes are a quarter as wide as those of the level before.
@@ -29,11 +30,11 @@ def nearest_aircraft(aircraft: DataFrame, reach: float = 10_000) -> DataFrame:
     Distances are rounded to whole metres, and the least address wins a tie. Of the aircraft on one
     exact spot only the first two are searched for, because all others have the second one's answer.
     """
-    rank = F.row_number().over(Window.partitionBy(*_SPOT).orderBy("icao24"))
-    placed = aircraft.where(has_valid_coordinates()).select("icao24", *_SPOT)
+    rank = F.row_number().over(Window.partitionBy(*PLACE).orderBy("icao24"))
+    placed = aircraft.where(has_valid_coordinates()).select("icao24", *PLACE)
     answers = (
         _closest(placed.withColumn("rank", rank).where("rank <= 2").drop("rank"), reach)
-        .groupBy(*_SPOT)
+        .groupBy(*PLACE)
         .agg(
             F.min("icao24").alias("first"),
             F.min_by("closest", "icao24").alias("for_first"),
@@ -41,7 +42,7 @@ def nearest_aircraft(aircraft: DataFrame, reach: float = 10_000) -> DataFrame:
         )
     )
     answer = F.expr("if(icao24 = first, for_first, for_others)")
-    return aircraft.join(answers, _SPOT, "left").select(
+    return aircraft.join(answers, PLACE, "left").select(
         *aircraft.columns, answer["neighbour"].alias("neighbour"), answer["distance_m"].alias("distance_m")
     )
 
@@ -54,7 +55,7 @@ def _closest(points: DataFrame, reach: float) -> DataFrame:
     comparisons grows with the points rather than with their square.
     """
     width = f"({reach + 1}d / pow(4, level))"
-    other = F.struct("icao24", *_SPOT).alias("other")
+    other = F.struct("icao24", *PLACE).alias("other")
     gridded = points.withColumn("level", F.expr(f"explode(sequence(0, {_LEVELS - 1}))")).withColumns(
         {f"cube_{axis}": F.expr(f"floor({metres} / {width})") for axis, metres in _AXES.items()}
     )
@@ -63,7 +64,7 @@ def _closest(points: DataFrame, reach: float) -> DataFrame:
     probes = (
         gridded.join(two_per_cube, _CUBE)
         .withColumn("other", mate)
-        .groupBy("icao24", *_SPOT)
+        .groupBy("icao24", *PLACE)
         .agg((F.least(F.min(metres_from("other.")), F.lit(float(reach))) + 1).alias("radius"))
         .withColumn("level", F.expr(f"least(int(log(4, {reach + 1}d / radius)), {_LEVELS - 1})"))
     )
@@ -76,7 +77,7 @@ def _closest(points: DataFrame, reach: float) -> DataFrame:
     return (
         probes.join(gridded.select(*_CUBE, other), _CUBE)
         .where("other.icao24 != icao24")
-        .groupBy("icao24", *_SPOT)
+        .groupBy("icao24", *PLACE)
         .agg(F.min(candidate).alias("closest"))
         .where(F.col("closest.distance_m") <= reach)
     )
@@ -92,14 +93,14 @@ def callsign_conflicts(positions: DataFrame, within: float) -> DataFrame:
     named = positions.where(F.col("callsign") != "").select("callsign", "icao24", "last_contact")
     user, pair = ["callsign", "icao24"], ["callsign", "icao24_a", "icao24_b"]
 
-    def involved(own: str, other: str):
+    def involved(own: str, other: str) -> Column:
         return F.struct(
             F.col(f"{own}.icao24"),
             F.greatest(f"{own}.first", shifted(f"{other}.first", -within)).alias("since"),
             F.least(f"{own}.last", shifted(f"{other}.last", within)).alias("until"),
         )
 
-    bounds = (
+    bounds = checkpoint(
         _neighbouring_spans(named, within)
         .select(
             "callsign",
@@ -111,8 +112,10 @@ def callsign_conflicts(positions: DataFrame, within: float) -> DataFrame:
         .groupBy(*pair, "icao24")
         .agg(F.min("since").alias("since"), F.max("until").alias("until"))
     )
-    first = asof_join(bounds, named, F.col("since"), within, key=user, forward=True)
-    both = asof_join(first.withColumnRenamed("match", "first"), named, F.col("until"), within, key=user)
+    ends = bounds.select(*user, F.explode(F.array("since", "until")).alias("end"))
+    near = checkpoint(positions_near(named, ends, F.col("end"), within, within, user))
+    first = asof_join(bounds, near, F.col("since"), within, key=user, forward=True)
+    both = asof_join(first.withColumnRenamed("match", "first"), near, F.col("until"), within, key=user)
     return both.groupBy(*pair).agg(
         F.min("first.last_contact").alias("first_at"), F.max("match.last_contact").alias("last_at")
     )

@@ -84,6 +84,47 @@ def steps(positions: DataFrame, columns: Sequence[str], within: float) -> DataFr
     return with_previous(positions, columns, within).where(F.col("time_gap_seconds") > 0).drop(SLICE)
 
 
+def changes(positions: DataFrame, column: str) -> DataFrame:
+    """The positions at which ``column`` differs from the aircraft's previous one, however old that is.
+
+    Gives the key, ``prev_contact``, ``prev_<column>`` and the column. Changes within a slice are found
+    there; of all other rows only a slice's first and last go on to meet those of other slices.
+    """
+    previous = {"prev_contact": F.lag("last_contact"), f"prev_{column}": F.lag(column)}
+    changed = F.expr(f"prev_contact IS NOT NULL AND NOT prev_{column} <=> {column}")
+    track, lane = track_window(), Window.partitionBy("icao24", "_lane").orderBy("last_contact")
+    inner = F.isnotnull("prev_contact") & F.isnotnull("_next")
+    return (
+        positions.withColumn(SLICE, period_number("last_contact", slice_seconds(positions)))
+        .withColumns({name: value.over(track) for name, value in {**previous, "_next": F.lead("last_contact")}.items()})
+        .where(changed | ~inner)
+        .withColumn("_lane", F.when(inner, F.col(SLICE)))
+        .select(
+            "icao24",
+            "last_contact",
+            *(
+                F.when(F.isnull("prev_contact"), value.over(lane)).otherwise(F.col(name)).alias(name)
+                for name, value in previous.items()
+            ),
+            column,
+        )
+        .where(changed)
+    )
+
+
+def positions_near(
+    positions: DataFrame, probes: DataFrame, at: Column, back: float, ahead: float, key: Sequence[str] = ("icao24",)
+) -> DataFrame:
+    """At least the positions from ``back`` seconds before to ``ahead`` seconds after a probe of their key.
+
+    Where probes are rare, this cheap filter spares sorting most of the history.
+    """
+    width, place = max(back, ahead, 1), F.unix_micros(at)
+    wanted = probes.select(*key, _slices_between(place - micros(back), place + micros(ahead), width).alias("_period"))
+    periods = positions.withColumn("_period", period_number("last_contact", width))
+    return periods.join(wanted.distinct(), [*key, "_period"], "left_semi").select(*positions.columns)
+
+
 def asof_join(
     probes: DataFrame,
     positions: DataFrame,

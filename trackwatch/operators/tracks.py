@@ -18,11 +18,9 @@ from trackwatch.operators.sequences import (
     track_window,
     with_previous,
 )
-from trackwatch.schemas import OBSERVATION_KEY
+from trackwatch.schemas import OBSERVATION_KEY, PLACE
 from trackwatch.settings import DEFAULTS, Settings
 
-PLACE = ["longitude", "latitude"]
-
 
 def flight_legs(positions: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Stretches of tracking without a silence longer than the active window, with length and speed."""

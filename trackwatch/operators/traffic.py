@@ -12,7 +12,7 @@ from trackwatch.functions.numbers import finite_or_null, whole_numbers
 from trackwatch.functions.times import HOUR, floor_time, gap_seconds, period_start
 from trackwatch.operators.detection import implied_acceleration, pair_observations
 from trackwatch.operators.keys import last_per_key
-from trackwatch.operators.sequences import Runs, so_far, steps
+from trackwatch.operators.sequences import Runs, changes, so_far
 from trackwatch.operators.spatial import SectorIndex
 from trackwatch.operators.timeline import with_refreshes
 from trackwatch.schemas import OBSERVATION_KEY
@@ -56,7 +56,7 @@ def sector_visits(positions: DataFrame, sectors: SectorIndex, settings: Settings
 
 def sector_crossings(labelled: DataFrame, within: float) -> DataFrame:
     """Steps of at most ``within`` seconds that change the ``sector_code``, null included."""
-    changed = steps(labelled, ["sector_code"], within).where("NOT prev_sector_code <=> sector_code")
+    changed = changes(labelled, "sector_code").where(gap_seconds("prev_contact", "last_contact") <= within)
     return changed.selectExpr(
         *OBSERVATION_KEY, "prev_contact", "prev_sector_code AS from_code", "sector_code AS to_code"
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trackwatch.operators import addresses, despiking, proximity, simplification, smoothing, tracks
-from trackwatch.schemas import OBSERVATION_KEY
+from trackwatch.schemas import OBSERVATION_KEY, PLACE
 from trackwatch.session import checkpoint, scratch_folder
 from trackwatch.settings import DEFAULTS, Settings
 from trackwatch.sources import geojson
@@ -76,7 +76,7 @@ def smooth_speeds(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 
 def simplify_tracks(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Thin the tracks while keeping their shape."""
-    places = Archive(spark, data_dir).positions.select("id", *OBSERVATION_KEY, *tracks.PLACE)
+    places = Archive(spark, data_dir).positions.select("id", *OBSERVATION_KEY, *PLACE)
     return simplification.simplify_tracks(places, settings)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackwatch import schemas
@@ -15,18 +15,15 @@ from trackwatch.functions.json_values import item_is_null, typed_item
 # The slots that ingest looks at. A wrong type in any other slot does no harm.
 _CHECKED_SLOTS = [*schemas.OBSERVATION.names, "on_ground"]
 
-# The brackets make the parser read to the end of the body, so that text after the object is an error.
+# Spark's parser ignores whatever follows a complete value. So the body is parsed as the first item of a
+# list, whose second item, the body's length, is only reached if nothing else stands between them.
 _PARSED_BODY = """
     from_json(
-        concat('[', if(http_status = 200, body, NULL), ']'),
+        concat('[', if(http_status = 200, body, NULL), ', {"states": ', octet_length(body), '}]'),
         'array<struct<states: variant>>',
         map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'))
 """
-
-
-def read_polls(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
-    """Landed response files, one record per poll, in any format that Spark reads."""
-    return spark.read.schema(schemas.POLL).option("recursiveFileLookup", True).format(file_format).load(path)
+_IS_OBJECT = "get(_parsed, 0) IS NOT NULL AND try_cast(get(_parsed, 1).states AS bigint) = octet_length(body)"
 
 
 def parse_polls(polls: DataFrame) -> DataFrame:
@@ -36,7 +33,7 @@ def parse_polls(polls: DataFrame) -> DataFrame:
     arrays of variants. A vector that is no array is null, and so is a list that is missing.
     """
     parsed = polls.withColumn("_parsed", computed_once(F.expr(_PARSED_BODY)))
-    good = F.expr("coalesce(array_size(_parsed) = 1 AND get(_parsed, 0) IS NOT NULL, false)")
+    good = F.expr(f"({_IS_OBJECT}) IS TRUE")
     states = F.expr("try_cast(get(_parsed, 0).states AS array<array<variant>>)")
     return parsed.withColumns({"good": good, "states": F.when(good, states)}).drop("_parsed", "body")
 

@@ -12,7 +12,7 @@ from trackwatch.sources.table import Table
 
 
 class Store:
-    """A folder of tables. Keys stay unique as long as one job at a time inserts into a table."""
+    """A folder of tables, which any number of jobs and services may use at once."""
 
     TABLES = ("positions", "events", "sectors", "alerts", "poll_stats", "shown_alerts", "board", "changes")
 

@@ -30,13 +30,15 @@ from pyspark.sql.types import StructType
 from trackwatch.functions.times import DAY, HOUR, instant, micros, period_number, to_micros
 from trackwatch.sources.files import Folder, literal_path
 
+Marks = Mapping[str, Any]
+
 _VERSIONS = "v[0-9]*"
 _CONTENTS = "_contents.json"
 _PERIOD_SECONDS = {"hour": HOUR, "day": DAY}
 
 
-class ConcurrentRewrite(RuntimeError):
-    """Another writer has replaced the folders that this one meant to replace."""
+class ConcurrentChange(RuntimeError):
+    """Another writer has changed what this one relied on. Nothing was written."""
 
 
 @dataclass(frozen=True)
@@ -66,14 +68,14 @@ class Table:
         self.spark = spark
         self.schema = schema
         self.time_column = time_column
-        self.period = period
+        self.period = period if time_column else "all"
         self.root = Folder(spark, path)
         self._written: dict[str, set[str]] = {}
 
     @property
     def partition(self) -> Column:
-        """The partition in which a row is stored."""
-        return period_number(self.time_column, _PERIOD_SECONDS[self.period])
+        """The partition in which a row is stored. A table without a time has just one."""
+        return period_number(self.time_column, _PERIOD_SECONDS[self.period]) if self.time_column else F.lit(0)
 
     def partition_at(self, moment: datetime) -> int:
         return to_micros(moment) // micros(_PERIOD_SECONDS[self.period])
@@ -123,21 +125,25 @@ class Table:
         if not self.exists():
             self.mark({"schema": self.schema.simpleString()})
 
-    def mark(self, marks: Mapping[str, Any]) -> None:
+    def mark(self, marks: Marks) -> None:
         """Save notes on progress without changing any row."""
-        self._change(None, "rewritten", (), marks)
+        self._change(None, "rewritten", (), marks, None)
+
+    def append(self, rows: DataFrame, marks: Marks | None = None, *, if_version: int | None = None) -> DataFrame:
+        """Add all of ``rows`` or, after a failure, none. Returns them as stored.
 
-    def append(self, rows: DataFrame, marks: Mapping[str, Any] | None = None) -> DataFrame:
-        """Add all of ``rows`` or, after a failure, none. Returns them as stored."""
-        return self._change(self._balanced(rows), "appended", (), marks)
+        With ``if_version`` the append fails unless the table is still at that version.
+        """
+        return self._change(self._balanced(rows), "appended", (), marks, if_version)
 
     def replace(
         self,
         rows: DataFrame | None,
         folders: Collection[str] | None = None,
-        marks: Mapping[str, Any] | None = None,
+        marks: Marks | None = None,
         *,
         rebalance: bool = True,
+        if_version: int | None = None,
     ) -> DataFrame:
         """Put ``rows`` in the place of ``folders``, by default of all. Returns them as stored.
 
@@ -146,7 +152,7 @@ class Table:
         replaced = self.folders() if folders is None else folders
         if rows is not None:
             rows = self._balanced(rows) if rebalance else self._conformed(rows)
-        stored = self._change(rows, "rewritten", replaced, marks)
+        stored = self._change(rows, "rewritten", replaced, marks, if_version)
         self.sweep(keep=replaced)
         return stored
 
@@ -177,8 +183,7 @@ class Table:
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         """The table's columns in its order and types, null where ``rows`` lacks one, and the partition."""
-        conformed = rows.to(self.schema)
-        return conformed.withColumn(self.period, self.partition) if self.time_column else conformed
+        return rows.to(self.schema).withColumn(self.period, self.partition)
 
     def _balanced(self, rows: DataFrame) -> DataFrame:
         """Rows arranged for few files per partition. Spark splits one that is too large for a task."""
@@ -186,14 +191,14 @@ class Table:
         return conformed.hint("rebalance", self.period) if self.time_column else conformed
 
     def _change(
-        self, rows: DataFrame | None, kind: str, replaced: Collection[str], marks: Mapping[str, Any] | None
+        self, rows: DataFrame | None, kind: str, replaced: Collection[str], marks: Marks | None, if_version: int | None
     ) -> DataFrame:
         staging = f"_staging-{uuid.uuid4().hex}"
         try:
             parts = [] if rows is None else self._stage(rows, staging, kind)
             if not (parts or replaced or marks) and self.exists():
                 return self.read_folders(())
-            version = self._publish(staging, parts, set(replaced), marks or {})
+            version = self._publish(staging, parts, set(replaced), marks or {}, if_version)
         finally:
             self.root.remove(staging)
         self._written[version] = {f"{version}/{part}" for part in parts}
@@ -201,18 +206,15 @@ class Table:
 
     def _stage(self, rows: DataFrame, staging: str, kind: str) -> list[str]:
         target = f"{staging}/{kind}"
-        if self.time_column is None:
-            rows.write.parquet(f"{self.root.path}/{target}")
-            return [kind]
-        ordered = rows.sortWithinPartitions(self.period, self.time_column)
+        ordered = rows.sortWithinPartitions(self.period, self.time_column) if self.time_column else rows
         ordered.write.partitionBy(self.period).parquet(f"{self.root.path}/{target}")
         return [f"{kind}/{name}" for name in self.root.names(f"{target}/{self.period}=*")]
 
-    def _publish(self, staging: str, parts: list[str], replaced: set[str], marks: Mapping[str, Any]) -> str:
+    def _publish(self, staging: str, parts: list[str], replaced: set[str], marks: Marks, if_version: int | None) -> str:
         while True:
             current = self.contents()
-            if not replaced.issubset(current.folders):
-                raise ConcurrentRewrite(f"{self.root.path} was rewritten meanwhile; run the job again")
+            if if_version not in (None, current.version) or not replaced.issubset(current.folders):
+                raise ConcurrentChange(f"{self.root.path} was changed meanwhile; run the job again")
             version = _version_name(current.version + 1)
             folders = [folder for folder in current.folders if folder not in replaced]
             folders += [f"{version}/{part}" for part in parts]

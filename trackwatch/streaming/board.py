@@ -32,6 +32,16 @@ def board_news(positions: DataFrame, events: DataFrame) -> DataFrame:
     return one.unionByName(other, allowMissingColumns=True)
 
 
+def with_heartbeat(news: DataFrame) -> DataFrame:
+    """A stream of ``board_news`` with an empty row in every batch, which moves the board to the present.
+
+    Without it, a board whose feeds have all fallen silent would go on showing their last aircraft.
+    """
+    options = {"rowsPerBatch": 1, "numPartitions": 1}
+    beats = news.sparkSession.readStream.format("rate-micro-batch").options(**options).load()
+    return news.unionByName(beats.select(), allowMissingColumns=True)
+
+
 def _positions_and_events(news: DataFrame) -> list[DataFrame]:
     return [news.where(F.isnotnull(name)).select(f"{name}.*") for name in _NEWS.names]
 

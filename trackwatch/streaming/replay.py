@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from trackwatch.session import scratch_folder
 from trackwatch.sources.files import Folder
-from trackwatch.streaming.service import read_landed
+from trackwatch.sources.landing import Landing
 
 # The fewest with which a service has to stop and resume.
 INSTALLMENTS = 2
@@ -28,7 +28,7 @@ class Replay:
         cuts = (rows.agg(F.percentile_approx(at, shares, 1000)).first()[0] or [])[1:]
         numbered = rows.withColumn("installment", sum(((at > cut).cast("int") for cut in cuts), F.lit(0)))
         numbered.write.partitionBy("installment").parquet(f"{self._folder.path}/waiting")
-        self.stream = read_landed(spark, f"{self._folder.path}/landed", rows.schema)
+        self.stream = Landing(spark, f"{self._folder.path}/landed").stream(rows.schema)
 
     def deliver(self, number: int) -> None:
         """Let one installment land, with all of its files at once."""

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackwatch.functions.times import MINUTE, before, floor_time, from_micros, instant
+from trackwatch.functions.times import MINUTE, before, floor_time, from_micros, gap_seconds, instant, watermark_time
 from trackwatch.jobs.writes import upsert
 from trackwatch.operators.detection import filter_recent
 from trackwatch.operators.ingest import has_key, is_late, last_known_positions
 from trackwatch.operators.spatial import SectorIndex
 from trackwatch.operators.traffic import sector_crossings
-from trackwatch.schemas import LONG, STRING, TIMESTAMP, record
+from trackwatch.schemas import LONG, PLACE, STRING, TIMESTAMP, record
 from trackwatch.session import cached
 from trackwatch.settings import DEFAULTS, Settings
 from trackwatch.sources.store import Store
@@ -96,16 +96,17 @@ def placed_events(events: DataFrame, positions: DataFrame, within: float = DEFAU
     stream has moved past it. Its key is the observation, so a busy aircraft is spread over all tasks.
     """
     reach = F.expr(f"INTERVAL '{within}' SECOND")
-    observed = F.unix_micros("last_contact").alias("observed")
-    event = events.select("icao24", observed, "detected_at").withWatermark("detected_at", "1 second")
-    place = positions.select("icao24", observed, "last_contact", "longitude", "latitude")
-    place = place.withWatermark("last_contact", "1 second")
+    key = ["icao24", F.unix_micros("last_contact").alias("observed")]
+    event = events.select(*key, "detected_at", watermark_time("detected_at").alias("event_clock"))
+    place = positions.select(*key, "last_contact", *PLACE, watermark_time("last_contact").alias("place_clock"))
+    event, place = event.withWatermark("event_clock", "1 second"), place.withWatermark("place_clock", "1 second")
     matches = [
         event.icao24 == place.icao24,
         event.observed == place.observed,
-        event.detected_at.between(place.last_contact - reach, place.last_contact + reach),
+        event.event_clock.between(place.place_clock - reach, place.place_clock + reach),
     ]
-    return event.join(place, matches).select(event.icao24, "detected_at", "longitude", "latitude")
+    joined = event.join(place, matches).where(F.abs(gap_seconds("last_contact", "detected_at")) <= within)
+    return joined.select(event.icao24, "detected_at", *PLACE)
 
 
 class AlertLoadService(SectorService):

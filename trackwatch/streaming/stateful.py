@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from trackwatch.functions.times import gap_seconds, micros
+from trackwatch.functions.times import gap_seconds, micros, watermark_time
 from trackwatch.operators.detection import build_evidence
 from trackwatch.operators.ingest import VECTOR_ARRIVAL, is_late, normalize_positions, usable_vectors
 from trackwatch.operators.sequences import SLICE, overlapping_slices, slice_seconds
@@ -53,14 +53,15 @@ def detect_in_stream(vectors: DataFrame, lanes: int, settings: Settings = DEFAUL
         F.pmod(F.xxhash64("icao24"), F.lit(lanes)).alias("lane"),
         SLICE,
         "icao24",
-        *VECTOR_ARRIVAL,
+        "vector_id",
         "callsign",
         "velocity",
+        watermark_time("poll_time").alias("clock"),
         F.unix_micros("poll_time").alias("arrival"),
         F.unix_micros("last_contact").alias("time"),
     )
     findings = (
-        readings.withWatermark("poll_time", f"{settings.lookback + 1} seconds")
+        readings.withWatermark("clock", f"{settings.lookback + 1} seconds")
         .groupBy("lane", SLICE)
         .applyInPandasWithState(
             partial(_update_slice, settings, micros(slice_seconds(vectors))),
