@@ -40,6 +40,7 @@ def test_batch_jobs_share_a_store(trackwatch, store, polls, tmp_path):
     (flight,) = json.loads(trackwatch("board", store.path, *now))["features"]
     assert (flight["properties"]["sector_code"], flight["properties"]["anomaly"]["implied_accel"]) == ("N90", 1.5)
     assert len(json.loads(trackwatch("sectors", store.path))["features"]) == 4
+    assert [trackwatch("extract", store.path, code).count("TST1") for code in ("N90", "PHL", "none")] == [2, 0, 0]
 
     assert "1 rows deleted from flight_positions" in trackwatch("prune", store.path, *now, "--retention", 5)
     trackwatch("compact", store.path)

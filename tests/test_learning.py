@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, frame, position, records, run, values
 from trackwatch.functions.geo import has_valid_coordinates, metres_from
 from trackwatch.functions.numbers import is_finite
-from trackwatch.functions.times import instant
 from trackwatch.learning import centres, forecast, routes, speeds, verdicts
 from trackwatch.operators.spatial import SectorIndex
 from trackwatch.plans import HELD_OUT_FROM, learning
@@ -109,7 +108,8 @@ def test_centres_sit_amid_their_members_and_beat_an_even_grid(archive):
     squares = ((points[:, None] - places) ** 2).sum(axis=2)
     for number, row in enumerate(found):
         members = squares.argmin(axis=1) == number
-        assert (row["positions"], row["squared_error"]) == (members.sum(), pytest.approx(squares[members, number].sum()))
+        assert row["positions"] == members.sum()
+        assert row["squared_error"] == pytest.approx(squares[members, number].sum())
         assert np.hypot(*(points[members].mean(axis=0) - places[number])) <= 0.01
     cells = np.minimum((points - points.min(axis=0)) / np.ptp(points, axis=0) * 4, 3).astype(int) @ [4, 1]
     grid_error = sum(points[cells == cell].var(axis=0).sum() * (cells == cell).sum() for cell in set(cells))
@@ -131,7 +131,8 @@ def test_the_flight_that_leaves_the_usual_routes_scores_highest(spark, tmp_path)
         return [position(20 * n, icao24=name, longitude=x, latitude=y) for n, (x, y) in enumerate(places)]
 
     usual = [row for n in range(20) for lane, y in (("north", 42), ("south", 39)) for row in flight(f"{lane}{n}", y)]
-    scored = records(routes.route_patterns(frame(spark, usual + flight("stray", 39, 0.6)), str(tmp_path)), "stray_score")
+    positions = frame(spark, usual + flight("stray", 39, 0.6))
+    scored = records(routes.route_patterns(positions, str(tmp_path)), "stray_score")
     north, south = ({row["route"] for row in scored if lane in row["icao24"]} for lane in ("north", "south"))
     assert len(scored) == 41 and north.isdisjoint(south)
     assert scored[-1]["icao24"] == "stray"

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import json
 import math
+from datetime import timedelta
 from itertools import pairwise
+from operator import itemgetter
 from random import Random
 
 import pytest
@@ -18,12 +20,13 @@ from trackwatch.plans import tracks_sql
 from trackwatch.schemas import OBSERVATION_KEY, POSITION
 
 TOLERANCE = 0.005
+SILENCE = timedelta(seconds=30)
 
 
 def legs(positions):
     found, old = [], None
     for row in records(positions.where(has_valid_coordinates()), *OBSERVATION_KEY):
-        if not old or old["icao24"] != row["icao24"] or (row["last_contact"] - old["last_contact"]).total_seconds() > 30:
+        if not old or old["icao24"] != row["icao24"] or row["last_contact"] - old["last_contact"] > SILENCE:
             found.append([])
         found[-1].append(old := row)
     return found
@@ -121,7 +124,7 @@ def test_two_aircraft_under_one_address_are_told_apart(strained):
     split = {row["id"]: row for row in records(addresses.split_shared_addresses(frame(strained, slow + fast + lone)))}
 
     def judged(rows):
-        return {(split[row["id"]]["track"], split[row["id"]]["role"], split[row["id"]]["false_anomaly"]) for row in rows}
+        return {itemgetter("track", "role", "false_anomaly")(split[row["id"]]) for row in rows}
 
     assert judged(slow[1:]) == {(1, "shared", True)}
     assert judged(fast) == {(2, "shared", True)}

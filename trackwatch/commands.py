@@ -7,11 +7,13 @@ from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trackwatch import schemas
 from trackwatch.jobs import detection, maintenance, reporting
 from trackwatch.jobs.ingest import append_vectors, ingest_polls
 from trackwatch.jobs.migration import migrate_store
+from trackwatch.operators.spatial import SectorIndex
 from trackwatch.plans import catalogue
 from trackwatch.settings import Settings
 from trackwatch.sources import geojson
@@ -88,6 +90,12 @@ def scan(
     _deliver_rows(maintenance.scan_history(store, start, columns), output)
 
 
+def extract(store: Store, code: str, output: str | None = None) -> None:
+    """Read the stored positions inside one sector, whatever its priority."""
+    chosen = store.sectors.read().where(F.col("code") == code)
+    _deliver_rows(SectorIndex(chosen).within(store.positions.read()), output)
+
+
 def prune(store: Store, settings: Settings, as_of: datetime | None = None) -> None:
     """Delete the positions and events that are older than the retention."""
     for name, hours in maintenance.prune_history(store, _or_now(as_of), settings.retention).items():
@@ -161,7 +169,7 @@ def query(
 
 COMMANDS: Sequence[Callable[..., None]] = (
     *(migrate, ingest, append, backfill, cycle, board, sectors, replay),
-    *(scan, prune, compact, obsolete),
+    *(scan, extract, prune, compact, obsolete),
     *(ingest_service, detector_service, board_service, alert_load_service, watch),
     query,
 )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trackwatch.functions.geo import EARTH_RADIUS_M, has_valid_coordinates, metres_from
 from trackwatch.functions.times import period_number, shifted
-from trackwatch.operators.sequences import asof_join
+from trackwatch.operators.sequences import asof_join, positions_near
 from trackwatch.schemas import PLACE
 from trackwatch.session import checkpoint
 

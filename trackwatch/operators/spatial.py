@@ -11,13 +11,14 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trackwatch.functions.geo import has_valid_coordinates
+from trackwatch.functions.geo import has_valid_coordinates, in_box
 from trackwatch.operators import sector_grid
 from trackwatch.operators.sector_grid import Grid
 from trackwatch.session import checkpoint
+from trackwatch.settings import BoundingBox
 
 BROADCAST_BYTES = 128 * 2**20
 
@@ -72,6 +73,10 @@ class SectorIndex:
         """One row per point and sector that contains it, whatever its priority, with ``sector_code``."""
         return self._containing(points).select(*points.columns, F.explode("_found.code").alias("sector_code"))
 
+    def within(self, points: DataFrame) -> DataFrame:
+        """The points that any sector contains. The box around all sectors is pushed into the scan."""
+        return self._containing(points.where(self._in_bounds)).where("size(_found) > 0").select(*points.columns)
+
     def nearest(self, points: DataFrame, reach: float = 0.25) -> DataFrame:
         """For valid points in no sector, the sector whose boundary is closest, within ``reach`` degrees.
 
@@ -88,6 +93,11 @@ class SectorIndex:
             F.when(in_reach, F.col("_closest.distance")).alias("distance_degrees"),
         )
 
+    @cached_property
+    def _in_bounds(self) -> Column:
+        bounds = self._shapes.selectExpr("min(west)", "min(south)", "max(east)", "max(north)").first()
+        return F.lit(False) if None in tuple(bounds) else in_box(BoundingBox(*bounds))
+
     @cached_property
     def _grid(self) -> Grid:
         return Grid.fitting(sector_grid.containment_footprint(self._shapes), self._broadcast_bytes)
