@@ -64,8 +64,8 @@ def test_containment_is_exact_for_tangled_shapes(spark, broadcast_bytes, origin)
     shapes = [sector(n, f"S{n}", *(tangle() for _ in range(random.choice((1, 1, 3))))) for n in range(12)]
     places = [spot(random.choice((8, 32, 1024))) for _ in range(1200)]
     index = SectorIndex(frame(spark, shapes[::-1], SECTOR), broadcast_bytes)
-    found = [row["sectors"] for row in records(index.with_sectors(points(spark, places)), "id")]
-    assert found == [[shape["code"] for shape in shapes if contains(shape, *place)] for place in places]
+    expected = [(n, shape["code"]) for n, place in enumerate(places) for shape in shapes if contains(shape, *place)]
+    assert values(index.memberships(points(spark, places)), "id", "sector_code") == sorted(expected)
 
 
 def test_the_lowest_id_wins_and_boundaries_belong_to_nobody(store):

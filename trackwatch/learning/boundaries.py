@@ -5,12 +5,13 @@ from __future__ import annotations
 import math
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackwatch.functions.geo import has_valid_coordinates
 from trackwatch.operators.keys import with_rank
 from trackwatch.operators.spatial import SectorIndex, sector_extents
+from trackwatch.session import checkpoint
 
 # Borders are moved this many degrees off the positions that define them, since edges belong to nobody.
 _OFF_EDGE = 1e-7
@@ -43,8 +44,8 @@ def redraw_sectors(positions: DataFrame, sectors: DataFrame) -> DataFrame:
     octagon around its traffic. Sectors without traffic keep their shape.
     """
     points = positions.where(has_valid_coordinates()).select("longitude", "latitude")
-    claims = SectorIndex(sectors).with_sectors(points).selectExpr("posexplode(sectors) AS (rank, code)")
-    loads = claims.groupBy("code").agg(F.count_if(F.col("rank") == 0).alias("positions_before"))
+    claims = SectorIndex(sectors).memberships(points).withColumnRenamed("sector_code", "code")
+    loads = checkpoint(claims.groupBy("code").agg(F.expr("count_if(code = winner_code) AS positions_before")))
     busy = with_rank(sector_extents(sectors).join(loads, "code"), ["label_longitude", "code"], "rank")
 
     count = max(busy.count(), 1)
@@ -76,13 +77,17 @@ def _borders(axis: str, shares: list[float]) -> str:
     return f"concat(array(double('-inf')), {inner}, array(double('inf')))"
 
 
+def _interval(axis: str, borders: str, most: int) -> Column:
+    """Which of at ``most`` intervals between the ``borders`` a coordinate lies in, counted from 0."""
+    return F.expr(" + ".join(f"int({borders}[{number}] < {axis})" for number in range(most))) - 1
+
+
 def _tiles(points: DataFrame, sizes: list[int]) -> DataFrame:
     """Load and outline of each tile, for strips with the given numbers of tiles."""
     shares = [end / sum(sizes) for end in accumulate(sizes[:-1])]
     meridians = points.agg(F.expr(_borders("longitude", shares))).first()[0] or [-math.inf, math.inf]
-    in_strips = points.withColumn("meridians", F.lit(meridians)).withColumn(
-        "strip", F.expr("size(filter(meridians, cut -> cut < longitude)) - 1")
-    )
+    strip = _interval("longitude", "meridians", len(sizes))
+    in_strips = points.withColumn("meridians", F.lit(meridians)).withColumn("strip", strip)
     choices = " ".join(
         f"WHEN {size} THEN {_borders('latitude', [n / size for n in range(1, size)])}" for size in set(sizes)
     )
@@ -94,7 +99,7 @@ def _tiles(points: DataFrame, sizes: list[int]) -> DataFrame:
     # There is one row to broadcast per strip, and the strips have been counted.
     extents = (
         in_strips.join(F.broadcast(parallels), "strip")
-        .withColumn("tile", F.expr("size(filter(parallels, cut -> cut < latitude)) - 1"))
+        .withColumn("tile", _interval("latitude", "parallels", max(sizes)))
         .groupBy("strip", "tile")
         .agg(
             F.count("*").alias("positions_after"),

@@ -4,15 +4,13 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackwatch.functions.geo import METRES_PER_DEGREE, has_valid_coordinates, metres_from, signed_angle
 from trackwatch.functions.numbers import clamp, is_finite
 from trackwatch.functions.times import gap_seconds, instant, shifted
-from trackwatch.learning.models import fit_and_reload, median, report_quality
+from trackwatch.learning.models import fit_weights, median, report_quality
 from trackwatch.learning.surroundings import FASTEST, REACH_SECONDS
 from trackwatch.operators.sequences import asof_join, with_previous
 from trackwatch.schemas import OBSERVATION_KEY
@@ -25,14 +23,14 @@ _LARGEST_MISS = 3000.0
 
 # Ways to leave a straight course at constant speed, each as metres ahead and metres to the right: a
 # bias of the reported speed, going on accelerating, and going on turning through ``angle`` radians.
-_DEPARTURES = (
-    ("straight", "0d"),
-    ("acceleration * seconds * seconds / 2", "0d"),
-    (
+_DEPARTURES = {
+    "speed_bias": ("straight", "0d"),
+    "accelerating": ("acceleration * seconds * seconds / 2", "0d"),
+    "turning": (
         "straight * coalesce(try_divide(sin(angle), angle) - 1, 0)",
         "straight * coalesce(try_divide(1 - cos(angle), angle), 0)",
     ),
-)
+}
 
 
 def _examples(positions: DataFrame, horizon: float, slack: float) -> DataFrame:
@@ -86,17 +84,15 @@ def forecast_positions(
     east = signed_angle(F.col("match.longitude") - F.col("longitude")) * east_scale
     north = (F.col("match.latitude") - F.col("latitude")) * METRES_PER_DEGREE
     misses = (east * sine + north * cosine - F.col("straight"), east * cosine - north * sine)
-    directions = [[F.expr(term) for term in terms] for terms in zip(*_DEPARTURES)]
+    directions = [{name: F.expr(terms[side]) for name, terms in _DEPARTURES.items()} for side in (0, 1)]
     lessons = (
-        F.struct(F.array(*terms).alias("features"), clamp(miss, -_LARGEST_MISS, _LARGEST_MISS).alias("label"))
+        F.struct(*(terms[name].alias(name) for name in terms), clamp(miss, -_LARGEST_MISS, _LARGEST_MISS).alias("miss"))
         for terms, miss in zip(directions, misses)
     )
     training = rows.where("NOT held_out").select(F.inline(F.array(*lessons)))
-    regression = LinearRegression(solver="normal", fitIntercept=False, regParam=1e-6)
-    model = fit_and_reload(regression, training.withColumn("features", array_to_vector(F.col("features"))), folder)
-    shares = model.coefficients.toArray().tolist() if model else [0.0] * len(_DEPARTURES)
+    shares = fit_weights(training, list(_DEPARTURES), "miss", folder)
 
-    beyond, right = (sum(term * share for term, share in zip(terms, shares)) for terms in directions)
+    beyond, right = (sum(terms[name] * share for name, share in shares.items()) for terms in directions)
     ahead = F.col("straight") + beyond
     longitude = F.col("longitude") + (ahead * sine + right * cosine) / east_scale
     latitude = F.col("latitude") + (ahead * cosine - right * sine) / METRES_PER_DEGREE

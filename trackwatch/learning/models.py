@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from typing import Any
 
+import numpy as np
 from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -37,6 +39,20 @@ def fit_and_reload(estimator: Estimator, training: DataFrame, folder: str) -> Mo
     return type(model).load(f"{folder}/model")
 
 
+def fit_weights(training: DataFrame, inputs: Sequence[str], label: str, folder: str) -> dict[str, float]:
+    """Fit the least-squares weight of each input, save them under ``folder`` and return the saved copy.
+
+    One aggregate gives the normal equations, which spares building a vector per row as MLlib would. An
+    input that the training rows say nothing about gets the weight zero.
+    """
+    sums = training.agg(*(F.sum(F.col(one) * F.col(other)) for one in inputs for other in (*inputs, label))).first()
+    equations = np.array([total or 0.0 for total in sums]).reshape(len(inputs), -1)
+    weights = np.linalg.lstsq(equations[:, :-1], equations[:, -1], rcond=1e-12)[0]
+    saved = Folder(training.sparkSession, folder)
+    saved.write_json("model.json", dict(zip(inputs, weights.tolist())))
+    return saved.read_json("model.json")
+
+
 def median(value: Column) -> Column:
     """The median to within a ten-thousandth of the rows, as an aggregate."""
     return F.percentile_approx(value, 0.5, 10_000)

@@ -82,13 +82,13 @@ def route_patterns(positions: DataFrame, folder: str, max_routes: int = 64) -> D
     routes = _usual_paths(paths, max(2, min(max_routes, math.isqrt(count))), folder)
 
     known = F.from_json(F.lit(json.dumps(routes)), "array<array<double>>")
-    squares = "transform(routes, r -> aggregate(zip_with(path, r, (a, b) -> pow(a - b, 2)), 0d, (s, d) -> s + d))"
+    square = " + ".join(f"pow(path[{n}] - usual[{n}], 2)" for n in range(2 * _WAYPOINTS))
+    # Each flight meets at most ``max_routes`` paths, and is reduced to the nearest before the shuffle.
     matched = checkpoint(
-        paths.withColumn("routes", known)
-        .withColumn("squares", F.expr(squares))
-        .withColumn("route", F.expr("int(array_position(squares, array_min(squares)))"))
-        .withColumn("deviation_km", F.sqrt(F.array_min("squares") / _WAYPOINTS))
-        .drop("shape", "path", "routes", "squares")
+        paths.select("*", F.posexplode(known).alias("number", "usual"))
+        .withColumn("deviation_km", F.expr(f"sqrt(({square}) / {_WAYPOINTS})"))
+        .groupBy("icao24", "started_at", "ended_at", "positions")
+        .agg(F.expr("min_by(number + 1, deviation_km) AS route"), F.min("deviation_km").alias("deviation_km"))
     )
     waypoints = f"""transform(sequence(0, {_WAYPOINTS - 1}), n ->
         struct(path[2 * n] / {east_km}d AS longitude, path[2 * n + 1] / {_KM_PER_DEGREE}d AS latitude))"""

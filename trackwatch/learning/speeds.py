@@ -4,14 +4,12 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackwatch.functions.numbers import clamp, is_finite
 from trackwatch.functions.times import before, instant
-from trackwatch.learning.models import fit_and_reload, median, report_quality
+from trackwatch.learning.models import fit_weights, median, report_quality
 from trackwatch.learning.surroundings import FASTEST, REACH_SECONDS, with_surroundings
 from trackwatch.session import checkpoint
 
@@ -36,29 +34,25 @@ def estimate_speeds(positions: DataFrame, held_out_from: datetime, folder: str)
     def correction(speed: str) -> Column:
         return clamp(F.col(speed) - guess, -_LARGEST_CORRECTION, _LARGEST_CORRECTION)
 
-    clues = [F.coalesce(correction(clue), F.lit(0.0)) for clue in _CLUES]
-    described = with_surroundings(positions).withColumn("guess", F.expr(_FIRST_GUESS))
+    inputs = {clue: F.coalesce(correction(clue), F.lit(0.0)) for clue in _CLUES}
+    inputs["no_clue"] = guess.isNull().cast("double")
+    label = F.when(guess.isNull(), F.col("velocity")).otherwise(correction("velocity"))
     rows = checkpoint(
-        described.select(
-            "id",
-            "velocity",
-            "last_contact",
-            "guess",
-            F.array(*clues, guess.isNull().cast("double")).alias("features"),
-            F.when(guess.isNull(), F.col("velocity")).otherwise(correction("velocity")).alias("label"),
-        )
-    ).withColumn("features", array_to_vector(F.col("features")))
+        with_surroundings(positions)
+        .withColumn("guess", F.expr(_FIRST_GUESS))
+        .withColumns({**inputs, "label": label})
+        .select("id", "velocity", "last_contact", "guess", *inputs, "label")
+    )
 
     # Rows just before the split are left out as well, because their clues include held-out speeds.
     early = F.col("last_contact") < instant(before(held_out_from, REACH_SECONDS))
-    regression = LinearRegression(solver="normal", fitIntercept=False, regParam=1e-6)
-    model = fit_and_reload(regression, rows.where(early & F.col("velocity").between(0, FASTEST)), folder)
-    predicted = model.transform(rows) if model else rows.withColumn("prediction", F.lit(0.0))
-    estimates = predicted.select(
+    weights = fit_weights(rows.where(early & F.col("velocity").between(0, FASTEST)), list(inputs), "label", folder)
+    estimate = sum((F.col(name) * weight for name, weight in weights.items()), F.coalesce(guess, F.lit(0.0)))
+    estimates = rows.select(
         "id",
         "velocity",
         (F.col("last_contact") >= instant(held_out_from)).alias("held_out"),
-        F.expr("greatest(coalesce(guess, 0) + prediction, 0)").alias("estimate"),
+        F.greatest(estimate, F.lit(0.0)).alias("estimate"),
     )
     error = F.abs(F.col("estimate") - F.col("velocity"))
     known = estimates.where(F.col("held_out") & is_finite("velocity"))

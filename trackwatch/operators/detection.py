@@ -19,7 +19,7 @@ from trackwatch.functions.times import (
     shifted,
 )
 from trackwatch.operators.keys import first_per_key
-from trackwatch.operators.sequences import OWN, SLICE, overlapping_slices, steps
+from trackwatch.operators.sequences import OWN, SLICE, overlapping_slices, steps, track_window, whole
 from trackwatch.schemas import ALERT, EVIDENCE, OBSERVATION_KEY
 from trackwatch.settings import DEFAULTS, Settings
 
@@ -95,28 +95,44 @@ def replay_cycles(positions: DataFrame, settings: Settings = DEFAULTS) -> DataFr
     """The events that a detector running at every cycle finds as positions arrive at their ``poll_time``.
 
     A cycle sees the positions that have arrived and are still within the lookback. A late position
-    can therefore split a pair that an earlier cycle has flagged; the first finding stays. New pairs
-    only appear when something arrives, so each slice replays just the cycles with an arrival in it.
+    can therefore split a pair that an earlier cycle has flagged; the first finding stays.
+
+    A position's pair can change only until its direct predecessor has arrived, and it can be the older
+    half of a new pair only until its direct successor has. So it is replayed in just those cycles,
+    usually two, rather than in every cycle that sees it.
     """
-    cycle = settings.cycle_interval
+    cycle, track = settings.cycle_interval, track_window()
     timed = positions.where(is_finite("velocity")).select(
         *OBSERVATION_KEY,
         "callsign",
         F.col("velocity").alias("new_velocity"),
-        next_period_number("poll_time", cycle).alias("first_cycle"),
-        period_number(shifted("last_contact", settings.lookback), cycle).alias("last_cycle"),
+        next_period_number("poll_time", cycle).alias("arrives"),
+        period_number(shifted("last_contact", settings.lookback), cycle).alias("expires"),
     )
+    settles = F.greatest("arrives", F.lag("arrives").over(track))
+    spans = {
+        "settles": settles,
+        "needed_until": F.least("expires", F.greatest(settles, F.lead("arrives").over(track))),
+        "arrivals": F.collect_set("arrives").over(whole(track)),
+    }
+    # A position that is dated far ahead waits for long, so it skips the cycles in which nothing arrives.
+    cycles = """explode(if(needed_until - arrives < 10, sequence(arrives, needed_until),
+                           filter(arrivals, c -> c >= arrives AND c <= needed_until)))"""
     seen = (
-        overlapping_slices(timed.where("first_cycle <= last_cycle"), back=settings.max_gap)
-        .withColumn("arrivals", F.collect_set("first_cycle").over(Window.partitionBy("icao24", SLICE)))
-        .withColumn("cycle", F.expr("explode(filter(arrivals, c -> c >= first_cycle AND c <= last_cycle))"))
+        overlapping_slices(timed.where("arrives <= expires"), back=settings.max_gap)
+        .withColumns(spans)
+        .withColumn("cycle", F.expr(cycles))
     )
     view = Window.partitionBy("icao24", SLICE, "cycle").orderBy("last_contact")
-    pairs = seen.withColumns(
-        {"prev_contact": F.lag("last_contact").over(view), "prev_velocity": F.lag("new_velocity").over(view)}
-    ).withColumn("time_gap_seconds", gap_seconds("prev_contact", "last_contact"))
-    flagged = acceleration_outliers(comparable_pairs(pairs.where(OWN), settings.max_gap), settings.threshold)
-    first = first_per_key(flagged.drop("arrivals", "first_cycle", "last_cycle"), OBSERVATION_KEY, ["cycle"])
+    previous = {"prev_contact": F.lag("last_contact").over(view), "prev_velocity": F.lag("new_velocity").over(view)}
+    pairs = (
+        seen.withColumns(previous)
+        .withColumn("time_gap_seconds", gap_seconds("prev_contact", "last_contact"))
+        .where(f"{OWN} AND cycle <= settles")
+        .drop(*spans, "arrives", "expires")
+    )
+    flagged = acceleration_outliers(comparable_pairs(pairs, settings.max_gap), settings.threshold)
+    first = first_per_key(flagged, OBSERVATION_KEY, ["cycle"])
     return build_evidence(first, settings.threshold, period_start(F.col("cycle"), cycle).alias("detected_at"))
 
 

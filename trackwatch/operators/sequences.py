@@ -38,6 +38,11 @@ def so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
+def whole(window: WindowSpec) -> WindowSpec:
+    """The frame of all of a window's rows."""
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
 def _slices_between(first: Column, last: Column, width: float) -> Column:
     return F.explode(F.sequence(floor_div(first, micros(width)), floor_div(last, micros(width))))
 

@@ -65,13 +65,10 @@ class SectorIndex:
         """Only the points that lie in a sector, with the ``sector_code`` that ``classify`` gives them."""
         return self._containing(points).select(*points.columns, F.expr("explode(slice(_found.code, 1, 1)) sector_code"))
 
-    def with_sectors(self, points: DataFrame) -> DataFrame:
-        """Add ``sectors``: the codes of all that contain the point, lowest id first."""
-        return self._containing(points).select(*points.columns, F.expr("coalesce(_found.code, array()) AS sectors"))
-
     def memberships(self, points: DataFrame) -> DataFrame:
-        """One row per point and sector that contains it, whatever its priority, with ``sector_code``."""
-        return self._containing(points).select(*points.columns, F.explode("_found.code").alias("sector_code"))
+        """One row per point and sector that contains it, with ``sector_code`` and the point's ``winner_code``."""
+        codes = "explode(_found.code) AS sector_code", "get(_found, 0).code AS winner_code"
+        return self._containing(points).select(*points.columns, *map(F.expr, codes))
 
     def within(self, points: DataFrame) -> DataFrame:
         """The points that any sector contains. The box around all sectors is pushed into the scan."""

@@ -143,11 +143,9 @@ def sector_anomaly_rates(positions: DataFrame, sectors: SectorIndex, settings: S
 
 def sector_overlaps(positions: DataFrame, sectors: SectorIndex) -> DataFrame:
     """The traffic that each sector loses to each overlapping sector of higher priority."""
-    claims = sectors.with_sectors(positions).selectExpr(
-        "icao24", "get(sectors, 0) AS winner_code", "explode(sectors) AS loser_code"
-    )
     return (
-        claims.groupBy("winner_code", "loser_code")
+        sectors.memberships(positions)
+        .groupBy("winner_code", F.col("sector_code").alias("loser_code"))
         .agg(
             F.count("*").alias("positions"),
             F.expr("count(DISTINCT if(winner_code != loser_code, icao24, NULL))").alias("aircraft"),
