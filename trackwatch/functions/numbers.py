@@ -7,6 +7,7 @@ Spark's ``round`` and ``bround`` work on the shortest decimal spelling of a doub
 from __future__ import annotations
 
 import sys
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -45,6 +46,15 @@ def whole_numbers(first: Column, last: Column) -> Column:
     return F.when(first <= last, F.sequence(first, last))
 
 
+def interval_number(value: Column, cuts: Sequence[Column | float], first: int = 0) -> Column:
+    """``first`` plus the number of ascending ``cuts`` that lie below the value, found by bisection."""
+    if not cuts:
+        return F.lit(first)
+    middle = len(cuts) // 2
+    above = interval_number(value, cuts[middle + 1 :], first + middle + 1)
+    return F.when(value > cuts[middle], above).otherwise(interval_number(value, cuts[:middle], first))
+
+
 def _pattern(places: int) -> str:
     return f"0.{'0' * places}" if places else "0"
 

@@ -13,7 +13,7 @@ from trackwatch.functions.text import clean_callsign
 from trackwatch.jobs.writes import insert_new, rows_beside, upsert, with_id
 from trackwatch.operators import ingest
 from trackwatch.schemas import OBSERVATION_KEY
-from trackwatch.session import checkpoint, widened
+from trackwatch.session import checkpoint, checkpointed, widened
 from trackwatch.settings import DEFAULTS, BoundingBox
 from trackwatch.sources.snapshots import explode_vectors
 from trackwatch.sources.store import Store
@@ -36,12 +36,13 @@ def ingest_polls(store: Store, polls: DataFrame, box: BoundingBox = DEFAULTS.box
     A position records the poll that brought it, so the counts come out right even if an earlier
     attempt stopped between the two writes.
     """
-    judged = checkpoint(ingest.judge_polled_vectors(explode_vectors(widened(polls), keep_empty_polls=True), box))
-    usable = judged.where("kept")
-    new = insert_new(store.positions, with_id(ingest.positions_from_polls(judged)), source=usable)
-    stats = ingest.ingest_stats(judged, rows_beside(store.positions, usable, OBSERVATION_KEY, "last_contact"))
-    insert_new(store.poll_stats, stats, ["poll_id"], "poll_time")
-    fetched, kept = stats.agg(F.sum("fetched"), F.sum("kept")).first()
+    vectors = explode_vectors(widened(polls), keep_empty_polls=True)
+    with checkpointed(ingest.judge_polled_vectors(vectors, box)) as judged:
+        usable = judged.where("kept")
+        new = insert_new(store.positions, with_id(ingest.positions_from_polls(judged)), source=usable)
+        stats = ingest.ingest_stats(judged, rows_beside(store.positions, usable, OBSERVATION_KEY, "last_contact"))
+        insert_new(store.poll_stats, stats, ["poll_id"], "poll_time", source=judged)
+        fetched, kept = stats.agg(F.sum("fetched"), F.sum("kept")).first()
     report = IngestReport(fetched or 0, kept or 0, new.count())
     log.info("%d vectors fetched, %d kept, %d positions inserted", *report)
     return report

@@ -53,6 +53,7 @@ def compact_table(table: Table, rows_per_file: int = ROWS_PER_FILE) -> dict[int,
     """Rewrite, in one step, the partitions that lie in more files than their rows need.
 
     Rows appended meanwhile are left alone. Returns the number of files that each partition had.
+    Small files that this very ``table`` object appended are deleted, so its streams must have read them.
     """
     folders = table.folders()
     files = table.read_folders(folders).groupBy(table.partition.alias("part"), "_metadata.file_path").count()

@@ -5,10 +5,11 @@ from __future__ import annotations
 import math
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackwatch.functions.geo import has_valid_coordinates
+from trackwatch.functions.numbers import interval_number
 from trackwatch.operators.keys import with_rank
 from trackwatch.operators.spatial import SectorIndex, sector_extents
 from trackwatch.session import checkpoint
@@ -77,16 +78,11 @@ def _borders(axis: str, shares: list[float]) -> str:
     return f"concat(array(double('-inf')), {inner}, array(double('inf')))"
 
 
-def _interval(axis: str, borders: str, most: int) -> Column:
-    """Which of at ``most`` intervals between the ``borders`` a coordinate lies in, counted from 0."""
-    return F.expr(" + ".join(f"int({borders}[{number}] < {axis})" for number in range(most))) - 1
-
-
 def _tiles(points: DataFrame, sizes: list[int]) -> DataFrame:
     """Load and outline of each tile, for strips with the given numbers of tiles."""
     shares = [end / sum(sizes) for end in accumulate(sizes[:-1])]
     meridians = points.agg(F.expr(_borders("longitude", shares))).first()[0] or [-math.inf, math.inf]
-    strip = _interval("longitude", "meridians", len(sizes))
+    strip = interval_number(F.col("longitude"), meridians[1:-1])
     in_strips = points.withColumn("meridians", F.lit(meridians)).withColumn("strip", strip)
     choices = " ".join(
         f"WHEN {size} THEN {_borders('latitude', [n / size for n in range(1, size)])}" for size in set(sizes)
@@ -99,7 +95,7 @@ def _tiles(points: DataFrame, sizes: list[int]) -> DataFrame:
     # There is one row to broadcast per strip, and the strips have been counted.
     extents = (
         in_strips.join(F.broadcast(parallels), "strip")
-        .withColumn("tile", _interval("latitude", "parallels", max(sizes)))
+        .withColumn("tile", interval_number(F.col("latitude"), [F.get("parallels", n) for n in range(1, max(sizes))]))
         .groupBy("strip", "tile")
         .agg(
             F.count("*").alias("positions_after"),

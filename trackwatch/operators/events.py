@@ -10,6 +10,7 @@ from trackwatch.functions.numbers import finite_or_null, is_finite
 from trackwatch.functions.times import floor_div, micros, period_number, shifted
 from trackwatch.operators.components import AXES, grid_components
 from trackwatch.operators.detection import anomalous_pairs
+from trackwatch.operators.keys import with_group_figures
 from trackwatch.operators.sequences import Measure, Runs, asof_join, positions_near, so_far
 from trackwatch.operators.spatial import SectorIndex
 from trackwatch.schemas import OBSERVATION_KEY, PLACE
@@ -133,4 +134,4 @@ def anomaly_clusters(
     sizes = members.groupBy("cluster_id").agg(
         F.count("*").alias("cluster_events"), F.count_distinct("icao24").alias("cluster_aircraft")
     )
-    return members.join(sizes, "cluster_id").select("event_id", "cluster_id", "cluster_events", "cluster_aircraft")
+    return with_group_figures(members, sizes, ["cluster_id"]).select("event_id", *sizes.columns)

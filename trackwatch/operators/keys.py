@@ -1,4 +1,4 @@
-"""One row per key, rows that a table lacks, and ranks without a global window."""
+"""Work by key that stays spread over the tasks, however many rows a single key has."""
 
 from __future__ import annotations
 
@@ -38,6 +38,15 @@ def unseen_rows(incoming: DataFrame, stored: DataFrame, key: Sequence[str]) -> D
     return incoming.join(stored.select(*key), list(key), "left_anti").select(*incoming.columns)
 
 
+def with_group_figures(rows: DataFrame, figures: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Add to each row the figures of its group, if any, where one group may hold much of the data.
+
+    Spark splits a skewed join only if both sides are shuffled for it. An aggregate on the same key would
+    not be, so it is saved first. That also tells Spark its true size.
+    """
+    return rows.join(checkpoint(figures), list(key), "left")
+
+
 def with_rank(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Number all rows from 1 in ``order``.
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from trackwatch.functions.geo import EARTH_RADIUS_M, has_valid_coordinates, metres_from
 from trackwatch.functions.times import period_number, shifted
+from trackwatch.operators.keys import with_group_figures
 from trackwatch.operators.sequences import asof_join, positions_near
 from trackwatch.schemas import PLACE
 from trackwatch.session import checkpoint
@@ -33,7 +34,7 @@ def nearest_aircraft(aircraft: DataFrame, reach: float = 10_000) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy(*PLACE).orderBy("icao24"))
     placed = aircraft.where(has_valid_coordinates()).select("icao24", *PLACE)
     answers = (
-        _closest(placed.withColumn("rank", rank).where("rank <= 2").drop("rank"), reach)
+        _closest(checkpoint(placed.withColumn("rank", rank).where("rank <= 2").drop("rank")), reach)
         .groupBy(*PLACE)
         .agg(
             F.min("icao24").alias("first"),
@@ -42,7 +43,7 @@ def nearest_aircraft(aircraft: DataFrame, reach: float = 10_000) -> DataFrame:
         )
     )
     answer = F.expr("if(icao24 = first, for_first, for_others)")
-    return aircraft.join(answers, PLACE, "left").select(
+    return with_group_figures(aircraft, answers, PLACE).select(
         *aircraft.columns, answer["neighbour"].alias("neighbour"), answer["distance_m"].alias("distance_m")
     )
 
@@ -60,10 +61,9 @@ def _closest(points: DataFrame, reach: float) -> DataFrame:
         {f"cube_{axis}": F.expr(f"floor({metres} / {width})") for axis, metres in _AXES.items()}
     )
     two_per_cube = gridded.groupBy(*_CUBE).agg(F.min(other).alias("least"), F.max(other).alias("greatest"))
-    mate = F.expr("CASE WHEN least.icao24 != icao24 THEN least WHEN greatest.icao24 != icao24 THEN greatest END")
     probes = (
-        gridded.join(two_per_cube, _CUBE)
-        .withColumn("other", mate)
+        with_group_figures(gridded, two_per_cube.where("least != greatest"), _CUBE)
+        .withColumn("other", F.expr("if(least.icao24 != icao24, least, greatest)"))
         .groupBy("icao24", *PLACE)
         .agg((F.least(F.min(metres_from("other.")), F.lit(float(reach))) + 1).alias("radius"))
         .withColumn("level", F.expr(f"least(int(log(4, {reach + 1}d / radius)), {_LEVELS - 1})"))

@@ -67,8 +67,9 @@ class SectorIndex:
 
     def memberships(self, points: DataFrame) -> DataFrame:
         """One row per point and sector that contains it, with ``sector_code`` and the point's ``winner_code``."""
-        codes = "explode(_found.code) AS sector_code", "get(_found, 0).code AS winner_code"
-        return self._containing(points).select(*points.columns, *map(F.expr, codes))
+        # For a plain explode, Spark would add a filter that tests every point a second time.
+        codes = "explode_outer(_found.code) AS sector_code", "get(_found, 0).code AS winner_code"
+        return self._containing(points).select(*points.columns, *map(F.expr, codes)).where("sector_code IS NOT NULL")
 
     def within(self, points: DataFrame) -> DataFrame:
         """The points that any sector contains. The box around all sectors is pushed into the scan."""

@@ -145,7 +145,8 @@ def sector_overlaps(positions: DataFrame, sectors: SectorIndex) -> DataFrame:
     """The traffic that each sector loses to each overlapping sector of higher priority."""
     return (
         sectors.memberships(positions)
-        .groupBy("winner_code", F.col("sector_code").alias("loser_code"))
+        .withColumnRenamed("sector_code", "loser_code")
+        .groupBy("winner_code", "loser_code")
         .agg(
             F.count("*").alias("positions"),
             F.expr("count(DISTINCT if(winner_code != loser_code, icao24, NULL))").alias("aircraft"),

@@ -20,7 +20,7 @@ from trackwatch.sources.archive import Archive
 from trackwatch.streaming.board import BoardService, LostContactService, board_news
 from trackwatch.streaming.detection import CycleDetectorService, DetectorService, VectorDetectorService
 from trackwatch.streaming.ingest import DedupeService, IngestService
-from trackwatch.streaming.replay import INSTALLMENTS, Replay, deliveries
+from trackwatch.streaming.replay import Replay, deliveries
 from trackwatch.streaming.sectors import AlertLoadService, CrossingService, SectorCountService, placed_events
 from trackwatch.streaming.service import Service
 from trackwatch.streaming.stateful import detect_in_stream
@@ -32,7 +32,7 @@ def _play(service: Service, replay: Replay) -> None:
 
 
 def stream_ingest(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, installments: int = INSTALLMENTS
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, installments: int | None = None
 ) -> DataFrame:
     """Run the ingest service on top of the stored history, and return the final positions."""
     archive = Archive(spark, data_dir)
@@ -44,7 +44,7 @@ def stream_ingest(
 
 
 def stream_dedupe(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, installments: int = INSTALLMENTS
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, installments: int | None = None
 ) -> DataFrame:
     """Pass each observation in the stream of vectors on once."""
     archive = Archive(spark, data_dir)
@@ -54,7 +54,7 @@ def stream_dedupe(
 
 
 def stream_detect(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, installments: int = INSTALLMENTS
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, installments: int | None = None
 ) -> DataFrame:
     """Run the detector service on top of the stored events, and return those that it adds."""
     archive = Archive(spark, data_dir)
@@ -65,7 +65,7 @@ def stream_detect(
 
 
 def stream_detect_late(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, installments: int = INSTALLMENTS
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, installments: int | None = None
 ) -> DataFrame:
     """Run detector cycles on vectors that arrive late and out of order, never retracting an event."""
     archive = Archive(spark, data_dir)
@@ -77,7 +77,7 @@ def stream_detect_late(
 
 
 def stream_detect_stateful(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, installments: int = INSTALLMENTS
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, installments: int | None = None
 ) -> DataFrame:
     """Flag each anomaly the moment its second vector arrives, with Spark's own state and file sink."""
     folder = scratch_folder(spark, "live-events")
@@ -94,7 +94,7 @@ def stream_board(
     data_dir: str,
     as_of: datetime = AS_OF,
     settings: Settings = DEFAULTS,
-    installments: int = INSTALLMENTS,
+    installments: int | None = None,
 ) -> DataFrame:
     """Keep the board current as positions and events arrive, and return it as it stands at ``as_of``."""
     archive = Archive(spark, data_dir)
@@ -113,7 +113,7 @@ def stream_snapshots_to_board(
     data_dir: str,
     as_of: datetime = AS_OF,
     settings: Settings = DEFAULTS,
-    installments: int = INSTALLMENTS,
+    installments: int | None = None,
 ) -> DataFrame:
     """Run ingest, detector and board as three services that share only the store's tables."""
     archive = Archive(spark, data_dir)
@@ -124,7 +124,7 @@ def stream_snapshots_to_board(
     for number in deliveries(polls):
         ingest.drain(polls.stream)
         detector.drain(store.positions.read_stream())
-        if number == installments - 1:
+        if number == polls.installments - 1:
             detector.finish()
         board.drain(board_news(store.positions.read_stream(), store.events.read_stream()))
     board.refresh(as_of)
@@ -133,7 +133,7 @@ def stream_snapshots_to_board(
 
 
 def stream_lost_contact(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, installments: int = INSTALLMENTS
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, installments: int | None = None
 ) -> DataFrame:
     """Give a notice, with the last known place, whenever an aircraft falls silent."""
     archive = Archive(spark, data_dir)
@@ -143,7 +143,7 @@ def stream_lost_contact(
 
 
 def stream_sector_crossings(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, installments: int = INSTALLMENTS
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, installments: int | None = None
 ) -> DataFrame:
     """Give a notice whenever a tracked aircraft enters, leaves or changes sector."""
     archive = Archive(spark, data_dir)
@@ -153,7 +153,7 @@ def stream_sector_crossings(
 
 
 def stream_sector_counts(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, installments: int = INSTALLMENTS
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, installments: int | None = None
 ) -> DataFrame:
     """Count live traffic per sector and minute from the raw vectors."""
     archive = Archive(spark, data_dir)
@@ -163,7 +163,7 @@ def stream_sector_counts(
 
 
 def stream_sector_alert_load(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, installments: int = INSTALLMENTS
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, installments: int | None = None
 ) -> DataFrame:
     """Join the streams of events and positions, and count anomalies per sector in sliding windows."""
     archive = Archive(spark, data_dir)

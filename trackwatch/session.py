@@ -9,6 +9,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trackwatch.sources.files import Folder, literal_path
+
 RECOMMENDED_CONFIG = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -17,6 +19,8 @@ RECOMMENDED_CONFIG = {
     # Recording the Python call site of every expression costs more than a small micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# Files that are read back at once should split evenly among the readers, and a row group cannot be split.
+SMALL_ROW_GROUPS = {"parquet.block.size": 8 * 2**20}
 
 
 def get_session(config: Mapping[str, str] | None = None) -> SparkSession:
@@ -26,16 +30,15 @@ def get_session(config: Mapping[str, str] | None = None) -> SparkSession:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's folder under ``spark.checkpoint.dir``, which every executor can reach."""
+    """This application's folder under ``spark.checkpoint.dir``, which every executor can reach."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder is None:
-            if not context.master.startswith("local"):
-                raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-            folder = tempfile.mkdtemp(prefix="trackwatch-")
-        context.setCheckpointDir(folder)
-    return context.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder is None:
+        if not context.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="trackwatch-"))
+        folder = context.getCheckpointDir()
+    return f"{folder.rstrip('/')}/trackwatch-{context.applicationId}"
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -43,11 +46,24 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.options(**SMALL_ROW_GROUPS).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, so that a lost executor loses nothing."""
-    path = scratch_folder(rows.sparkSession, "checkpoint")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_folder(rows.sparkSession, "checkpoint"))
+
+
+@contextmanager
+def checkpointed(rows: DataFrame) -> Iterator[DataFrame]:
+    """A ``checkpoint`` that lasts for one block, for jobs that a service repeats without end."""
+    folder, name = Folder(rows.sparkSession, shared_folder(rows.sparkSession)), f"checkpoint-{uuid.uuid4().hex}"
+    try:
+        yield _written(rows, f"{folder.path}/{name}")
+    finally:
+        folder.remove(name)
 
 
 def widened(rows: DataFrame) -> DataFrame:

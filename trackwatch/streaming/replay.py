@@ -2,32 +2,42 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackwatch.session import scratch_folder
+from trackwatch.functions.numbers import interval_number
+from trackwatch.session import SMALL_ROW_GROUPS, scratch_folder
 from trackwatch.sources.files import Folder
 from trackwatch.sources.landing import Landing
 
-# The fewest with which a service has to stop and resume.
-INSTALLMENTS = 2
+# Stateful operators hold a whole batch before they forget any of it, so batches must not grow with the table.
+_ROWS_PER_CORE = 1_000_000
+# With two, even the smallest replay makes its service stop and resume.
+_FEWEST_INSTALLMENTS = 2
 
 
 class Replay:
-    """The rows of a table as files that land in ``installments`` of about equal size, in ``time`` order."""
+    """The rows of a table as files that land in ``installments`` of about equal size, in ``time`` order.
 
-    def __init__(self, rows: DataFrame, time: str, installments: int = INSTALLMENTS) -> None:
+    By default there are as many installments as the size of the table and of the cluster call for.
+    """
+
+    def __init__(self, rows: DataFrame, time: str, installments: int | None = None) -> None:
         spark = rows.sparkSession
+        if installments is None:
+            capacity = _ROWS_PER_CORE * spark.sparkContext.defaultParallelism
+            installments = max(math.ceil(rows.count() / capacity), _FEWEST_INSTALLMENTS)
         self.installments = installments
         self._folder = Folder(spark, scratch_folder(spark, "replay"))
         self._folder.make("landed")
         at = F.unix_micros(time)
         shares = [number / installments for number in range(installments)]
-        cuts = (rows.agg(F.percentile_approx(at, shares, 1000)).first()[0] or [])[1:]
-        numbered = rows.withColumn("installment", sum(((at > cut).cast("int") for cut in cuts), F.lit(0)))
-        numbered.write.partitionBy("installment").parquet(f"{self._folder.path}/waiting")
+        starts = rows.agg(F.percentile_approx(at, shares, 100 * installments)).first()[0] or [0]
+        numbered = rows.withColumn("installment", interval_number(at, starts[1:]))
+        numbered.write.options(**SMALL_ROW_GROUPS).partitionBy("installment").parquet(f"{self._folder.path}/waiting")
         self.stream = Landing(spark, f"{self._folder.path}/landed").stream(rows.schema)
 
     def deliver(self, number: int) -> None:

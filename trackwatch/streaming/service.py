@@ -1,9 +1,9 @@
 """What the services have in common: batch operators applied to each micro-batch, exactly once.
 
-Spark's stateful operators keep one key's state in one task, and they expire it by a single watermark
-of millisecond precision, which one vector dated in the future would move for everybody. The services
-need neither. They keep the few seconds of rows that they must remember as a small table inside their
-checkpoint, and run the same sliced operators on it as the batch jobs do.
+Spark's stateful operators keep one key's state in one task, take in every row of a batch before they
+forget any, and expire state by a watermark of millisecond precision that one vector dated in the future
+moves for everybody. So the services instead carry the last few seconds of rows from batch to batch, as
+a small table beside their checkpoint, and run the same sliced operators as the batch jobs do.
 """
 
 from __future__ import annotations

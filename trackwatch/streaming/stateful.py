@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -83,31 +83,37 @@ def _update_slice(
     if state.hasTimedOut:
         state.remove()
         return
-    start, layout = int(key[1]) * width, [(name, _ARRAY_TYPES[kind]) for name, kind in _READING.items()]
-    known = np.rec.fromarrays(state.get if state.exists else [[]] * len(layout), layout)
-    arrived = (np.rec.fromarrays([batch[name].to_numpy() for name in _READING], layout) for batch in batches)
-    readings = np.concatenate([known, *arrived])
-
-    order = np.lexsort((readings["vector_id"], readings["arrival"], readings["time"], _aircraft(readings)))
-    is_first = np.ones(len(order), dtype=bool)
-    is_first[1:] = (np.diff(readings["time"][order]) != 0) | (np.diff(_aircraft(readings)[order]) != 0)
-    readings, is_new = readings[order[is_first]], order[is_first] >= len(known)
+    start = int(key[1]) * width
+    known = _as_readings(state.get if state.exists else [[]] * len(_READING), is_new=False)
+    arrived = (_first_copies(_as_readings([batch[name] for name in _READING], is_new=True)) for batch in batches)
+    readings = _first_copies(np.concatenate([known, *arrived]))
     state.update(tuple(readings[name].tolist() for name in _READING))
     expiry = (start + width + micros(settings.lookback)) // 1000
     state.setTimeoutTimestamp(max(expiry, state.getCurrentWatermarkMs()) + 1)
 
-    has_speed = ~np.isnan(readings["velocity"])
-    readings, is_new = readings[has_speed], is_new[has_speed]
+    readings = readings[~np.isnan(readings["velocity"])]
     older, newer = _first_flagged_pairs(readings, settings)
-    wanted = (is_new[older] | is_new[newer]) & (readings["time"][newer] >= start)
+    wanted = (readings["is_new"][older] | readings["is_new"][newer]) & (readings["time"][newer] >= start)
     if wanted.any():
         old, new = readings[older[wanted]], readings[newer[wanted]]
         figures = old["velocity"], new["velocity"], old["time"], new["time"], np.maximum(old["arrival"], new["arrival"])
         yield pd.DataFrame(dict(zip(_FINDING, (new["icao24"], new["callsign"], *figures))))
 
 
-def _aircraft(readings: np.ndarray) -> np.ndarray:
-    return np.unique(readings["icao24"], return_inverse=True)[1]
+def _as_readings(columns: Sequence[Sequence], *, is_new: bool) -> np.ndarray:
+    layout = [(name, _ARRAY_TYPES[kind]) for name, kind in _READING.items()]
+    readings = np.empty(len(columns[0]), [*layout, ("is_new", bool)])
+    for name, values in zip(readings.dtype.names, [*columns, is_new]):
+        readings[name] = values
+    return readings
+
+
+def _first_copies(readings: np.ndarray) -> np.ndarray:
+    """The first reading to arrive of each observation, sorted by aircraft and time."""
+    aircraft = np.unique(readings["icao24"], return_inverse=True)[1]
+    order = np.lexsort((readings["vector_id"], readings["arrival"], readings["time"], aircraft))
+    is_first = (np.diff(aircraft[order], prepend=-1) != 0) | (np.diff(readings["time"][order], prepend=0) != 0)
+    return readings[order[is_first]]
 
 
 def _first_flagged_pairs(readings: np.ndarray, settings: Settings) -> tuple[np.ndarray, np.ndarray]:
