@@ -14,52 +14,55 @@ from pyspark.sql.types import DataType
 _END_OF_TIME = 253_402_300_800
 
 
-def _number(value: str) -> str:
-    is_number = f"substring_index(schema_of_variant({value}), '(', 1) IN ('BIGINT', 'DECIMAL', 'DOUBLE')"
-    return f"if({is_number}, try_cast({value} AS double), NULL)"
+def _item(array: str, index: int, kind: str = "variant") -> str:
+    return f"try_variant_get({array}, '$[{index}]', '{kind}')"
 
 
-def _integer(value: str) -> str:
-    return f"if({_number(value)} = try_cast({value} AS int), try_cast({value} AS int), NULL)"
+def _is_number(value: str) -> str:
+    return f"substring_index(schema_of_variant({value}), '(', 1) IN ('BIGINT', 'DECIMAL', 'DOUBLE')"
 
 
-def _integers(value: str) -> str:
-    items = f"try_cast({value} AS array<variant>)"
-    all_fit = f"forall({items}, item -> is_variant_null(item) OR {_integer('item')} IS NOT NULL)"
-    return f"if({all_fit}, try_cast({value} AS array<int>), NULL)"
+def _is_integer(value: str) -> str:
+    return f"{_is_number(value)} AND try_cast({value} AS double) = try_cast({value} AS int)"
 
 
-def _epoch_time(value: str) -> str:
-    in_range = f"floor({_number(value)}) BETWEEN 0 AND {_END_OF_TIME - 1}"
-    return f"if({in_range}, timestamp_seconds(try_cast({value} AS decimal(18,6))), NULL)"
+def _are_integers(value: str) -> str:
+    return f"forall(try_cast({value} AS array<variant>), item -> is_variant_null(item) OR {_is_integer('item')})"
 
 
-def _text(value: str) -> str:
-    return f"if(schema_of_variant({value}) = 'STRING', try_cast({value} AS string), NULL)"
-
-
-def _flag(value: str) -> str:
-    return f"if(schema_of_variant({value}) = 'BOOLEAN', try_cast({value} AS boolean), NULL)"
-
-
-_READERS = {
-    "double": _number,
-    "int": _integer,
-    "array<int>": _integers,
-    "timestamp": _epoch_time,
-    "string": _text,
-    "boolean": _flag,
+_FITS = {
+    "double": _is_number,
+    "timestamp": _is_number,
+    "int": _is_integer,
+    "array<int>": _are_integers,
+    "string": "schema_of_variant({}) = 'STRING'".format,
+    "boolean": "schema_of_variant({}) = 'BOOLEAN'".format,
 }
 
 
 def typed_item(array: str, index: int, kind: DataType) -> Column:
-    """An item of an array of variants as ``kind``; null if it is missing or does not fit.
+    """An item of a JSON array as ``kind``; null if it is missing or does not fit.
 
-    Timestamps are read from epoch seconds within the years 1970 to 9999.
+    Timestamps are read from epoch seconds within the years 1970 to 9999, to the nearest microsecond.
     """
-    return F.expr(_READERS[kind.simpleString()](f"get({array}, {index})"))
+    name = kind.simpleString()
+    fits, value = _FITS[name](_item(array, index)), _item(array, index, name)
+    if name == "timestamp":
+        fits += f" AND floor({_item(array, index, 'double')}) BETWEEN 0 AND {_END_OF_TIME - 1}"
+        value = f"timestamp_seconds({_item(array, index, 'decimal(18,6)')})"
+    return F.expr(f"if({fits}, {value}, NULL)")
+
+
+def has_item(array: str, index: int) -> Column:
+    """Whether the value is a JSON array that reaches to ``index``."""
+    return F.expr(f"{_item(array, index)} IS NOT NULL")
 
 
 def item_is_null(array: str, index: int) -> Column:
-    """Whether an item of an array of variants is the JSON value ``null``."""
-    return F.expr(f"is_variant_null(get({array}, {index}))")
+    """Whether an item of a JSON array is the JSON value ``null``."""
+    return F.expr(f"is_variant_null({_item(array, index)})")
+
+
+def items(array: str) -> Column:
+    """The items of a JSON array; null if the value is no array."""
+    return F.expr(f"try_cast({array} AS array<variant>)")

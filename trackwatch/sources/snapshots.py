@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from trackwatch import schemas
 from trackwatch.functions.evaluation import computed_once
-from trackwatch.functions.json_values import item_is_null, typed_item
+from trackwatch.functions.json_values import has_item, item_is_null, items, typed_item
 
 # The slots that ingest looks at. A wrong type in any other slot does no harm.
 _CHECKED_SLOTS = [*schemas.OBSERVATION.names, "on_ground"]
@@ -30,11 +30,11 @@ def parse_polls(polls: DataFrame) -> DataFrame:
     """Replace each body by ``good`` and ``states``.
 
     A poll is good if it has status 200 and a JSON object as body. ``states`` holds its vectors as
-    arrays of variants. A vector that is no array is null, and so is a list that is missing.
+    variants, and is null if the body has no list of them.
     """
     parsed = polls.withColumn("_parsed", computed_once(F.expr(_PARSED_BODY)))
     good = F.expr(f"({_IS_OBJECT}) IS TRUE")
-    states = F.expr("try_cast(get(_parsed, 0).states AS array<array<variant>>)")
+    states = items("get(_parsed, 0).states")
     return parsed.withColumns({"good": good, "states": F.when(good, states)}).drop("_parsed", "body")
 
 
@@ -51,11 +51,11 @@ def explode_vectors(polls: DataFrame, *, keep_empty_polls: bool = False) -> Data
     slots = schemas.VECTOR_SLOTS
     typed = elements.select(
         "*",
-        F.array_size("_slots").alias("slot_count"),
+        F.array_size(items("_slots")).alias("slot_count"),
         *(typed_item("_slots", index, slot.dataType).alias(slot.name) for index, slot in enumerate(slots)),
     )
     fits = (F.isnotnull(name) | item_is_null("_slots", slots.names.index(name)) for name in _CHECKED_SLOTS)
-    complete = F.coalesce("slot_count", F.lit(0)) >= len(slots)
+    complete = has_item("_slots", len(slots) - 1)
     return typed.withColumn("well_formed", reduce(and_, fits, complete)).drop("_slots")
 
 
