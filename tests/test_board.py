@@ -57,8 +57,12 @@ def flights(spark):
     return board.flight_board(frame(spark, positions), frame(spark, events, EVENT), index, at(0)).cache()
 
 
-def document(path: Path) -> dict:
-    return json.loads("".join(part.read_text() for part in sorted(path.glob("part-*"))))
+def text_of(folder: Path) -> str:
+    return "".join(part.read_text("utf-8") for part in sorted(folder.glob("part-*")))
+
+
+def document(folder: Path) -> dict:
+    return json.loads(text_of(folder))
 
 
 def test_both_windows_include_their_start_and_have_no_end(flights):
@@ -110,10 +114,16 @@ def test_only_flagged_features_have_an_anomaly_and_nulls_are_written(flights):
 
 
 def test_an_empty_board_is_an_empty_collection(flights, tmp_path):
-    features = geojson.flight_features(flights.limit(0))
-    geojson.write_collection(features, str(tmp_path / "out"), "icao24")
-    expected = {"type": "FeatureCollection", "features": []}
-    assert document(tmp_path / "out") == json.loads(geojson.feature_collection(features, "icao24")) == expected
+    geojson.write_flights(flights.limit(0), str(tmp_path))
+    text = geojson.feature_collection(geojson.flight_features(flights.limit(0)), "icao24")
+    assert document(tmp_path / "collection") == json.loads(text) == {"type": "FeatureCollection", "features": []}
+
+
+def test_lines_and_collection_hold_the_same_features_by_address(flights, tmp_path):
+    geojson.write_flights(flights, str(tmp_path))
+    features = [json.loads(line) for line in text_of(tmp_path / "lines").splitlines()]
+    assert [feature["properties"]["icao24"] for feature in features] == ["edge", "flagged", "tied"]
+    assert document(tmp_path / "collection")["features"] == features
 
 
 def test_a_collection_too_large_for_one_text_is_refused_not_cut(flights):
@@ -163,6 +173,6 @@ def test_a_replay_that_stops_at_every_stage_ends_with_the_same_tables(store):
         with crash_before(table):
             replay_archive(store, polls, at(0))
     for _ in range(2):
-        (exported,) = records(geojson.read_flight_lines(store.spark, replay_archive(store, polls, at(0))))
+        (exported,) = records(geojson.read_flights(store.spark, replay_archive(store, polls, at(0))))
         assert (exported["is_anomaly"], exported["detected_at"]) == (True, at(0).isoformat())
     assert [table.read().count() for table in (store.positions, store.events, store.board)] == [2, 1, 1]

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import json
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.support import at, poll, slots, values, vector
+from tests.support import arrow_table, at, poll, slots, values, vector
 from trackwatch.cli import build_parser, main
+from trackwatch.schemas import VECTOR
 
 
 @pytest.fixture
@@ -50,6 +52,23 @@ def test_batch_jobs_share_a_store(trackwatch, store, polls, tmp_path):
     assert scanned == [("anomaly_events", at(0)), ("flight_positions", at(-2))]
 
 
+def test_derived_tables_follow_a_backlog_of_vectors(trackwatch, store, tmp_path):
+    sent = [vector(0, 100), vector(10, 150, longitude=-73.9), vector(20, on_ground=True)]
+    vectors = tmp_path / "vectors"
+    pq.write_to_dataset(arrow_table(sent, VECTOR), vectors)
+    trackwatch("append", store.path, vectors)
+    trackwatch("label", store.path)
+    for command in ("quarantine", "aircraft-state"):
+        trackwatch(command, store.path, vectors)
+    for command in ("migrate", "relabel", "summarise", "backfill", "alerts", "announce"):
+        trackwatch(command, store.path)
+    trackwatch("watch", "dedupe", store.path, vectors, "--once")
+    sizes = {name: int(rows) for name, rows, *_ in map(str.split, trackwatch("status", store.path).splitlines())}
+    single = ["anomaly_events", "alerts", "quarantine", "aircraft_state", "shown_alerts", "sector_hours"]
+    double = ["flight_positions", "usable_vectors", "labelled_positions"]
+    assert sizes == {**dict.fromkeys(single, 1), **dict.fromkeys(double, 2), "unique_vectors": 3, "sectors": 4}
+
+
 def test_services_share_a_store_and_a_file_of_settings(trackwatch, store, polls, tmp_path):
     (tmp_path / "settings").write_text("--threshold 1\n--once\n")
     shared = f"@{tmp_path / 'settings'}"

@@ -130,10 +130,11 @@ def test_the_aircraft_state_only_moves_forward(store):
     known = frame(store.spark, [position(0, 1.0, icao24=name) for name in ("newer", "older", "same")])
     news = {"newer": 5, "older": -5, "same": 0, "unknown": -100}
     vectors = frame(store.spark, [vector(seconds, None, icao24=name) for name, seconds in news.items()], VECTOR)
-    table = jobs.aircraft_state_table(store, known)
-    actions = values(jobs.upsert_aircraft_state(table, vectors), "icao24", "action")
+    store.positions.append(known)
+    table = store.aircraft_state
+    actions = values(jobs.upsert_aircraft_state(store, vectors), "icao24", "action")
     assert actions == list(zip(news, ["updated", "unchanged", "unchanged", "inserted"]))
     merged = table.contents()
-    assert set(values(jobs.upsert_aircraft_state(table, vectors), "action")) == {"unchanged"}
+    assert set(values(jobs.upsert_aircraft_state(store, vectors), "action")) == {"unchanged"}
     assert table.contents() == merged
     assert values(table.read(), "icao24", "velocity") == list(zip(news, [None, 1.0, 1.0, None]))

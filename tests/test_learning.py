@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, frame, position, records, run, values
 from trackwatch.functions.geo import has_valid_coordinates, metres_from
 from trackwatch.functions.numbers import is_finite
+from trackwatch.functions.times import EPOCH
 from trackwatch.learning import centres, forecast, routes, speeds, verdicts
 from trackwatch.operators.spatial import SectorIndex
 from trackwatch.plans import HELD_OUT_FROM, learning
@@ -78,6 +79,12 @@ def test_both_ground_states_are_recognised(sample):
     assert [recall >= 0.85 for recall in values(recalls, "recall")] == [True, True]
 
 
+@pytest.mark.parametrize("query", [learning.learn_ground_state, learning.learn_missing_speeds])
+def test_a_saved_model_scores_without_any_training_rows(sample, tmp_path, query):
+    trained = run(query, sample, model_dir=str(tmp_path)).drop("held_out").toArrow()
+    assert_same_rows(run(query, sample, model_dir=str(tmp_path), held_out_from=EPOCH).drop("held_out"), trained)
+
+
 @pytest.mark.parametrize(
     ("name", "table", "key", "is_sound"),
     [

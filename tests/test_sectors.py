@@ -8,8 +8,23 @@ from itertools import pairwise
 from random import Random
 
 import pytest
-
-from tests.support import INF, NAN, assert_same_rows, box, frame, position, records, ring, sector, values, vector
+from pyspark.sql import functions as F
+
+from tests.support import (
+    INF,
+    NAN,
+    assert_same_rows,
+    box,
+    crash_before,
+    frame,
+    position,
+    records,
+    ring,
+    sector,
+    session_with,
+    values,
+    vector,
+)
 from trackwatch.jobs import sectors as jobs
 from trackwatch.jobs.ingest import append_vectors
 from trackwatch.operators.spatial import BROADCAST_BYTES, SectorIndex
@@ -93,6 +108,14 @@ def test_sectors_too_large_to_broadcast_give_the_same_nearest_sector(awkward):
     assert_same_rows(shuffled.nearest(awkward.positions), broadcast.nearest(awkward.positions))
 
 
+def test_a_busy_cell_is_spread_over_tasks_when_the_sectors_are_shuffled(spark):
+    session = session_with(spark, {"spark.sql.adaptive.enabled": "false"})
+    crowd = session.range(600_000).selectExpr("string(id) AS icao24", "0.5d AS longitude", "0.5d AS latitude")
+    index = SectorIndex(frame(session, [sector(1, "S", box(-1, -1, 2, 2))], SECTOR), broadcast_bytes=0)
+    sizes = values(index.inside(crowd).groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(sizes) == 600_000 > max(sizes)
+
+
 def test_a_polygon_of_many_points_is_parsed_whole(spark):
     circle = ring(*((math.cos(step / 4000), math.sin(step / 4000)) for step in range(20_000)))
     text = f"POLYGON(({', '.join('{x} {y}'.format(**point) for point in circle)}))"
@@ -114,23 +137,24 @@ def test_registration_keeps_old_codes_and_ranks_new_ones_last(store):
 
 def test_reclassified_history_equals_a_fresh_classification(sample):
     store = sample.working_store("sectors")
-    labelled = jobs.label_history(store, sample.positions)
-    new_sectors = jobs.register_sectors(store, sample.drafts)
-    assert not jobs.reclassify_positions(labelled, new_sectors).isEmpty()
-    assert jobs.reclassify_positions(labelled, new_sectors).isEmpty()
-    assert_same_rows(labelled.read(), SectorIndex(store.sectors.read()).classify(sample.positions).drop("sector_name"))
+    jobs.label_history(store, sample.positions)
+    jobs.register_sectors(store, sample.drafts)
+    with crash_before(store.labelled_positions):
+        jobs.reclassify_positions(store)
+    assert [jobs.reclassify_positions(store).isEmpty() for _ in range(2)] == [False, True]
+    fresh = SectorIndex(store.sectors.read()).classify(sample.positions).drop("sector_name")
+    assert_same_rows(store.labelled_positions.read(), fresh)
 
 
 def test_a_backlog_applied_twice_is_summarised_once(store):
     index = SectorIndex(frame(store.spark, [sector(1, "S", box(-75, 40, -74, 41))], SECTOR))
-    summary = jobs.sector_hours_table(store)
     store.positions.append(frame(store.spark, [position(-7200), position(0)]))
-    jobs.refresh_sector_hours(summary, store.positions, index)
+    jobs.refresh_sector_hours(store, index)
     backlog = frame(store.spark, [vector(-3600), vector(1), vector(2, icao24="b2")], VECTOR)
 
     def apply_backlog():
         append_vectors(store, backlog)
-        rows = records(jobs.refresh_sector_hours(summary, store.positions, index), "hour_start")
+        rows = records(jobs.refresh_sector_hours(store, index), "hour_start")
         return [(row["positions"], row["added"], row["aircraft"], row["action"]) for row in rows]
 
     assert apply_backlog() == [(1, 0, 1, "unchanged"), (1, 1, 1, "inserted"), (3, 2, 2, "updated")]

@@ -47,8 +47,8 @@ def test_sketches_of_earlier_hours_outlive_their_positions(store):
     no_sectors = SectorIndex(frame(store.spark, [], SECTOR))
     for seconds, aircraft in ((0, range(30_000)), (HOUR, range(20_000, 50_000))):
         positions = frame(store.spark, [position(seconds, icao24=str(number)) for number in aircraft])
-        table = store_aircraft_sketches(store, positions, no_sectors)
-    total = sketches.aircraft_counts(table.read()).where("level = 'total'")
+        store_aircraft_sketches(store, positions, no_sectors)
+    total = sketches.aircraft_counts(store.aircraft_sketches.read()).where("level = 'total'")
     assert values(total, "positions", "aircraft") == [(60_000, pytest.approx(50_000, rel=0.05))]
 
 

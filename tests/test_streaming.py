@@ -90,7 +90,7 @@ def test_dedupe_forgets_the_past_but_not_the_future(store, feed):
     service = drain_after_crashes(lambda: DedupeService(store), stream)
     service.drain(vectors.send(vector(0, 9.0, arrives=85), vector(1, 3.0, arrives=86), vector(0.5, 9.0, arrives=86)))
     service.drain(vectors.send(vector(DAY, 9.0, arrives=HOUR)))
-    assert values(service.output.read(), "velocity") == [1.0, 2.0, 3.0]
+    assert values(store.unique_vectors.read(), "velocity") == [1.0, 2.0, 3.0]
     assert values(service.memory.read(), "last_contact") == [at(DAY)]
 
 
@@ -145,9 +145,9 @@ def test_a_running_board_empties_when_all_feeds_fall_silent(mapped, feed):
 def test_a_silent_aircraft_is_reported_once_the_clock_has_passed_it(store, feed):
     positions, service = feed(POSITION), LostContactService(store)
     service.drain(positions.send(position(0), position(30, icao24="b2")))
-    assert service.output.read().isEmpty()
+    assert store.lost_contacts.read().isEmpty()
     drain_after_crashes(lambda: LostContactService(store), positions.send(position(30.000001, icao24="b2")))
-    assert values(service.output.read(), "icao24", "lost_at") == [("a1", at(30))]
+    assert values(store.lost_contacts.read(), "icao24", "lost_at") == [("a1", at(30))]
 
 
 def test_crossings_include_sectors_registered_meanwhile(mapped, feed):
@@ -157,15 +157,15 @@ def test_crossings_include_sectors_registered_meanwhile(mapped, feed):
     with crash_before(service.memory):
         service.drain(positions.send(position(40, longitude=-72.5), position(71)))
     service.drain(positions.stream)
-    assert values(service.output.read(), "from_code", "to_code") == [(None, "NEW"), ("S", None)]
+    assert values(mapped.crossings.read(), "from_code", "to_code") == [(None, "NEW"), ("S", None)]
 
 
 def test_sector_counts_ignore_repeats_from_earlier_batches(mapped, feed):
     vectors = feed(VECTOR)
     SectorCountService(mapped).drain(vectors.send(vector(59), vector(58, arrives=143)))
     stream = vectors.send(vector(59, arrives=144), vector(59, arrives=144, icao24="b2"), vector(57, arrives=144))
-    service = drain_after_crashes(lambda: SectorCountService(mapped), stream)
-    assert values(service.output.read(), "minute_start", "aircraft", "observations") == [(at(0), 2, 3)]
+    drain_after_crashes(lambda: SectorCountService(mapped), stream)
+    assert values(mapped.sector_counts.read(), "minute_start", "aircraft", "observations") == [(at(0), 2, 3)]
 
 
 @pytest.mark.parametrize("order", [1, -1], ids=["events first", "positions first"])
@@ -178,5 +178,5 @@ def test_alert_load_does_not_depend_on_which_stream_is_ahead(mapped, feed, order
     for stream, rows in deliveries[::order]:
         stream.send(*rows)
         service.drain(placed_events(events.stream, positions.stream))
-    windows = values(service.output.read(), "window_start", "events", "aircraft")
+    windows = values(mapped.alert_load.read(), "window_start", "events", "aircraft")
     assert windows == [(at(start), 2, 1) for start in range(-240, 1, 60)]

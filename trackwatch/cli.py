@@ -33,6 +33,7 @@ _ARGUMENTS = {
     "as_of": {**_TIME, "help": "the moment taken for now, in ISO 8601; UTC unless a zone is given"},
     "start": {**_TIME, "help": "the earliest time to read"},
     "held_out_from": {**_TIME, "help": "start of the period on which a model is judged instead of trained"},
+    "model_dir": {"help": "folder in which a model is saved, or from which a saved one is used"},
     "code": {"help": "the code of a registered sector"},
     "columns": {"nargs": "+", "help": "the columns to read"},
     "once": {"action": "store_true", "help": "process what has arrived so far, and stop"},

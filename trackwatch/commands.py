@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackwatch import schemas
+from trackwatch.functions.times import iso_time
 from trackwatch.jobs import detection, maintenance, reporting
-from trackwatch.jobs.ingest import append_vectors, ingest_polls
+from trackwatch.jobs.ingest import append_vectors, ingest_polls, quarantine_vectors, upsert_aircraft_state
 from trackwatch.jobs.migration import migrate_store
+from trackwatch.jobs.sectors import label_history, reclassify_positions, refresh_sector_hours
 from trackwatch.operators.spatial import SectorIndex
 from trackwatch.plans import catalogue
 from trackwatch.settings import Settings
@@ -38,51 +40,116 @@ WATCHERS = {
         (LostContactService, schemas.POSITION),
     )
 }
+COMMANDS: list[Callable[..., None]] = []
 
 
+def _command(function: Callable[..., None]) -> Callable[..., None]:
+    COMMANDS.append(function)
+    return function
+
+
+@_command
 def migrate(store: Store, drafts: Landing | None = None) -> None:
     """Create or upgrade a store, and register the drafted sectors, by default the four standard ones."""
     migrate_store(store, drafts.read(schemas.SECTOR_DRAFT) if drafts else default_drafts(store.spark))
 
 
+@_command
 def ingest(store: Store, polls: Landing, settings: Settings) -> None:
     """Store the new positions in a folder of poll responses."""
     print(ingest_polls(store, polls.read(schemas.POLL), settings.box))
 
 
+@_command
 def append(store: Store, vectors: Landing, settings: Settings) -> None:
     """Store the new positions in a backlog of typed vectors."""
     print(append_vectors(store, vectors.read(schemas.VECTOR), settings.box).count(), "positions inserted")
 
 
+@_command
+def quarantine(store: Store, vectors: Landing, settings: Settings) -> None:
+    """Sort typed vectors into a table of usable ones and a quarantine that says why each was refused."""
+    usable, refused = quarantine_vectors(store, vectors.read(schemas.VECTOR), settings.box)
+    print(usable.count(), "usable,", refused.count(), "refused")
+
+
+@_command
+def aircraft_state(store: Store, vectors: Landing, settings: Settings) -> None:
+    """Merge typed vectors into the table of each aircraft's last known position."""
+    upsert_aircraft_state(store, vectors.read(schemas.VECTOR), settings.box).groupBy("action").count().show()
+
+
+@_command
 def backfill(store: Store, settings: Settings, positions: Landing | None = None) -> None:
     """Store the evidence of all anomalies in a history, by default the store's own."""
     history = positions.read(schemas.STORED_POSITION) if positions else store.positions.read()
     print(detection.backfill_anomalies(store, history, settings).count(), "events added")
 
 
+@_command
 def cycle(store: Store, settings: Settings, as_of: datetime | None = None) -> None:
     """Run one detector cycle, and write an alert for each new event."""
     report = detection.detection_cycle(store, _or_now(as_of), settings)
     print(report.candidates, "candidates,", report.new, "new")
 
 
+@_command
+def alerts(store: Store) -> None:
+    """Write the alert line of every stored event that has none yet."""
+    print(detection.write_alerts(store, store.events.read()).count(), "alerts written")
+
+
+@_command
+def announce(store: Store, settings: Settings, output: str | None = None) -> None:
+    """Replay which anomalies a viewer announces, and record those as shown."""
+    _deliver_rows(detection.announce_anomalies(store, store.positions.read(), store.events.read(), settings), output)
+
+
+@_command
 def board(store: Store, settings: Settings, as_of: datetime | None = None, output: str | None = None) -> None:
     """Give the flight board as a GeoJSON FeatureCollection."""
-    features = geojson.flight_features(reporting.current_board(store, _or_now(as_of), settings))
-    _deliver_collection(features, "icao24", output)
+    flights = reporting.current_board(store, _or_now(as_of), settings)
+    if output:
+        geojson.write_flights(flights, output)
+    else:
+        print(geojson.feature_collection(geojson.flight_features(flights), "icao24"))
 
 
+@_command
 def sectors(store: Store, output: str | None = None) -> None:
     """Give the registered sectors as a GeoJSON FeatureCollection."""
-    _deliver_collection(geojson.sector_features(store.sectors.read()), "code", output)
+    features = geojson.sector_features(store.sectors.read())
+    if output:
+        geojson.write_collection(features, output, "code")
+    else:
+        print(geojson.feature_collection(features, "code"))
+
 
+@_command
+def label(store: Store) -> None:
+    """Store a copy of all positions with the code of their sector."""
+    label_history(store, store.positions.read())
 
+
+@_command
+def relabel(store: Store) -> None:
+    """Update the labelled positions with the sectors that have been registered since."""
+    print(reclassify_positions(store).count(), "labels changed")
+
+
+@_command
+def summarise(store: Store) -> None:
+    """Bring the hourly summary of traffic per sector up to date."""
+    refresh_sector_hours(store, SectorIndex(store.sectors.read())).groupBy("action").count().show()
+
+
+@_command
 def replay(store: Store, polls: Landing, settings: Settings, as_of: datetime | None = None) -> None:
     """Run a folder of poll responses through ingest, detection and the board in one batch."""
     print("board exported to", reporting.replay_archive(store, polls.read(schemas.POLL), _or_now(as_of), settings))
 
 
+@_command
 def scan(
     store: Store, start: datetime, columns: Sequence[str] = maintenance.SCANNED_COLUMNS, output: str | None = None
 ) -> None:
@@ -90,18 +157,21 @@ def scan(
     _deliver_rows(maintenance.scan_history(store, start, columns), output)
 
 
+@_command
 def extract(store: Store, code: str, output: str | None = None) -> None:
     """Read the stored positions inside one sector, whatever its priority."""
     chosen = store.sectors.read().where(F.col("code") == code)
     _deliver_rows(SectorIndex(chosen).within(store.positions.read()), output)
 
 
+@_command
 def prune(store: Store, settings: Settings, as_of: datetime | None = None) -> None:
     """Delete the positions and events that are older than the retention."""
     for name, hours in maintenance.prune_history(store, _or_now(as_of), settings.retention).items():
         print(sum(hours.values()), "rows deleted from", name)
 
 
+@_command
 def compact(store: Store) -> None:
     """Merge the small files that frequent appends leave behind."""
     for table in store.tables():
@@ -109,6 +179,16 @@ def compact(store: Store) -> None:
             maintenance.compact_table(table)
 
 
+@_command
+def status(store: Store) -> None:
+    """Show each table's number of rows and its newest time, which tells whether its writer keeps up."""
+    for table in store.tables():
+        newest = iso_time(F.max(table.time_column)) if table.time_column else F.lit(None)
+        rows, time = table.read().agg(F.count("*"), newest).first()
+        print(f"{table.name:20} {rows:14} {time or ''}")
+
+
+@_command
 def obsolete(store: Store) -> None:
     """List the folders that are no longer part of any table, so that their space can be reclaimed."""
     for table in store.tables():
@@ -116,6 +196,7 @@ def obsolete(store: Store) -> None:
             print(path)
 
 
+@_command
 def ingest_service(store: Store, polls: Landing, settings: Settings, once: bool = False) -> None:
     """Keep storing the positions of the polls that land in a folder, and expire old history."""
     service = IngestService(store, settings)
@@ -123,6 +204,7 @@ def ingest_service(store: Store, polls: Landing, settings: Settings, once: bool
     service.prune()
 
 
+@_command
 def detector_service(store: Store, settings: Settings, once: bool = False) -> None:
     """Keep flagging the anomalies in the positions that are added to the store."""
     service = CycleDetectorService(store, settings)
@@ -130,12 +212,14 @@ def detector_service(store: Store, settings: Settings, once: bool = False) -> No
     service.finish()
 
 
+@_command
 def board_service(store: Store, settings: Settings, as_of: datetime | None = None, once: bool = False) -> None:
     """Keep the stored flight board current."""
     news = board_news(store.positions.read_stream(), store.events.read_stream())
     _run(BoardService(store, settings, as_of), with_heartbeat(news), once)
 
 
+@_command
 def alert_load_service(
     store: Store, events: Landing, positions: Landing, settings: Settings, once: bool = False
 ) -> None:
@@ -144,12 +228,14 @@ def alert_load_service(
     _run(AlertLoadService(store, settings), placed, once)
 
 
+@_command
 def watch(service: str, store: Store, folder: Landing, settings: Settings, once: bool = False) -> None:
     """Run one of the services that read the vectors or positions which land in a folder."""
     kind, schema = WATCHERS[service]
     _run(kind(store, settings), folder.stream(schema), once)
 
 
+@_command
 def query(
     name: str,
     archive: str,
@@ -157,24 +243,17 @@ def query(
     settings: Settings,
     as_of: datetime | None = None,
     held_out_from: datetime | None = None,
+    model_dir: str | None = None,
     output: str | None = None,
 ) -> None:
     """Run a ready-made query on an archive."""
     plan = catalogue.QUERIES[name]
-    given = {"settings": settings, "as_of": as_of, "held_out_from": held_out_from}
+    given = {"settings": settings, "as_of": as_of, "held_out_from": held_out_from, "model_dir": model_dir}
     accepted = inspect.signature(plan).parameters
     options = {key: value for key, value in given.items() if value is not None and key in accepted}
     _deliver_rows(plan(spark, archive, **options), output)
 
 
-COMMANDS: Sequence[Callable[..., None]] = (
-    *(migrate, ingest, append, backfill, cycle, board, sectors, replay),
-    *(scan, extract, prune, compact, obsolete),
-    *(ingest_service, detector_service, board_service, alert_load_service, watch),
-    query,
-)
-
-
 def _or_now(as_of: datetime | None) -> datetime:
     return as_of or datetime.now(timezone.utc)
 
@@ -191,10 +270,3 @@ def _deliver_rows(rows: DataFrame, output: str | None) -> None:
         rows.write.parquet(output)
     else:
         rows.show(truncate=False)
-
-
-def _deliver_collection(features: DataFrame, order: str, output: str | None) -> None:
-    if output:
-        geojson.write_collection(features, output, order)
-    else:
-        print(geojson.feature_collection(features, order))

@@ -8,16 +8,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackwatch import schemas
 from trackwatch.functions.text import clean_callsign
 from trackwatch.jobs.writes import insert_new, rows_beside, upsert, with_id
 from trackwatch.operators import ingest
-from trackwatch.schemas import OBSERVATION_KEY
+from trackwatch.schemas import OBSERVATION, OBSERVATION_KEY
 from trackwatch.session import checkpoint, checkpointed, widened
 from trackwatch.settings import DEFAULTS, BoundingBox
 from trackwatch.sources.snapshots import explode_vectors
 from trackwatch.sources.store import Store
-from trackwatch.sources.table import Table
 
 log = logging.getLogger(__name__)
 
@@ -63,24 +61,25 @@ def quarantine_vectors(
 
     Usable vectors get a clean callsign. Refused ones stay as they came, with the reason.
     """
-    usable = store.table("usable_vectors", schemas.VECTOR, "poll_time", "hour")
-    quarantine = store.table("quarantine", schemas.record(schemas.VECTOR, reason=schemas.STRING), "poll_time")
     accepted = ingest.usable_vectors(vectors, box).distinct().withColumn("callsign", clean_callsign())
     refused = vectors.withColumn("reason", ingest.refusal_reason(box)).where("reason IS NOT NULL").distinct()
-    key = ["vector_id"]
-    return insert_new(usable, accepted, key, "poll_time"), insert_new(quarantine, refused, key, "poll_time")
+    return (
+        insert_new(store.usable_vectors, accepted, ["vector_id"], "poll_time", source=vectors),
+        insert_new(store.quarantine, refused, ["vector_id"], "poll_time"),
+    )
 
 
-def aircraft_state_table(store: Store, positions: DataFrame) -> Table:
-    """The table of each aircraft's last known position, started from ``positions`` if it is missing."""
-    table = store.table("aircraft_state", schemas.OBSERVATION)
-    if not table.exists():
-        table.replace(ingest.last_known_positions(positions.select(*schemas.OBSERVATION.names)))
-    return table
+def upsert_aircraft_state(
+    store: Store, vectors: DataFrame, box: BoundingBox = DEFAULTS.box, positions: DataFrame | None = None
+) -> DataFrame:
+    """Move each aircraft forward to its newest usable vector. Returns the state with each ``action``.
 
-
-def upsert_aircraft_state(state: Table, vectors: DataFrame, box: BoundingBox = DEFAULTS.box) -> DataFrame:
-    """Move each aircraft forward to its newest usable vector. Returns the state with each ``action``."""
+    The first run starts the state from ``positions``, by default the store's own.
+    """
+    state = store.aircraft_state
+    if not state.exists():
+        history = store.positions.read() if positions is None else positions
+        state.replace(ingest.last_known_positions(history.select(*OBSERVATION.names)))
     merged = checkpoint(ingest.merge_aircraft_state(state.read(), ingest.newest_vectors(vectors, box)))
     upsert(state, merged.where("action != 'unchanged'"), ["icao24"])
     return merged

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -25,9 +26,9 @@ def current_board(store: Store, as_of: datetime, settings: Settings = DEFAULTS)
 
 
 def export_board(store: Store) -> str:
-    """Write the stored board as GeoJSON lines, to a folder named after its version. Returns the path."""
-    path = f"{store.path}/exports/flights-{store.board.contents().version:010d}"
-    geojson.write_lines(geojson.flight_features(store.board.read()), path, order="icao24")
+    """Write the stored board as GeoJSON, to a new folder named after its version. Returns the path."""
+    path = f"{store.path}/exports/flights-{store.board.contents().version:010d}-{uuid.uuid4().hex[:8]}"
+    geojson.write_flights(store.board.read(), path)
     return path
 
 

@@ -10,14 +10,11 @@ from trackwatch.operators.keys import first_per_key, unseen_rows, with_rank
 from trackwatch.operators.sketches import aircraft_sketches
 from trackwatch.operators.spatial import SectorIndex
 from trackwatch.operators.traffic import sector_hours
-from trackwatch.schemas import BINARY, LONG, OBSERVATION_KEY, POSITION, STRING, TIMESTAMP, record
+from trackwatch.schemas import OBSERVATION_KEY
 from trackwatch.session import checkpoint
 from trackwatch.sources.store import Store
-from trackwatch.sources.table import Table
 from trackwatch.sources.wkt import load_sectors
 
-SECTOR_HOUR = record(sector_code=STRING, hour_start=TIMESTAMP, positions=LONG)
-
 
 @retried_on_conflict
 def register_sectors(store: Store, drafts: DataFrame) -> DataFrame:
@@ -27,40 +24,36 @@ def register_sectors(store: Store, drafts: DataFrame) -> DataFrame:
     """
     accepted = first_per_key(load_sectors(drafts).where("reason IS NULL"), ["code"], ["draft_id"])
     version, registered = store.sectors.contents().version, store.sectors.read()
-    highest_id = registered.agg(F.max("id")).first()[0] or 0
     new = with_rank(unseen_rows(accepted, registered, ["code"]), ["draft_id"], "id")
-    return store.sectors.append(new.withColumn("id", F.col("id") + highest_id), if_version=version)
+    return store.sectors.append(new.withColumn("id", F.col("id") + _last_id(registered)), if_version=version)
 
 
-def label_history(store: Store, positions: DataFrame) -> Table:
+def label_history(store: Store, positions: DataFrame) -> None:
     """Store ``positions`` with the code of their sector, as the table ``labelled_positions``."""
-    table = store.table("labelled_positions", record(POSITION, sector_code=STRING), "last_contact", "hour")
-    table.replace(SectorIndex(store.sectors.read()).classify(positions))
-    return table
+    sectors = store.sectors.read()
+    store.labelled_positions.replace(SectorIndex(sectors).classify(positions), marks={"sector_id": _last_id(sectors)})
 
 
-def reclassify_positions(labelled: Table, new_sectors: DataFrame) -> DataFrame:
-    """Bring labelled history up to date with newly registered sectors. Returns the changed rows.
+def reclassify_positions(store: Store) -> DataFrame:
+    """Bring labelled history up to date with the sectors registered since. Returns the changed rows.
 
     New sectors rank last, so only positions without a label have to be tested, and only against them.
     """
+    labelled, sectors = store.labelled_positions, store.sectors.read()
+    new_sectors = sectors.where(F.col("id") > labelled.contents().marks["sector_id"])
     unlabelled = labelled.read().where("sector_code IS NULL").drop("sector_code")
     changed = checkpoint(SectorIndex(new_sectors).inside(unlabelled))
-    upsert(labelled, changed, OBSERVATION_KEY)
+    upsert(labelled, changed, OBSERVATION_KEY, {"sector_id": _last_id(sectors)})
     return changed
 
 
-def sector_hours_table(store: Store) -> Table:
-    """The hourly summary of traffic per sector."""
-    return store.table("sector_hours", record(SECTOR_HOUR, aircraft=LONG), "hour_start")
-
-
-def refresh_sector_hours(summary: Table, positions: Table, sectors: SectorIndex) -> DataFrame:
+def refresh_sector_hours(store: Store, sectors: SectorIndex) -> DataFrame:
     """Recount the hours that have gained positions since the summary was last refreshed.
 
     Distinct aircraft cannot be added up, so those hours are counted afresh; the others are not read.
     Returns the whole summary, with the positions ``added`` to each row and the ``action`` taken.
     """
+    summary, positions = store.sector_hours, store.positions
     old = summary.read()
     done, latest = summary.contents().marks.get("positions_version"), positions.contents().version
     marks = {"positions_version": latest}
@@ -74,12 +67,14 @@ def refresh_sector_hours(summary: Table, positions: Table, sectors: SectorIndex)
     return (
         summary.read()
         .join(old.select(*key, F.col("positions").alias("old")), key, "left")
-        .selectExpr(*SECTOR_HOUR.names, "positions - coalesce(old, 0) AS added", "aircraft", f"{action} AS action")
+        .selectExpr(*key, "positions", "positions - coalesce(old, 0) AS added", "aircraft", f"{action} AS action")
     )
 
 
-def store_aircraft_sketches(store: Store, positions: DataFrame, sectors: SectorIndex) -> Table:
-    """Store the sketches of the hours in ``positions``. Those of other hours outlive their positions."""
-    table = store.table("aircraft_sketches", record(SECTOR_HOUR, sketch=BINARY), "hour_start")
-    upsert(table, aircraft_sketches(positions, sectors), ["hour_start"])
-    return table
+def store_aircraft_sketches(store: Store, positions: DataFrame, sectors: SectorIndex) -> None:
+    """Store the sketches of the hours in ``positions``, which must be whole. Those of other hours stay."""
+    upsert(store.aircraft_sketches, aircraft_sketches(positions, sectors), ["hour_start"])
+
+
+def _last_id(sectors: DataFrame) -> int:
+    return sectors.agg(F.max("id")).first()[0] or 0

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from trackwatch.functions.geo import METRES_PER_DEGREE, has_valid_coordinates, metres_from, signed_angle
 from trackwatch.functions.numbers import clamp, is_finite
 from trackwatch.functions.times import gap_seconds, instant, shifted
-from trackwatch.learning.models import fit_weights, median, report_quality
+from trackwatch.learning.models import median, report_quality, saved_weights
 from trackwatch.learning.surroundings import FASTEST, REACH_SECONDS
 from trackwatch.operators.sequences import asof_join, with_previous
 from trackwatch.schemas import OBSERVATION_KEY
@@ -90,7 +90,7 @@ def forecast_positions(
         for terms, miss in zip(directions, misses)
     )
     training = rows.where("NOT held_out").select(F.inline(F.array(*lessons)))
-    shares = fit_weights(training, list(_DEPARTURES), "miss", folder)
+    shares = saved_weights(training, list(_DEPARTURES), "miss", folder)
 
     beyond, right = (sum(terms[name] * share for name, share in shares.items()) for terms in directions)
     ahead = F.col("straight") + beyond

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackwatch.functions.times import instant
-from trackwatch.learning.models import SEED, fit_and_reload, report_quality, tree_features
+from trackwatch.learning.models import SEED, report_quality, saved_model, tree_features
 from trackwatch.session import checkpoint
 
 _INPUTS = ("velocity", "baro_altitude", "geo_altitude", "vertical_rate")
@@ -31,7 +31,7 @@ def predict_ground_state(vectors: DataFrame, held_out_from: datetime, folder: st
     weight = F.when(F.col("on_ground"), sizes.get(False, 1) / sizes.get(True, 1)).otherwise(1.0)
     training = known.select("features", F.col("on_ground").cast("double").alias("label"), weight.alias("weight"))
     tree = DecisionTreeClassifier(maxDepth=4, maxBins=128, weightCol="weight", seed=SEED)
-    model = fit_and_reload(tree, training, folder)
+    model = saved_model(tree, training, folder)
 
     slow = F.when(F.col("velocity") < _TAXI_SPEED, 1.0).otherwise(0.0)
     scored = model.transform(rows) if model else rows.withColumn("prediction", slow)

@@ -1,4 +1,7 @@
-"""Fitting, saving and judging a model, in the way that all supervised jobs share."""
+"""Fitting, saving and judging a model, in the way that all supervised jobs share.
+
+A job always scores with the saved copy. Give it a new folder to train, or an old one to score new data.
+"""
 
 from __future__ import annotations
 
@@ -7,7 +10,7 @@ from collections.abc import Sequence
 from typing import Any
 
 import numpy as np
-from pyspark.ml import Estimator, Model
+from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,28 +32,32 @@ def tree_features(*values: Column | str) -> Column:
     return array_to_vector(F.array(*known))
 
 
-def fit_and_reload(estimator: Estimator, training: DataFrame, folder: str) -> Model | None:
-    """Fit a model, save it under ``folder`` and return the saved copy; ``None`` if there is nothing to learn."""
-    if training.isEmpty():
-        log.warning("no training rows for %s; the rule of thumb is used instead", folder)
-        return None
-    model = estimator.fit(training)
-    model.save(f"{folder}/model")
-    return type(model).load(f"{folder}/model")
+def saved_model(estimator: Estimator, training: DataFrame, folder: str) -> Model | None:
+    """The model saved under ``folder``, fitted first if there is none; ``None`` if there is nothing to learn."""
+    files = Folder(training.sparkSession, folder)
+    if not files.exists("model"):
+        if training.isEmpty():
+            log.warning("no training rows for %s; the rule of thumb is used instead", folder)
+            return None
+        with files.publishing("model") as draft:
+            PipelineModel([estimator.fit(training)]).save(f"{folder}/{draft}")
+    return PipelineModel.load(f"{folder}/model").stages[0]
 
 
-def fit_weights(training: DataFrame, inputs: Sequence[str], label: str, folder: str) -> dict[str, float]:
-    """Fit the least-squares weight of each input, save them under ``folder`` and return the saved copy.
+def saved_weights(training: DataFrame, inputs: Sequence[str], label: str, folder: str) -> dict[str, float]:
+    """The least-squares weight of each input as saved under ``folder``, fitted first if there are none.
 
     One aggregate gives the normal equations, which spares building a vector per row as MLlib would. An
     input that the training rows say nothing about gets the weight zero.
     """
-    sums = training.agg(*(F.sum(F.col(one) * F.col(other)) for one in inputs for other in (*inputs, label))).first()
-    equations = np.array([total or 0.0 for total in sums]).reshape(len(inputs), -1)
-    weights = np.linalg.lstsq(equations[:, :-1], equations[:, -1], rcond=1e-12)[0]
-    saved = Folder(training.sparkSession, folder)
-    saved.write_json("model.json", dict(zip(inputs, weights.tolist())))
-    return saved.read_json("model.json")
+    files = Folder(training.sparkSession, folder)
+    if not files.exists("model.json"):
+        products = (F.sum(F.col(one) * F.col(other)) for one in inputs for other in (*inputs, label))
+        equations = np.array([total or 0.0 for total in training.agg(*products).first()]).reshape(len(inputs), -1)
+        weights = np.linalg.lstsq(equations[:, :-1], equations[:, -1], rcond=1e-12)[0]
+        with files.publishing("model.json") as draft:
+            files.write_json(draft, dict(zip(inputs, weights.tolist())))
+    return files.read_json("model.json")
 
 
 def median(value: Column) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from trackwatch.functions.geo import METRES_PER_DEGREE, has_valid_coordinates
 from trackwatch.functions.times import MINUTE, gap_seconds, period_number
-from trackwatch.learning.models import SEED, fit_and_reload, median
+from trackwatch.learning.models import SEED, median, saved_model
 from trackwatch.operators.sequences import so_far
 from trackwatch.session import checkpoint
 
@@ -71,7 +71,7 @@ def route_patterns(positions: DataFrame, folder: str, max_routes: int = 64) -> D
     """Give each flight its nearest usual ``route`` and say how far it strays from it.
 
     Routes are the k-means centres of the flights' shapes, numbered from the busiest, and are saved with
-    their waypoints under ``folder``. ``deviation_km`` is the root mean square distance between the
+    their waypoints in a new ``folder``. ``deviation_km`` is the root mean square distance between the
     waypoints, and ``stray_score`` is that in multiples of the route's median, or of 1 km if more.
     """
     flights = checkpoint(flight_shapes(positions))
@@ -109,7 +109,7 @@ def route_patterns(positions: DataFrame, folder: str, max_routes: int = 64) -> D
 def _usual_paths(flights: DataFrame, clusters: int, folder: str) -> list[list[float]]:
     """The centres of the clusters of ``path`` that are large enough to be routes, busiest first."""
     training = flights.select(array_to_vector(F.col("path")).alias("features"))
-    model = fit_and_reload(KMeans(k=clusters, maxIter=10, tol=0.5, seed=SEED), training, folder)
+    model = saved_model(KMeans(k=clusters, maxIter=10, tol=0.5, seed=SEED), training, folder)
     if model is None:
         return []
     sizes = dict(sorted(model.transform(training).groupBy("prediction").count().collect()))

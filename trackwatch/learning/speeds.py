@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from trackwatch.functions.numbers import clamp, is_finite
 from trackwatch.functions.times import before, instant
-from trackwatch.learning.models import fit_weights, median, report_quality
+from trackwatch.learning.models import median, report_quality, saved_weights
 from trackwatch.learning.surroundings import FASTEST, REACH_SECONDS, with_surroundings
 from trackwatch.session import checkpoint
 
@@ -46,7 +46,7 @@ def estimate_speeds(positions: DataFrame, held_out_from: datetime, folder: str)
 
     # Rows just before the split are left out as well, because their clues include held-out speeds.
     early = F.col("last_contact") < instant(before(held_out_from, REACH_SECONDS))
-    weights = fit_weights(rows.where(early & F.col("velocity").between(0, FASTEST)), list(inputs), "label", folder)
+    weights = saved_weights(rows.where(early & F.col("velocity").between(0, FASTEST)), list(inputs), "label", folder)
     estimate = sum((F.col(name) * weight for name, weight in weights.items()), F.coalesce(guess, F.lit(0.0)))
     estimates = rows.select(
         "id",

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from trackwatch.functions.numbers import clamp
 from trackwatch.functions.times import instant
-from trackwatch.learning.models import SEED, fit_and_reload, report_quality, tree_features
+from trackwatch.learning.models import SEED, report_quality, saved_model, tree_features
 from trackwatch.learning.surroundings import REACH_SECONDS, with_surroundings
 from trackwatch.operators.keys import last_per_key
 from trackwatch.operators.sequences import positions_near
@@ -59,7 +59,7 @@ def score_events(
     )
     # The mean of a label that is 0 or 1 is a probability, even if only one of the two occurs.
     forest = RandomForestRegressor(labelCol="glitch", numTrees=40, maxDepth=4, minInstancesPerNode=5, seed=SEED)
-    model = fit_and_reload(forest, rows.where("glitch IS NOT NULL AND NOT held_out"), folder)
+    model = saved_model(forest, rows.where("glitch IS NOT NULL AND NOT held_out"), folder)
     predicted = model.transform(rows) if model else rows.withColumn("prediction", F.lit(0.5))
     scored = predicted.withColumn("glitch_score", clamp(F.col("prediction"), 0.0, 1.0))
 

@@ -98,8 +98,8 @@ def replay_cycles(positions: DataFrame, settings: Settings = DEFAULTS) -> DataFr
     can therefore split a pair that an earlier cycle has flagged; the first finding stays.
 
     A position's pair can change only until its direct predecessor has arrived, and it can be the older
-    half of a new pair only until its direct successor has. So it is replayed in just those cycles,
-    usually two, rather than in every cycle that sees it.
+    half of a new pair only until its direct successor has. So it is replayed only until then, and only
+    in cycles in which something arrives: usually two, rather than all that see it.
     """
     cycle, track = settings.cycle_interval, track_window()
     timed = positions.where(is_finite("velocity")).select(
@@ -115,13 +115,10 @@ def replay_cycles(positions: DataFrame, settings: Settings = DEFAULTS) -> DataFr
         "needed_until": F.least("expires", F.greatest(settles, F.lead("arrives").over(track))),
         "arrivals": F.collect_set("arrives").over(whole(track)),
     }
-    # A position that is dated far ahead waits for long, so it skips the cycles in which nothing arrives.
-    cycles = """explode(if(needed_until - arrives < 10, sequence(arrives, needed_until),
-                           filter(arrivals, c -> c >= arrives AND c <= needed_until)))"""
     seen = (
         overlapping_slices(timed.where("arrives <= expires"), back=settings.max_gap)
         .withColumns(spans)
-        .withColumn("cycle", F.expr(cycles))
+        .withColumn("cycle", F.expr("explode(filter(arrivals, c -> c >= arrives AND c <= needed_until))"))
     )
     view = Window.partitionBy("icao24", SLICE, "cycle").orderBy("last_contact")
     previous = {"prev_contact": F.lag("last_contact").over(view), "prev_velocity": F.lag("new_velocity").over(view)}

@@ -14,11 +14,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackwatch.functions.evaluation import computed_once
+from trackwatch.schemas import OBSERVATION_KEY, PLACE
 
 # Powers of two, finest first, so that dividing a coordinate by the size never rounds.
 _CELL_SIZES = (0.0625, 0.125, 0.25, 1.0)
 _CELL = ["_cell_x", "_cell_y"]
-_SALTS = 16
+_POINTS_PER_SALT = 100_000
 # Upper bounds on the bytes that an edge and any other record take in a cell's row, apart from text.
 _EDGE_BYTES, _RECORD_BYTES = 80, 64
 
@@ -63,9 +64,11 @@ class Grid:
         )
         if self.small:
             return placed.join(F.broadcast(cells), _CELL, "left")
-        varying = [name for name in ("longitude", "latitude", "icao24", "last_contact") if name in points.columns]
-        salted = placed.withColumn("_salt", F.pmod(F.hash(*varying), F.lit(_SALTS)))
-        copies = cells.selectExpr("*", f"explode(sequence(0, {_SALTS - 1})) AS _salt")
+        # This is the coarsest grid, so its 361 by 361 cells bound the broadcast of their loads.
+        loads = F.broadcast(placed.groupBy(*_CELL).agg(F.ceil(F.count("*") / _POINTS_PER_SALT).alias("_salts")))
+        varying = F.xxhash64(*(name for name in (*PLACE, *OBSERVATION_KEY) if name in points.columns))
+        salted = placed.join(loads, _CELL, "left").withColumn("_salt", F.coalesce(F.pmod(varying, "_salts"), varying))
+        copies = cells.join(loads, _CELL).selectExpr(*cells.columns, "explode(sequence(0, _salts - 1)) AS _salt")
         return salted.join(copies.hint("merge"), [*_CELL, "_salt"], "left")
 
 

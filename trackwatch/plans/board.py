@@ -63,9 +63,8 @@ def flights_geojson(
 ) -> DataFrame:
     """Export the board as GeoJSON points, and return what the export holds."""
     path = scratch_folder(spark, "flights")
-    features = geojson.flight_features(flight_board(spark, data_dir, as_of, settings))
-    geojson.write_lines(features, path, order="icao24")
-    return geojson.read_flight_lines(spark, path)
+    geojson.write_flights(flight_board(spark, data_dir, as_of, settings), path)
+    return geojson.read_flights(spark, path)
 
 
 def flight_report(

@@ -79,8 +79,7 @@ def append_positions(spark: SparkSession, data_dir: str, settings: Settings = DE
 def upsert_aircraft_state(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Merge the vectors into a stored table of each aircraft's last known position."""
     archive = Archive(spark, data_dir)
-    state = jobs.aircraft_state_table(archive.working_store(), archive.positions)
-    return jobs.upsert_aircraft_state(state, archive.vectors, settings.box)
+    return jobs.upsert_aircraft_state(archive.working_store(), archive.vectors, settings.box, archive.positions)
 
 
 def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:

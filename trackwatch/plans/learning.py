@@ -1,4 +1,7 @@
-"""Queries that fit a model to the archive and apply it. Models are saved in the shared folder."""
+"""Queries that fit a model to the archive and apply it.
+
+Models are saved in the shared folder, or in ``model_dir``. One that is already there is used as it is.
+"""
 
 from __future__ import annotations
 
@@ -14,26 +17,35 @@ from trackwatch.settings import DEFAULTS, Settings
 from trackwatch.sources.archive import Archive
 
 
-def learn_event_verdicts(spark: SparkSession, data_dir: str, held_out_from: datetime = HELD_OUT_FROM) -> DataFrame:
+def learn_event_verdicts(
+    spark: SparkSession, data_dir: str, held_out_from: datetime = HELD_OUT_FROM, model_dir: str | None = None
+) -> DataFrame:
     """Learn from analysts' verdicts which events are data glitches, and score all events."""
-    archive, folder = Archive(spark, data_dir), scratch_folder(spark, "event-verdicts")
+    archive, folder = Archive(spark, data_dir), model_dir or scratch_folder(spark, "event-verdicts")
     return verdicts.score_events(archive.events, archive.reviews, archive.positions, held_out_from, folder)
 
 
-def learn_missing_speeds(spark: SparkSession, data_dir: str, held_out_from: datetime = HELD_OUT_FROM) -> DataFrame:
-    """Estimate every position's speed from the track around it."""
-    return speeds.estimate_speeds(Archive(spark, data_dir).positions, held_out_from, scratch_folder(spark, "speeds"))
+def learn_missing_speeds(
+    spark: SparkSession, data_dir: str, held_out_from: datetime = HELD_OUT_FROM, model_dir: str | None = None
+) -> DataFrame:
+    """Estimate every position's speed from the track around it, to fill those that the detector must skip."""
+    folder = model_dir or scratch_folder(spark, "speeds")
+    return speeds.estimate_speeds(Archive(spark, data_dir).positions, held_out_from, folder)
 
 
-def learn_next_position(spark: SparkSession, data_dir: str, held_out_from: datetime = HELD_OUT_FROM) -> DataFrame:
-    """Forecast where each aircraft will be a minute later."""
-    folder = scratch_folder(spark, "next-position")
+def learn_next_position(
+    spark: SparkSession, data_dir: str, held_out_from: datetime = HELD_OUT_FROM, model_dir: str | None = None
+) -> DataFrame:
+    """Forecast where each aircraft will be a minute later, to bridge silences on the board."""
+    folder = model_dir or scratch_folder(spark, "next-position")
     return forecast.forecast_positions(Archive(spark, data_dir).positions, held_out_from, folder)
 
 
-def learn_ground_state(spark: SparkSession, data_dir: str, held_out_from: datetime = HELD_OUT_FROM) -> DataFrame:
-    """Predict for each vector whether it is ground traffic."""
-    folder = scratch_folder(spark, "ground-state")
+def learn_ground_state(
+    spark: SparkSession, data_dir: str, held_out_from: datetime = HELD_OUT_FROM, model_dir: str | None = None
+) -> DataFrame:
+    """Predict for each vector whether it is ground traffic, which a missing flag lets pass as airborne."""
+    folder = model_dir or scratch_folder(spark, "ground-state")
     return ground.predict_ground_state(Archive(spark, data_dir).vectors, held_out_from, folder)
 
 

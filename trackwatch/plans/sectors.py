@@ -67,19 +67,18 @@ def reclassify_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the drafts, update the labels of stored history, and return those that changed."""
     archive = Archive(spark, data_dir)
     store = archive.working_store("sectors")
-    labelled = jobs.label_history(store, archive.positions)
-    changed = jobs.reclassify_positions(labelled, jobs.register_sectors(store, archive.drafts))
-    return changed.select("id", *OBSERVATION_KEY, "sector_code")
+    jobs.label_history(store, archive.positions)
+    jobs.register_sectors(store, archive.drafts)
+    return jobs.reclassify_positions(store).select("id", *OBSERVATION_KEY, "sector_code")
 
 
 def refresh_sector_hours(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Build the hourly summary per sector, merge the backlog into history, and refresh the summary."""
     archive = Archive(spark, data_dir)
     store, sectors = archive.working_store("positions"), SectorIndex(archive.sectors).prepared()
-    summary = jobs.sector_hours_table(store)
-    jobs.refresh_sector_hours(summary, store.positions, sectors)
+    jobs.refresh_sector_hours(store, sectors)
     ingest.append_vectors(store, archive.vectors, settings.box)
-    return jobs.refresh_sector_hours(summary, store.positions, sectors)
+    return jobs.refresh_sector_hours(store, sectors)
 
 
 def sector_visits(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -121,8 +120,9 @@ def traffic_density_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_aircraft_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a small sketch per sector and hour, and estimate distinct aircraft from the sketches."""
     archive = Archive(spark, data_dir)
-    stored = jobs.store_aircraft_sketches(archive.working_store(), archive.positions, SectorIndex(archive.sectors))
-    return sketches.aircraft_counts(stored.read())
+    store = archive.working_store()
+    jobs.store_aircraft_sketches(store, archive.positions, SectorIndex(archive.sectors))
+    return sketches.aircraft_counts(store.aircraft_sketches.read())
 
 
 def approx_accel_quantiles(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

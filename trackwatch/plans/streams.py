@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from trackwatch.plans import AS_OF
 from trackwatch.plans.board import with_row_count
-from trackwatch.schemas import OBSERVATION, OBSERVATION_KEY
+from trackwatch.schemas import OBSERVATION, OBSERVATION_KEY, PLACE
 from trackwatch.session import scratch_folder
 from trackwatch.settings import DEFAULTS, Settings
 from trackwatch.sources.archive import Archive
@@ -50,7 +50,7 @@ def stream_dedupe(
     archive = Archive(spark, data_dir)
     service = DedupeService(archive.working_store(), settings)
     _play(service, Replay(archive.vectors, "poll_time", installments))
-    return service.output.read().select(*OBSERVATION_KEY, "vector_id", "poll_time", "velocity", "longitude", "latitude")
+    return service.store.unique_vectors.read().select(*OBSERVATION_KEY, "vector_id", "poll_time", "velocity", *PLACE)
 
 
 def stream_detect(
@@ -139,7 +139,7 @@ def stream_lost_contact(
     archive = Archive(spark, data_dir)
     service = LostContactService(archive.working_store(), settings)
     _play(service, Replay(archive.positions, "last_contact", installments))
-    return service.output.read().select(*OBSERVATION_KEY, "lost_at", "callsign", "longitude", "latitude")
+    return service.store.lost_contacts.read().select(*OBSERVATION_KEY, "lost_at", "callsign", *PLACE)
 
 
 def stream_sector_crossings(
@@ -149,7 +149,7 @@ def stream_sector_crossings(
     archive = Archive(spark, data_dir)
     service = CrossingService(archive.working_store("sectors"), settings)
     _play(service, Replay(archive.positions, "last_contact", installments))
-    return service.output.read()
+    return service.store.crossings.read()
 
 
 def stream_sector_counts(
@@ -159,7 +159,7 @@ def stream_sector_counts(
     archive = Archive(spark, data_dir)
     service = SectorCountService(archive.working_store("sectors"), settings)
     _play(service, Replay(archive.vectors, "poll_time", installments))
-    return service.output.read()
+    return service.store.sector_counts.read()
 
 
 def stream_sector_alert_load(
@@ -172,4 +172,4 @@ def stream_sector_alert_load(
     events = Replay(archive.events, "detected_at", installments)
     for _ in deliveries(positions, events):
         service.drain(placed_events(events.stream, positions.stream, settings.lookback))
-    return service.output.read()
+    return service.store.alert_load.read()

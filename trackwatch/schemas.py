@@ -53,6 +53,7 @@ VECTOR_SLOTS = record(
     position_source=INT,
 )
 VECTOR = record(record(vector_id=LONG, poll_time=TIMESTAMP), VECTOR_SLOTS)
+REFUSED_VECTOR = record(VECTOR, reason=STRING)
 
 OBSERVATION = record(
     icao24=STRING,
@@ -105,3 +106,14 @@ BOARD = record(record(OBSERVATION, sector_code=STRING, sector_name=STRING, is_an
 BOARD_CHANGE = record(
     refresh_time=TIMESTAMP, icao24=STRING, change=STRING, was_flagged=BOOLEAN, is_flagged=BOOLEAN
 )
+LAST_SIGHTING = record(icao24=STRING, last_contact=TIMESTAMP, callsign=STRING, longitude=DOUBLE, latitude=DOUBLE)
+LOST_CONTACT = record(LAST_SIGHTING, lost_at=TIMESTAMP)
+
+# A null code means no sector.
+CROSSING = record(icao24=STRING, last_contact=TIMESTAMP, prev_contact=TIMESTAMP, from_code=STRING, to_code=STRING)
+LABELLED_POSITION = record(POSITION, sector_code=STRING)
+LOCATED_EVENT = record(icao24=STRING, detected_at=TIMESTAMP, sector_code=STRING)
+SECTOR_HOUR = record(sector_code=STRING, hour_start=TIMESTAMP, positions=LONG, aircraft=LONG)
+AIRCRAFT_SKETCH = record(sector_code=STRING, hour_start=TIMESTAMP, positions=LONG, sketch=BINARY)
+SECTOR_MINUTE = record(sector_code=STRING, minute_start=TIMESTAMP, aircraft=LONG, observations=LONG)
+ALERT_LOAD = record(window_start=TIMESTAMP, sector_code=STRING, events=LONG, aircraft=LONG)

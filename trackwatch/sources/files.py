@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import json
 import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -54,6 +57,13 @@ class Folder:
     def remove(self, name: str) -> None:
         self._files.delete(self._at(name), True)
 
+    @contextmanager
+    def publishing(self, name: str) -> Iterator[str]:
+        """A name to write under. What the block has written there becomes ``name`` only if the block ends well."""
+        draft = f"draft-{uuid.uuid4().hex}"
+        yield draft
+        self.rename(draft, name)
+
     def read_json(self, name: str) -> Any:
         stream = self._files.open(self._at(name))
         try:

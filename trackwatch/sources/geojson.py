@@ -9,7 +9,7 @@ from trackwatch.functions.numbers import finite_or_null
 from trackwatch.functions.times import iso_time
 from trackwatch.operators.keys import with_rank
 from trackwatch.schemas import DOUBLE, FLAG
-from trackwatch.session import cached
+from trackwatch.session import checkpointed
 
 _OPENING, _CLOSING = '{"type":"FeatureCollection","features":[', "]}"
 
@@ -54,13 +54,16 @@ def track_features(lines: DataFrame) -> DataFrame:
     return lines.select(feature.alias("feature"))
 
 
-def write_lines(features: DataFrame, path: str, order: str | None = None) -> None:
-    """Write one feature per line to a new folder. With ``order``, the files' names continue that order."""
-    if order is None:
-        features.select("feature").write.text(path)
-        return
-    with cached(features):
-        features.orderBy(order).select("feature").write.text(path)
+def write_lines(features: DataFrame, path: str) -> None:
+    """Write one feature per line to a new folder. If they are sorted, the files' names continue that order."""
+    features.select("feature").write.text(path)
+
+
+def write_flights(board: DataFrame, path: str) -> None:
+    """Export a board by address to a new folder, as ``lines`` for tools and as one ``collection`` for maps."""
+    with checkpointed(flight_features(board)) as features:
+        write_lines(features.orderBy("icao24"), f"{path}/lines")
+        write_collection(features, f"{path}/collection", "icao24")
 
 
 def write_collection(features: DataFrame, path: str, order: str) -> None:
@@ -69,13 +72,12 @@ def write_collection(features: DataFrame, path: str, order: str) -> None:
     A small collection is a single file. A large one is written in parallel, as files that give the
     document when they are joined in the order of their names.
     """
-    with cached(features):
-        first = features.agg(F.min(order)).first()[0]
-        separator = F.when(F.col(order) == F.lit(first), "").otherwise(",")
-        members = features.select(F.lit(1).alias("part"), order, F.concat(separator, "feature").alias("line"))
-        frame = features.sparkSession.sql("VALUES (0, ?), (2, ?) AS frame(part, line)", [_OPENING, _CLOSING])
-        document = members.unionByName(frame, allowMissingColumns=True)
-        document.orderBy("part", order).select("line").write.text(path)
+    first = features.agg(F.min(order)).first()[0]
+    separator = F.when(F.col(order) == F.lit(first), "").otherwise(",")
+    members = features.select(F.lit(1).alias("part"), order, F.concat(separator, "feature").alias("line"))
+    frame = features.sparkSession.sql("VALUES (0, ?), (2, ?) AS frame(part, line)", [_OPENING, _CLOSING])
+    document = members.unionByName(frame, allowMissingColumns=True)
+    document.orderBy("part", order).select("line").write.text(path)
 
 
 def feature_collection(features: DataFrame, order: str, max_features: int = 100_000) -> str:
@@ -93,13 +95,13 @@ def _parsed(lines: DataFrame, depth: int, properties: str) -> DataFrame:
     return parsed.select(*lines.columns, "_parsed.geometry.coordinates", "_parsed.properties.*")
 
 
-def read_flight_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Each exported flight with the main values that its feature holds; times stay text."""
+def read_flights(spark: SparkSession, path: str) -> DataFrame:
+    """Each flight that ``write_flights`` exported, with the main values that its feature holds; times stay text."""
     properties = """
         icao24: string, callsign: string, last_contact: string, sector: string, is_anomaly: boolean,
         anomaly: struct<detected_at: string, summary: string>"""
     place = ["coordinates[0] AS longitude", "coordinates[1] AS latitude"]
-    return _parsed(spark.read.text(path).toDF("feature"), 1, properties).selectExpr(
+    return _parsed(spark.read.text(f"{path}/lines").toDF("feature"), 1, properties).selectExpr(
         "icao24", "feature", "callsign", *place, "last_contact", "sector", "is_anomaly", "anomaly.*"
     )
 

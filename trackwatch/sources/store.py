@@ -1,4 +1,4 @@
-"""The tables through which ingest, detector and board exchange their data."""
+"""The tables through which jobs and services exchange their data."""
 
 from __future__ import annotations
 
@@ -11,64 +11,54 @@ from trackwatch import schemas
 from trackwatch.sources.table import Table
 
 
-class Store:
-    """A folder of tables, which any number of jobs and services may use at once."""
+def _table(name: str, schema: StructType, time_column: str | None = None, period: str = "day") -> cached_property:
+    return cached_property(lambda store: Table(store.spark, f"{store.path}/{name}", schema, time_column, period))
+
 
-    TABLES = ("positions", "events", "sectors", "alerts", "poll_stats", "shown_alerts", "board", "changes")
+class Store:
+    """A folder of tables, which any number of jobs and services may use at once.
+
+    A table comes into being with its first write. Only the largest are worth hourly partitions.
+    """
+
+    # The pipeline: positions, the evidence of anomalies with a line of text each, sectors, and the board.
+    positions = _table("flight_positions", schemas.STORED_POSITION, "last_contact", "hour")
+    events = _table("anomaly_events", schemas.EVENT, "detected_at")
+    alerts = _table("alerts", schemas.ALERT, "detected_at")
+    sectors = _table("sectors", schemas.STORED_SECTOR)
+    board = _table("flight_board", schemas.BOARD)
+
+    # What became of the raw feed.
+    poll_stats = _table("poll_stats", schemas.POLL_STATS, "poll_time")
+    usable_vectors = _table("usable_vectors", schemas.VECTOR, "poll_time", "hour")
+    unique_vectors = _table("unique_vectors", schemas.VECTOR, "poll_time", "hour")
+    quarantine = _table("quarantine", schemas.REFUSED_VECTOR, "poll_time")
+
+    # Following single aircraft.
+    aircraft_state = _table("aircraft_state", schemas.OBSERVATION)
+    changes = _table("board_changes", schemas.BOARD_CHANGE, "refresh_time")
+    shown_alerts = _table("shown_alerts", schemas.SHOWN_ALERT)
+    lost_contacts = _table("lost_contacts", schemas.LOST_CONTACT, "lost_at")
+    crossings = _table("sector_crossings", schemas.CROSSING, "last_contact")
+
+    # Traffic and anomalies by sector.
+    labelled_positions = _table("labelled_positions", schemas.LABELLED_POSITION, "last_contact", "hour")
+    located_events = _table("located_events", schemas.LOCATED_EVENT, "detected_at")
+    sector_hours = _table("sector_hours", schemas.SECTOR_HOUR, "hour_start")
+    aircraft_sketches = _table("aircraft_sketches", schemas.AIRCRAFT_SKETCH, "hour_start")
+    sector_counts = _table("sector_counts", schemas.SECTOR_MINUTE, "minute_start")
+    alert_load = _table("sector_alert_load", schemas.ALERT_LOAD, "window_start")
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def table(self, name: str, schema: StructType, time_column: str | None = None, period: str = "day") -> Table:
-        """A table of any name in this store's folder. Only the largest tables are worth hourly partitions."""
-        return Table(self.spark, f"{self.path}/{name}", schema, time_column, period)
-
     def tables(self) -> list[Table]:
-        """All standard tables, whether or not they exist yet."""
-        return [getattr(self, name) for name in self.TABLES]
-
-    @cached_property
-    def positions(self) -> Table:
-        """Airborne positions, one per observation."""
-        return self.table("flight_positions", schemas.STORED_POSITION, "last_contact", "hour")
-
-    @cached_property
-    def events(self) -> Table:
-        """The evidence of anomalies, under the newer observation of each."""
-        return self.table("anomaly_events", schemas.EVENT, "detected_at")
-
-    @cached_property
-    def sectors(self) -> Table:
-        """Registered airspace polygons."""
-        return self.table("sectors", schemas.STORED_SECTOR)
-
-    @cached_property
-    def alerts(self) -> Table:
-        """One line of text per event."""
-        return self.table("alerts", schemas.ALERT, "detected_at")
-
-    @cached_property
-    def poll_stats(self) -> Table:
-        """Vectors fetched, kept and inserted per poll."""
-        return self.table("poll_stats", schemas.POLL_STATS, "poll_time")
-
-    @cached_property
-    def shown_alerts(self) -> Table:
-        """The alerts that viewers have been shown."""
-        return self.table("shown_alerts", schemas.SHOWN_ALERT)
-
-    @cached_property
-    def board(self) -> Table:
-        """The current flight board."""
-        return self.table("flight_board", schemas.BOARD)
-
-    @cached_property
-    def changes(self) -> Table:
-        """Who entered or left the board, or changed flag, at each refresh."""
-        return self.table("board_changes", schemas.BOARD_CHANGE, "refresh_time")
+        """The tables that exist."""
+        names = (name for name, value in vars(Store).items() if isinstance(value, cached_property))
+        return [table for table in (getattr(self, name) for name in names) if table.exists()]
 
     @property
     def history(self) -> dict[str, Table]:
         """The tables that retention applies to, by name."""
-        return {"flight_positions": self.positions, "anomaly_events": self.events}
+        return {table.name: table for table in (self.positions, self.events)}

@@ -66,6 +66,7 @@ class Table:
         self, spark: SparkSession, path: str, schema: StructType, time_column: str | None = None, period: str = "day"
     ) -> None:
         self.spark = spark
+        self.name = path.rstrip("/").rpartition("/")[2]
         self.schema = schema
         self.time_column = time_column
         self.period = period if time_column else "all"

@@ -13,7 +13,7 @@ from trackwatch.operators import board
 from trackwatch.operators.detection import filter_recent
 from trackwatch.operators.ingest import last_known_positions
 from trackwatch.operators.tracks import last_before_silence
-from trackwatch.schemas import DOUBLE, EVIDENCE, OBSERVATION, STRING, TIMESTAMP, record
+from trackwatch.schemas import EVIDENCE, LAST_SIGHTING, OBSERVATION, TIMESTAMP, record
 from trackwatch.session import cached
 from trackwatch.settings import DEFAULTS, Settings
 from trackwatch.sources.store import Store
@@ -94,16 +94,12 @@ class LostContactService(Service):
     """
 
     name = "lost-contact"
-    memory_schema = record(icao24=STRING, last_contact=TIMESTAMP, callsign=STRING, longitude=DOUBLE, latitude=DOUBLE)
-
-    def __init__(self, store: Store, settings: Settings = DEFAULTS) -> None:
-        super().__init__(store, settings)
-        self.output = store.table("lost_contacts", record(self.memory_schema, lost_at=TIMESTAMP), "lost_at")
+    memory_schema = LAST_SIGHTING
 
     def step(self, rows: DataFrame) -> DataFrame | None:
         if not self.advance_clock(rows, "last_contact"):
             return None
         silence, positions = self.settings.active_window, self.with_memory(rows)
         silent = last_before_silence(positions, silence).withColumn("lost_at", shifted("last_contact", silence))
-        self.emit(self.output, silent.where(F.col("lost_at") < instant(self.clock)))
+        self.emit(self.store.lost_contacts, silent.where(F.col("lost_at") < instant(self.clock)))
         return last_known_positions(filter_recent(positions, "last_contact", self.clock, silence))

@@ -11,7 +11,7 @@ from trackwatch.jobs.migration import migrate_store
 from trackwatch.operators.detection import filter_recent
 from trackwatch.operators.ingest import first_arrivals, has_key, is_late
 from trackwatch.operators.keys import unseen_rows
-from trackwatch.schemas import OBSERVATION_KEY, STRING, TIMESTAMP, VECTOR, record
+from trackwatch.schemas import OBSERVATION_KEY, STRING, TIMESTAMP, record
 from trackwatch.settings import DEFAULTS, Settings
 from trackwatch.sources.store import Store
 from trackwatch.streaming.service import Service
@@ -54,10 +54,6 @@ class DedupeService(Service):
     name = "dedupe"
     memory_schema = record(icao24=STRING, last_contact=TIMESTAMP)
 
-    def __init__(self, store: Store, settings: Settings = DEFAULTS) -> None:
-        super().__init__(store, settings)
-        self.output = store.table("unique_vectors", VECTOR, "poll_time", "hour")
-
     def step(self, rows: DataFrame) -> DataFrame | None:
         lookback = self.settings.lookback
         timely = rows.where(has_key() & ~is_late(lookback))
@@ -66,5 +62,5 @@ class DedupeService(Service):
             timely = filter_recent(timely, "last_contact", self.clock, lookback)
         if not self.advance_clock(rows, "poll_time"):
             return None
-        self.emit(self.output, unseen_rows(first_arrivals(timely), self.memory.read(), OBSERVATION_KEY))
+        self.emit(self.store.unique_vectors, unseen_rows(first_arrivals(timely), self.memory.read(), OBSERVATION_KEY))
         return filter_recent(self.with_memory(timely), "last_contact", self.clock, lookback).distinct()

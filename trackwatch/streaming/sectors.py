@@ -11,10 +11,9 @@ from trackwatch.operators.detection import filter_recent
 from trackwatch.operators.ingest import has_key, is_late, last_known_positions
 from trackwatch.operators.spatial import SectorIndex
 from trackwatch.operators.traffic import sector_crossings
-from trackwatch.schemas import LONG, PLACE, STRING, TIMESTAMP, record
+from trackwatch.schemas import PLACE, STRING, TIMESTAMP, record
 from trackwatch.session import cached
-from trackwatch.settings import DEFAULTS, Settings
-from trackwatch.sources.store import Store
+from trackwatch.settings import DEFAULTS
 from trackwatch.streaming.service import Service
 
 _SIGHTING = record(icao24=STRING, last_contact=TIMESTAMP, sector_code=STRING)
@@ -42,16 +41,11 @@ class CrossingService(SectorService):
     name = "crossings"
     memory_schema = _SIGHTING
 
-    def __init__(self, store: Store, settings: Settings = DEFAULTS) -> None:
-        super().__init__(store, settings)
-        schema = record(icao24=STRING, last_contact=TIMESTAMP, prev_contact=TIMESTAMP, from_code=STRING, to_code=STRING)
-        self.output = store.table("sector_crossings", schema, "last_contact")
-
     def step(self, rows: DataFrame) -> DataFrame | None:
         if not self.advance_clock(rows, "last_contact"):
             return None
         window, sightings = self.settings.active_window, self.with_memory(self.sectors.classify(rows))
-        self.emit(self.output, sector_crossings(sightings, window))
+        self.emit(self.store.crossings, sector_crossings(sightings, window))
         return last_known_positions(filter_recent(sightings, "last_contact", self.clock, window))
 
 
@@ -65,11 +59,6 @@ class SectorCountService(SectorService):
     name = "sector-counts"
     memory_schema = record(_SIGHTING, minute_start=TIMESTAMP)
 
-    def __init__(self, store: Store, settings: Settings = DEFAULTS) -> None:
-        super().__init__(store, settings)
-        schema = record(sector_code=STRING, minute_start=TIMESTAMP, aircraft=LONG, observations=LONG)
-        self.output = store.table("sector_counts", schema, "minute_start")
-
     def step(self, rows: DataFrame) -> DataFrame | None:
         airborne = rows.where(has_key() & ~is_late(self.settings.lookback) & F.expr("on_ground IS NOT TRUE"))
         new = self._in_open_minutes(airborne.withColumn("minute_start", floor_time("last_contact", MINUTE)))
@@ -80,7 +69,7 @@ class SectorCountService(SectorService):
         counts = sightings.groupBy(*key).agg(
             F.count_distinct("icao24").alias("aircraft"), F.count("*").alias("observations")
         )
-        upsert(self.output, counts, key)
+        upsert(self.store.sector_counts, counts, key)
         return self._in_open_minutes(sightings)
 
     def _in_open_minutes(self, rows: DataFrame) -> DataFrame:
@@ -118,25 +107,19 @@ class AlertLoadService(SectorService):
 
     name = "alert-load"
 
-    def __init__(self, store: Store, settings: Settings = DEFAULTS) -> None:
-        super().__init__(store, settings)
-        located = record(icao24=STRING, detected_at=TIMESTAMP, sector_code=STRING)
-        load = record(window_start=TIMESTAMP, sector_code=STRING, events=LONG, aircraft=LONG)
-        self._located = store.table("located_events", located, "detected_at")
-        self.output = store.table("sector_alert_load", load, "window_start")
-
     def step(self, rows: DataFrame) -> None:
         with cached(rows):
             earliest = rows.agg(F.min(F.unix_micros("detected_at"))).first()[0]
             if earliest is None:
                 return
-            self.emit(self._located, self.sectors.inside(rows))
+            self.emit(self.store.located_events, self.sectors.inside(rows))
         length = self.settings.flag_lifetime
         since = before(from_micros(earliest), length)
         load = (
-            self._located.read(since=since)
+            self.store.located_events.read(since=since)
             .groupBy(F.window("detected_at", f"{length} seconds", "1 minute"), "sector_code")
             .agg(F.count("*").alias("events"), F.count_distinct("icao24").alias("aircraft"))
             .withColumn("window_start", F.col("window.start"))
+            .where(F.col("window_start") >= instant(since))
         )
-        upsert(self.output, load.where(F.col("window_start") >= instant(since)), ["window_start", "sector_code"])
+        upsert(self.store.alert_load, load, ["window_start", "sector_code"])
