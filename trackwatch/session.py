@@ -18,6 +18,10 @@ RECOMMENDED_CONFIG = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every expression costs more than a small micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The services repeat more plans in each cycle than the default keeps compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Listing a day of hourly folders is quicker without a Spark job of its own.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
 }
 # Files that are read back at once should split evenly among the readers, and a row group cannot be split.
 SMALL_ROW_GROUPS = {"parquet.block.size": 8 * 2**20}

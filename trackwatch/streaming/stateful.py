@@ -49,19 +49,19 @@ def detect_in_stream(vectors: DataFrame, lanes: int, settings: Settings = DEFAUL
     the number of lanes nor the width of a slice may change for an existing checkpoint.
     """
     timely = usable_vectors(vectors, settings.box).where(~is_late(settings.lookback))
-    readings = overlapping_slices(normalize_positions(timely, *VECTOR_ARRIVAL), back=settings.max_gap).select(
-        F.pmod(F.xxhash64("icao24"), F.lit(lanes)).alias("lane"),
-        SLICE,
-        "icao24",
-        "vector_id",
-        "callsign",
-        "velocity",
-        watermark_time("poll_time").alias("clock"),
-        F.unix_micros("poll_time").alias("arrival"),
-        F.unix_micros("last_contact").alias("time"),
+    times = {"time": F.unix_micros("last_contact"), "arrival": F.unix_micros("poll_time")}
+    copies = normalize_positions(timely, *VECTOR_ARRIVAL).withColumns(times).select(*_READING)
+    readings = copies.mapInPandas(_drop_repeats, copies.schema).withColumns(
+        {
+            "lane": F.pmod(F.xxhash64("icao24"), F.lit(lanes)),
+            "last_contact": F.timestamp_micros("time"),
+            "clock": watermark_time(F.timestamp_micros("arrival")),
+        }
     )
     findings = (
-        readings.withWatermark("clock", f"{settings.lookback + 1} seconds")
+        overlapping_slices(readings, back=settings.max_gap)
+        .select("lane", SLICE, "clock", *_READING)
+        .withWatermark("clock", f"{settings.lookback + 1} seconds")
         .groupBy("lane", SLICE)
         .applyInPandasWithState(
             partial(_update_slice, settings, micros(slice_seconds(vectors))),
@@ -71,11 +71,17 @@ def detect_in_stream(vectors: DataFrame, lanes: int, settings: Settings = DEFAUL
             GroupStateTimeout.EventTimeTimeout,
         )
     )
-    times = {name: F.timestamp_micros(name) for name, kind in _FINDING.items() if kind == "long"}
-    pairs = findings.withColumns(times).withColumn("time_gap_seconds", gap_seconds("prev_contact", "last_contact"))
+    instants = {name: F.timestamp_micros(name) for name, kind in _FINDING.items() if kind == "long"}
+    pairs = findings.withColumns(instants).withColumn("time_gap_seconds", gap_seconds("prev_contact", "last_contact"))
     return build_evidence(pairs, settings.threshold, "detected_at")
 
 
+def _drop_repeats(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Keeps a flood of copies of one observation from being shuffled to the one task that has its state."""
+    for batch in batches:
+        yield batch.sort_values(["arrival", "vector_id"]).drop_duplicates(["icao24", "time"])
+
+
 def _update_slice(
     settings: Settings, width: int, key: tuple[int, int], batches: Iterable[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
@@ -85,7 +91,7 @@ def _update_slice(
         return
     start = int(key[1]) * width
     known = _as_readings(state.get if state.exists else [[]] * len(_READING), is_new=False)
-    arrived = (_first_copies(_as_readings([batch[name] for name in _READING], is_new=True)) for batch in batches)
+    arrived = (_as_readings([batch[name] for name in _READING], is_new=True) for batch in batches)
     readings = _first_copies(np.concatenate([known, *arrived]))
     state.update(tuple(readings[name].tolist() for name in _READING))
     expiry = (start + width + micros(settings.lookback)) // 1000
