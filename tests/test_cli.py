@@ -60,13 +60,14 @@ def test_derived_tables_follow_a_backlog_of_vectors(trackwatch, store, tmp_path)
     trackwatch("label", store.path)
     for command in ("quarantine", "aircraft-state"):
         trackwatch(command, store.path, vectors)
-    for command in ("migrate", "relabel", "summarise", "backfill", "alerts", "announce"):
+    for command in ("migrate", "relabel", "summarise", "backfill", "alerts", "announce", "despike", "compact"):
         trackwatch(command, store.path)
     trackwatch("watch", "dedupe", store.path, vectors, "--once")
     sizes = {name: int(rows) for name, rows, *_ in map(str.split, trackwatch("status", store.path).splitlines())}
     single = ["anomaly_events", "alerts", "quarantine", "aircraft_state", "shown_alerts", "sector_hours"]
     double = ["flight_positions", "usable_vectors", "labelled_positions"]
-    assert sizes == {**dict.fromkeys(single, 1), **dict.fromkeys(double, 2), "unique_vectors": 3, "sectors": 4}
+    others = {"despiked_positions": 1, "unique_vectors": 3, "sectors": 4}
+    assert sizes == {**dict.fromkeys(single, 1), **dict.fromkeys(double, 2), **others}
 
 
 def test_services_share_a_store_and_a_file_of_settings(trackwatch, store, polls, tmp_path):

@@ -13,7 +13,8 @@ import pytest
 
 from tests.support import assert_same_rows, frame, position, records, run, sql_rows, values, write_archive
 from trackwatch.functions.geo import has_valid_coordinates
-from trackwatch.operators import addresses, despiking, simplification, tracks
+from trackwatch.jobs.detection import store_despiked
+from trackwatch.operators import addresses, simplification, tracks
 from trackwatch.operators.detection import detect_anomalies
 from trackwatch.plans import tracks as plans
 from trackwatch.plans import tracks_sql
@@ -94,9 +95,12 @@ def test_long_legs_are_exported_as_lines_that_share_their_ends(spark, tmp_path):
 
 
 def test_despiked_tracks_raise_no_anomaly_and_lose_nothing_else(awkward):
-    marked = despiking.mark_spikes(awkward.positions)
-    assert_same_rows(marked.select(*POSITION.names), awkward.positions)
-    assert detect_anomalies(marked.where("kept_contact IS NULL")).isEmpty()
+    store = awkward.working_store()
+    dropped = store_despiked(store, awkward.positions)
+    kept = store.despiked_positions.read()
+    assert sorted(values(kept, "id") + values(dropped, "id")) == values(awkward.positions, "id")
+    assert kept.exceptAll(awkward.positions).isEmpty()
+    assert detect_anomalies(kept).isEmpty()
 
 
 @pytest.mark.parametrize("name", ["despike_tracks", "smooth_speeds"])

@@ -93,6 +93,12 @@ def cycle(store: Store, settings: Settings, as_of: datetime | None = None) -> No
     print(report.candidates, "candidates,", report.new, "new")
 
 
+@_command
+def despike(store: Store, settings: Settings) -> None:
+    """Store a copy of the positions without their implausible speed readings."""
+    print(detection.store_despiked(store, store.positions.read(), settings).count(), "readings dropped")
+
+
 @_command
 def alerts(store: Store) -> None:
     """Write the alert line of every stored event that has none yet."""
@@ -175,8 +181,7 @@ def prune(store: Store, settings: Settings, as_of: datetime | None = None) -> No
 def compact(store: Store) -> None:
     """Merge the small files that frequent appends leave behind."""
     for table in store.tables():
-        if table.time_column and table.folders():
-            maintenance.compact_table(table)
+        maintenance.compact_table(table)
 
 
 @_command

@@ -11,7 +11,10 @@ from pyspark.sql import DataFrame
 from trackwatch.functions.times import before, instant
 from trackwatch.jobs.writes import insert_new, with_id
 from trackwatch.operators import detection
+from trackwatch.operators.despiking import find_spikes
+from trackwatch.operators.keys import unseen_rows
 from trackwatch.operators.timeline import announcements
+from trackwatch.schemas import OBSERVATION_KEY
 from trackwatch.session import cached, checkpoint
 from trackwatch.settings import DEFAULTS, Settings
 from trackwatch.sources.store import Store
@@ -70,6 +73,13 @@ def backfill_anomalies(store: Store, positions: DataFrame, settings: Settings =
     return append_anomalies(store, detection.detect_on_arrival(positions, settings))
 
 
+def store_despiked(store: Store, positions: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Store a copy of the history in which no anomaly is left. Returns the readings that had to go."""
+    spikes = checkpoint(find_spikes(positions, settings))
+    store.despiked_positions.replace(unseen_rows(positions, spikes, OBSERVATION_KEY))
+    return spikes
+
+
 def announce_anomalies(
     store: Store, positions: DataFrame, events: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -66,7 +66,7 @@ def compact_table(table: Table, rows_per_file: int = ROWS_PER_FILE) -> dict[int,
         file_number = F.pmod(F.xxhash64(*table.schema.names), file_count)
         tasks = max(sum(scattered.values()), table.spark.sparkContext.defaultParallelism)
         rows = table.read_folders(touched).repartition(tasks, table.partition, file_number)
-        table.replace(rows, touched, rebalance=False)
+        table.replace(rows, touched, arranged=True)
         table.sweep()
     log.info("compacted %d of %d partitions in %s", len(scattered), len(layout), table.root.path)
     return {row.part: row.files for row in layout}

@@ -36,7 +36,7 @@ def retried_on_conflict(job: Callable) -> Callable:
 
 
 def with_id(rows: DataFrame) -> DataFrame:
-    """Add an ``id`` that follows from the observation, so that every retry assigns the same one."""
+    """Add an ``id`` that every retry agrees on: a hash of the observation, which itself remains the key."""
     return rows.withColumn("id", F.shiftrightunsigned(F.xxhash64(*OBSERVATION_KEY), 1))
 
 

@@ -27,26 +27,24 @@ _NOBODY = 2**63 - 1
 _COMPARISONS_AT_ONCE = 2**20
 
 
-def mark_spikes(positions: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """All positions, with ``kept_contact`` and ``kept_velocity`` set on those that should be dropped.
+def find_spikes(positions: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The readings to drop, each with ``kept_contact`` and ``kept_velocity`` of the one it clashes with.
 
-    The two columns describe the kept position that the reading clashes with. Positions without a
-    finite speed take no part and stay.
+    Positions without a finite speed take no part, and so stay.
     """
     group, limits = ["icao24", SLICE], (settings.threshold, settings.max_gap)
-    sliced = overlapping_slices(positions.where(is_finite("velocity")), back=settings.max_gap)
+    readings = positions.where(is_finite("velocity")).select("id", *OBSERVATION_KEY, "velocity")
+    sliced = overlapping_slices(readings, back=settings.max_gap)
     entry = record(**{"icao24": STRING, SLICE: LONG, "entry": LONG})
-    readings = sliced.select(*OBSERVATION_KEY, "velocity", SLICE, OWN)
-    links = map_groups(readings, group, ["last_contact"], partial(_links, limits), record(entry, exit=LONG))
+    links = map_groups(sliced, group, ["last_contact"], partial(_links, limits), record(entry, exit=LONG))
     entries = map_groups(links, ["icao24"], [SLICE, "entry"], _follow_links, entry)
-    marked = map_groups(
+    return map_groups(
         sliced.join(entries, group, "left"),
         group,
         ["last_contact"],
-        partial(_mark, limits, positions.columns),
-        record(positions.schema, kept_contact=TIMESTAMP, kept_velocity=DOUBLE),
+        partial(_dropped, limits, readings.columns),
+        record(readings.schema, kept_contact=TIMESTAMP, kept_velocity=DOUBLE),
     )
-    return marked.unionByName(positions.where(~is_finite("velocity")), allowMissingColumns=True)
 
 
 def _next_kept(limits: tuple[float, float], rows: pa.Table, bounds: np.ndarray) -> np.ndarray:
@@ -101,13 +99,14 @@ def _follow_links(links: pa.Table, bounds: np.ndarray) -> pa.Table:
     return links.drop_columns("exit").filter(taken)
 
 
-def _mark(limits: tuple[float, float], columns: list[str], rows: pa.Table, bounds: np.ndarray) -> pa.Table:
+def _dropped(limits: tuple[float, float], columns: list[str], rows: pa.Table, bounds: np.ndarray) -> pa.Table:
+    """A slice's rows that the chain of kept readings from its entry skips. Jumps double in each turn."""
     own, entry = rows[OWN].to_numpy(), rows["entry"].fill_null(_NOBODY).to_numpy()
     kept = np.where(entry == _NOBODY, _first_own_rows(own, bounds), microseconds(rows["last_contact"]) == entry)
     jump = _next_kept(limits, rows, bounds)
     while not kept[reached := jump[kept]].all():
         kept[reached] = True
         jump = jump[jump]
-    last_kept = pa.array(np.maximum.accumulate(np.where(kept, np.arange(len(rows)), 0)), mask=kept)
+    last_kept = pa.array(np.maximum.accumulate(np.where(kept, np.arange(len(rows)), 0)))
     marked = rows.select(columns).append_column("kept_contact", rows["last_contact"].take(last_kept))
-    return marked.append_column("kept_velocity", rows["velocity"].take(last_kept)).filter(own)
+    return marked.append_column("kept_velocity", rows["velocity"].take(last_kept)).filter(own & ~kept)

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trackwatch.operators import addresses, despiking, proximity, simplification, smoothing, tracks
+from trackwatch.jobs.detection import store_despiked
+from trackwatch.operators import addresses, proximity, simplification, smoothing, tracks
 from trackwatch.schemas import OBSERVATION_KEY, PLACE
-from trackwatch.session import checkpoint, scratch_folder
+from trackwatch.session import scratch_folder
 from trackwatch.settings import DEFAULTS, Settings
 from trackwatch.sources import geojson
 from trackwatch.sources.archive import Archive
@@ -63,10 +64,7 @@ def callsign_conflicts(spark: SparkSession, data_dir: str, settings: Settings =
 def despike_tracks(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store the history without its implausible speed readings, and return the dropped ones."""
     archive = Archive(spark, data_dir)
-    marked = checkpoint(despiking.mark_spikes(archive.positions, settings))
-    archive.working_store().positions.replace(marked.where("kept_contact IS NULL"))
-    dropped = marked.where("kept_contact IS NOT NULL")
-    return dropped.select("id", *OBSERVATION_KEY, "velocity", "kept_contact", "kept_velocity")
+    return store_despiked(archive.working_store(), archive.positions, settings)
 
 
 def smooth_speeds(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -36,6 +36,7 @@ class Store:
 
     # Following single aircraft.
     aircraft_state = _table("aircraft_state", schemas.OBSERVATION)
+    despiked_positions = _table("despiked_positions", schemas.POSITION, "last_contact", "hour")
     changes = _table("board_changes", schemas.BOARD_CHANGE, "refresh_time")
     shown_alerts = _table("shown_alerts", schemas.SHOWN_ALERT)
     lost_contacts = _table("lost_contacts", schemas.LOST_CONTACT, "lost_at")

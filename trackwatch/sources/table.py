@@ -143,16 +143,17 @@ class Table:
         folders: Collection[str] | None = None,
         marks: Marks | None = None,
         *,
-        rebalance: bool = True,
+        arranged: bool = False,
         if_version: int | None = None,
     ) -> DataFrame:
         """Put ``rows`` in the place of ``folders``, by default of all. Returns them as stored.
 
-        The old files stay readable until the next ``replace`` or ``sweep``.
+        ``arranged`` says that each task already holds the rows of whole files, which are then sorted by
+        time. The old files stay readable until the next ``replace`` or ``sweep``.
         """
         replaced = self.folders() if folders is None else folders
         if rows is not None:
-            rows = self._balanced(rows) if rebalance else self._conformed(rows)
+            rows = self._sorted(rows) if arranged else self._balanced(rows)
         stored = self._change(rows, "rewritten", replaced, marks, if_version)
         self.sweep(keep=replaced)
         return stored
@@ -191,6 +192,10 @@ class Table:
         conformed = self._conformed(rows)
         return conformed.hint("rebalance", self.period) if self.time_column else conformed
 
+    def _sorted(self, rows: DataFrame) -> DataFrame:
+        """Rows in time order within each file, so that readers of a large file can skip most of it."""
+        return self._conformed(rows).sortWithinPartitions(self.period, self.time_column or self.period)
+
     def _change(
         self, rows: DataFrame | None, kind: str, replaced: Collection[str], marks: Marks | None, if_version: int | None
     ) -> DataFrame:
@@ -207,8 +212,7 @@ class Table:
 
     def _stage(self, rows: DataFrame, staging: str, kind: str) -> list[str]:
         target = f"{staging}/{kind}"
-        ordered = rows.sortWithinPartitions(self.period, self.time_column) if self.time_column else rows
-        ordered.write.partitionBy(self.period).parquet(f"{self.root.path}/{target}")
+        rows.write.partitionBy(self.period).parquet(f"{self.root.path}/{target}")
         return [f"{kind}/{name}" for name in self.root.names(f"{target}/{self.period}=*")]
 
     def _publish(self, staging: str, parts: list[str], replaced: set[str], marks: Marks, if_version: int | None) -> str:
