@@ -8,7 +8,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support import arrow_table, at, poll, slots, values, vector
-from trackwatch.cli import build_parser, main
+from trackwatch.cli import main
+from trackwatch.commands import COMMANDS
+from trackwatch.plans.catalogue import QUERIES
 from trackwatch.schemas import VECTOR
 
 
@@ -93,5 +95,6 @@ def test_bad_arguments_stop_before_spark_starts(arguments):
         main(arguments.split())
 
 
-def test_every_command_is_described():
-    assert "None" not in build_parser().format_help()
+def test_every_command_and_query_is_described(trackwatch):
+    assert all(command.__doc__ for command in COMMANDS)
+    assert [line for line in trackwatch("queries").splitlines() if not line.startswith(" ")] == list(QUERIES)

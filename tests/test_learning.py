@@ -146,6 +146,11 @@ def test_the_flight_that_leaves_the_usual_routes_scores_highest(spark, tmp_path)
     assert scored[-1]["stray_score"] > 5 * scored[-2]["stray_score"]
 
 
+def test_a_lone_flight_is_its_own_route(spark, tmp_path):
+    scored = routes.route_patterns(frame(spark, [position(0)]), str(tmp_path))
+    assert values(scored, "route", "route_flights", "stray_score") == [(1, 1, 0.0)]
+
+
 def test_redrawn_sectors_carry_the_load_they_claim_and_share_it_more_evenly(archive):
     proposals = run(learning.learn_sector_boundaries, archive).cache()
     assert values(proposals, "code") == values(archive.sectors, "code")

@@ -38,7 +38,7 @@ _ARGUMENTS = {
     "columns": {"nargs": "+", "help": "the columns to read"},
     "once": {"action": "store_true", "help": "process what has arrived so far, and stop"},
     "service": {"choices": sorted(WATCHERS)},
-    "name": {"choices": sorted(QUERIES), "metavar": "name", "help": "one of %(choices)s"},
+    "name": {"choices": sorted(QUERIES), "metavar": "name", "help": "a name that the command 'queries' lists"},
 }
 _SETTINGS = {
     "threshold": "implied acceleration in m/s² above which a speed change is an anomaly",
@@ -95,10 +95,11 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("trackwatch").setLevel(logging.INFO)
-    spark = given["spark"] = get_session()
+    command = given["command"]
+    parameters = inspect.signature(command).parameters
+    spark = given["spark"] = get_session() if parameters else None
     for name in given.keys() & _INPUT_FOLDERS.keys():
         given[name] = Landing(spark, given[name], given["format"])
     if "store" in given:
         given["store"] = Store(spark, given["store"])
-    command = given["command"]
-    command(**{name: given[name] for name in inspect.signature(command).parameters if name in given})
+    command(**{name: given[name] for name in parameters if name in given})

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import inspect
+import textwrap
 from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 
@@ -240,6 +241,13 @@ def watch(service: str, store: Store, folder: Landing, settings: Settings, once:
     _run(kind(store, settings), folder.stream(schema), once)
 
 
+@_command
+def queries() -> None:
+    """Describe the ready-made queries."""
+    for name, plan in catalogue.QUERIES.items():
+        print(name, textwrap.indent(inspect.getdoc(plan).replace("\n\n", "\n"), "    "), sep="\n")
+
+
 @_command
 def query(
     name: str,

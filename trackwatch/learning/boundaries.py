@@ -73,7 +73,7 @@ def redraw_sectors(positions: DataFrame, sectors: DataFrame) -> DataFrame:
 
 def _borders(axis: str, shares: list[float]) -> str:
     """An aggregate that gives the quantiles of ``axis`` at ``shares``, with open ends on both sides."""
-    quantiles = f"percentile_approx({axis}, array({', '.join(f'{share}d' for share in [0.0, *shares])}))"
+    quantiles = f"percentile_approx({axis}, array({', '.join(f'{share}d' for share in [0.0, *shares])}), 1000)"
     inner = f"transform(slice({quantiles}, 2, {len(shares)}), cut -> cut + {_OFF_EDGE}d)"
     return f"concat(array(double('-inf')), {inner}, array(double('inf')))"
 

@@ -61,8 +61,8 @@ def saved_weights(training: DataFrame, inputs: Sequence[str], label: str, folder
 
 
 def median(value: Column) -> Column:
-    """The median to within a ten-thousandth of the rows, as an aggregate."""
-    return F.percentile_approx(value, 0.5, 10_000)
+    """The median to within a thousandth of the rows, as an aggregate."""
+    return F.percentile_approx(value, 0.5, 1000)
 
 
 def report_quality(rows: DataFrame, folder: str, **figures: Column) -> dict[str, Any]:

@@ -108,10 +108,11 @@ def route_patterns(positions: DataFrame, folder: str, max_routes: int = 64) -> D
 
 def _usual_paths(flights: DataFrame, clusters: int, folder: str) -> list[list[float]]:
     """The centres of the clusters of ``path`` that are large enough to be routes, busiest first."""
+    different = flights.select("path").distinct().take(2)
+    if len(different) < 2:
+        return [row.path for row in different]
     training = flights.select(array_to_vector(F.col("path")).alias("features"))
     model = saved_model(KMeans(k=clusters, maxIter=10, tol=0.5, seed=SEED), training, folder)
-    if model is None:
-        return []
     sizes = dict(sorted(model.transform(training).groupBy("prediction").count().collect()))
     centres, least = model.clusterCenters(), min(_LEAST_FLIGHTS, max(sizes.values()))
     return [centres[number].tolist() for number in sorted(sizes, key=sizes.get, reverse=True) if sizes[number] >= least]

@@ -4,6 +4,7 @@ Each reading is compared with the last one kept, so its fate can depend on a who
 ones. Slices are still handled in parallel, in three steps:
 
 1. Each slice works out where it would end for every reading that could be the last kept before it.
+   Nearly all end where a fresh start would, so only that link and the exceptions are passed on.
 2. Per aircraft, these few links are followed from slice to slice, which tells the true ones.
 3. Each slice starts from its true predecessor.
 """
@@ -11,6 +12,7 @@ ones. Slices are still handled in parallel, in three steps:
 from __future__ import annotations
 
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -74,35 +76,44 @@ def _first_own_rows(own: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return own & ~after_own
 
 
+def _group_max(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """For each row, the greatest value in its group."""
+    return np.repeat(np.maximum.reduceat(values, bounds[:-1]), np.diff(bounds))
+
+
 def _links(limits: tuple[float, float], rows: pa.Table, bounds: np.ndarray) -> pa.Table:
-    """Per slice and possible last kept reading before it (``entry``), the last one kept by its end."""
+    """Per slice, the last reading kept (``exit``) after a fresh start, and after each ``entry`` that differs."""
     own, times = rows[OWN].to_numpy(), microseconds(rows["last_contact"])
     final = _next_kept(limits, rows, bounds)
-    possible = ~own & (own[final] | (final == np.arange(len(rows))))
+    can_be_entry = ~own & (own[final] | (final == np.arange(len(rows))))
     while not np.array_equal(further := final[final], final):
         final = further
-    chosen = possible | _first_own_rows(own, bounds)
+    fresh = _first_own_rows(own, bounds)
+    usual = _group_max(np.where(fresh, final, -1), bounds)
+    chosen = fresh | (can_be_entry & (usual >= 0) & (final != usual))
     links = rows.select(["icao24", SLICE]).append_column("entry", pa.array(np.where(own, _NOBODY, times)))
     return links.append_column("exit", pa.array(times[final])).filter(chosen)
 
 
 def _follow_links(links: pa.Table, bounds: np.ndarray) -> pa.Table:
-    """The entry that each slice really has, for the slices that have one."""
+    """The entry that each slice really has: the exit of the aircraft's slice before it."""
     slices, entries, exits = (links[name].to_numpy().tolist() for name in (SLICE, "entry", "exit"))
-    taken = np.zeros(len(links), dtype=bool)
-    for start, end in zip(bounds[:-1], bounds[1:]):
-        last_kept = done_slice = None
+    taken, true_entries = [], []
+    for start, end in pairwise(bounds):
+        last_kept, done_slice = _NOBODY, None
         for row in range(start, end):
             if slices[row] != done_slice and entries[row] in (last_kept, _NOBODY):
-                taken[row] = entries[row] == last_kept
+                taken.append(row)
+                true_entries.append(last_kept)
                 last_kept, done_slice = exits[row], slices[row]
-    return links.drop_columns("exit").filter(taken)
+    return links.select(["icao24", SLICE]).take(taken).append_column("entry", pa.array(true_entries))
 
 
 def _dropped(limits: tuple[float, float], columns: list[str], rows: pa.Table, bounds: np.ndarray) -> pa.Table:
     """A slice's rows that the chain of kept readings from its entry skips. Jumps double in each turn."""
-    own, entry = rows[OWN].to_numpy(), rows["entry"].fill_null(_NOBODY).to_numpy()
-    kept = np.where(entry == _NOBODY, _first_own_rows(own, bounds), microseconds(rows["last_contact"]) == entry)
+    own = rows[OWN].to_numpy()
+    is_entry = microseconds(rows["last_contact"]) == rows["entry"].fill_null(_NOBODY).to_numpy()
+    kept = np.where(_group_max(is_entry, bounds), is_entry, _first_own_rows(own, bounds))
     jump = _next_kept(limits, rows, bounds)
     while not kept[reached := jump[kept]].all():
         kept[reached] = True

@@ -15,6 +15,8 @@ from trackwatch.settings import DEFAULTS, Settings
 
 # 2**14 registers make a sketch of at most 16 KB, with a standard error of 0.8 %.
 _REGISTER_BITS = 14
+# A large scan gives too many sketches for one task to merge, so they first meet in this many groups.
+_MERGING_TASKS = 512
 
 
 def aircraft_sketches(positions: DataFrame, sectors: SectorIndex) -> DataFrame:
@@ -57,8 +59,13 @@ def heavy_addresses(vectors: DataFrame, share: float = 0.001) -> DataFrame:
     the total, which is kept below a quarter of ``share``; the cut lies halfway between the two limits.
     """
     counters, reported = math.ceil(14 / share), math.ceil(2 / share)
-    sketch = vectors.where(F.col("icao24") != "").agg(
-        F.expr(f"approx_top_k(icao24, {reported}, {counters})").alias("top"), F.count("*").alias("total")
+    sketch = (
+        vectors.where(F.col("icao24") != "")
+        .groupBy(F.spark_partition_id() % _MERGING_TASKS)
+        .agg(F.expr(f"approx_top_k_accumulate(icao24, {counters}) AS sketch"), F.count("*").alias("rows"))
+        # Without a grouping, Spark's combine fails on partitions that hold no sketch.
+        .groupBy(F.lit("all"))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"), F.sum("rows").alias("total"))
     )
-    estimates = sketch.selectExpr("inline(top) AS (icao24, vectors)", "total")
+    estimates = sketch.selectExpr(f"inline(approx_top_k_estimate(sketch, {reported})) AS (icao24, vectors)", "total")
     return estimates.where(F.col("vectors") >= 0.75 * share * F.col("total"))

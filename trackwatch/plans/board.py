@@ -31,21 +31,30 @@ def with_row_count(aircraft: DataFrame, table: Table, name: str) -> DataFrame:
 def latest_positions(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Give the newest position of each active aircraft."""
+    """Give the newest position of each active aircraft.
+
+    This is the board before sectors and flags are added.
+    """
     return board.latest_positions(Archive(spark, data_dir).positions, as_of, settings)
 
 
 def latest_anomalies(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Give the newest recent event of each aircraft, active or not."""
+    """Give the newest recent event of each aircraft, active or not.
+
+    It includes the flags that the board hides because their aircraft has fallen silent.
+    """
     return board.latest_anomalies(Archive(spark, data_dir).events, as_of, settings)
 
 
 def attach_anomalies(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Give each active aircraft with its flag and the evidence behind it."""
+    """Give each active aircraft with its flag and the evidence behind it.
+
+    This is the board for readers that do not need sectors, and cheaper for that.
+    """
     archive = Archive(spark, data_dir)
     return board.active_flights(archive.positions, archive.events, as_of, settings)
 
@@ -53,7 +62,11 @@ def attach_anomalies(
 def flight_board(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Show each active aircraft's latest position, its sector and its latest recent anomaly."""
+    """Give the picture of the sky at ``as_of``: one row per aircraft that was heard lately.
+
+    A row holds the newest position, its sector, and the stored evidence of the newest anomaly that still
+    flags the aircraft.
+    """
     archive = Archive(spark, data_dir)
     return board.flight_board(archive.positions, archive.events, SectorIndex(archive.sectors), as_of, settings)
 
@@ -61,7 +74,11 @@ def flight_board(
 def flights_geojson(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Export the board as GeoJSON points, and return what the export holds."""
+    """Write the board as GeoJSON points for a map, and return what the export holds.
+
+    The export has the features line by line and as one collection. Only flagged aircraft have the
+    property ``anomaly``.
+    """
     path = scratch_folder(spark, "flights")
     geojson.write_flights(flight_board(spark, data_dir, as_of, settings), path)
     return geojson.read_flights(spark, path)
@@ -70,28 +87,40 @@ def flights_geojson(
 def flight_report(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Give the board as readable text with units."""
+    """Give the board as text for people: figures with units, and N/A for what is unknown.
+
+    These are the fields of a map's popup, or of a printed list.
+    """
     return board.flight_report(flight_board(spark, data_dir, as_of, settings))
 
 
 def board_summary(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Give the headline figures of the board."""
+    """Give one row with the numbers of active and flagged aircraft, and the newest anomaly.
+
+    It is the status line above the map.
+    """
     return board.board_summary(attach_anomalies(spark, data_dir, as_of, settings))
 
 
 def newest_anomaly(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Give the aircraft on the board that was flagged last."""
+    """Give the aircraft on the board that was flagged last, if there is one.
+
+    It is the one to which a viewer's attention is drawn.
+    """
     return board.newest_anomaly(attach_anomalies(spark, data_dir, as_of, settings)).select(*_HEADLINE)
 
 
 def unannounced_anomaly(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Give the newest anomaly, unless viewers have been shown it."""
+    """Give the newest anomaly, unless viewers have been shown it.
+
+    A row here means that a notice is due. Older anomalies never take its place.
+    """
     flights = attach_anomalies(spark, data_dir, as_of, settings)
     return board.unannounced_anomaly(flights, Archive(spark, data_dir).shown_alerts).select(*_HEADLINE)
 
@@ -99,20 +128,30 @@ def unannounced_anomaly(
 def board_changes(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Compare the board with the one a refresh earlier."""
+    """Say of each aircraft whether it entered, stayed on or left the board at the last refresh.
+
+    With the old and the new flag, that is all a map needs to update its markers.
+    """
     archive = Archive(spark, data_dir)
     times = (before(as_of, settings.cycle_interval), as_of)
     return board.board_changes(*(board.past_flights(archive.positions, archive.events, at, settings) for at in times))
 
 
 def board_timeline(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Replay the board's counts at every refresh of the history."""
+    """Count the active, flagged, entering and departing aircraft at every refresh of the history.
+
+    It charts traffic as the board showed it, without anyone having had to record the board.
+    """
     archive = Archive(spark, data_dir)
     return timeline.board_timeline(archive.positions, archive.events, settings)
 
 
 def announce_anomalies(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Replay which anomaly a viewer announces at each refresh, and record those as shown."""
+    """Work out which notices a viewer would have shown over the history, and record them as shown.
+
+    Only the newest anomaly on the board is ever announced, so this tells how many notices people really
+    get.
+    """
     archive = Archive(spark, data_dir)
     store = archive.working_store("shown_alerts")
     return detection.announce_anomalies(store, archive.positions, archive.events, settings)
@@ -121,7 +160,10 @@ def announce_anomalies(spark: SparkSession, data_dir: str, settings: Settings =
 def nearest_aircraft(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Find the closest other aircraft for each one on the board."""
+    """Give each aircraft on the board its closest neighbour within ten kilometres.
+
+    An abrupt change of speed next to other traffic may have been an evasive manoeuvre.
+    """
     neighbours = proximity.nearest_aircraft(attach_anomalies(spark, data_dir, as_of, settings))
     return neighbours.select("icao24", "is_anomaly", "neighbour", "distance_m")
 
@@ -129,7 +171,11 @@ def nearest_aircraft(
 def snapshots_to_board(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Run the raw polls through ingest, detection and reporting in one batch."""
+    """Take raw responses through every stage in one batch, and return the final board.
+
+    Positions, events and the GeoJSON export are stored on the way, which rebuilds a store from an archive
+    of polls.
+    """
     archive = Archive(spark, data_dir)
     store = archive.working_store("sectors")
     reporting.replay_archive(store, archive.polls, as_of, settings)

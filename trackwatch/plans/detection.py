@@ -21,12 +21,20 @@ _PAIR = [*OBSERVATION_KEY, "callsign", "prev_contact", "prev_velocity", "new_vel
 def filter_recent(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """List the positions within the detector's lookback."""
+    """List the positions within the detector's lookback.
+
+    This is what a cycle at ``as_of`` reads. Positions dated later are included, because feed clocks can
+    run ahead.
+    """
     return detection.filter_recent(Archive(spark, data_dir).positions, "last_contact", as_of, settings.lookback)
 
 
 def pair_observations(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """List all comparable consecutive observations with their signed acceleration."""
+    """Pair every position with its aircraft's previous one, where the two are close enough in time.
+
+    No threshold applies, so the signed ``acceleration`` shows ordinary flight too. Most studies of the
+    detector start here.
+    """
     pairs = detection.pair_observations(Archive(spark, data_dir).positions, settings.max_gap)
     return pairs.select(*_PAIR, "acceleration")
 
@@ -34,23 +42,36 @@ def pair_observations(spark: SparkSession, data_dir: str, settings: Settings = D
 def comparable_pairs(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """List the pairs that one detector cycle can compare."""
+    """List the pairs that one detector cycle can compare.
+
+    Both positions lie within the lookback, and no further apart than the maximum gap.
+    """
     consecutive = detection.pair_observations(filter_recent(spark, data_dir, as_of, settings), settings.lookback)
     return detection.comparable_pairs(consecutive, settings.max_gap).select(*_PAIR)
 
 
 def acceleration_outliers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """List the pairs above the threshold, with their acceleration unrounded."""
+    """List the pairs above the threshold, with their acceleration signed and unrounded.
+
+    Stored evidence is rounded and has no direction, so borderline cases are best examined here.
+    """
     return detection.acceleration_outliers(pair_observations(spark, data_dir, settings), settings.threshold)
 
 
 def build_evidence(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Give the rounded figures of every comparable pair, whether or not it is anomalous."""
+    """Give the rounded figures of every comparable pair, whether or not it is anomalous.
+
+    The rows have the form of stored evidence, which makes them a baseline to compare events with.
+    """
     return detection.build_evidence(pair_observations(spark, data_dir, settings), settings.threshold)
 
 
 def detect_anomalies(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Backfill an events table with the evidence of all abrupt speed changes in the history."""
+    """Run the detector over the whole history, store the evidence, and return it.
+
+    This rebuilds an events table from scratch, for instance under a new threshold. Slowing down counts
+    like speeding up.
+    """
     archive = Archive(spark, data_dir)
     return jobs.backfill_anomalies(archive.working_store(), archive.positions, settings).select(*EVIDENCE.names)
 
@@ -58,7 +79,11 @@ def detect_anomalies(spark: SparkSession, data_dir: str, settings: Settings = DE
 def append_anomalies(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Add to the stored events those that earlier runs have missed, and return them."""
+    """Add to the stored events those that earlier runs have missed, and return them.
+
+    It catches up after downtime. The new events are dated ``as_of``, and existing evidence stays as it
+    is.
+    """
     archive = Archive(spark, data_dir)
     found = detection.detect_anomalies(archive.positions, settings).withColumn("detected_at", instant(as_of))
     return jobs.append_anomalies(archive.working_store("events"), found)
@@ -67,66 +92,104 @@ def append_anomalies(
 def detection_cycle(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Run one detector cycle against the stored events, and return the new ones."""
+    """Do what the detector does every few seconds, and return the events that were new.
+
+    Successive cycles overlap, so most anomalous pairs are stored already. Each new event also gets its
+    alert line.
+    """
     archive = Archive(spark, data_dir)
     return jobs.detection_cycle(archive.working_store("events"), as_of, settings, archive.positions).events
 
 
 def explain_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every stored event with the sentence that explains it."""
+    """Give every stored event with the sentence that explains it.
+
+    The sentence quotes the figures and the threshold of the time, not today's.
+    """
     return detection.explain_anomalies(Archive(spark, data_dir).events)
 
 
 def alert_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the one-line alert of every stored event."""
+    """Write a line of text for every stored event, and return the lines.
+
+    They are meant for a log or a chat channel, so an event never gets a second one.
+    """
     archive = Archive(spark, data_dir)
     return jobs.write_alerts(archive.working_store(), archive.events)
 
 
 def detection_stats(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Count the candidate pairs and the new events of every cycle in the history."""
+    """Work out how many candidate pairs each detector cycle of the history saw, and how many first.
+
+    It shows the load on the live detector, and how much of that is the overlap between cycles.
+    """
     return tuning.detection_stats(Archive(spark, data_dir).positions, settings)
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how many anomalies other thresholds and gap limits would raise."""
+    """Count the anomalies and flagged aircraft under each of 21 combinations of threshold and maximum gap.
+
+    Look at it before changing either setting. All combinations come from one pass over the history.
+    """
     return tuning.threshold_sweep(Archive(spark, data_dir).positions)
 
 
 def repeat_offenders(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Rank the twenty aircraft with the most anomalies of each day."""
+    """Rank the twenty aircraft with the most anomalies of each UTC day.
+
+    An aircraft that is flagged again and again more likely has a bad sensor than a wild pilot.
+    """
     return tuning.repeat_offenders(Archive(spark, data_dir).positions, settings)
 
 
 def reconcile_anomalies(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Audit the stored evidence against a fresh detection."""
+    """Hold the stored events against what the detector finds in the same history today.
+
+    ``status`` separates confirmed evidence from what was missed, has changed, or has lost its position.
+    """
     archive = Archive(spark, data_dir)
     return tuning.reconcile_anomalies(archive.positions, archive.events, settings)
 
 
 def locate_anomalies(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Put every stored event on the map and in its sector."""
+    """Give every stored event the coordinates and the sector of its position.
+
+    Evidence holds only speeds and times. An event whose position has been pruned stays, without a place.
+    """
     archive = Archive(spark, data_dir)
     return events.locate_anomalies(archive.events, archive.positions, SectorIndex(archive.sectors), settings)
 
 
 def anomaly_episodes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Merge each aircraft's events into the periods during which it stayed flagged."""
+    """List the periods for which each aircraft was flagged on the board without a break.
+
+    A burst of events thus counts as the one incident that a viewer saw.
+    """
     return events.anomaly_episodes(Archive(spark, data_dir).events, settings)
 
 
 def anomaly_shapes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Tell one-sample speed spikes from lasting changes."""
+    """Label each anomaly as a spike, recovery, zigzag, sustained change or step.
+
+    A speed that is back to normal one reading later is nearly always bad data, so this sorts out what
+    deserves a review.
+    """
     return events.anomaly_shapes(Archive(spark, data_dir).positions, settings)
 
 
 def anomaly_context(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Summarise the aircraft's speed just before and after each stored event."""
+    """Give the number and mean of the aircraft's speeds in the lookback before and after each event.
+
+    An analyst can see from it whether the change lasted, without opening the track.
+    """
     archive = Archive(spark, data_dir)
     return events.anomaly_context(archive.events, archive.positions, settings.lookback)
 
 
 def anomaly_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the events that chain together in space and time."""
+    """Join events that are close in place and time, directly or through others, into clusters.
+
+    A cluster of many aircraft suggests jamming, weather or a faulty receiver rather than faulty aircraft.
+    """
     archive = Archive(spark, data_dir)
     return events.anomaly_clusters(archive.events, archive.positions)

@@ -15,12 +15,20 @@ from trackwatch.sources.archive import Archive
 
 
 def read_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flatten raw poll responses into one typed row per state vector."""
+    """Unpack the responses into a typed row for every element of their lists.
+
+    Nothing is filtered, so this is the view for finding out what a feed really sent. A slot of the wrong
+    JSON type reads as null.
+    """
     return snapshots.read_snapshots(Archive(spark, data_dir).polls)
 
 
 def ingest_snapshots(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Turn raw poll responses into a stored table of clean, unique airborne positions."""
+    """Store the airborne positions that the raw responses contain, each observation once.
+
+    This is the ingest stage as a batch. Every vector is judged alone, and the first good one of an
+    observation wins.
+    """
     archive = Archive(spark, data_dir)
     store = archive.working_store()
     jobs.ingest_polls(store, archive.polls, settings.box)
@@ -28,7 +36,11 @@ def ingest_snapshots(spark: SparkSession, data_dir: str, settings: Settings = DE
 
 
 def ingest_stats(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Count for each poll the vectors fetched, kept and new to the stored positions."""
+    """Account for each answered poll: vectors fetched, vectors kept, and positions new to the history.
+
+    A falling share of kept vectors points to a broken feed, and a falling share of new ones to a stalled
+    feed.
+    """
     archive = Archive(spark, data_dir)
     vectors = snapshots.explode_vectors(widened(archive.polls), keep_empty_polls=True)
     needed = [*OBSERVATION_KEY, "feed_id", *ingest.POLL_ARRIVAL, "kept"]
@@ -38,13 +50,20 @@ def ingest_stats(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
 
 
 def filter_bbox(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """List the vectors that are not known to lie outside the watched box."""
+    """List the vectors that are not known to lie outside the watched box.
+
+    Vectors without coordinates stay, so that validation can still count them.
+    """
     inside = ingest.filter_bbox(Archive(spark, data_dir).vectors, settings.box)
     return inside.select("vector_id", *OBSERVATION_KEY, "longitude", "latitude")
 
 
 def validate_vectors(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Split vectors into a table of usable ones and a quarantine that says why each was refused."""
+    """Give each vector's verdict, after storing the good ones and quarantining the rest.
+
+    ``reason`` names the first check that failed, and is null for a usable vector. The quarantine keeps
+    refused vectors as they came, for a closer look.
+    """
     archive = Archive(spark, data_dir)
     usable, refused = jobs.quarantine_vectors(archive.working_store(), archive.vectors, settings.box)
     both = usable.unionByName(refused.withColumn("callsign", clean_callsign()), allowMissingColumns=True)
@@ -52,51 +71,81 @@ def validate_vectors(spark: SparkSession, data_dir: str, settings: Settings = DE
 
 
 def normalize_positions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Give every usable vector in the form in which positions are stored."""
+    """Give every usable vector in the form in which positions are stored.
+
+    Repeats are still there; this is the step before deduplication.
+    """
     usable = ingest.usable_vectors(Archive(spark, data_dir).vectors, settings.box)
     return ingest.normalize_positions(usable, "vector_id")
 
 
 def dedupe_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the first arrival of each observation, and count its repeats and corrections."""
+    """Give one row per observation, as it first arrived, with its number of copies and corrections.
+
+    Feeds resend a vector while the aircraft is quiet. Many corrections show how much "first write wins"
+    throws away.
+    """
     return ingest.dedupe_observations(Archive(spark, data_dir).vectors)
 
 
 def unseen_rows(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Preview a backlog: the observations in it that the stored positions lack."""
+    """Preview a backlog: the observations in it that the stored positions lack.
+
+    These are the keys that ``append_positions`` would insert. Nothing is written.
+    """
     archive = Archive(spark, data_dir)
     observed = ingest.usable_vectors(archive.vectors, settings.box).select(*OBSERVATION_KEY).distinct()
     return keys.unseen_rows(observed, archive.positions, OBSERVATION_KEY)
 
 
 def append_positions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Merge the backlog of vectors into the stored positions, and return the inserted ones."""
+    """Add a backlog of typed vectors to the stored positions, and return the inserted rows.
+
+    It fills the holes after an outage. Stored rows are never corrected, and no vector is too old.
+    """
     archive = Archive(spark, data_dir)
     inserted = jobs.append_vectors(archive.working_store("positions"), archive.vectors, settings.box)
     return inserted.select(*OBSERVATION.names, "vector_id")
 
 
 def upsert_aircraft_state(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Merge the vectors into a stored table of each aircraft's last known position."""
+    """Bring each aircraft's last known position up to date from the vectors.
+
+    Only a strictly newer observation replaces the state, so a late backlog does no harm. ``action`` says
+    what happened to each aircraft.
+    """
     archive = Archive(spark, data_dir)
     return jobs.upsert_aircraft_state(archive.working_store(), archive.vectors, settings.box, archive.positions)
 
 
 def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the outcome of each feed's polls per day."""
+    """Sum up each feed's day: good, empty, rate-limited and failed polls, and what they cost.
+
+    It shows which feed wastes its quota of credits.
+    """
     return feeds.feed_health(Archive(spark, data_dir).polls)
 
 
 def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the periods in which a feed delivered nothing."""
+    """List each unbroken run of failed polls, with the time of recovery.
+
+    Use it to tell a hole in the history from an empty sky.
+    """
     return feeds.feed_outages(Archive(spark, data_dir).polls)
 
 
 def vector_quality(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Profile missing, stale, early and late values by hour and position source."""
+    """Count the defects of the raw vectors per hour of arrival and position source.
+
+    The late ones show whether the detector's lookback is long enough, and the others what the filters
+    cost.
+    """
     return feeds.vector_quality(Archive(spark, data_dir).vectors, settings)
 
 
 def approx_heavy_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spot the transponder addresses that flood the feed."""
+    """Estimate, with a sketch, which addresses send a thousandth or more of all vectors.
+
+    Such an address is usually a relay or a misconfigured transponder.
+    """
     return sketches.heavy_addresses(Archive(spark, data_dir).vectors)

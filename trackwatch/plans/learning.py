@@ -20,7 +20,11 @@ from trackwatch.sources.archive import Archive
 def learn_event_verdicts(
     spark: SparkSession, data_dir: str, held_out_from: datetime = HELD_OUT_FROM, model_dir: str | None = None
 ) -> DataFrame:
-    """Learn from analysts' verdicts which events are data glitches, and score all events."""
+    """Score every event by how likely it is a glitch, with a model trained on analysts' verdicts.
+
+    Analysts can then start with the events that look real. Events from ``held_out_from`` on only judge
+    the model.
+    """
     archive, folder = Archive(spark, data_dir), model_dir or scratch_folder(spark, "event-verdicts")
     return verdicts.score_events(archive.events, archive.reviews, archive.positions, held_out_from, folder)
 
@@ -28,7 +32,11 @@ def learn_event_verdicts(
 def learn_missing_speeds(
     spark: SparkSession, data_dir: str, held_out_from: datetime = HELD_OUT_FROM, model_dir: str | None = None
 ) -> DataFrame:
-    """Estimate every position's speed from the track around it, to fill those that the detector must skip."""
+    """Estimate every position's speed from the track around it.
+
+    The estimate can stand in where a feed sent none. Positions from ``held_out_from`` on only judge the
+    model.
+    """
     folder = model_dir or scratch_folder(spark, "speeds")
     return speeds.estimate_speeds(Archive(spark, data_dir).positions, held_out_from, folder)
 
@@ -36,7 +44,11 @@ def learn_missing_speeds(
 def learn_next_position(
     spark: SparkSession, data_dir: str, held_out_from: datetime = HELD_OUT_FROM, model_dir: str | None = None
 ) -> DataFrame:
-    """Forecast where each aircraft will be a minute later, to bridge silences on the board."""
+    """Predict from each position where its aircraft is about a minute later.
+
+    A map can use that to keep a silent aircraft moving. Targets from ``held_out_from`` on only judge the
+    model.
+    """
     folder = model_dir or scratch_folder(spark, "next-position")
     return forecast.forecast_positions(Archive(spark, data_dir).positions, held_out_from, folder)
 
@@ -44,33 +56,52 @@ def learn_next_position(
 def learn_ground_state(
     spark: SparkSession, data_dir: str, held_out_from: datetime = HELD_OUT_FROM, model_dir: str | None = None
 ) -> DataFrame:
-    """Predict for each vector whether it is ground traffic, which a missing flag lets pass as airborne."""
+    """Predict from speed and altitude whether each vector is ground traffic.
+
+    Ingest takes a missing flag for airborne, and so lets taxiing aircraft in. Vectors from
+    ``held_out_from`` on only judge the model.
+    """
     folder = model_dir or scratch_folder(spark, "ground-state")
     return ground.predict_ground_state(Archive(spark, data_dir).vectors, held_out_from, folder)
 
 
 def learn_motion_outliers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Flag motion whose acceleration and turn together are unusual for its speed."""
+    """List the steps whose acceleration and turn together are unusual for their speed.
+
+    A fixed threshold treats a small plane like a jet, and ignores turning altogether.
+    """
     return motion.motion_outliers(Archive(spark, data_dir).positions, scratch_folder(spark, "motion"), settings)
 
 
 def calibrate_thresholds(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Suggest an acceleration threshold for each sector from its own traffic."""
+    """Propose a threshold for each sector: three deviations above its mean, once outliers are clipped.
+
+    Aircraft change speed more near airports than en route, so one threshold does not fit all.
+    """
     archive = Archive(spark, data_dir)
     return motion.calibrate_thresholds(archive.positions, SectorIndex(archive.sectors), settings)
 
 
 def learn_traffic_centres(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the sixteen centres around which slow traffic gathers."""
+    """Find the sixteen places that slow traffic is closest to, by k-means.
+
+    Aircraft are slow near airports, so these are where terminal sectors belong.
+    """
     return centres.traffic_centres(Archive(spark, data_dir).positions)
 
 
 def learn_route_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Discover the usual routes, and score each flight by how far it strays from them."""
+    """Cluster whole flights into usual routes, and score each flight's distance from its route.
+
+    It finds detours and odd paths, which no single step would give away.
+    """
     return routes.route_patterns(Archive(spark, data_dir).positions, scratch_folder(spark, "routes"))
 
 
 def learn_sector_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Redraw the sectors so that they follow the traffic and balance its load."""
+    """Propose a new outline for each sector with traffic, so that all carry about the same load.
+
+    The outlines hug the traffic and do not overlap. Nothing is registered.
+    """
     archive = Archive(spark, data_dir)
     return boundaries.redraw_sectors(archive.positions, archive.sectors)

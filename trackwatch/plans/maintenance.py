@@ -37,7 +37,10 @@ def _per_hour(table: Table, counts: Mapping[int, int], name: str, **figures: Col
 def scan_history(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Read back the stored positions and events of the retention period."""
+    """Read back the stored positions and events of the retention period, in one table.
+
+    It is the raw material for following up an incident. Older partitions are not opened.
+    """
     store = Archive(spark, data_dir).working_store("positions", "events")
     return maintenance.scan_history(store, before(as_of, settings.retention))
 
@@ -45,7 +48,11 @@ def scan_history(
 def prune_history(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Delete expired positions and events, and report per table and hour what went and what stayed."""
+    """Delete the positions and events that are past retention, and account for every hour.
+
+    Positions age by their own time and events by when they were detected, so evidence can outlive its
+    positions.
+    """
     store = Archive(spark, data_dir).working_store("positions", "events")
     deleted = maintenance.prune_history(store, as_of, settings.retention)
     positions, events = (
@@ -60,7 +67,10 @@ def prune_history(
 def prune_positions(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Delete the expired positions, and return those that stay."""
+    """Delete the expired positions, and return those that stay.
+
+    Use it to give positions a retention of their own.
+    """
     table = Archive(spark, data_dir).working_store("positions").positions
     maintenance.prune_table(table, before(as_of, settings.retention))
     return table.read().select(*POSITION.names)
@@ -69,7 +79,10 @@ def prune_positions(
 def prune_anomalies(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Delete the expired events, and return those that stay."""
+    """Delete the expired events, and return those that stay.
+
+    Use it to give events a retention of their own.
+    """
     table = Archive(spark, data_dir).working_store("events").events
     maintenance.prune_table(table, before(as_of, settings.retention))
     return table.read()
@@ -78,7 +91,10 @@ def prune_anomalies(
 def retention_stats(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Count the rows of each table that pruning would delete and keep, without deleting any."""
+    """Count the rows of each table that pruning would delete and keep.
+
+    It is a dry run: nothing is copied or deleted.
+    """
     archive, cutoff = Archive(spark, data_dir), instant(before(as_of, settings.retention))
 
     def counts(name: str, rows: DataFrame, time: str) -> DataFrame:
@@ -104,13 +120,20 @@ def compact_positions(table: Table) -> DataFrame:
 
 
 def upgrade_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bring the legacy history to the current schema, with each observation once."""
+    """Convert history from the old schema, and return it with each observation once.
+
+    The old schema had no time zone and no unique key. Its times mean UTC, and of repeated rows the lowest
+    id stays.
+    """
     archive = Archive(spark, data_dir)
     return migration.upgrade_positions(archive.legacy_positions, archive.working_store().positions)
 
 
 def migrate_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Start twice on an old store, and count each table's rows before and after each start."""
+    """Start up twice on a store in the old layout, and count each table's rows before and after each start.
+
+    Every service migrates when it starts, so the second time must change nothing.
+    """
     archive = Archive(spark, data_dir)
     store = archive.working_store("sectors")
     archive.legacy_positions.write.parquet(store.positions.root.path)

@@ -17,12 +17,19 @@ from trackwatch.sources.archive import Archive
 
 
 def load_sectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse the submitted polygons, and say why a draft is unusable."""
+    """Turn each submitted polygon text into rings, or give the reason why it cannot be used.
+
+    Submitters can check their drafts with it before anything is registered.
+    """
     return wkt.load_sectors(Archive(spark, data_dir).drafts)
 
 
 def register_sectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add the acceptable drafts to the stored sectors, and return the resulting table."""
+    """Register the acceptable drafts with new codes, and return all sectors in order of priority.
+
+    Registered sectors never change, and new ones rank last, so no position moves from one sector to
+    another.
+    """
     archive = Archive(spark, data_dir)
     store = archive.working_store("sectors")
     jobs.register_sectors(store, archive.drafts)
@@ -31,40 +38,58 @@ def register_sectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sector_extents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each sector's bounding box and the place of its label."""
+    """Give the box around each sector, and the middle of that box.
+
+    A map zooms to the one and puts the sector's label on the other.
+    """
     return spatial.sector_extents(Archive(spark, data_dir).sectors)
 
 
 def sectors_geojson(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the sectors as one GeoJSON collection, and return what the export holds."""
+    """Write the sectors as one GeoJSON collection in order of code, and return what the export holds.
+
+    It is the airspace layer under the aircraft on a map.
+    """
     path = scratch_folder(spark, "sectors")
     geojson.write_collection(geojson.sector_features(Archive(spark, data_dir).sectors), path, order="code")
     return geojson.read_sector_collection(spark, path)
 
 
 def classify_sectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label every position with the sector it lies in."""
+    """Give every position the sector that it counts for, if any.
+
+    Where sectors overlap the lowest id wins. A position on a boundary or in a hole is outside.
+    """
     archive = Archive(spark, data_dir)
     labelled = SectorIndex(archive.sectors).classify(archive.positions)
     return labelled.select("id", *OBSERVATION_KEY, "sector_code", "sector_name")
 
 
 def positions_in_sector(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write out the positions inside each sector, whatever its priority, and return that extract."""
+    """Write out the positions inside each sector, and return that extract.
+
+    Priority is ignored, so whoever looks after a sector gets all of its traffic, in a folder of its own.
+    """
     archive, path = Archive(spark, data_dir), scratch_folder(spark, "extract")
     extracts.write_sector_extract(SectorIndex(archive.sectors).memberships(archive.positions), path)
     return extracts.read_sector_extract(spark, path)
 
 
 def nearest_sector(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the closest sector for each position that lies in none."""
+    """For each position in no sector, give the closest boundary within a quarter of a degree.
+
+    Much traffic at a small distance means that a sector is drawn too tightly.
+    """
     archive = Archive(spark, data_dir)
     nearest = SectorIndex(archive.sectors).nearest(archive.positions)
     return nearest.select("id", "icao24", "sector_code", "distance_degrees")
 
 
 def reclassify_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Register the drafts, update the labels of stored history, and return those that changed."""
+    """Label the history, register the drafts, and return the positions whose label then changes.
+
+    Only unlabelled positions are tested again, which is far cheaper than classifying everything anew.
+    """
     archive = Archive(spark, data_dir)
     store = archive.working_store("sectors")
     jobs.label_history(store, archive.positions)
@@ -73,7 +98,11 @@ def reclassify_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_sector_hours(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Build the hourly summary per sector, merge the backlog into history, and refresh the summary."""
+    """Build the hourly summary per sector, add the backlog to the history, and refresh the summary.
+
+    Late data changes hours that were already reported; ``added`` and ``action`` show which, and by how
+    much.
+    """
     archive = Archive(spark, data_dir)
     store, sectors = archive.working_store("positions"), SectorIndex(archive.sectors).prepared()
     jobs.refresh_sector_hours(store, sectors)
@@ -82,43 +111,65 @@ def refresh_sector_hours(spark: SparkSession, data_dir: str, settings: Settings
 
 
 def sector_visits(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """List every stay of an aircraft in a sector."""
+    """List each unbroken stay of an aircraft in a sector, with its start, end and length.
+
+    Visits, unlike positions, do not depend on how often an aircraft is heard.
+    """
     archive = Archive(spark, data_dir)
     return traffic.sector_visits(archive.positions, SectorIndex(archive.sectors), settings)
 
 
 def sector_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure the traffic from sector to sector, and how long the passage takes."""
+    """Count the moves from each sector to each other, with their median time and their share.
+
+    It shows between which sectors aircraft are handed over.
+    """
     archive = Archive(spark, data_dir)
     return traffic.sector_flows(archive.positions, SectorIndex(archive.sectors))
 
 
 def sector_occupancy(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Give each sector's peak and mean number of simultaneous aircraft per hour."""
+    """Give the peak and the mean number of aircraft that were in each sector at once, per hour.
+
+    The peak is what a sector has to be staffed for.
+    """
     archive = Archive(spark, data_dir)
     return traffic.sector_occupancy(archive.positions, SectorIndex(archive.sectors), settings)
 
 
 def sector_anomaly_rates(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Compare anomaly rates between sectors and hours."""
+    """Give anomalies per comparable pair by sector and hour, by sector, and in total.
+
+    A rate keeps busy sectors from looking worse than quiet ones just because they are busy.
+    """
     archive = Archive(spark, data_dir)
     return traffic.sector_anomaly_rates(archive.positions, SectorIndex(archive.sectors), settings)
 
 
 def sector_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how much traffic each sector loses to overlapping ones."""
+    """For each two overlapping sectors, count the traffic that the one with the lower id takes.
+
+    A sector that loses most of its traffic is due to be redrawn.
+    """
     archive = Archive(spark, data_dir)
     return traffic.sector_overlaps(archive.positions, SectorIndex(archive.sectors))
 
 
 def traffic_density_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build heat-map cells of traffic and stored events at three zoom levels."""
+    """Count positions, aircraft and events per map cell, for three sizes of cell.
+
+    A heat map can then zoom without reading any position.
+    """
     archive = Archive(spark, data_dir)
     return traffic.traffic_density_grid(archive.positions, archive.events)
 
 
 def approx_aircraft_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a small sketch per sector and hour, and estimate distinct aircraft from the sketches."""
+    """Estimate the distinct aircraft by sector and hour, by sector, and in total.
+
+    Only a small sketch per sector and hour is stored. Sketches can be merged long after the positions are
+    pruned.
+    """
     archive = Archive(spark, data_dir)
     store = archive.working_store()
     jobs.store_aircraft_sketches(store, archive.positions, SectorIndex(archive.sectors))
@@ -126,6 +177,9 @@ def approx_aircraft_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_accel_quantiles(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Estimate the distribution of implied acceleration in each sector."""
+    """Estimate the median and the upper quantiles of implied acceleration in each sector.
+
+    They tell what share of a sector's ordinary flying a threshold would flag.
+    """
     archive = Archive(spark, data_dir)
     return sketches.acceleration_quantiles(archive.positions, SectorIndex(archive.sectors), settings)

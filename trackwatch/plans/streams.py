@@ -34,7 +34,11 @@ def _play(service: Service, replay: Replay) -> None:
 def stream_ingest(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, installments: int | None = None
 ) -> DataFrame:
-    """Run the ingest service on top of the stored history, and return the final positions."""
+    """Play the polls through the ingest service, and return the positions that are stored at the end.
+
+    The service starts on the existing history, records its counts per poll, and prunes as the polls' time
+    passes.
+    """
     archive = Archive(spark, data_dir)
     store = archive.working_store("positions", "events")
     service = IngestService(store, settings)
@@ -46,7 +50,10 @@ def stream_ingest(
 def stream_dedupe(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, installments: int | None = None
 ) -> DataFrame:
-    """Pass each observation in the stream of vectors on once."""
+    """Play the vectors through the service that passes each observation on once.
+
+    Its readers then need not handle repeats. Vectors that come later than the lookback are dropped.
+    """
     archive = Archive(spark, data_dir)
     service = DedupeService(archive.working_store(), settings)
     _play(service, Replay(archive.vectors, "poll_time", installments))
@@ -56,7 +63,10 @@ def stream_dedupe(
 def stream_detect(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, installments: int | None = None
 ) -> DataFrame:
-    """Run the detector service on top of the stored events, and return those that it adds."""
+    """Play the positions through the detector service, and return the events that it adds.
+
+    The service starts on the stored events, and writes one alert for each new one.
+    """
     archive = Archive(spark, data_dir)
     store = archive.working_store("events")
     _play(DetectorService(store, settings), Replay(archive.positions, "last_contact", installments))
@@ -67,7 +77,10 @@ def stream_detect(
 def stream_detect_late(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, installments: int | None = None
 ) -> DataFrame:
-    """Run detector cycles on vectors that arrive late and out of order, never retracting an event."""
+    """Play the raw vectors through detector cycles in their order of arrival, and return the events.
+
+    This is what a live detector finds: a late vector can add an event, but never takes one back.
+    """
     archive = Archive(spark, data_dir)
     service = VectorDetectorService(archive.working_store(), settings)
     _play(service, Replay(archive.vectors, "poll_time", installments))
@@ -79,7 +92,10 @@ def stream_detect_late(
 def stream_detect_stateful(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, installments: int | None = None
 ) -> DataFrame:
-    """Flag each anomaly the moment its second vector arrives, with Spark's own state and file sink."""
+    """Flag each anomaly the moment its second vector arrives, from stream to stream.
+
+    It does not wait for a cycle and needs no store, so any streaming sink can take the events.
+    """
     folder = scratch_folder(spark, "live-events")
     replay = Replay(Archive(spark, data_dir).vectors, "poll_time", installments)
     events = detect_in_stream(replay.stream, spark.sparkContext.defaultParallelism, settings)
@@ -96,7 +112,10 @@ def stream_board(
     settings: Settings = DEFAULTS,
     installments: int | None = None,
 ) -> DataFrame:
-    """Keep the board current as positions and events arrive, and return it as it stands at ``as_of``."""
+    """Play positions and events through the board service, and return the board as it is at ``as_of``.
+
+    After every batch the service stores the board, and logs who has entered or left it.
+    """
     archive = Archive(spark, data_dir)
     service = BoardService(archive.working_store("sectors"), settings, as_of)
     positions = Replay(archive.positions, "last_contact", installments)
@@ -115,7 +134,11 @@ def stream_snapshots_to_board(
     settings: Settings = DEFAULTS,
     installments: int | None = None,
 ) -> DataFrame:
-    """Run ingest, detector and board as three services that share only the store's tables."""
+    """Play the polls through ingest, detector and board services, and return the final board.
+
+    This is the live system in small: the three share only the store's tables, and each stops and resumes
+    alone.
+    """
     archive = Archive(spark, data_dir)
     store = archive.working_store("sectors")
     ingest = IngestService(store, settings, prune=False)
@@ -135,7 +158,10 @@ def stream_snapshots_to_board(
 def stream_lost_contact(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, installments: int | None = None
 ) -> DataFrame:
-    """Give a notice, with the last known place, whenever an aircraft falls silent."""
+    """Play the positions through the service that reports aircraft which have fallen silent.
+
+    Each notice has the last known place, and does not wait for the aircraft to be heard again.
+    """
     archive = Archive(spark, data_dir)
     service = LostContactService(archive.working_store(), settings)
     _play(service, Replay(archive.positions, "last_contact", installments))
@@ -145,7 +171,10 @@ def stream_lost_contact(
 def stream_sector_crossings(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, installments: int | None = None
 ) -> DataFrame:
-    """Give a notice whenever a tracked aircraft enters, leaves or changes sector."""
+    """Play the positions through the service that reports each crossing of a sector's boundary.
+
+    The notices are the live handovers between sectors. A null code stands for open air.
+    """
     archive = Archive(spark, data_dir)
     service = CrossingService(archive.working_store("sectors"), settings)
     _play(service, Replay(archive.positions, "last_contact", installments))
@@ -155,7 +184,10 @@ def stream_sector_crossings(
 def stream_sector_counts(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, installments: int | None = None
 ) -> DataFrame:
-    """Count live traffic per sector and minute from the raw vectors."""
+    """Play the vectors through the service that counts aircraft and observations per sector and minute.
+
+    It shows the load on each sector without waiting for ingest.
+    """
     archive = Archive(spark, data_dir)
     service = SectorCountService(archive.working_store("sectors"), settings)
     _play(service, Replay(archive.vectors, "poll_time", installments))
@@ -165,7 +197,10 @@ def stream_sector_counts(
 def stream_sector_alert_load(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, installments: int | None = None
 ) -> DataFrame:
-    """Join the streams of events and positions, and count anomalies per sector in sliding windows."""
+    """Play events and positions through the service that counts each sector's anomalies of five minutes.
+
+    A window starts every minute, so a sudden rise in one sector shows at once.
+    """
     archive = Archive(spark, data_dir)
     service = AlertLoadService(archive.working_store("sectors"), settings)
     positions = Replay(archive.positions, "last_contact", installments)

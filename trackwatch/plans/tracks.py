@@ -14,12 +14,18 @@ from trackwatch.sources.archive import Archive
 
 
 def flight_legs(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Cut each aircraft's history into stretches of continuous tracking."""
+    """List the stretches for which each aircraft stayed on the board, with distance and top speed.
+
+    Legs are the nearest thing to flights that the telemetry offers.
+    """
     return tracks.flight_legs(Archive(spark, data_dir).positions, settings)
 
 
 def tracks_geojson(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Export all tracks as GeoJSON lines, and return what the export holds."""
+    """Write every leg as GeoJSON lines for a map, and return what the export holds.
+
+    A line has at most a thousand points, so that no feature is too large to draw or to build.
+    """
     path = scratch_folder(spark, "tracks")
     lines = tracks.track_lines(Archive(spark, data_dir).positions, settings)
     geojson.write_lines(geojson.track_features(lines), path)
@@ -27,62 +33,100 @@ def tracks_geojson(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 
 
 def resample_tracks(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Put the irregular tracks on a regular grid of times."""
+    """Give each aircraft's place and speed at every multiple of the poll interval.
+
+    Aircraft report at their own times, and only a common clock lets them be compared. Long gaps are left
+    empty.
+    """
     return tracks.resample_tracks(Archive(spark, data_dir).positions, settings)
 
 
 def position_jumps(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Flag the positions that moved further than the reported speed allows."""
+    """List the steps that are over a kilometre longer than the aircraft can have flown.
+
+    The detector looks only at speeds, and so misses these faults of the coordinates.
+    """
     return tracks.position_jumps(Archive(spark, data_dir).positions, settings)
 
 
 def sharp_turns(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Flag abrupt changes of heading, and show which coincide with a speed anomaly."""
+    """List the steps that turn faster than three degrees a second.
+
+    Ground speed changes in a turn, so ``speed_anomaly`` marks the anomalies that one may explain.
+    """
     return tracks.sharp_turns(Archive(spark, data_dir).positions, settings)
 
 
 def frozen_positions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Find stretches in which an aircraft reports speed while its coordinates are stuck."""
+    """List the stretches in which an aircraft stays on one exact spot although it reports flying speed.
+
+    Its position source has hung, and the board shows it where it no longer is.
+    """
     return tracks.frozen_positions(Archive(spark, data_dir).positions, settings)
 
 
 def coverage_gaps(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Map where reception drops out for too long for the detector."""
+    """Count, per map cell, the steps between positions and those too long for the detector.
+
+    Where many are too long, the absence of anomalies means nothing, and a receiver would help.
+    """
     return tracks.coverage_gaps(Archive(spark, data_dir).positions, settings)
 
 
 def callsign_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Record which callsign each aircraft used from when to when."""
+    """List the periods for which each aircraft kept a callsign.
+
+    Alerts name callsigns, and this finds the aircraft that was behind one at a given time.
+    """
     return tracks.callsign_history(Archive(spark, data_dir).positions)
 
 
 def callsign_conflicts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Find aircraft that were on the board together under one callsign."""
+    """List the pairs of aircraft that used the same callsign at nearly the same time.
+
+    An alert under that callsign could have meant either of them.
+    """
     return proximity.callsign_conflicts(Archive(spark, data_dir).positions, settings.active_window)
 
 
 def despike_tracks(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Store the history without its implausible speed readings, and return the dropped ones."""
+    """Store the history without its implausible speed readings, and return those readings.
+
+    What is left raises no anomaly, which suits studies of ordinary flight.
+    """
     archive = Archive(spark, data_dir)
     return store_despiked(archive.working_store(), archive.positions, settings)
 
 
 def smooth_speeds(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Smooth each aircraft's noisy speed readings."""
+    """Add to each speed reading an average that forgets older readings over about ten seconds.
+
+    It weighs by time rather than by count, since readings come unevenly, and never looks ahead.
+    """
     return smoothing.smooth_speeds(Archive(spark, data_dir).positions, settings)
 
 
 def simplify_tracks(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Thin the tracks while keeping their shape."""
+    """Give the few positions that trace each leg to within 0.005 degrees.
+
+    They are enough to draw the tracks, or to keep them beyond the retention period.
+    """
     places = Archive(spark, data_dir).positions.select("id", *OBSERVATION_KEY, *PLACE)
     return simplification.simplify_tracks(places, settings)
 
 
 def split_shared_addresses(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Separate the interleaved tracks of aircraft that share one address."""
+    """Assign each position to a physical track, also where several aircraft use one address.
+
+    The detector pairs positions by address, so such aircraft flag each other; ``false_anomaly`` marks
+    where.
+    """
     return addresses.split_shared_addresses(Archive(spark, data_dir).positions, settings)
 
 
 def sample_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draw a repeatable tenth of the aircraft, each with its whole history."""
+    """Give all positions of a tenth of the aircraft, always the same ones.
+
+    Whole tracks keep their pairs, so detector settings can be tried on the sample at a tenth of the cost.
+    """
     return tracks.sample_tracks(Archive(spark, data_dir).positions)
