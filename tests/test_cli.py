@@ -7,11 +7,12 @@ import json
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import arrow_table, at, poll, slots, values, vector
+from tests.support import arrow_table, at, event, poll, position, slots, values, vector
 from trackwatch.cli import main
 from trackwatch.commands import COMMANDS
 from trackwatch.plans.catalogue import QUERIES
-from trackwatch.schemas import VECTOR
+from trackwatch.schemas import EVENT, POSITION, VECTOR
+from trackwatch.sources.geojson import read_flights
 
 
 @pytest.fixture
@@ -78,10 +79,23 @@ def test_services_share_a_store_and_a_file_of_settings(trackwatch, store, polls,
     trackwatch("ingest-service", store.path, polls, "--format", "json", shared)
     trackwatch("detector-service", store.path, shared)
     trackwatch("board-service", store.path, "--as-of", at(0).isoformat(), shared)
-    assert values(store.board.read(), "velocity", "implied_accel", "detected_at") == [(115.0, 1.5, at(0))]
+    assert values(store.board.read(), "sector_code", "implied_accel", "detected_at") == [("N90", 1.5, at(0))]
+    assert values(store.board.read(), "velocity") == [115.0]
     assert store.alerts.read().count() == 1
 
 
+def test_a_replay_exports_the_board_of_a_fresh_store(trackwatch, store, polls):
+    printed = trackwatch("replay", store.path, polls, "--format", "json", "--as-of", at(50), "--poll-interval", 20)
+    assert values(read_flights(store.spark, printed.split()[-1]), "icao24", "sector") == [("a1", "New York TRACON")]
+
+
+def test_the_alert_load_service_reads_two_folders(trackwatch, store, tmp_path):
+    pq.write_to_dataset(arrow_table([event(0)], EVENT), tmp_path / "events")
+    pq.write_to_dataset(arrow_table([position(0, longitude=-73.9)], POSITION), tmp_path / "positions")
+    trackwatch("alert-load-service", store.path, tmp_path / "events", tmp_path / "positions", "--once")
+    assert values(store.alert_load.read(), "sector_code", "events") == [("N90", 1)] * 5
+
+
 def test_a_query_takes_the_settings_and_times_that_it_knows(trackwatch, sample, tmp_path):
     options = ["--as-of", "2026-03-11T13:20:00+01:00", "--lookback", 5, "--held-out-from", "2026-01-01"]
     trackwatch("query", "filter_recent", sample.path, *options, "--output", tmp_path / "out")

@@ -31,6 +31,7 @@ from trackwatch.streaming.board import BoardService, LostContactService, board_n
 from trackwatch.streaming.detection import DetectorService, VectorDetectorService
 from trackwatch.streaming.ingest import DedupeService, IngestService
 from trackwatch.streaming.sectors import AlertLoadService, CrossingService, SectorCountService, placed_events
+from trackwatch.streaming.stateful import detect_in_stream
 
 
 class Feed:
@@ -112,6 +113,17 @@ def test_a_cycle_waits_for_all_that_it_can_see(store, feed):
     assert values(store.events.read(), "last_contact", "detected_at") == [(at(10), at(30))]
 
 
+def test_detection_in_the_stream_flags_at_once_and_drops_old_state(spark, feed, tmp_path):
+    vectors, output = feed(VECTOR), str(tmp_path / "events")
+    writer = detect_in_stream(vectors.stream, lanes=2).writeStream.trigger(availableNow=True)
+    for rows in ([vector(30, 100), vector(50, 160)], [vector(40, 155, arrives=53), vector(HOUR + 30)]):
+        vectors.send(*rows)
+        query = writer.start(output, checkpointLocation=str(tmp_path / "progress"))
+        query.awaitTermination()
+    assert values(spark.read.parquet(output), "last_contact", "detected_at") == [(at(40), at(53)), (at(50), at(50))]
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 1
+
+
 def test_the_board_logs_arrivals_flags_and_departures_once(mapped, feed):
     positions, events = feed(POSITION), feed(EVENT)
     news = board_news(positions.send(position(-400), position(-400, icao24="b2")), events.send(event(-400)))

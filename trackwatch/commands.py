@@ -153,6 +153,7 @@ def summarise(store: Store) -> None:
 @_command
 def replay(store: Store, polls: Landing, settings: Settings, as_of: datetime | None = None) -> None:
     """Run a folder of poll responses through ingest, detection and the board in one batch."""
+    _ensure_sectors(store)
     print("board exported to", reporting.replay_archive(store, polls.read(schemas.POLL), _or_now(as_of), settings))
 
 
@@ -271,7 +272,14 @@ def _or_now(as_of: datetime | None) -> datetime:
     return as_of or datetime.now(timezone.utc)
 
 
+def _ensure_sectors(store: Store) -> None:
+    """A store for which nobody has registered any sector gets the standard ones."""
+    if not store.sectors.folders():
+        migrate(store)
+
+
 def _run(service: Service, stream: DataFrame, once: bool) -> None:
+    _ensure_sectors(service.store)
     if once:
         service.drain(stream)
     else:

@@ -42,7 +42,8 @@ def redraw_sectors(positions: DataFrame, sectors: DataFrame) -> DataFrame:
     The traffic is cut at its quantiles into strips from west to east, and each strip into tiles from
     south to north, as in sort-tile-recursive packing. The sectors take the tiles in the order of their
     own centres, so that each keeps its rough place among the others, and each tile is trimmed to the
-    octagon around its traffic. Sectors without traffic keep their shape.
+    octagon around its traffic. Sectors without traffic keep their shape. ``moved_degrees`` says how
+    far the middle of a sector would move.
     """
     points = positions.where(has_valid_coordinates()).select("longitude", "latitude")
     claims = SectorIndex(sectors).memberships(points).withColumnRenamed("sector_code", "code")
@@ -57,7 +58,7 @@ def redraw_sectors(positions: DataFrame, sectors: DataFrame) -> DataFrame:
     seats = (
         busy.withColumn("strip", F.size(F.filter(F.lit(ends), lambda end: end < F.col("rank"))))
         .withColumn("tile", F.row_number().over(south_to_north) - 1)
-        .select("code", "positions_before", "strip", "tile")
+        .select("code", "label_longitude", "label_latitude", "positions_before", "strip", "tile")
     )
     proposals = seats.join(_tiles(points, sizes), ["strip", "tile"], "left")
     return sectors.join(proposals, "code", "left").selectExpr(
@@ -66,6 +67,7 @@ def redraw_sectors(positions: DataFrame, sectors: DataFrame) -> DataFrame:
         "strip IS NOT NULL AS redrawn",
         "coalesce(positions_before, 0) AS positions_before",
         "coalesce(positions_after, 0) AS positions_after",
+        "hypot((west + east) / 2 - label_longitude, (south + north) / 2 - label_latitude) AS moved_degrees",
         # A sector whose traffic has all gone to others gives up its area, which would overlap theirs.
         "coalesce(new_rings, if(strip IS NULL, rings, array())) AS rings",
     )
@@ -79,7 +81,7 @@ def _borders(axis: str, shares: list[float]) -> str:
 
 
 def _tiles(points: DataFrame, sizes: list[int]) -> DataFrame:
-    """Load and outline of each tile, for strips with the given numbers of tiles."""
+    """Load, box and outline of each tile, for strips with the given numbers of tiles."""
     shares = [end / sum(sizes) for end in accumulate(sizes[:-1])]
     meridians = points.agg(F.expr(_borders("longitude", shares))).first()[0] or [-math.inf, math.inf]
     strip = interval_number(F.col("longitude"), meridians[1:-1])
@@ -111,4 +113,4 @@ def _tiles(points: DataFrame, sizes: list[int]) -> DataFrame:
         name: F.expr(f"greatest(least({name} - ({a} * {x} + {b} * {y}) - {_MARGIN}, {room}), 0)")
         for name, (x, y, a, b) in _CORNERS.items()
     }
-    return extents.withColumns(cuts).select("strip", "tile", "positions_after", F.expr(_OCTAGON).alias("new_rings"))
+    return extents.withColumns(cuts).withColumn("new_rings", F.expr(_OCTAGON)).drop(*_CORNERS)

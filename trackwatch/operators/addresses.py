@@ -36,7 +36,8 @@ def split_shared_addresses(positions: DataFrame, settings: Settings = DEFAULTS)
     time, stray for a few positions beside a lasting track, and otherwise sole. ``false_anomaly``
     marks the positions that the detector flags only because it pairs two different tracks.
 
-    Each slice is sorted into tracklets on its own; one summary per tracklet then joins them up.
+    Each slice is sorted into tracklets on its own; one summary per tracklet then joins them up. A
+    new tracklet starts only out of reach of all others, so area and time limit their number, not rows.
     """
     sliced = overlapping_slices(positions.where(has_valid_coordinates()), back=_PATIENCE)
     schema = record(positions.schema, tracklet=LONG, follows=LONG)

@@ -41,6 +41,7 @@ def smooth_speeds(positions: DataFrame, settings: Settings = DEFAULTS, time_cons
     slices = local.groupBy("icao24", SLICE).agg(
         F.max_by("total", "last_contact").alias("total"), F.max("restarts").alias("restarts")
     )
+    # From here on an aircraft has one row per slice, however often it is heard.
     reach = math.ceil(_MEMORY * time_constant / width)
     remembered = Window.partitionBy("icao24").orderBy(SLICE).rangeBetween(-reach, -1)
     inherited = f"""

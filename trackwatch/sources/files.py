@@ -55,6 +55,7 @@ class Folder:
             raise OSError(f"could not rename {name} to {new_name} in {self.path}")
 
     def remove(self, name: str) -> None:
+        """Delete a file or folder. Callers pass only names that they have created in this run."""
         self._files.delete(self._at(name), True)
 
     @contextmanager
