@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.dataset as ds
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.support import assert_same_rows, at, crash_before, event, frame, position, values
 from trackwatch.functions.times import DAY, HOUR
@@ -89,6 +91,23 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(store):
     assert untouched in store.positions.folders()
 
 
+@pytest.mark.parametrize("write", [insert_new, upsert])
+def test_a_write_starts_again_if_a_compaction_gets_in_first(store, write):
+    add(store, 0)
+    add(store, 1)
+    write_files = DataFrameWriter.parquet
+    interruptions = [Store(store.spark, store.path).positions]
+
+    def interrupted(*arguments):
+        write_files(*arguments)
+        if interruptions:
+            maintenance.compact_table(interruptions.pop())
+
+    with patch.object(DataFrameWriter, "parquet", interrupted):
+        write(store.positions, frame(store.spark, [position(1), position(2)], STORED_POSITION), OBSERVATION_KEY)
+    assert times(store) == [0, 1, 2]
+
+
 def test_pruning_is_strict_uses_two_clocks_and_survives_a_crash(store):
     add(store, -2 * DAY, -DAY - 0.000001, -DAY, HOUR)
     store.events.append(frame(store.spark, [event(-2 * DAY, detected=-DAY), event(0, detected=-DAY - 1)], EVENT))

@@ -183,7 +183,8 @@ def prune(store: Store, settings: Settings, as_of: datetime | None = None) -> No
 def compact(store: Store) -> None:
     """Merge the small files that frequent appends leave behind."""
     for table in store.tables():
-        maintenance.compact_table(table)
+        if table.time_column:
+            maintenance.compact_table(table)
 
 
 @_command

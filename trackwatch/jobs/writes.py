@@ -78,17 +78,20 @@ def insert_new(
         return table.append(unseen_rows(rows, stored, key), marks, if_version=contents.version)
 
 
+@retried_on_conflict
 def upsert(table: Table, rows: DataFrame, key: Sequence[str], marks: Marks | None = None) -> None:
     """Store ``rows`` in the place of those with the same key, rewriting only the partitions they touch."""
-    if not table.folders():
-        table.replace(rows, (), marks)
+    contents = table.contents()
+    if not contents.folders:
+        table.replace(rows, (), marks, if_version=contents.version)
         return
     with cached(rows):
         partitions = rows.agg(F.collect_set(table.partition)).first()[0]
         if partitions:
             touched = table.folders(partitions)
             others = unseen_rows(table.read_folders(touched), rows, key)
-            table.replace(others.unionByName(rows.select(*table.schema.names)), touched, marks)
+            merged = others.unionByName(rows.select(*table.schema.names))
+            table.replace(merged, touched, marks, if_version=contents.version)
         elif marks:
             table.mark(marks)
 

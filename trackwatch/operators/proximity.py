@@ -74,8 +74,10 @@ def _closest(points: DataFrame, reach: float) -> DataFrame:
     candidate = F.struct(
         F.floor(metres_from("other.") + 0.5).alias("distance_m"), F.col("other.icao24").alias("neighbour")
     )
+    # Spark does not foresee the copies per level, and might take this side for small enough to broadcast.
+    others = gridded.select(*_CUBE, other).hint("merge")
     return (
-        probes.join(gridded.select(*_CUBE, other), _CUBE)
+        probes.join(others, _CUBE)
         .where("other.icao24 != icao24")
         .groupBy("icao24", *PLACE)
         .agg(F.min(candidate).alias("closest"))

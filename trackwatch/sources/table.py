@@ -194,7 +194,7 @@ class Table:
 
     def _sorted(self, rows: DataFrame) -> DataFrame:
         """Rows in time order within each file, so that readers of a large file can skip most of it."""
-        return self._conformed(rows).sortWithinPartitions(self.period, self.time_column or self.period)
+        return self._conformed(rows).sortWithinPartitions(self.period, self.time_column)
 
     def _change(
         self, rows: DataFrame | None, kind: str, replaced: Collection[str], marks: Marks | None, if_version: int | None
