@@ -126,6 +126,12 @@ def test_lines_and_collection_hold_the_same_features_by_address(flights, tmp_pat
     assert document(tmp_path / "collection")["features"] == features
 
 
+def test_an_export_may_have_wildcards_in_its_path(spark, flights, tmp_path):
+    path = str(tmp_path / "a[1] {b}*")
+    geojson.write_flights(flights, path)
+    assert values(geojson.read_flights(spark, path), "icao24") == ["edge", "flagged", "tied"]
+
+
 def test_a_collection_too_large_for_one_text_is_refused_not_cut(flights):
     with pytest.raises(ValueError, match="more than 2 features"):
         geojson.feature_collection(geojson.flight_features(flights), "icao24", max_features=2)
@@ -165,6 +171,17 @@ def test_nearest_aircraft_in_crowds_at_the_pole_and_across_the_date_line(spark,
     assert_same_rows(plans.nearest_aircraft(spark, folder), sql_rows(board_sql.NEAREST_AIRCRAFT, folder))
 
 
+def test_nearest_aircraft_in_crowds_whose_distances_round_to_zero(spark, tmp_path):
+    random, positions = Random(8), []
+    for crowd, spread in enumerate((1e-9, 3e-6, 2e-5, 1e-4)):
+        for number in range(300):
+            place = {"longitude": crowd + random.uniform(-1, 1) * spread, "latitude": 40 + number / 300 * spread}
+            address = f"{crowd}-{number:03}" if number % 2 else f"{random.getrandbits(32):x}"
+            positions.append(position(0, icao24=address, **place))
+    folder = write_archive(tmp_path, flight_positions=positions)
+    assert_same_rows(plans.nearest_aircraft(spark, folder), sql_rows(board_sql.NEAREST_AIRCRAFT, folder))
+
+
 def test_a_replay_that_stops_at_every_stage_ends_with_the_same_tables(store):
     polls = frame(store.spark, [poll(-10, [slots(vector(-12, 100))]), poll(0, [slots(vector(-2, 150))])], POLL)
     store.positions.create()

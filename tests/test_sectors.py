@@ -81,6 +81,8 @@ def test_containment_is_exact_for_tangled_shapes(spark, broadcast_bytes, origin)
     index = SectorIndex(frame(spark, shapes[::-1], SECTOR), broadcast_bytes)
     expected = [(n, shape["code"]) for n, place in enumerate(places) for shape in shapes if contains(shape, *place)]
     assert values(index.memberships(points(spark, places)), "id", "sector_code") == sorted(expected)
+    winners = dict(reversed(expected))
+    assert values(index.inside(points(spark, places)), "id", "sector_code") == sorted(winners.items())
 
 
 def test_the_lowest_id_wins_and_boundaries_belong_to_nobody(store):

@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
 from unittest.mock import patch
 
 import pyarrow.dataset as ds
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, at, crash_before, event, frame, position, values
 from trackwatch.functions.times import DAY, HOUR
 from trackwatch.jobs import maintenance, migration
-from trackwatch.jobs.writes import insert_new, upsert
+from trackwatch.jobs.writes import BROADCAST_KEY_BYTES, insert_new, rows_beside, upsert
 from trackwatch.schemas import EVENT, OBSERVATION_KEY, POSITION, STORED_POSITION
 from trackwatch.session import checkpoint
+from trackwatch.sources.files import Folder
 from trackwatch.sources.store import Store
 from trackwatch.sources.table import ConcurrentChange
 from trackwatch.sources.wkt import default_drafts
@@ -33,6 +38,21 @@ def files_on_disk(store: Store) -> list[str]:
     return [str(path) for path in Path(store.positions.root.path).rglob("*.parquet")]
 
 
+@contextmanager
+def after_each_call(owner: type, method: str, rival: Callable[[], object]) -> Iterator[None]:
+    """Let a rival writer act whenever the block has called the method."""
+    original = getattr(owner, method)
+
+    def overtaken(*arguments):
+        result = original(*arguments)
+        with patch.object(owner, method, original):
+            rival()
+        return result
+
+    with patch.object(owner, method, overtaken):
+        yield
+
+
 def test_checkpoints_go_to_the_folder_that_the_cluster_names(spark):
     files = checkpoint(spark.range(3)).inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
@@ -74,6 +94,56 @@ def test_writers_that_insert_at_once_keep_keys_unique(store):
     assert times(store) == [0, 1, 2, 3, 4]
 
 
+@pytest.mark.parametrize(("name", "row"), [("positions", position), ("events", event)])
+def test_a_long_insert_finishes_beside_a_service_that_keeps_appending(store, name, row):
+    table, services_table, clock = getattr(store, name), getattr(Store(store.spark, store.path), name), count(1)
+
+    def service():
+        services_table.append(frame(store.spark, [row(next(clock))], table.schema))
+
+    with after_each_call(DataFrameWriter, "parquet", service):
+        for backlog in ([-2 * DAY], [0, 9]):
+            assert insert_new(table, frame(store.spark, map(row, backlog), table.schema)).count() == len(backlog)
+    assert values(table.read(), "last_contact") == [at(-2 * DAY), at(0), at(1), at(2), at(9)]
+
+
+def test_an_event_stored_meanwhile_wins_even_from_another_partition(store):
+    def detector():
+        insert_new(Store(store.spark, store.path).events, frame(store.spark, [event(0, detected=DAY)], EVENT))
+
+    with after_each_call(DataFrameWriter, "parquet", detector):
+        insert_new(store.events, frame(store.spark, [event(0), event(1)], EVENT))
+    assert values(store.events.read(), "last_contact", "detected_at") == [(at(0), at(DAY)), (at(1), at(1))]
+
+
+def test_a_slow_writer_does_not_publish_under_a_number_that_was_swept(store):
+    rival, turns = Store(store.spark, store.path).positions, [1, 2, 3]
+
+    def move_on():
+        while turns:
+            rival.replace(frame(store.spark, [position(turns.pop(0))]))
+
+    with after_each_call(Folder, "write_json", move_on):
+        add(store, 0)
+    assert times(store) == [0, 3]
+
+
+def test_a_reader_moves_on_if_the_version_it_has_listed_is_swept(store):
+    rival, turns = Store(store.spark, store.path).positions, [2]
+    rival.mark({"turn": 1})
+    with after_each_call(Folder, "last_name", lambda: turns and rival.replace(None, marks={"turn": turns.pop()})):
+        assert store.positions.contents().marks == {"turn": 2}
+
+
+@pytest.mark.parametrize(("length", "broadcast"), [(6, True), (BROADCAST_KEY_BYTES, False)])
+def test_keys_are_broadcast_by_their_size_and_not_their_number(strained, tmp_path, capsys, length, broadcast):
+    store = Store(strained, str(tmp_path))
+    add(store, 0)
+    rows = store.positions.read().withColumn("icao24", F.rpad("icao24", length, "x"))
+    rows_beside(store.positions, rows, OBSERVATION_KEY, "last_contact").explain()
+    assert ("BroadcastExchange" in capsys.readouterr().out) == broadcast
+
+
 def test_rewriting_what_another_writer_has_replaced_is_refused(store):
     add(store, 0)
     folders = store.positions.folders()

@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from trackwatch.functions.times import before, instant
-from trackwatch.jobs.writes import insert_new, with_id
+from trackwatch.jobs.writes import insert_new, retried_on_conflict, with_id
 from trackwatch.operators import detection
 from trackwatch.operators.despiking import find_spikes
 from trackwatch.operators.keys import unseen_rows
@@ -80,10 +80,12 @@ def store_despiked(store: Store, positions: DataFrame, settings: Settings = DEFA
     return spikes
 
 
+@retried_on_conflict
 def announce_anomalies(
     store: Store, positions: DataFrame, events: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Replay what a viewer announces, and add those alerts to the ones that have been shown."""
+    version = store.shown_alerts.contents().version
     announced = checkpoint(announcements(positions, events, store.shown_alerts.read(), settings))
-    store.shown_alerts.append(announced)
+    store.shown_alerts.append(announced, if_version=version)
     return announced

@@ -12,7 +12,8 @@ from trackwatch.operators.sequences import asof_join, positions_near
 from trackwatch.schemas import PLACE
 from trackwatch.session import checkpoint
 
-_CUBE = ["level", "cube_x", "cube_y", "cube_z"]
+_POINT = ["icao24", *PLACE]
+_CUBE = ["cube_x", "cube_y", "cube_z"]
 # The grids are cubes in Earth-centred metres, which have no seam at the poles or the date line. Each
 # level's cubes are a quarter as wide as those of the level before.
 _LEVELS = 7
@@ -21,6 +22,8 @@ _AXES = {
     "y": f"{EARTH_RADIUS_M}d * cos(radians(latitude)) * sin(radians(longitude))",
     "z": f"{EARTH_RADIUS_M}d * sin(radians(latitude))",
 }
+# A huddle is the points in a cube of this many metres, whose diagonal is under half a metre.
+_HUDDLE_M = 0.25
 # How many aircraft of a crowded callsign one task compares with the rest.
 _TILE_AIRCRAFT = 256
 
@@ -51,40 +54,73 @@ def nearest_aircraft(aircraft: DataFrame, reach: float = 10_000) -> DataFrame:
 def _closest(points: DataFrame, reach: float) -> DataFrame:
     """The ``closest`` other point within reach, for the points that have one.
 
-    Any other point in the same cube bounds the distance to the closest. Each point then searches only
-    that far, on the grid that suits the bound, so a crowd is searched on a fine grid and the number of
-    comparisons grows with the points rather than with their square.
+    The points of a huddle are all at a rounded distance of zero. Only its leader, the one with the least
+    address, searches in full, so the searches in an area are bounded however crowded that is. The other
+    members choose between their leader and those of its neighbours that have a still lesser address.
     """
-    width = f"({reach + 1}d / pow(4, level))"
-    other = F.struct("icao24", *PLACE).alias("other")
-    gridded = points.withColumn("level", F.expr(f"explode(sequence(0, {_LEVELS - 1}))")).withColumns(
-        {f"cube_{axis}": F.expr(f"floor({metres} / {width})") for axis, metres in _AXES.items()}
+    huddled = _in_cubes(points, f"{_HUDDLE_M}d").select(*_POINT, F.struct(*_CUBE).alias("huddle"))
+    leaders = checkpoint(
+        huddled.groupBy("huddle")
+        .agg(F.min(F.struct(*_POINT)).alias("leader"), F.count("*").alias("members"))
+        .select("huddle", "members", "leader.*")
     )
-    two_per_cube = gridded.groupBy(*_CUBE).agg(F.min(other).alias("least"), F.max(other).alias("greatest"))
-    probes = (
-        with_group_figures(gridded, two_per_cube.where("least != greatest"), _CUBE)
-        .withColumn("other", F.expr("if(least.icao24 != icao24, least, greatest)"))
-        .groupBy("icao24", *PLACE)
-        .agg((F.least(F.min(metres_from("other.")), F.lit(float(reach))) + 1).alias("radius"))
-        .withColumn("level", F.expr(f"least(int(log(4, {reach + 1}d / radius)), {_LEVELS - 1})"))
-    )
-    for axis, metres in _AXES.items():
-        cubes = f"sequence(floor(({metres} - radius) / {width}), floor(({metres} + radius) / {width}))"
-        probes = probes.withColumn(f"cube_{axis}", F.explode(F.expr(cubes)))
+    offered = huddled.join(checkpoint(_rivals(leaders.where("members > 1"), points)), "huddle")
+    found = _search(leaders, points, reach)
     candidate = F.struct(
         F.floor(metres_from("other.") + 0.5).alias("distance_m"), F.col("other.icao24").alias("neighbour")
     )
-    # Spark does not foresee the copies per level, and might take this side for small enough to broadcast.
-    others = gridded.select(*_CUBE, other).hint("merge")
     return (
-        probes.join(others, _CUBE)
+        found.unionByName(offered.select(*found.columns))
         .where("other.icao24 != icao24")
-        .groupBy("icao24", *PLACE)
+        .groupBy(*_POINT)
         .agg(F.min(candidate).alias("closest"))
         .where(F.col("closest.distance_m") <= reach)
     )
 
 
+def _rivals(leaders: DataFrame, points: DataFrame) -> DataFrame:
+    """Per huddle, each ``other`` point within a metre of the leader whose address is no greater."""
+    others = _in_cubes(points, "1d").select(*_CUBE, F.struct(*_POINT).alias("other"))
+    near = _in_cubes_around(leaders.withColumn("radius", F.lit(1.0)), "1d").join(others, _CUBE)
+    return near.where(F.expr("other.icao24 <= icao24") & (metres_from("other.") < 1)).select("huddle", "other")
+
+
+def _search(probes: DataFrame, points: DataFrame, reach: float) -> DataFrame:
+    """Each probe beside every ``other`` point that can be its closest.
+
+    Any other probe in the same cube bounds the distance to the closest. Each then searches only that
+    far, on the grid that suits the bound, so a crowd is searched on a fine grid and the number of
+    comparisons grows with the points rather than with their square.
+    """
+    width, cube = f"({reach + 1}d / pow(4, level))", ["level", *_CUBE]
+    other, levels = F.struct(*_POINT).alias("other"), F.expr(f"explode(sequence(0, {_LEVELS - 1}))")
+    probes, points = (_in_cubes(rows.withColumn("level", levels), width) for rows in (probes, points))
+    two_per_cube = probes.groupBy(*cube).agg(F.min(other).alias("least"), F.max(other).alias("greatest"))
+    bounded = (
+        with_group_figures(probes, two_per_cube.where("least != greatest"), cube)
+        .withColumn("other", F.expr("if(least.icao24 != icao24, least, greatest)"))
+        .groupBy(*_POINT)
+        .agg((F.least(F.min(metres_from("other.")), F.lit(float(reach))) + 1).alias("radius"))
+        .withColumn("level", F.expr(f"least(int(log(4, {reach + 1}d / radius)), {_LEVELS - 1})"))
+    )
+    # Spark does not foresee the copies per level, and might take this side for small enough to broadcast.
+    others = points.select(*cube, other).hint("merge")
+    return _in_cubes_around(bounded, width).join(others, cube).select(*_POINT, "other")
+
+
+def _in_cubes(points: DataFrame, width: str) -> DataFrame:
+    """Add the cube that each point lies in, for a ``width`` in metres given as SQL."""
+    return points.withColumns({f"cube_{axis}": F.expr(f"floor({metres} / {width})") for axis, metres in _AXES.items()})
+
+
+def _in_cubes_around(points: DataFrame, width: str) -> DataFrame:
+    """Copy each point into all cubes that its ``radius`` reaches."""
+    for axis, metres in _AXES.items():
+        cubes = f"sequence(floor(({metres} - radius) / {width}), floor(({metres} + radius) / {width}))"
+        points = points.withColumn(f"cube_{axis}", F.explode(F.expr(cubes)))
+    return points
+
+
 def callsign_conflicts(positions: DataFrame, within: float) -> DataFrame:
     """Pairs of aircraft that used one callsign at most ``within`` seconds apart, and from when to when.
 

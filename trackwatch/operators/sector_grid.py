@@ -130,9 +130,19 @@ def containment_cells(shapes: DataFrame, grid: Grid) -> DataFrame:
     )
 
 
+def contenders(cells: DataFrame) -> DataFrame:
+    """``containment_cells`` without the sectors that rank behind one which covers the whole cell."""
+    first_cover = "nullif(int(array_position(transform(_sectors, s -> size(s.rings)), 0)), 0)"
+    return cells.withColumn("_sectors", F.expr(f"slice(_sectors, 1, coalesce({first_cover}, size(_sectors)))"))
+
+
 def containing_sectors() -> Column:
-    """The sectors that contain a point which is joined to its row of ``containment_cells``."""
-    return F.expr(f"filter(_sectors, s -> forall(s.rings, r -> {_ring_test('longitude', 'latitude')} = 1))")
+    """The sectors that contain a point which is joined to its row of ``containment_cells``.
+
+    Lambdas are interpreted, so the common cell, which one sector covers, is answered without any.
+    """
+    tested = f"filter(_sectors, s -> forall(s.rings, r -> {_ring_test('longitude', 'latitude')} = 1))"
+    return F.expr(f"if(size(_sectors) = 1 AND size(get(_sectors, 0).rings) = 0, _sectors, {tested})")
 
 
 def boundary_footprint(shapes: DataFrame, reach: float) -> DataFrame:

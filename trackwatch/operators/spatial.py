@@ -59,21 +59,22 @@ class SectorIndex:
     def classify(self, points: DataFrame) -> DataFrame:
         """Add ``sector_code`` and ``sector_name`` of the containing sector with the lowest id, if any."""
         winner = (F.expr(f"get(_found, 0).{name} AS sector_{name}") for name in ("code", "name"))
-        return self._containing(points).select(*points.columns, *winner)
+        return self._winning(points).select(*points.columns, *winner)
 
     def inside(self, points: DataFrame) -> DataFrame:
         """Only the points that lie in a sector, with the ``sector_code`` that ``classify`` gives them."""
-        return self._containing(points).select(*points.columns, F.expr("explode(slice(_found.code, 1, 1)) sector_code"))
+        return self._winning(points).select(*points.columns, F.expr("explode(slice(_found.code, 1, 1)) sector_code"))
 
     def memberships(self, points: DataFrame) -> DataFrame:
         """One row per point and sector that contains it, with ``sector_code`` and the point's ``winner_code``."""
         # For a plain explode, Spark would add a filter that tests every point a second time.
         codes = "explode_outer(_found.code) AS sector_code", "get(_found, 0).code AS winner_code"
-        return self._containing(points).select(*points.columns, *map(F.expr, codes)).where("sector_code IS NOT NULL")
+        found = self._containing(points, self._cells)
+        return found.select(*points.columns, *map(F.expr, codes)).where("sector_code IS NOT NULL")
 
     def within(self, points: DataFrame) -> DataFrame:
         """The points that any sector contains. The box around all sectors is pushed into the scan."""
-        return self._containing(points.where(self._in_bounds)).where("size(_found) > 0").select(*points.columns)
+        return self._winning(points.where(self._in_bounds)).where("size(_found) > 0").select(*points.columns)
 
     def nearest(self, points: DataFrame, reach: float = 0.25) -> DataFrame:
         """For valid points in no sector, the sector whose boundary is closest, within ``reach`` degrees.
@@ -104,5 +105,9 @@ class SectorIndex:
     def _cells(self) -> DataFrame:
         return sector_grid.containment_cells(self._shapes, self._grid)
 
-    def _containing(self, points: DataFrame) -> DataFrame:
-        return self._grid.join(points, self._cells).withColumn("_found", sector_grid.containing_sectors())
+    def _containing(self, points: DataFrame, cells: DataFrame) -> DataFrame:
+        return self._grid.join(points, cells).withColumn("_found", sector_grid.containing_sectors())
+
+    def _winning(self, points: DataFrame) -> DataFrame:
+        """Like ``_containing``, for callers that need only the first sector found."""
+        return self._containing(points, sector_grid.contenders(self._cells))

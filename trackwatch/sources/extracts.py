@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackwatch.schemas import DOUBLE, LONG, STRING, TIMESTAMP, record
+from trackwatch.sources.files import literal_path
 
 _EXTRACT = record(sector_code=STRING, id=LONG, icao24=STRING, last_contact=TIMESTAMP, longitude=DOUBLE, latitude=DOUBLE)
 
@@ -23,7 +24,7 @@ def write_sector_extract(memberships: DataFrame, path: str) -> None:
 
 def read_sector_extract(spark: SparkSession, path: str, code: str | None = None) -> DataFrame:
     """The whole extract, or just the folder of one sector."""
-    rows = spark.read.schema(record(_EXTRACT, sector=STRING)).parquet(path)
+    rows = spark.read.schema(record(_EXTRACT, sector=STRING)).parquet(literal_path(path))
     if code is not None:
         rows = rows.where(F.col("sector") == _folder_name(F.lit(code)))
     return rows.drop("sector")

@@ -9,7 +9,7 @@ from trackwatch.functions.numbers import finite_or_null
 from trackwatch.functions.times import iso_time
 from trackwatch.operators.keys import with_rank
 from trackwatch.schemas import DOUBLE, FLAG
-from trackwatch.session import checkpointed
+from trackwatch.sources.files import literal_path
 
 _OPENING, _CLOSING = '{"type":"FeatureCollection","features":[', "]}"
 
@@ -61,9 +61,10 @@ def write_lines(features: DataFrame, path: str) -> None:
 
 def write_flights(board: DataFrame, path: str) -> None:
     """Export a board by address to a new folder, as ``lines`` for tools and as one ``collection`` for maps."""
-    with checkpointed(flight_features(board)) as features:
-        write_lines(features.orderBy("icao24"), f"{path}/lines")
-        write_collection(features, f"{path}/collection", "icao24")
+    write_lines(flight_features(board.orderBy("icao24")), f"{path}/lines")
+    address = F.get_json_object("feature", "$.properties.icao24")
+    features = _read_lines(board.sparkSession, f"{path}/lines").withColumn("icao24", address)
+    write_collection(features, f"{path}/collection", "icao24")
 
 
 def write_collection(features: DataFrame, path: str, order: str) -> None:
@@ -88,6 +89,10 @@ def feature_collection(features: DataFrame, order: str, max_features: int = 100_
     return _OPENING + ",".join(row.feature for row in rows) + _CLOSING
 
 
+def _read_lines(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.text(literal_path(path)).toDF("feature")
+
+
 def _parsed(lines: DataFrame, depth: int, properties: str) -> DataFrame:
     coordinates = "array<" * depth + "double" + ">" * depth
     schema = f"geometry struct<coordinates: {coordinates}>, properties struct<{properties}>"
@@ -101,7 +106,7 @@ def read_flights(spark: SparkSession, path: str) -> DataFrame:
         icao24: string, callsign: string, last_contact: string, sector: string, is_anomaly: boolean,
         anomaly: struct<detected_at: string, summary: string>"""
     place = ["coordinates[0] AS longitude", "coordinates[1] AS latitude"]
-    return _parsed(spark.read.text(f"{path}/lines").toDF("feature"), 1, properties).selectExpr(
+    return _parsed(_read_lines(spark, f"{path}/lines"), 1, properties).selectExpr(
         "icao24", "feature", "callsign", *place, "last_contact", "sector", "is_anomaly", "anomaly.*"
     )
 
@@ -109,14 +114,14 @@ def read_flights(spark: SparkSession, path: str) -> DataFrame:
 def read_track_lines(spark: SparkSession, path: str) -> DataFrame:
     """Each exported line with its aircraft, times and number of points."""
     properties = "icao24: string, started_at: timestamp, ended_at: timestamp"
-    return _parsed(spark.read.text(path).toDF("feature"), 2, properties).selectExpr(
+    return _parsed(_read_lines(spark, path), 2, properties).selectExpr(
         "icao24", "started_at", "ended_at", "size(coordinates) AS points", "feature"
     )
 
 
 def read_sector_collection(spark: SparkSession, path: str) -> DataFrame:
     """Each sector of a written collection, with its ``place`` in the document and its size."""
-    lines = spark.read.text(path).where(~F.col("value").isin(_OPENING, _CLOSING))
+    lines = spark.read.text(literal_path(path)).where(~F.col("value").isin(_OPENING, _CLOSING))
     located = lines.selectExpr(
         "ltrim(',', value) AS feature",
         "_metadata.file_name",

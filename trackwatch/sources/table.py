@@ -18,11 +18,13 @@ just the same, but stay on disk; ``obsolete`` lists them for whoever manages the
 from __future__ import annotations
 
 import uuid
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
+from functools import cached_property
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -50,6 +52,10 @@ class Contents:
     marks: dict[str, Any] = field(default_factory=dict)
 
 
+# Given the table as others have left it and the folders of an unpublished append: may that still go in?
+Recheck = Callable[[Contents, list[str]], bool]
+
+
 def partition_of(folder: str) -> int:
     """The hour or day, counted from the epoch, whose rows a folder holds."""
     return int(folder.rpartition("=")[2])
@@ -73,7 +79,7 @@ class Table:
         self.root = Folder(spark, path)
         self._written: dict[str, set[str]] = {}
 
-    @property
+    @cached_property
     def partition(self) -> Column:
         """The partition in which a row is stored. A table without a time has just one."""
         return period_number(self.time_column, _PERIOD_SECONDS[self.period]) if self.time_column else F.lit(0)
@@ -85,7 +91,13 @@ class Table:
         latest = self.root.last_name(_VERSIONS)
         if latest is None:
             return Contents()
-        return Contents(int(latest[1:]), **self.root.read_json(f"{latest}/{_CONTENTS}"))
+        try:
+            return Contents(int(latest[1:]), **self.root.read_json(f"{latest}/{_CONTENTS}"))
+        except Py4JJavaError:
+            # Its writer may have replaced and swept that version since it was listed.
+            if self.root.last_name(_VERSIONS) == latest:
+                raise
+            return self.contents()
 
     def exists(self) -> bool:
         return self.root.last_name(_VERSIONS) is not None
@@ -130,12 +142,20 @@ class Table:
         """Save notes on progress without changing any row."""
         self._change(None, "rewritten", (), marks, None)
 
-    def append(self, rows: DataFrame, marks: Marks | None = None, *, if_version: int | None = None) -> DataFrame:
+    def append(
+        self,
+        rows: DataFrame,
+        marks: Marks | None = None,
+        *,
+        if_version: int | None = None,
+        or_if: Recheck | None = None,
+    ) -> DataFrame:
         """Add all of ``rows`` or, after a failure, none. Returns them as stored.
 
-        With ``if_version`` the append fails unless the table is still at that version.
+        With ``if_version`` the append fails unless the table is still at that version, or ``or_if``
+        accepts the later one.
         """
-        return self._change(self._balanced(rows), "appended", (), marks, if_version)
+        return self._change(self._balanced(rows), "appended", (), marks, if_version, or_if)
 
     def replace(
         self,
@@ -197,14 +217,20 @@ class Table:
         return self._conformed(rows).sortWithinPartitions(self.period, self.time_column)
 
     def _change(
-        self, rows: DataFrame | None, kind: str, replaced: Collection[str], marks: Marks | None, if_version: int | None
+        self,
+        rows: DataFrame | None,
+        kind: str,
+        replaced: Collection[str],
+        marks: Marks | None,
+        if_version: int | None,
+        or_if: Recheck | None = None,
     ) -> DataFrame:
         staging = f"_staging-{uuid.uuid4().hex}"
         try:
             parts = [] if rows is None else self._stage(rows, staging, kind)
             if not (parts or replaced or marks) and self.exists():
                 return self.read_folders(())
-            version = self._publish(staging, parts, set(replaced), marks or {}, if_version)
+            version = self._publish(staging, parts, set(replaced), marks or {}, if_version, or_if)
         finally:
             self.root.remove(staging)
         self._written[version] = {f"{version}/{part}" for part in parts}
@@ -215,17 +241,30 @@ class Table:
         rows.write.partitionBy(self.period).parquet(f"{self.root.path}/{target}")
         return [f"{kind}/{name}" for name in self.root.names(f"{target}/{self.period}=*")]
 
-    def _publish(self, staging: str, parts: list[str], replaced: set[str], marks: Marks, if_version: int | None) -> str:
+    def _publish(
+        self,
+        staging: str,
+        parts: list[str],
+        replaced: set[str],
+        marks: Marks,
+        if_version: int | None,
+        or_if: Recheck | None,
+    ) -> str:
         while True:
             current = self.contents()
-            if if_version not in (None, current.version) or not replaced.issubset(current.folders):
+            overtaken = if_version not in (None, current.version)
+            if overtaken and or_if and or_if(current, [f"{staging}/{part}" for part in parts]):
+                if_version = current.version
+                continue
+            if overtaken or not replaced.issubset(current.folders):
                 raise ConcurrentChange(f"{self.root.path} was changed meanwhile; run the job again")
             version = _version_name(current.version + 1)
             folders = [folder for folder in current.folders if folder not in replaced]
             folders += [f"{version}/{part}" for part in parts]
             contents = {"folders": folders, "marks": {**current.marks, **marks}}
             self.root.write_json(f"{staging}/{_CONTENTS}", contents)
-            if self.root.exists(version):
+            # A free number is not enough: a writer that has moved on may have swept its older versions.
+            if (self.root.last_name(_VERSIONS) or "") >= version:
                 continue
             self.root.rename(staging, version)
             if not self.root.exists(f"{version}/{staging}"):
