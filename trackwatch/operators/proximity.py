@@ -66,18 +66,20 @@ def _closest(points: DataFrame, reach: float) -> DataFrame:
     )
     offered = huddled.join(checkpoint(_rivals(leaders.where("members > 1"), points)), "huddle")
     found = _search(leaders, points, reach)
-    candidate = F.struct(
-        F.floor(metres_from("other.") + 0.5).alias("distance_m"), F.col("other.icao24").alias("neighbour")
-    )
     return (
         found.unionByName(offered.select(*found.columns))
         .where("other.icao24 != icao24")
         .groupBy(*_POINT)
-        .agg(F.min(candidate).alias("closest"))
+        .agg(F.min(_candidate()).alias("closest"))
         .where(F.col("closest.distance_m") <= reach)
     )
 
 
+def _candidate() -> Column:
+    """The point ``other`` as an answer. The least answer is the best."""
+    return F.struct(F.floor(metres_from("other.") + 0.5).alias("distance_m"), F.col("other.icao24").alias("neighbour"))
+
+
 def _rivals(leaders: DataFrame, points: DataFrame) -> DataFrame:
     """Per huddle, each ``other`` point within a metre of the leader whose address is no greater."""
     others = _in_cubes(points, "1d").select(*_CUBE, F.struct(*_POINT).alias("other"))
@@ -100,12 +102,19 @@ def _search(probes: DataFrame, points: DataFrame, reach: float) -> DataFrame:
         with_group_figures(probes, two_per_cube.where("least != greatest"), cube)
         .withColumn("other", F.expr("if(least.icao24 != icao24, least, greatest)"))
         .groupBy(*_POINT)
-        .agg((F.least(F.min(metres_from("other.")), F.lit(float(reach))) + 1).alias("radius"))
+        .agg(F.min(F.when(F.isnotnull("other"), _candidate())).alias("bound"))
+        .withColumn("radius", F.least("bound.distance_m", F.lit(float(reach))) + 1)
         .withColumn("level", F.expr(f"least(int(log(4, {reach + 1}d / radius)), {_LEVELS - 1})"))
     )
     # Spark does not foresee the copies per level, and might take this side for small enough to broadcast.
     others = points.select(*cube, other).hint("merge")
-    return _in_cubes_around(bounded, width).join(others, cube).select(*_POINT, "other")
+    return (
+        _in_cubes_around(bounded, width)
+        .join(others, cube)
+        .where("bound IS NULL OR bound.distance_m > 0 OR other.icao24 <= bound.neighbour")
+        .where(F.isnull("bound") | (_candidate() <= F.col("bound")))
+        .select(*_POINT, "other")
+    )
 
 
 def _in_cubes(points: DataFrame, width: str) -> DataFrame:

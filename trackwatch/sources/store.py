@@ -16,7 +16,7 @@ def _table(name: str, schema: StructType, time_column: str | None = None, period
 
 
 class Store:
-    """A folder of tables. If two jobs change one table at once, the one that finishes second starts again.
+    """A folder of tables. If the changes of two jobs clash, the one that finishes second starts again.
 
     A table comes into being with its first write. Only the largest are worth hourly partitions.
     """
