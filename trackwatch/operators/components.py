@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from trackwatch.functions.times import floor_div
 from trackwatch.operators.groups import map_groups
+from trackwatch.operators.keys import with_group_figures
 from trackwatch.session import checkpoint
 
 AXES = ("x", "y", "z")
@@ -25,10 +26,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = checkpoint(edges.select("node", "root").distinct())
     while not _are_stars(edges):
-        least = edges.groupBy("node").agg(F.min("root").alias("least"))
-        lifted = edges.join(least.withColumnRenamed("node", "root"), "root", "left").select(
-            "node", F.coalesce("least", "root").alias("root")
-        )
+        least = edges.groupBy("node").agg(F.min("root").alias("least")).withColumnRenamed("node", "root")
+        lifted = with_group_figures(edges, least, ["root"]).select("node", F.coalesce("least", "root").alias("root"))
         gathered = lifted.join(lifted.groupBy("node").agg(F.min("root").alias("least")), "node")
         edges = checkpoint(gathered.selectExpr("if(root = least, node, root) AS node", "least AS root").distinct())
     return edges
@@ -41,6 +40,16 @@ def _are_stars(edges: DataFrame) -> bool:
     return tangled.where("tangled").isEmpty()
 
 
+def least_relatives(nodes: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """For each of the nodes 0 to ``nodes - 1``, the least node that the links from ``one`` to ``other`` reach."""
+    parent = np.arange(nodes)
+    while (parent[one] != parent[other]).any():
+        np.minimum.at(parent, np.maximum(parent[one], parent[other]), np.minimum(parent[one], parent[other]))
+        while not np.array_equal(further := parent[parent], parent):
+            parent = further
+    return parent
+
+
 def grid_components(cells: DataFrame, block: int = 64) -> DataFrame:
     """Add to each cell (``x``, ``y``, ``z``, ``node``) the least node of all cells connected to it.
 
@@ -67,13 +76,7 @@ def _label_blocks(block: int, cells: pa.Table, bounds: np.ndarray) -> pa.Table:
     wanted = address[:, None] + shifts[shifts > 0]
     found = np.minimum(np.searchsorted(address, wanted), len(address) - 1)
     occupied = address[found] == wanted
-    one, other = np.nonzero(occupied)[0], found[occupied]
-
-    parent = np.arange(len(address))
-    while (parent[one] != parent[other]).any():
-        np.minimum.at(parent, np.maximum(parent[one], parent[other]), np.minimum(parent[one], parent[other]))
-        while not np.array_equal(further := parent[parent], parent):
-            parent = further
+    parent = least_relatives(len(address), np.nonzero(occupied)[0], found[occupied])
     least = cells["node"].to_numpy().copy()
     np.minimum.at(least, parent, cells["node"].to_numpy())
     return cells.select(list(AXES)).append_column("label", pa.array(least[parent]))
