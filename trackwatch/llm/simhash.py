@@ -1,12 +1,13 @@
 """Near duplicates by SimHash fingerprints, linked through pigeonhole blocks (Manku et al., 2007).
 
 Cut a fingerprint into k + 2 blocks. Two that differ in at most k bits agree on two whole blocks, so they meet in
-the bucket of those two blocks. A bucket that is too full to compare is cut in the same way on its remaining bits,
-which loses no pair.
+the bucket of those two blocks. The fingerprints of buckets that are too full to compare are cut again into twice as
+many blocks, of which close ones again share all but k. That loses no pair, and each turn leaves half as many bits free.
 """
 
 from __future__ import annotations
 
+import json
 from functools import partial, reduce
 from itertools import combinations
 
@@ -28,7 +29,6 @@ MAX_DISTANCE = 2
 _SEED = 42
 # A bucket is named by the mask of the bits in which its fingerprints may differ, and by all their other bits.
 _BUCKET = ["free", "fixed"]
-_ALL_BITS = -1
 
 
 def near_duplicate_groups(
@@ -73,30 +73,23 @@ def close_links(prints: DataFrame, max_distance: int, bucket_rows: int = 256) ->
     """
     if not 0 <= max_distance < bucket_rows.bit_length():
         raise ValueError("max_distance must be from 0 to log2(bucket_rows)")
-    pending = checkpoint(prints.select("fingerprint").distinct()).withColumn("free", F.lit(_ALL_BITS).cast("long"))
-    masks, settled = [_ALL_BITS], []
-    while masks:
-        buckets = _into_buckets(pending, masks, max_distance)
+    pending, blocks, settled = prints, max_distance + 2, []
+    while pending is not None:
+        buckets = _into_buckets(checkpoint(pending.select("fingerprint").distinct()), blocks, max_distance)
         crowded = checkpoint(buckets.groupBy(*_BUCKET).count().where(F.col("count") > bucket_rows))
-        masks = [row.free for row in crowded.select("free").distinct().collect()]
-        if masks:
-            pending = checkpoint(buckets.join(crowded, _BUCKET, "left_semi"))
-            buckets = buckets.join(crowded, _BUCKET, "left_anti")
-        settled.append(buckets)
+        settled.append(buckets.join(crowded, _BUCKET, "left_anti"))
+        pending = None if crowded.isEmpty() else buckets.join(crowded, _BUCKET, "left_semi")
+        blocks = min(2 * blocks, 64)
     verify = partial(_verified_links, max_distance)
     return map_groups(reduce(DataFrame.unionByName, settled), _BUCKET, [], verify, "node long, root long")
 
 
-def _into_buckets(prints: DataFrame, masks: list[int], max_distance: int) -> DataFrame:
-    """Copy each fingerprint once for every choice of the blocks of its free bits that may hold the differences."""
-    choices = []
-    for free in masks:
-        bits = [bit for bit in (np.int64(1) << np.arange(64)).tolist() if free & bit]
-        blocks = [sum(bits[start :: max_distance + 2]) for start in range(max_distance + 2)]
-        choices += [{"free": free, "still_free": mask} for mask in set(map(sum, combinations(blocks, max_distance)))]
-    # The number of masks is bounded by the distance, whatever the data.
-    copies = prints.join(F.broadcast(prints.sparkSession.createDataFrame(pa.Table.from_pylist(choices))), "free")
-    return copies.selectExpr("still_free AS free", "fingerprint & ~still_free AS fixed", "fingerprint")
+def _into_buckets(prints: DataFrame, blocks: int, max_distance: int) -> DataFrame:
+    """Copy each fingerprint once for every choice of the blocks that may hold the differences."""
+    bits = (np.int64(1) << np.arange(64)).tolist()
+    masks = map(sum, combinations((sum(bits[start::blocks]) for start in range(blocks)), max_distance))
+    copies = prints.withColumn("free", F.explode(F.from_json(F.lit(json.dumps(list(masks))), "array<long>")))
+    return copies.selectExpr("free", "fingerprint & ~free AS fixed", "fingerprint")
 
 
 def _verified_links(max_distance: int, buckets: pa.Table, bounds: np.ndarray) -> pa.Table:
