@@ -35,7 +35,7 @@ def test_the_sample_corpus(spark, corpus):
 )
 def test_odd_and_jumbled_texts_however_little_is_broadcast(spark, odd, name, broadcast_bytes):
     random = Random(2)
-    parts = [*"    \n\t\x1c\x85 　aBs'7!é́Σ東の", "'ll", "<|endoftext|>", "<|"]
+    parts = [*"    \n\t\x1c\x85 　aBs'7!.,é́Σ東の", "'ll", "<|endoftext|>", "<|"]
     jumbled = documents(spark, ("".join(random.choices(parts, k=random.randrange(30))) for _ in range(2000)))
     docs = odd.unionByName(jumbled, allowMissingColumns=True)
     counts = count_tokens(docs, tokenizer_file(name), broadcast_bytes)

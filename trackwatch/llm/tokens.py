@@ -7,7 +7,9 @@ each distinct pre-token of the corpus need counting only once.
 
 from __future__ import annotations
 
+import io
 import re
+import string
 from collections.abc import Iterator
 from functools import partial
 from pathlib import Path
@@ -20,18 +22,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from trackwatch.llm.corpus import text_of
-from trackwatch.llm.texts import SPACE, cut_at, flat_bytes, lists_by_owner, owners, per_slice, per_text
+from trackwatch.llm.texts import SPACE, cut_at, flat_bytes, lists_by_owner, owners, per_slice
 from trackwatch.session import checkpoint
 
 # The larger a slice, the fewer of its words are new to it and have to pass through the tokenizer.
 _SLICE_BYTES = 14 * 2**20
 # Stands for any added token, which is always one piece. No true pre-token is empty.
 _ADDED = ""
-# Whether a byte can begin a white-space character in UTF-8.
-_MAY_BE_BLANK = np.isin(np.arange(256), [*range(SPACE + 1), 0xC2, 0xE1, 0xE2, 0xE3])
-_PROBE = "It's a  test,\n of 1234 cafés \t(and ΣΟΦΟΣ) . 東京 x"
-_PARTLY_COUNTED = "struct<counted: long, rare: array<struct<pre_token: string, frequency: long>>>"
+# The kinds of bytes that decide where a text can be cut. All that can begin a blank in UTF-8 may be blank.
+_OTHER, _LETTER, _STOP, _MAY_BE_BLANK, _SPACE = range(5)
+_PROBE = "It's a  test,\n of 1234 cafés \t(and ΣΟΦΟΣ) . 東京 x.y...\n\nEnd"
+_SLICE = "pre_tokens array<struct<pre_token: string, documents: long>>, frequencies binary"
+_PARTLY_COUNTED = "doc_id long, n_bytes long, counted long, rare array<struct<pre_token: string, frequency: int>>"
+
+
+def _cuts(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Where no pre-token can go on: at a text's start, before the space that leads a word, and after a word."""
+    table = np.full(256, _OTHER, np.uint8)
+    table[list(string.ascii_letters.encode())], table[list(b".,;:!?")] = _LETTER, _STOP
+    table[[*range(SPACE), 0xC2, 0xE1, 0xE2, 0xE3]], table[SPACE] = _MAY_BE_BLANK, _SPACE
+    kinds, is_cut = np.frombuffer(data.tobytes().translate(table.tobytes()), np.uint8), np.zeros(len(data) + 1, bool)
+    is_cut[:-2] = (kinds[:-1] == _SPACE) & (kinds[1:] < _MAY_BE_BLANK)
+    is_cut[1:-1] |= (kinds[:-1] == _LETTER) & (kinds[1:] == _STOP)
+    is_cut[starts] = True
+    return np.flatnonzero(is_cut)
 
 
 class _Frequencies(NamedTuple):
@@ -62,12 +76,9 @@ class _Splitter:
             yield [each for part in parts for each, _ in split(normalize(part))] + [_ADDED] * (len(parts) - 1)
 
     def frequencies(self, texts: pa.Array) -> _Frequencies:
-        """Cut the texts before each space that leads a word, and pre-tokenize every distinct fragment once."""
+        """Cut the texts into fragments of about a word, and pre-tokenize every distinct one once."""
         data, starts = flat_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[:-2] = (data[:-1] == SPACE) & ~_MAY_BE_BLANK[data[1:]]
-        is_cut[starts] = True
-        cuts = np.flatnonzero(is_cut)
+        cuts = _cuts(data, starts)
         fragments = cut_at(data, cuts).dictionary_encode()
         distinct, step = fragments.dictionary.cast(pa.large_string()), 4096
         runs = (distinct[start : start + step].to_pylist() for start in range(0, len(distinct) + 1, step))
@@ -84,24 +95,22 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, broadcast_bytes: int = 4
 
     The count is that of the ``tokenizers`` library without begin and end tokens, truncation or padding; a special
     string inside a text is one token. The file is read on the submitting machine only. Its tokenizer must end
-    pre-tokens at spaces, as word-level and byte-level ones do.
+    pre-tokens at spaces and punctuation, as word-level and byte-level ones do.
 
-    The commonest pre-tokens, up to ``broadcast_bytes``, are joined where the texts lie. So only the frequencies
-    of rare ones are shuffled, and no key of that join is hot.
+    The texts are read once, and their frequencies are saved. The commonest pre-tokens, up to ``broadcast_bytes``,
+    are joined to those where they lie. So only the frequencies of rare ones are shuffled, and none of them is hot.
     """
-    splitter = _checked_splitter(tokenizer_file)
-    seen = per_slice(docs, partial(_spread, splitter), "pre_token string, documents long", size=_SLICE_BYTES)
-    distinct = seen.groupBy("pre_token").agg(F.sum("documents").alias("documents"))
+    splitter, texts = _checked_splitter(tokenizer_file), docs.select(F.col("doc_id").cast("long"), "text")
+    slices = checkpoint(per_slice(texts, partial(_pack_slice, splitter), _SLICE, "doc_id", size=_SLICE_BYTES))
+    distinct = slices.select(F.inline("pre_tokens")).groupBy("pre_token").agg(F.sum("documents").alias("documents"))
 
     def pieces(pre_tokens: pa.Array) -> pa.Array:
         return splitter.pieces(pre_tokens)
 
     vocabulary = checkpoint(distinct.withColumn("pieces", F.arrow_udf(pieces, "long")("pre_token")))
     common, rare = _split_vocabulary(vocabulary, broadcast_bytes)
-    partly = per_text(docs, partial(_count_common, splitter, common), _PARTLY_COUNTED, _SLICE_BYTES)
-    n_bytes = F.octet_length(text_of(docs)).cast("long")
-    measured = docs.select("doc_id", n_bytes.alias("n_bytes"), partly.alias("partly"))
-    rows = checkpoint(measured.select(F.monotonically_increasing_id().alias("row"), "doc_id", "n_bytes", "partly.*"))
+    partly = slices.mapInArrow(partial(_count_common, common), _PARTLY_COUNTED)
+    rows = checkpoint(partly.withColumn("row", F.monotonically_increasing_id()))
     rare_pieces = rows.select("row", F.inline("rare")).join(rare, "pre_token")
     rest = rare_pieces.groupBy("row").agg(F.sum(F.col("frequency") * F.col("pieces")).alias("rest"))
     return rows.join(rest, "row", "left").selectExpr("doc_id", "n_bytes", "counted + coalesce(rest, 0) AS n_tokens")
@@ -118,7 +127,7 @@ def _checked_splitter(tokenizer_file: str) -> _Splitter:
         count = splitter.pieces(found.pre_tokens).to_numpy()[found.entry] @ found.frequency
         if count == len(tokenizer.encode(probe, add_special_tokens=False)):
             return splitter
-    raise ValueError(f"the tokenizer in {tokenizer_file} does not split texts at spaces")
+    raise ValueError(f"the tokenizer in {tokenizer_file} does not split texts at spaces and punctuation")
 
 
 def _split_vocabulary(vocabulary: DataFrame, limit: int) -> tuple[pa.Table, DataFrame]:
@@ -134,16 +143,28 @@ def _split_vocabulary(vocabulary: DataFrame, limit: int) -> tuple[pa.Table, Data
     return common.toArrow().combine_chunks(), rare
 
 
-def _spread(splitter: _Splitter, texts: pa.Array) -> pa.Table:
-    found = splitter.frequencies(texts)
-    return pa.table({"pre_token": found.pre_tokens, "documents": np.bincount(found.entry)})
-
-
-def _count_common(splitter: _Splitter, common: pa.Table, texts: pa.Array) -> pa.Array:
+def _pack_slice(splitter: _Splitter, texts: pa.Array, ids: pa.Array) -> pa.Table:
+    """One row: the slice's pre-tokens, and as compressed Arrow how often each document holds which of them."""
     pre_tokens, owner, entry, frequency = splitter.frequencies(texts)
-    pieces = common["pieces"].take(pc.index_in(pre_tokens, common["pre_token"])).fill_null(-1).to_numpy()[entry]
-    is_rare = pieces < 0
-    counted = np.bincount(owner, frequency * np.maximum(pieces, 0), len(texts)).astype(np.int64)
-    rare = pa.record_batch({"pre_token": pre_tokens.take(entry[is_rare]), "frequency": frequency[is_rare]})
-    lists = lists_by_owner(rare.to_struct_array(), owner[is_rare], len(texts))
-    return pa.record_batch({"counted": counted, "rare": lists}).to_struct_array()
+    lists = (lists_by_owner(values.astype(np.int32), owner, len(texts)) for values in (entry, frequency))
+    sizes = pc.binary_length(texts).cast(pa.int64())
+    documents, packed = pa.table([ids, sizes, *lists], ["doc_id", "n_bytes", "entry", "frequency"]), io.BytesIO()
+    with pa.ipc.new_stream(packed, documents.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+        stream.write(documents)
+    spread = pa.record_batch({"pre_token": pre_tokens, "documents": np.bincount(entry)}).to_struct_array()
+    whole_list = pa.ListArray.from_arrays([0, len(spread)], spread)
+    return pa.table({"pre_tokens": whole_list, "frequencies": [packed.getvalue()]})
+
+
+def _count_common(common: pa.Table, slices: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each document, the tokens that its common pre-tokens give, and the frequencies of its rare ones."""
+    for spread, packed in (row for batch in slices for row in zip(*batch.columns)):
+        documents = pa.ipc.open_stream(packed.as_buffer()).read_next_batch()
+        pre_tokens, owner = spread.values.field("pre_token"), owners(documents["entry"].offsets.to_numpy())
+        entry, frequency = (documents[name].values.to_numpy() for name in ("entry", "frequency"))
+        pieces = common["pieces"].take(pc.index_in(pre_tokens, common["pre_token"])).fill_null(-1).to_numpy()[entry]
+        is_rare = pieces < 0
+        counted = np.bincount(owner, frequency * np.maximum(pieces, 0), len(documents)).astype(np.int64)
+        rare = pa.record_batch({"pre_token": pre_tokens.take(entry[is_rare]), "frequency": frequency[is_rare]})
+        lists = lists_by_owner(rare.to_struct_array(), owner[is_rare], len(documents))
+        yield pa.record_batch([*documents.columns[:2], counted, lists], ["doc_id", "n_bytes", "counted", "rare"])
