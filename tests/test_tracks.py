@@ -67,9 +67,21 @@ def test_simplified_tracks_keep_their_shape_with_few_points(archive):
     assert len(kept) == pytest.approx(sum(map(douglas_peucker_size, legs(archive.positions))), rel=0.02)
 
 
-def test_a_leg_that_is_simplified_in_pieces_keeps_its_shape(spark):
-    positions = frame(spark, circling(1000))
-    assert_shape_kept(positions, values(simplification.simplify_tracks(positions, piece_rows=333), "id"))
+def test_splitting_long_legs_by_aggregates_changes_nothing(spark):
+    straight = [position(n, icao24="b2", longitude=n / 100) for n in range(1000)]
+    positions = frame(spark, circling(1001) + straight + circling(50, icao24="c3"))
+    kept = values(simplification.simplify_tracks(positions, piece_rows=333), "id")
+    assert_shape_kept(positions, kept)
+    assert len(kept) == sum(map(douglas_peucker_size, legs(positions)))
+
+
+def test_a_leg_that_always_splits_near_its_end_is_still_thinned(spark, monkeypatch):
+    monkeypatch.setattr(simplification, "_HALVING_FROM", 1)
+    places = (0.9995**step * complex(math.cos(step / 30), math.sin(step / 30)) for step in range(3000))
+    positions = frame(spark, [position(n, longitude=z.real, latitude=z.imag) for n, z in enumerate(places)])
+    kept = values(simplification.simplify_tracks(positions, piece_rows=800), "id")
+    assert_shape_kept(positions, kept)
+    assert len(kept) <= 1.3 * douglas_peucker_size(*legs(positions))
 
 
 def assert_lines_match(spark, folder):

@@ -13,6 +13,8 @@ EARTH_RADIUS_M = 6_371_000.0
 METRES_PER_DEGREE = EARTH_RADIUS_M * math.pi / 180
 WORLD = BoundingBox(-180.0, -90.0, 180.0, 90.0)
 
+Point = tuple[Column, Column]
+
 
 def in_box(box: BoundingBox) -> Column:
     """Whether ``longitude`` and ``latitude`` lie in the box. NaN lies outside."""
@@ -33,6 +35,13 @@ def metres_from(prefix: str) -> Column:
               * pow(sin(radians(longitude - {prefix}longitude) / 2), 2))), pi() / 2)""")
 
 
+def segment_distance(point: Point, start: Point, end: Point) -> Column:
+    """The planar distance from a point to the straight segment between two others."""
+    x, y, dx, dy = point[0] - start[0], point[1] - start[1], end[0] - start[0], end[1] - start[1]
+    along = F.least(F.greatest(F.try_divide(x * dx + y * dy, dx * dx + dy * dy), F.lit(0.0)), F.lit(1.0))
+    return F.hypot(x - along * dx, y - along * dy)
+
+
 def heading_difference(first: Column, second: Column) -> Column:
     """The smaller angle between two headings from 0 to 360, from 0 to 180 degrees."""
     difference = F.abs(second - first)

@@ -2,31 +2,63 @@
 
 from __future__ import annotations
 
-from functools import partial
+from functools import partial, reduce
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackwatch.functions.geo import has_valid_coordinates
+from trackwatch.functions.geo import has_valid_coordinates, segment_distance
 from trackwatch.operators.groups import map_groups
+from trackwatch.operators.keys import with_group_figures
 from trackwatch.operators.sequences import Runs
+from trackwatch.schemas import PLACE
+from trackwatch.session import checkpoint
 from trackwatch.settings import DEFAULTS, Settings
 
+# A piece of a leg is named by the index of its first position, which is also the last of the piece before.
+_PIECE = ["icao24", "run_started_at", "piece"]
+# A spiral is always split near one end. From this turn on pieces are halved as well, which bounds the turns.
+_HALVING_FROM = 8
+
 
 def simplify_tracks(
     positions: DataFrame, settings: Settings = DEFAULTS, tolerance: float = 0.005, piece_rows: int = 100_000
 ) -> DataFrame:
     """The positions that keep each leg within ``tolerance`` planar degrees of all its others.
 
-    A leg of more than ``piece_rows`` positions is thinned piece by piece, which bounds the work of a
-    task at the price of two more positions per cut.
+    A task thins at most ``piece_rows`` positions at once. The first splits of a longer leg are found by aggregates.
     """
     legs = Runs(max_gap=settings.active_window).label(positions.where(has_valid_coordinates()))
-    pieces = legs.withColumn("piece", F.expr(f"run_index div {piece_rows}")).drop("run_index")
+    rows, short = checkpoint(legs.withColumn("piece", F.lit(0).cast("long"))), []
+    point = F.struct("run_index", *PLACE)
+    for turn in count():
+        sizes = rows.groupBy(*_PIECE).count()
+        long = checkpoint(sizes.where(F.col("count") > max(piece_rows, 2)))
+        if long.isEmpty():
+            break
+        short.append(rows.join(long, _PIECE, "left_anti"))
+        rows = rows.join(long, _PIECE, "left_semi")
+        ends = rows.groupBy(*_PIECE).agg(F.min(point).alias("start"), F.max(point).alias("end"))
+        rows = checkpoint(_split(with_group_figures(rows, ends, _PIECE), tolerance, turn).select(*rows.columns))
     thin = partial(_thin, tolerance, positions.columns)
-    return map_groups(pieces, ["icao24", "run_started_at", "piece"], ["last_contact"], thin, positions.schema)
+    return map_groups(reduce(DataFrame.unionByName, short, rows), _PIECE, ["last_contact"], thin, positions.schema)
+
+
+def _split(rows: DataFrame, tolerance: float, turn: int) -> DataFrame:
+    """Cut each piece at its farthest point from ``start`` to ``end``. Of a straight one only those two remain."""
+    places = ([F.col(prefix + name) for name in PLACE] for prefix in ("", "start.", "end."))
+    farthest = F.min(F.struct((-segment_distance(*places)).alias("nearness"), "run_index")).alias("farthest")
+    judged = with_group_figures(rows, rows.groupBy(*_PIECE).agg(farthest), _PIECE)
+    middle = "(start.run_index + end.run_index) div 2" if turn >= _HALVING_FROM else "piece"
+    cuts = f"array_distinct(sort_array(array(piece, farthest.run_index, {middle})))"
+    pieces = f"""explode(CASE
+        WHEN -farthest.nearness > {tolerance}d
+        THEN filter(cuts, (cut, n) -> run_index >= cut AND (run_index > get(cuts, n + 1)) IS NOT TRUE)
+        WHEN run_index IN (start.run_index, end.run_index) THEN array(piece) END)"""
+    return judged.withColumn("cuts", F.expr(cuts)).withColumn("piece", F.expr(pieces))
 
 
 def _thin(tolerance: float, columns: list[str], rows: pa.Table, bounds: np.ndarray) -> pa.Table:
@@ -44,6 +76,7 @@ def _thin(tolerance: float, columns: list[str], rows: pa.Table, bounds: np.ndarr
         farthest = np.flatnonzero((distance == worst) & (worst > tolerance))
         kept[undecided[farthest[np.diff(segment[farthest], prepend=-1) != 0]]] = True
         undecided = undecided[(worst > tolerance) & ~kept[undecided]]
+    kept[bounds[:-1]] = rows["piece"].to_numpy()[bounds[:-1]] == 0
     return rows.select(columns).filter(kept)
 
 
