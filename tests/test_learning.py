@@ -146,12 +146,28 @@ def test_the_flight_that_leaves_the_usual_routes_scores_highest(spark, tmp_path)
     assert scored[-1]["stray_score"] > 5 * scored[-2]["stray_score"]
 
 
+def test_a_hundred_routes_are_found_and_a_short_detour_ranks_first(spark, tmp_path):
+    random = Random(9)
+
+    def flight(name, lane, detour=()):
+        latitude = 30 + lane / 10 + random.uniform(-0.01, 0.01)
+        places = [(-77 + minute / 20, latitude + (minute in detour)) for minute in range(100)]
+        return [position(60 * n, icao24=name, longitude=x, latitude=y) for n, (x, y) in enumerate(places)]
+
+    usual = [row for lane in range(100) for n in range(4) for row in flight(f"{lane}-{n}", lane)]
+    positions = frame(spark, usual + flight("stray", 50, [9]))
+    scored = records(routes.route_patterns(positions, str(tmp_path)), "stray_score")
+    lanes = {(row["route"], row["icao24"][:-2]) for row in scored[:-1]}
+    assert len(lanes) == len({route for route, _ in lanes}) == 100
+    assert (scored[-1]["icao24"], scored[-1]["deviation_km"]) == ("stray", pytest.approx(111, abs=3))
+
+
 def test_a_lone_flight_is_its_own_route(spark, tmp_path):
     scored = routes.route_patterns(frame(spark, [position(0)]), str(tmp_path))
     assert values(scored, "route", "route_flights", "stray_score") == [(1, 1, 0.0)]
 
 
-def test_redrawn_sectors_carry_the_load_they_claim_and_share_it_more_evenly(archive):
+def test_redrawn_sectors_keep_their_place_and_share_the_load_more_evenly(archive):
     proposals = run(learning.learn_sector_boundaries, archive).cache()
     assert values(proposals, "code") == values(archive.sectors, "code")
     redrawn = proposals.where("redrawn")
@@ -161,3 +177,5 @@ def test_redrawn_sectors_carry_the_load_they_claim_and_share_it_more_evenly(arch
     assert values(loads, "sector_code", "count") == claimed
     before, after = arrays(redrawn, "positions_before", "positions_after")
     assert not len(after) or after.std() / after.mean() < before.std() / before.mean() / 2
+    old, new = (each.memberships(archive.positions) for each in (SectorIndex(archive.sectors), index))
+    assert {*values(old.join(new, ["id", "sector_code"]), "sector_code")} == {*values(redrawn, "code")}

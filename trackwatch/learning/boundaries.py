@@ -1,19 +1,26 @@
-"""Redrawing sectors so that they follow the traffic and share it evenly."""
+"""Redrawing sectors so that they follow the traffic and share it evenly, each in its own place."""
 
 from __future__ import annotations
 
-import math
-from itertools import accumulate
+from collections.abc import Iterator
+from itertools import product
 
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackwatch.functions.geo import has_valid_coordinates
-from trackwatch.functions.numbers import interval_number
-from trackwatch.operators.keys import with_rank
 from trackwatch.operators.spatial import SectorIndex, sector_extents
+from trackwatch.schemas import PLACE
 from trackwatch.session import checkpoint
 
+# The map on which borders are chosen has at most this many columns and rows, each with an equal share of traffic.
+_MAP_SIDE = 256
+_CELL = ["column", "row"]
+# Of how many of its own cells a sector tries to hold one that no other holds.
+_HOME_CHOICES = 16
 # Borders are moved this many degrees off the positions that define them, since edges belong to nobody.
 _OFF_EDGE = 1e-7
 # Room in degrees that a new sector keeps around its traffic, where its neighbours allow.
@@ -39,72 +46,100 @@ _OCTAGON = """
 def redraw_sectors(positions: DataFrame, sectors: DataFrame) -> DataFrame:
     """Propose new ``rings`` for each sector that has traffic, with its load before and after.
 
-    The traffic is cut at its quantiles into strips from west to east, and each strip into tiles from
-    south to north, as in sort-tile-recursive packing. The sectors take the tiles in the order of their
-    own centres, so that each keeps its rough place among the others, and each tile is trimmed to the
-    octagon around its traffic. Sectors without traffic keep their shape. ``moved_degrees`` says how
-    far the middle of a sector would move.
+    Each sector holds a home cell in the midst of its own traffic. The map is cut in two again and again, where that
+    best matches the load on each side to its number of homes, until every tile has one. Each tile is then trimmed
+    to the octagon around its traffic. A sector without traffic, or without any that it can have to itself, keeps
+    its shape. ``moved_degrees`` says how far the middle of a sector would move.
     """
-    points = positions.where(has_valid_coordinates()).select("longitude", "latitude")
-    claims = SectorIndex(sectors).memberships(points).withColumnRenamed("sector_code", "code")
-    loads = checkpoint(claims.groupBy("code").agg(F.expr("count_if(code = winner_code) AS positions_before")))
-    busy = with_rank(sector_extents(sectors).join(loads, "code"), ["label_longitude", "code"], "rank")
-
-    count = max(busy.count(), 1)
-    strips = math.isqrt(count)
-    sizes = [count // strips + (strip < count % strips) for strip in range(strips)]
-    ends = list(accumulate(sizes))
-    south_to_north = Window.partitionBy("strip").orderBy("label_latitude", "code")
-    seats = (
-        busy.withColumn("strip", F.size(F.filter(F.lit(ends), lambda end: end < F.col("rank"))))
-        .withColumn("tile", F.row_number().over(south_to_north) - 1)
-        .select("code", "label_longitude", "label_latitude", "positions_before", "strip", "tile")
-    )
-    proposals = seats.join(_tiles(points, sizes), ["strip", "tile"], "left")
-    return sectors.join(proposals, "code", "left").selectExpr(
+    points = positions.where(has_valid_coordinates()).select(*PLACE)
+    shares = [number / _MAP_SIDE for number in range(1, _MAP_SIDE)]
+    quantiles = points.agg(*(F.percentile_approx(axis, shares, 10 * _MAP_SIDE) for axis in PLACE)).first()
+    lines = [[-np.inf, *sorted({cut + _OFF_EDGE for cut in cuts or [0.0]}), np.inf] for cuts in quantiles]
+    placed = Bucketizer(splitsArray=lines, inputCols=PLACE, outputCols=_CELL).transform(points)
+    placed = placed.withColumns({name: F.col(name).cast("long") for name in _CELL})
+
+    claims = SectorIndex(sectors).memberships(placed).groupBy(F.col("sector_code").alias("code"), *_CELL)
+    claims = checkpoint(claims.agg(F.count("*").alias("own"), F.expr("count_if(sector_code = winner_code) AS won")))
+    density = np.zeros([len(axis) - 1 for axis in lines])
+    for column, row, count in placed.groupBy(*_CELL).count().collect():
+        density[column, row] = count
+    homes = _homes(claims)
+    tiles = _tiles(density, np.array(list(homes))) if homes else ()
+    shapes = _outlines(placed, {homes[home]: ranges for home, ranges in tiles}, lines)
+
+    loads = claims.groupBy("code").agg(F.sum("won").alias("positions_before"))
+    middles = sector_extents(sectors).select("code", "label_longitude", "label_latitude")
+    return sectors.join(middles, "code").join(loads, "code", "left").join(shapes, "code", "left").selectExpr(
         "code",
         "name",
-        "strip IS NOT NULL AS redrawn",
+        "new_rings IS NOT NULL AS redrawn",
         "coalesce(positions_before, 0) AS positions_before",
         "coalesce(positions_after, 0) AS positions_after",
         "hypot((west + east) / 2 - label_longitude, (south + north) / 2 - label_latitude) AS moved_degrees",
-        # A sector whose traffic has all gone to others gives up its area, which would overlap theirs.
-        "coalesce(new_rings, if(strip IS NULL, rings, array())) AS rings",
+        "coalesce(new_rings, rings) AS rings",
     )
 
 
-def _borders(axis: str, shares: list[float]) -> str:
-    """An aggregate that gives the quantiles of ``axis`` at ``shares``, with open ends on both sides."""
-    quantiles = f"percentile_approx({axis}, array({', '.join(f'{share}d' for share in [0.0, *shares])}), 1000)"
-    inner = f"transform(slice({quantiles}, 2, {len(shares)}), cut -> cut + {_OFF_EDGE}d)"
-    return f"concat(array(double('-inf')), {inner}, array(double('inf')))"
+def _homes(claims: DataFrame) -> dict[tuple[int, int], str]:
+    """Which sector is at home in which cell. Sectors with little choice go first, and prefer traffic they win."""
+    sector = Window.partitionBy("code")
+    middle = (F.sum(F.col(name) * F.col("own")).over(sector) / F.sum("own").over(sector) for name in _CELL)
+    placed = claims.withColumn("off_middle", F.hypot(*(F.col(name) - mean for name, mean in zip(_CELL, middle))))
+    ranked = placed.withColumn("choice", F.row_number().over(sector.orderBy(F.col("won") == 0, "off_middle", *_CELL)))
+    choices = F.sort_array(F.collect_list(F.struct("choice", *_CELL))).alias("choices")
+    offers, homes = ranked.where(F.col("choice") <= _HOME_CHOICES).groupBy("code").agg(choices).collect(), {}
+    for code, cells in sorted(offers, key=lambda offer: (len(offer.choices), offer.code)):
+        if free := [(column, row) for _, column, row in cells if (column, row) not in homes]:
+            homes[free[0]] = code
+    return homes
 
 
-def _tiles(points: DataFrame, sizes: list[int]) -> DataFrame:
-    """Load, box and outline of each tile, for strips with the given numbers of tiles."""
-    shares = [end / sum(sizes) for end in accumulate(sizes[:-1])]
-    meridians = points.agg(F.expr(_borders("longitude", shares))).first()[0] or [-math.inf, math.inf]
-    strip = interval_number(F.col("longitude"), meridians[1:-1])
-    in_strips = points.withColumn("meridians", F.lit(meridians)).withColumn("strip", strip)
-    choices = " ".join(
-        f"WHEN {size} THEN {_borders('latitude', [n / size for n in range(1, size)])}" for size in set(sizes)
-    )
-    parallels = (
-        in_strips.withColumn("tiles", F.get(F.lit(sizes), "strip"))
-        .groupBy("strip", "tiles")
-        .agg(F.expr(f"CASE tiles {choices} END").alias("parallels"))
-    )
-    # There is one row to broadcast per strip, and the strips have been counted.
+def _tiles(density: np.ndarray, homes: np.ndarray) -> Iterator[tuple[tuple[int, int], np.ndarray]]:
+    """Each home with its tile, as the first cell and the cell beyond the last."""
+    pending = [(homes, np.array([(0, 0), density.shape]))]
+    while pending:
+        homes, corners = pending.pop()
+        if len(homes) == 1:
+            yield tuple(homes[0].tolist()), corners
+            continue
+        part = density[corners[0, 0] : corners[1, 0], corners[0, 1] : corners[1, 1]]
+        _, axis, cut = min(_best_cut(part, homes - corners[0], axis) for axis in (0, 1))
+        low, high = corners.copy(), corners.copy()
+        low[1, axis] = high[0, axis] = corners[0, axis] + cut
+        pending += [(homes[homes[:, axis] < low[1, axis]], low), (homes[homes[:, axis] >= low[1, axis]], high)]
+
+
+def _best_cut(density: np.ndarray, homes: np.ndarray, axis: int) -> tuple[float, int, int]:
+    """The cost, axis and place of the best cut with homes on both sides.
+
+    The cost is the share of the load that is on the wrong side, over the smaller share of homes.
+    That favours cuts through the middle, which keep tiles compact.
+    """
+    loads = np.cumsum(density.sum(axis=1 - axis)) / density.sum()
+    sectors = np.cumsum(np.bincount(homes[:, axis], minlength=len(loads))) / len(homes)
+    with np.errstate(divide="ignore"):
+        costs = (np.abs(loads - sectors) + 0.01) / np.minimum(sectors, 1 - sectors)
+    return costs.min(), axis, int(costs.argmin()) + 1
+
+
+def _outlines(placed: DataFrame, tiles: dict[str, np.ndarray], lines: list[list[float]]) -> DataFrame:
+    """Load, box and outline of the traffic in each tile."""
+    cells = [
+        {"column": column, "row": row, "code": code, "limits": [lines[0][x0], lines[0][x1], lines[1][y0], lines[1][y1]]}
+        for code, ((x0, y0), (x1, y1)) in tiles.items()
+        for column, row in product(range(x0, x1), range(y0, y1))
+    ]
+    schema = pa.schema({"column": pa.int64(), "row": pa.int64(), "code": pa.string(), "limits": pa.list_(pa.float64())})
+    # There is one row to broadcast for each cell of the map, whose size is fixed.
     extents = (
-        in_strips.join(F.broadcast(parallels), "strip")
-        .withColumn("tile", interval_number(F.col("latitude"), [F.get("parallels", n) for n in range(1, max(sizes))]))
-        .groupBy("strip", "tile")
+        placed.join(F.broadcast(placed.sparkSession.createDataFrame(pa.Table.from_pylist(cells, schema))), _CELL)
+        .groupBy("code")
         .agg(
             F.count("*").alias("positions_after"),
-            F.expr(f"greatest(min(longitude) - {_MARGIN}, min(meridians[strip])) AS west"),
-            F.expr(f"least(max(longitude) + {_MARGIN}, min(meridians[strip + 1])) AS east"),
-            F.expr(f"greatest(min(latitude) - {_MARGIN}, min(parallels[tile])) AS south"),
-            F.expr(f"least(max(latitude) + {_MARGIN}, min(parallels[tile + 1])) AS north"),
+            F.expr(f"greatest(min(longitude) - {_MARGIN}, min(limits[0])) AS west"),
+            F.expr(f"least(max(longitude) + {_MARGIN}, min(limits[1])) AS east"),
+            F.expr(f"greatest(min(latitude) - {_MARGIN}, min(limits[2])) AS south"),
+            F.expr(f"least(max(latitude) + {_MARGIN}, min(limits[3])) AS north"),
             *(F.expr(f"min({a} * longitude + {b} * latitude) AS {name}") for name, (_, _, a, b) in _CORNERS.items()),
         )
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from trackwatch.functions.geo import has_valid_coordinates
 from trackwatch.learning.models import SEED
+from trackwatch.session import checkpoint
 
 # The map that suggests the first centres has this many cells a side for each centre along that side.
 _CELLS_PER_CENTRE = 12
@@ -26,7 +27,7 @@ def traffic_centres(
     than three passes. Missing centres are put on the points that are farthest from any other.
     """
     slow = positions.where(has_valid_coordinates() & F.col("velocity").between(0, max_speed))
-    points = slow.selectExpr("longitude AS x", "latitude AS y")
+    points = checkpoint(slow.selectExpr("longitude AS x", "latitude AS y"))
     centres = _first_centres(points, count)
     while True:
         clusters = _clusters(points, sorted(centres))

@@ -1,41 +1,41 @@
-"""Discovering the usual routes, and the flights that stray from them."""
+"""Discovering the usual routes, and the flights that stray from them.
+
+A flight's *shape* is the mean place of its first, middle and last third, so every minute counts in it. Flights of
+close shapes make a route, however many routes that gives. Each minute of a flight is then held against the line of
+its nearest route.
+"""
 
 from __future__ import annotations
 
-import json
 import math
+from collections.abc import Callable
+from functools import reduce
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trackwatch.functions.geo import METRES_PER_DEGREE, has_valid_coordinates
+from trackwatch.functions.geo import METRES_PER_DEGREE, has_valid_coordinates, segment_distance
 from trackwatch.functions.times import MINUTE, gap_seconds, period_number
-from trackwatch.learning.models import SEED, median, saved_model
+from trackwatch.learning.models import median
+from trackwatch.operators.keys import first_per_key, with_group_figures, with_rank
 from trackwatch.operators.sequences import so_far
 from trackwatch.session import checkpoint
+from trackwatch.sources.files import literal_path
 
-_WAYPOINTS = 6
 _KM_PER_DEGREE = METRES_PER_DEGREE / 1000
+_PARTS = 3
+_SHAPE = [f"{axis}{part}" for axis in "xy" for part in range(_PARTS)]
+_FLIGHT = ["icao24", "flight"]
 # Fewer flights than this along a path do not make it a route.
 _LEAST_FLIGHTS = 3
-
-# The waypoints, evenly spaced over the flight's minutes and linear between two of those.
-_SHAPE = f"""
-    transform(sequence(0, {_WAYPOINTS - 1}), n -> aggregate(
-        marks, struct(0d AS x, 0d AS y),
-        (sum, m) -> struct(
-            sum.x + m.x * greatest(1 - abs(m.place - n * m.last / {_WAYPOINTS - 1}), 0) AS x,
-            sum.y + m.y * greatest(1 - abs(m.place - n * m.last / {_WAYPOINTS - 1}), 0) AS y)))
-"""
+# A flight may be this many minutes ahead of or behind its route's usual progress without straying.
+_SLACK_MINUTES = 30
 
 
-def flight_shapes(positions: DataFrame, silence: float = 300) -> DataFrame:
-    """Each flight, which ends with a ``silence``, as a ``shape`` of a fixed number of waypoints.
+def flight_minutes(positions: DataFrame, silence: float = 300) -> DataFrame:
+    """One mean place for each minute of each ``flight``, which ends with a ``silence``, and its ``progress`` to 1.
 
-    Tracks are first reduced to one mean point a minute, so an aircraft's window holds at most 1,440
-    rows a day however often it is heard.
+    An aircraft's window holds at most 1,440 rows a day, however often it is heard.
     """
     minutes = (
         positions.where(has_valid_coordinates())
@@ -48,71 +48,114 @@ def flight_shapes(positions: DataFrame, silence: float = 300) -> DataFrame:
             F.count("*").alias("positions"),
         )
     )
-    track, flight = Window.partitionBy("icao24").orderBy("minute"), Window.partitionBy("icao24", "flight")
-    spacing = f"greatest(last / {_WAYPOINTS - 1}, 1)"
-    beside_waypoint = F.expr(f"abs(place - round(place / {spacing}) * {spacing}) < 1")
+    track = Window.partitionBy("icao24").orderBy("minute")
     return (
         minutes.withColumn("takes_off", gap_seconds(F.lag("last_contact").over(track), "first_contact") > silence)
         .withColumn("flight", F.count_if("takes_off").over(so_far(track)))
-        .withColumn("place", F.row_number().over(flight.orderBy("minute")) - 1)
-        .withColumn("last", F.max("place").over(flight))
-        .groupBy("icao24", "flight")
-        .agg(
-            F.min("first_contact").alias("started_at"),
-            F.max("last_contact").alias("ended_at"),
-            F.sum("positions").alias("positions"),
-            F.collect_list(F.when(beside_waypoint, F.struct("place", "last", "x", "y"))).alias("marks"),
-        )
-        .select("icao24", "started_at", "ended_at", "positions", F.expr(_SHAPE).alias("shape"))
+        .withColumn("progress", F.percent_rank().over(Window.partitionBy(*_FLIGHT).orderBy("minute")))
     )
 
 
-def route_patterns(positions: DataFrame, folder: str, max_routes: int = 64) -> DataFrame:
+def route_patterns(positions: DataFrame, folder: str, route_km: float = 5) -> DataFrame:
     """Give each flight its nearest usual ``route`` and say how far it strays from it.
 
-    Routes are the k-means centres of the flights' shapes, numbered from the busiest, and are saved with
-    their waypoints in a new ``folder``. ``deviation_km`` is the root mean square distance between the
-    waypoints, and ``stray_score`` is that in multiples of the route's median, or of 1 km if more.
+    Shapes within ``route_km`` of each other belong to one route. Routes are numbered from the busiest, and their
+    lines are saved in a new ``folder``. ``deviation_km`` is the greatest distance of any minute from the line, and
+    ``stray_score`` is that in multiples of the median among the route's own flights, or of 1 km if that is more.
     """
-    flights = checkpoint(flight_shapes(positions))
-    count, latitude = flights.agg(F.count("*"), F.avg(F.expr("shape[0].y"))).first()
-    east_km = _KM_PER_DEGREE * max(math.cos(math.radians(latitude or 0)), 0.01)
-    in_km = F.expr(f"flatten(transform(shape, p -> array(p.x * {east_km}d, p.y * {_KM_PER_DEGREE}d)))")
-    paths = flights.withColumn("path", in_km)
-    routes = _usual_paths(paths, max(2, min(max_routes, math.isqrt(count))), folder)
-
-    known = F.from_json(F.lit(json.dumps(routes)), "array<array<double>>")
-    square = " + ".join(f"pow(path[{n}] - usual[{n}], 2)" for n in range(2 * _WAYPOINTS))
-    # Each flight meets at most ``max_routes`` paths, and is reduced to the nearest before the shuffle.
-    matched = checkpoint(
-        paths.select("*", F.posexplode(known).alias("number", "usual"))
-        .withColumn("deviation_km", F.expr(f"sqrt(({square}) / {_WAYPOINTS})"))
-        .groupBy("icao24", "started_at", "ended_at", "positions")
-        .agg(F.expr("min_by(number + 1, deviation_km) AS route"), F.min("deviation_km").alias("deviation_km"))
-    )
-    waypoints = f"""transform(sequence(0, {_WAYPOINTS - 1}), n ->
-        struct(path[2 * n] / {east_km}d AS longitude, path[2 * n + 1] / {_KM_PER_DEGREE}d AS latitude))"""
-    catalogue = (
-        matched.groupBy("route")
-        .agg(F.count("*").alias("route_flights"), median(F.col("deviation_km")).alias("usual_km"))
-        .withColumn("path", F.element_at(known, F.col("route")))
-        .select("route", "route_flights", "usual_km", F.expr(waypoints).alias("waypoints"))
+    minutes = checkpoint(flight_minutes(positions))
+    east_km = _KM_PER_DEGREE * max(math.cos(math.radians(round(minutes.agg(F.avg("y")).first()[0] or 0))), 0.01)
+    minutes = minutes.withColumns({"x": F.col("x") * east_km, "y": F.col("y") * _KM_PER_DEGREE})
+    cell = F.array(*(F.floor(F.col(name) / route_km) for name in _SHAPE))
+    flights = checkpoint(_shapes(minutes).withColumn("cell", cell))
+    cells = checkpoint(flights.groupBy("cell").agg(F.count("*").alias("flights"), *_per_axis(F.avg)))
+    flights = with_group_figures(flights, _nearest_routes(cells, _routes(cells, route_km), route_km), ["cell"])
+
+    routed = minutes.join(flights.select(*_FLIGHT, "minutes", "route", "is_own"), _FLIGHT)
+    lengths = flights.where("is_own").groupBy("route").agg(median(F.col("minutes")).alias("steps"))
+    step = F.round(F.col("progress") * (F.col("steps") - 1)).cast("long")
+    routed = checkpoint(with_group_figures(routed, lengths, ["route"]).withColumn("step", step))
+    places = median(F.col("x") / east_km).alias("longitude"), median(F.col("y") / _KM_PER_DEGREE).alias("latitude")
+    lines = routed.where("is_own").groupBy("route", "step").agg(*places)
+    lines.write.parquet(f"{folder}/routes")
+    lines = positions.sparkSession.read.schema(lines.schema).parquet(literal_path(f"{folder}/routes"))
+    lines = lines.withColumns({"x": F.col("longitude") * east_km, "y": F.col("latitude") * _KM_PER_DEGREE})
+
+    scored = checkpoint(flights.join(_deviations(routed, lines), _FLIGHT))
+    usual = scored.where("is_own").groupBy("route").agg(F.count("*"), median(F.col("deviation_km")))
+    return with_group_figures(scored, usual.toDF("route", "route_flights", "usual_km"), ["route"]).selectExpr(
+        "icao24",
+        "started_at",
+        "ended_at",
+        "positions",
+        "route",
+        "deviation_km",
+        "route_flights",
+        "deviation_km / greatest(usual_km, 1) AS stray_score",
     )
-    catalogue.write.parquet(f"{folder}/routes")
-    saved = positions.sparkSession.read.schema(catalogue.schema).parquet(f"{folder}/routes")
-    # There are at most ``max_routes`` rows to broadcast.
-    return matched.join(F.broadcast(saved), "route").selectExpr(
-        *matched.columns, "route_flights", "deviation_km / greatest(usual_km, 1) AS stray_score"
+
+
+def _per_axis(figure: Callable[[str], Column]) -> list[Column]:
+    return [figure(name).alias(name) for name in _SHAPE]
+
+
+def _shapes(minutes: DataFrame) -> DataFrame:
+    """One row per flight. A third without a minute of its own lies at the mean of the whole flight."""
+    part = F.least(F.floor(F.col("progress") * _PARTS), F.lit(_PARTS - 1))
+    return minutes.groupBy(*_FLIGHT).agg(
+        F.min("first_contact").alias("started_at"),
+        F.max("last_contact").alias("ended_at"),
+        F.sum("positions").alias("positions"),
+        F.count("*").alias("minutes"),
+        *_per_axis(lambda name: F.coalesce(F.avg(F.when(part == int(name[1]), F.col(name[0]))), F.avg(name[0]))),
     )
 
 
-def _usual_paths(flights: DataFrame, clusters: int, folder: str) -> list[list[float]]:
-    """The centres of the clusters of ``path`` that are large enough to be routes, busiest first."""
-    different = flights.select("path").distinct().take(2)
-    if len(different) < 2:
-        return [row.path for row in different]
-    training = flights.select(array_to_vector(F.col("path")).alias("features"))
-    model = saved_model(KMeans(k=clusters, maxIter=10, tol=0.5, seed=SEED), training, folder)
-    sizes = dict(sorted(model.transform(training).groupBy("prediction").count().collect()))
-    centres, least = model.clusterCenters(), min(_LEAST_FLIGHTS, max(sizes.values()))
-    return [centres[number].tolist() for number in sorted(sizes, key=sizes.get, reverse=True) if sizes[number] >= least]
+def _within(cells: DataFrame, others: DataFrame, reach: float) -> DataFrame:
+    """Each cell with every ``other`` whose shape is within ``reach``, as the root mean square ``distance``.
+
+    The middles of two such shapes are no further apart, so only neighbouring squares of the map are joined.
+    """
+
+    def square(axis: str) -> Column:
+        return F.floor(sum(F.col(f"{axis}{part}") for part in range(_PARTS)) / (_PARTS * reach))
+
+    spread = others.withColumn("other", F.struct("*"))
+    for axis in "xy":
+        cells = cells.withColumn(axis, square(axis))
+        spread = spread.withColumn(axis, F.explode(F.sequence(square(axis) - 1, square(axis) + 1)))
+    distance = F.sqrt(sum((F.col(name) - F.col(f"other.{name}")) ** 2 for name in _SHAPE) / _PARTS)
+    near = cells.join(spread.select("x", "y", "other"), ["x", "y"]).withColumn("distance", distance)
+    return near.where(F.col("distance") <= reach)
+
+
+def _routes(cells: DataFrame, reach: float) -> DataFrame:
+    """The cells that are the busiest within reach, if enough flights are within reach of them."""
+    busiest = F.max_by("other.cell", F.struct("other.flights", "other.cell")).alias("busiest")
+    around = _within(cells, cells, reach).groupBy(*cells.columns).agg(busiest, F.sum("other.flights").alias("near"))
+    peaks = checkpoint(around.where("cell = busiest"))
+    least = min(_LEAST_FLIGHTS, peaks.agg(F.max("near")).first()[0] or 0)
+    usual = peaks.where(F.col("near") >= least).withColumn("quiet", -F.col("near"))
+    return with_rank(usual, ["quiet", "cell"], "route").select("route", *_SHAPE)
+
+
+def _nearest_routes(cells: DataFrame, routes: DataFrame, route_km: float) -> DataFrame:
+    """The nearest ``route`` of each cell, and whether it ``is_own``. The search widens for those that find none."""
+    reach, found = route_km, []
+    while not found or not cells.isEmpty():
+        near = _within(cells, routes, reach).select("cell", "distance", "other.route")
+        found.append(checkpoint(first_per_key(near, ["cell"], ["distance", "route"])))
+        cells, reach = checkpoint(cells.join(found[-1], "cell", "left_anti")), 8 * reach
+    return reduce(DataFrame.union, found).select("cell", "route", (F.col("distance") <= route_km).alias("is_own"))
+
+
+def _deviations(minutes: DataFrame, lines: DataFrame) -> DataFrame:
+    """The greatest distance of each flight from the stretch of its route's line that it should be on."""
+    line = Window.partitionBy("route").orderBy("step")
+    ends = (F.coalesce(F.lead(axis).over(line), axis).alias(f"next_{axis}") for axis in "xy")
+    stretch = F.collect_list("segment").over(line.rowsBetween(-_SLACK_MINUTES, _SLACK_MINUTES)).alias("stretch")
+    stretches = lines.withColumn("segment", F.struct("x", "y", *ends)).select("route", "step", stretch)
+    place = F.col("x"), F.col("y")
+    distances = F.transform("stretch", lambda s: segment_distance(place, (s.x, s.y), (s.next_x, s.next_y)))
+    placed = with_group_figures(minutes, stretches, ["route", "step"])
+    return placed.groupBy(*_FLIGHT).agg(F.round(F.max(F.array_min(distances)), 6).alias("deviation_km"))

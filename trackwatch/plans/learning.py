@@ -99,9 +99,10 @@ def learn_route_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def learn_sector_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Propose a new outline for each sector with traffic, so that all carry about the same load.
+    """Propose a new outline for each sector with traffic, so that they share the load more evenly.
 
-    The outlines hug the traffic and do not overlap. Nothing is registered.
+    Each sector keeps the middle of its own traffic. The outlines hug the traffic and do not overlap. Nothing is
+    registered.
     """
     archive = Archive(spark, data_dir)
     return boundaries.redraw_sectors(archive.positions, archive.sectors)
