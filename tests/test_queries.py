@@ -9,7 +9,8 @@ from importlib import import_module
 import pyarrow as pa
 import pytest
 
-from tests.support import assert_same_rows, run, sql_rows
+from tests.support import assert_same_rows, run, session_with, sql_rows
+from trackwatch.operators.sequences import ROWS_SETTING
 from trackwatch.plans.catalogue import QUERIES
 from trackwatch.sources.archive import Archive
 
@@ -50,3 +51,14 @@ def test_the_number_of_batches_changes_no_stream(awkward):
 
     with ThreadPoolExecutor(QUERIES_AT_ONCE) as pool:
         list(pool.map(check, [name for name in QUERIES if name.startswith("stream_")]))
+
+
+def test_narrower_slices_for_crowded_aircraft_change_no_result(sample):
+    narrowing = session_with(sample.spark, {ROWS_SETTING: "25"})
+
+    def check(name):
+        assert_same_rows(QUERIES[name](narrowing, sample.path), sql_rows(STATEMENTS[name], sample.path))
+
+    names = "pair_observations despike_tracks flight_legs resample_tracks sector_flows frozen_positions"
+    with ThreadPoolExecutor(QUERIES_AT_ONCE) as pool:
+        list(pool.map(check, names.split()))

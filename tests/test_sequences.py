@@ -15,7 +15,7 @@ from tests.support import at, frame, position, records, session_with, values
 from trackwatch.operators import components, sequences
 from trackwatch.operators.groups import map_groups
 from trackwatch.operators.keys import with_rank
-from trackwatch.operators.sequences import SLICE_SETTING, Measure, Runs
+from trackwatch.operators.sequences import ROWS_SETTING, SLICE, SLICE_SETTING, Measure, Runs
 from trackwatch.schemas import LONG, record
 
 _random = Random(2)
@@ -35,9 +35,21 @@ def neighbours():
     return [pair for track in TRACKS for pair in zip([None, *track], track)]
 
 
-@pytest.fixture(scope="module", params=[3, 40, 100_000], ids="slices of {} s".format)
+@pytest.fixture(
+    scope="module",
+    params=[(SLICE_SETTING, "3"), (SLICE_SETTING, "40"), (SLICE_SETTING, "100000"), (ROWS_SETTING, "20")],
+    ids="=".join,
+)
 def positions(request, spark):
-    return frame(session_with(spark, {SLICE_SETTING: str(request.param)}), ROWS)
+    return frame(session_with(spark, dict([request.param])), ROWS)
+
+
+@pytest.mark.parametrize("rows", [20_000, 200_000])
+def test_the_slices_of_a_crowded_aircraft_do_not_grow_with_it(spark, rows):
+    every_row = session_with(spark, {ROWS_SETTING: "500"}).range(rows)
+    relay = every_row.selectExpr("'relay' AS icao24", f"timestamp_micros(id * {600_000_000 // rows}) AS last_contact")
+    sizes = values(sequences.slices_with_predecessor(relay, 25).groupBy(SLICE).count(), "count")
+    assert max(sizes) <= 501 and sum(sizes) == rows + len(sizes) - 1
 
 
 def test_steps_reach_across_slices(positions):

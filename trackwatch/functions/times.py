@@ -37,7 +37,7 @@ def instant(moment: datetime) -> Column:
     return F.timestamp_micros(F.lit(to_micros(moment)))
 
 
-def floor_div(number: Column, divisor: int) -> Column:
+def floor_div(number: Column, divisor: Column | int) -> Column:
     """Integer division towards minus infinity, exact where a double would drop digits."""
     width = F.lit(divisor)
     return F.call_function("div", number - F.pmod(number, width), width)

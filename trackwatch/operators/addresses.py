@@ -88,22 +88,28 @@ class _Motion:
 def _tracklets(columns: list[str], rows: pa.Table, bounds: np.ndarray) -> pa.Table:
     """Name each row's tracklet by its first time, and the row before the slice that it ``follows``.
 
-    Consecutive rows that fit together form a fragment. Only fragments are handled one by one: each
-    extends the tracklet whose course it misses least, or else starts a new one.
+    Consecutive rows that fit together form a fragment. Each fragment extends the tracklet whose course it misses
+    least, or else starts a new one. A turn places the next fragment of every group at once.
     """
     motion, own, number = _Motion(rows), rows[OWN].to_numpy(), np.arange(len(rows))
     breaks = np.isinf(motion.cost(number - 1, number)) | motion.renamed(number - 1, number)
     breaks[bounds[:-1]] = True
-    starts, group_starts = np.flatnonzero(breaks), set(bounds)
-    label, ends = np.empty_like(number), number[:0]
-    for start, stop in zip(starts, [*starts[1:], len(rows)]):
-        recent = motion.time[ends] >= motion.time[start] - _PATIENCE * 1_000_000
-        ends = number[:0] if start in group_starts else ends[recent]
-        label[start:stop] = start
-        if len(ends) and np.isfinite((costs := motion.cost(ends, start)).min()):
-            label[start:stop] = label[ends[costs.argmin()]]
-            ends = np.delete(ends, costs.argmin())
-        ends = np.append(ends, stop - 1)
+    starts = np.flatnonzero(breaks)
+    lasts, firsts = np.append(starts[1:], len(rows)) - 1, np.searchsorted(starts, bounds)
+    group, tracklet = np.searchsorted(bounds, starts, "right") - 1, starts.copy()
+    ends = firsts[:-1]
+    for turn in range(1, np.diff(firsts).max()):
+        ends = ends[firsts[group[ends]] + turn < firsts[group[ends] + 1]]
+        placed = firsts[group[ends]] + turn
+        costs = motion.cost(lasts[ends], starts[placed])
+        order = np.lexsort((costs, placed))
+        best = order[np.diff(placed[order], prepend=-1) > 0]
+        extended = best[np.isfinite(costs[best])]
+        tracklet[placed[extended]] = tracklet[ends[extended]]
+        still_open = motion.time[lasts[ends]] >= motion.time[starts[placed]] - _PATIENCE * 1_000_000
+        still_open[extended] = False
+        ends = np.concatenate([ends[still_open], placed[best]])
+    label = tracklet[np.cumsum(breaks) - 1]
 
     first_own, last_seen = np.full(len(rows), len(rows) - 1), np.full(len(rows), -1)
     np.minimum.at(first_own, label[own], number[own])

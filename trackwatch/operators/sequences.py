@@ -8,8 +8,8 @@ reaches it in one of two ways:
 * Where a stretch of any length matters, each slice is reduced to a summary of its two ends, and only
   those summaries meet.
 
-Observations are unique per microsecond, so the width of a slice is a hard bound on its rows. The
-session setting ``spark.trackwatch.sliceSeconds`` changes the width, and never a result.
+A key with more than ``spark.trackwatch.sliceRows`` rows in one slice of ``spark.trackwatch.sliceSeconds`` gets
+narrower slices, in proportion to its rows. Neither session setting ever changes a result.
 """
 
 from __future__ import annotations
@@ -22,10 +22,18 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from trackwatch.functions.times import floor_div, gap_seconds, micros, period_number
+from trackwatch.operators.keys import last_per_key
+from trackwatch.session import estimated_bytes
 
 SLICE, OWN = "_slice", "_own"
 SLICE_SETTING = "spark.trackwatch.sliceSeconds"
 DEFAULT_SLICE_SECONDS = 300
+ROWS_SETTING = "spark.trackwatch.sliceRows"
+DEFAULT_SLICE_ROWS = 1_000_000
+# Less than any position takes on disk, so an input of fewer such bytes than a full slice needs no counting.
+_LEAST_ROW_BYTES = 8
+# Only the busiest keys get their own width, which bounds the table of widths.
+_MOST_CROWDED_KEYS = 1000
 
 
 def slice_seconds(rows: DataFrame) -> float:
@@ -33,6 +41,29 @@ def slice_seconds(rows: DataFrame) -> float:
     return float(rows.sparkSession.conf.get(SLICE_SETTING, str(DEFAULT_SLICE_SECONDS)))
 
 
+def _narrow_widths(rows: DataFrame, key: str = "icao24", time: str = "last_contact") -> dict[object, int]:
+    """For each key that overfills a slice, the width in microseconds at which it would not."""
+    limit = int(rows.sparkSession.conf.get(ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+    if rows.isStreaming or estimated_bytes(rows) <= limit * _LEAST_ROW_BYTES:
+        return {}
+    slices = rows.groupBy(key, period_number(time, slice_seconds(rows))).count()
+    crowded = slices.where(F.isnotnull(key) & (F.col("count") > limit)).groupBy(key).agg(F.max("count").alias("most"))
+    busiest = crowded.orderBy(F.desc("most")).take(_MOST_CROWDED_KEYS)
+    return {name: max(micros(slice_seconds(rows)) * limit // most, 1) for name, most in busiest}
+
+
+def _width(rows: DataFrame, narrow: Mapping[object, int], key: str = "icao24") -> Column:
+    """The width in microseconds of the slices of each row's key."""
+    usual = F.lit(micros(slice_seconds(rows)))
+    if not narrow:
+        return usual
+    return F.coalesce(F.map_from_arrays(F.lit(list(narrow)), F.lit(list(narrow.values())))[F.col(key)], usual)
+
+
+def _with_slice(rows: DataFrame, key: str = "icao24", time: str = "last_contact") -> DataFrame:
+    return rows.withColumn(SLICE, floor_div(F.unix_micros(time), _width(rows, _narrow_widths(rows, key, time), key)))
+
+
 def so_far(window: WindowSpec) -> WindowSpec:
     """The frame from a window's first row to the current one."""
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -43,8 +74,8 @@ def whole(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
-def _slices_between(first: Column, last: Column, width: float) -> Column:
-    return F.explode(F.sequence(floor_div(first, micros(width)), floor_div(last, micros(width))))
+def _slices_between(first: Column, last: Column, width: Column | int) -> Column:
+    return F.explode(F.sequence(floor_div(first, width), floor_div(last, width)))
 
 
 def overlapping_slices(
@@ -52,12 +83,36 @@ def overlapping_slices(
 ) -> DataFrame:
     """Cut positions into slices that also see ``back`` seconds before them and ``ahead`` seconds after.
 
-    Adds the columns ``SLICE`` and ``OWN``, which is false for the copies that a slice merely sees.
+    Adds the columns ``SLICE`` and ``OWN``, which is false for the copies that a slice merely sees. A crowded
+    aircraft's slices narrow only down to a quarter of what they see, since beyond that little but copies is gained.
     """
-    width = width or slice_seconds(positions)
+    if width is None:
+        narrowest = micros(min((back + ahead) / 4, slice_seconds(positions)))
+        span = F.greatest(_width(positions, _narrow_widths(positions)), F.lit(narrowest))
+    else:
+        span = micros(width)
     at = F.unix_micros("last_contact")
-    sliced = positions.withColumn(SLICE, _slices_between(at - micros(ahead), at + micros(back), width))
-    return sliced.withColumn(OWN, F.col(SLICE) == floor_div(at, micros(width)))
+    sliced = positions.withColumn(SLICE, _slices_between(at - micros(ahead), at + micros(back), span))
+    return sliced.withColumn(OWN, F.col(SLICE) == floor_div(at, span))
+
+
+def slices_with_predecessor(positions: DataFrame, within: float, width: float | None = None) -> DataFrame:
+    """Like ``overlapping_slices``, for work that needs only the one position before a slice.
+
+    A crowded aircraft's slices see just that position, so they stay small however often it is heard.
+    """
+    narrow = {} if width else _narrow_widths(positions)
+    width = width or slice_seconds(positions)
+    if not narrow:
+        return overlapping_slices(positions, back=within, width=width)
+    is_crowded = F.col("icao24").isin(*narrow)
+    number = floor_div(F.unix_micros("last_contact"), _width(positions, narrow))
+    own = positions.where(is_crowded).withColumns({SLICE: number, OWN: F.lit(True)})
+    following = F.lead(SLICE).over(Window.partitionBy("icao24").orderBy(SLICE))
+    lasts = last_per_key(own, ["icao24", SLICE], ["last_contact"])
+    passed_on = lasts.withColumns({SLICE: following, OWN: F.lit(False)})
+    usual = overlapping_slices(positions.where(~is_crowded.eqNullSafe(True)), back=within, width=width)
+    return usual.unionByName(own).unionByName(passed_on.where(F.isnotnull(SLICE)))
 
 
 def track_window() -> WindowSpec:
@@ -75,7 +130,7 @@ def with_previous(
     """
     track = track_window()
     sources = {"prev_contact": "last_contact", **{f"prev_{name}": name for name in columns}}
-    lagged = overlapping_slices(positions, back=within, width=width).withColumns(
+    lagged = slices_with_predecessor(positions, within, width).withColumns(
         {name: F.lag(source).over(track) for name, source in sources.items()}
     )
     gap = gap_seconds("prev_contact", "last_contact")
@@ -100,7 +155,7 @@ def changes(positions: DataFrame, column: str) -> DataFrame:
     track, lane = track_window(), Window.partitionBy("icao24", "_lane").orderBy("last_contact")
     inner = F.isnotnull("prev_contact") & F.isnotnull("_next")
     return (
-        positions.withColumn(SLICE, period_number("last_contact", slice_seconds(positions)))
+        _with_slice(positions)
         .withColumns({name: value.over(track) for name, value in {**previous, "_next": F.lead("last_contact")}.items()})
         .where(changed | ~inner)
         .withColumn("_lane", F.when(inner, F.col(SLICE)))
@@ -125,7 +180,8 @@ def positions_near(
     Where probes are rare, this cheap filter spares sorting most of the history.
     """
     width, place = max(back, ahead, 1), F.unix_micros(at)
-    wanted = probes.select(*key, _slices_between(place - micros(back), place + micros(ahead), width).alias("_period"))
+    reached = _slices_between(place - micros(back), place + micros(ahead), micros(width))
+    wanted = probes.select(*key, reached.alias("_period"))
     periods = positions.withColumn("_period", period_number("last_contact", width))
     return periods.join(wanted.distinct(), [*key, "_period"], "left_semi").select(*positions.columns)
 
@@ -149,7 +205,7 @@ def asof_join(
     place = F.col("_at")
     values = F.struct(*(name for name in positions.columns if name not in key))
     offers = positions.select(*key, (sign * F.unix_micros("last_contact")).alias("_at"), values.alias("_offer"))
-    offers = offers.withColumn(SLICE, _slices_between(place, place + micros(within), width))
+    offers = offers.withColumn(SLICE, _slices_between(place, place + micros(within), micros(width)))
     asks = probes.withColumn("_at", sign * F.unix_micros(at)).withColumn(SLICE, floor_div(place, micros(width)))
     is_probe = F.isnull("_offer")
     sequence = so_far(Window.partitionBy(*key, SLICE).orderBy("_at", is_probe))
@@ -246,7 +302,7 @@ class Runs:
     def _cut(self, rows: DataFrame) -> DataFrame:
         """Number from 1 the pieces of runs within each slice."""
         if SLICE not in rows.columns:
-            rows = rows.withColumn(SLICE, period_number(self.time, slice_seconds(rows)))
+            rows = _with_slice(rows, self.key, self.time)
         window = Window.partitionBy(self.key, SLICE).orderBy(self.time, *self.ties)
         marked = rows.withColumns(
             {"_starts": ~self._continues(window, self.time, self.time), "_next": F.lead(self.time).over(window)}

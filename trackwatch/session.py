@@ -20,8 +20,8 @@ RECOMMENDED_CONFIG = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The services repeat more plans in each cycle than the default keeps compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Listing a day of hourly folders is quicker without a Spark job of its own.
-    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
+    # Listing the folders of an hour of cycles is quicker without a Spark job of its own.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
 }
 # Files that are read back at once should split evenly among the readers, and a row group cannot be split.
 SMALL_ROW_GROUPS = {"parquet.block.size": 8 * 2**20}
@@ -70,6 +70,11 @@ def checkpointed(rows: DataFrame) -> Iterator[DataFrame]:
         folder.remove(name)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimiser's estimate of the size of ``rows``, which errs on the large side. No job is run."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def widened(rows: DataFrame) -> DataFrame:
     """Rows read from files, spread over all cores if the files are too few for that. For costly parsing."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
