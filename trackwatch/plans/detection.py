@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trackwatch.functions.times import instant
 from trackwatch.jobs import detection as jobs
-from trackwatch.operators import detection, events, tuning
+from trackwatch.operators import detection, events, polling, tuning
 from trackwatch.operators.spatial import SectorIndex
 from trackwatch.plans import AS_OF
 from trackwatch.schemas import EVIDENCE, OBSERVATION_KEY
@@ -193,3 +193,11 @@ def anomaly_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     archive = Archive(spark, data_dir)
     return events.anomaly_clusters(archive.events, archive.positions)
+
+
+def poll_budget(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Replay the history at five polling intervals, with the daily credits and the anomalies still caught at each.
+
+    A feed's credits do not pay for a poll every ten seconds all day, and this shows what slowing down gives up.
+    """
+    return polling.poll_budget(Archive(spark, data_dir).positions, settings=settings)

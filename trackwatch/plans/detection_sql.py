@@ -8,6 +8,7 @@ from trackwatch.plans.shared_sql import (
     SUMMARY,
     classified,
     day,
+    first,
     gap,
     pairs,
     runs,
@@ -138,3 +139,20 @@ ANOMALY_CLUSTERS = f"""
     FROM (SELECT event_id, min(origin) AS cluster_id FROM reached GROUP BY 1) JOIN placed USING (event_id)
     WINDOW c AS (PARTITION BY cluster_id)
 """
+
+
+def _budget(interval: int) -> str:
+    poll = f"time_bucket(INTERVAL {interval} SECOND, last_contact - INTERVAL 1 MICROSECOND)"
+    seen = first("flight_positions", f"icao24, {poll}", "last_contact DESC")
+    return f"""(
+        WITH seen AS {seen}, compared AS {pairs('seen', 2.5 * interval)}
+        SELECT {interval} AS interval_seconds, CAST(172800 / {interval} AS BIGINT) AS credits_per_day,
+               (SELECT count(*) FROM seen) AS positions, (SELECT count(*) FROM compared) AS pairs,
+               (SELECT count(*) FROM compared WHERE accel > 2) AS anomalies,
+               count(*) FILTER (spanned) AS caught, count(*) FILTER (NOT spanned) AS missed
+        FROM (SELECT EXISTS (FROM compared c WHERE c.accel > 2 AND c.icao24 = a.icao24
+                             AND c.prev_contact <= a.prev_contact AND c.last_contact >= a.last_contact) AS spanned
+              FROM {ANOMALIES} a))"""
+
+
+POLL_BUDGET = " UNION ALL ".join(map(_budget, (10, 20, 30, 45, 60)))

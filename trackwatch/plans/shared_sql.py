@@ -60,7 +60,7 @@ def steps(rows: str, condition: str) -> str:
         FROM {rows} WHERE {condition} WINDOW w AS {TRACK})"""
 
 
-def pairs(rows: str = "flight_positions", max_gap: int = 25) -> str:
+def pairs(rows: str = "flight_positions", max_gap: float = 25) -> str:
     return f"""(
         SELECT *, velocity AS new_velocity, abs(velocity - prev_velocity) / time_gap_seconds AS accel
         FROM {steps(rows, 'isfinite(velocity)')} WHERE time_gap_seconds <= {max_gap})"""
