@@ -7,7 +7,6 @@ from pyspark.sql import SparkSession
 
 from tests.awkward import awkward_tables
 from tests.support import data_dir, local_session, session_with, write_archive
-from trackwatch.jobs.writes import SMALL_TABLE_SETTING
 from trackwatch.operators.sequences import SLICE_SETTING
 from trackwatch.sources.archive import Archive
 from trackwatch.sources.store import Store
@@ -22,9 +21,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def strained(spark: SparkSession) -> SparkSession:
-    """A session far from UTC, in which little data already spans many slices and no table counts as small."""
+    """A session far from UTC, in which little data already spans many slices."""
     zone = {"spark.sql.session.timeZone": "America/St_Johns"}
-    return session_with(spark, {**zone, SLICE_SETTING: "17", SMALL_TABLE_SETTING: "0"})
+    return session_with(spark, {**zone, SLICE_SETTING: "17"})
 
 
 @pytest.fixture

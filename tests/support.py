@@ -28,6 +28,7 @@ from trackwatch.plans import AS_OF
 from trackwatch.session import get_session
 from trackwatch.sources.archive import Archive
 from trackwatch.sources.files import Folder
+from trackwatch.sources.memory import Memory
 from trackwatch.sources.table import Table
 
 NAN, INF = math.nan, math.inf
@@ -47,6 +48,8 @@ _serial = count(1)
 
 
 def data_dir(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", returncode=4)
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -145,12 +148,12 @@ class Crash(Exception):
 
 
 @contextmanager
-def crash_before(table: Table) -> Iterator[None]:
-    """Expect the block to die when it is about to publish a change to ``table``."""
-    rename = Folder.rename
+def crash_before(table: Table | Memory, renames: int = 0) -> Iterator[None]:
+    """Expect the block to die when it is about to publish a change to ``table``, or after ``renames`` of those."""
+    rename, done = Folder.rename, count()
 
     def dying(folder: Folder, name: str, new_name: str) -> None:
-        if folder.path == table.root.path:
+        if folder.path == table.root.path and next(done) >= renames:
             raise Crash("simulated crash")
         rename(folder, name, new_name)
 

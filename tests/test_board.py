@@ -91,7 +91,7 @@ def test_the_runner_up_is_never_announced(spark, flights):
 
 
 def test_only_flagged_features_have_an_anomaly_and_nulls_are_written(flights):
-    collection = json.loads(geojson.feature_collection(geojson.flight_features(flights), "icao24"))
+    collection = json.loads("".join(geojson.collection_lines(geojson.flight_features(flights), "icao24")))
     plain, flagged, _ = collection["features"]
     assert plain == {
         "type": "Feature",
@@ -115,7 +115,7 @@ def test_only_flagged_features_have_an_anomaly_and_nulls_are_written(flights):
 
 def test_an_empty_board_is_an_empty_collection(flights, tmp_path):
     geojson.write_flights(flights.limit(0), str(tmp_path))
-    text = geojson.feature_collection(geojson.flight_features(flights.limit(0)), "icao24")
+    text = "".join(geojson.collection_lines(geojson.flight_features(flights.limit(0)), "icao24"))
     assert document(tmp_path / "collection") == json.loads(text) == {"type": "FeatureCollection", "features": []}
 
 
@@ -132,9 +132,9 @@ def test_an_export_may_have_wildcards_in_its_path(spark, flights, tmp_path):
     assert values(geojson.read_flights(spark, path), "icao24") == ["edge", "flagged", "tied"]
 
 
-def test_a_collection_too_large_for_one_text_is_refused_not_cut(flights):
-    with pytest.raises(ValueError, match="more than 2 features"):
-        geojson.feature_collection(geojson.flight_features(flights), "icao24", max_features=2)
+def test_a_printed_collection_has_no_limit(spark):
+    features = spark.range(120_000).selectExpr("-id AS place", "string(id) AS feature")
+    assert json.loads("".join(geojson.collection_lines(features, "place")))["features"] == [*range(120_000)][::-1]
 
 
 def test_a_collection_written_by_many_tasks_is_one_ordered_document(spark, tmp_path):

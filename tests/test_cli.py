@@ -47,7 +47,10 @@ def test_batch_jobs_share_a_store(trackwatch, store, polls, tmp_path):
     assert len(json.loads(trackwatch("sectors", store.path))["features"]) == 4
     assert [trackwatch("extract", store.path, code).count("TST1") for code in ("N90", "PHL", "none")] == [2, 0, 0]
 
-    assert "1 rows deleted from flight_positions" in trackwatch("prune", store.path, *now, "--retention", 5)
+    size = store.positions.root.size()
+    deleted, left, _ = trackwatch("prune", store.path, *now, "--retention", 5).splitlines()
+    assert deleted == "1 rows deleted from flight_positions"
+    assert left.startswith(f"{size} bytes that have left flight_positions are still on disk")
     trackwatch("compact", store.path)
     assert trackwatch("obsolete", store.path).startswith(store.positions.root.path)
     trackwatch("scan", store.path, "2026-03-11", "--columns", "velocity", "--output", tmp_path / "scan")
@@ -77,13 +80,32 @@ def test_services_share_a_store_and_a_file_of_settings(trackwatch, store, polls,
     (tmp_path / "settings").write_text("--threshold 1\n--once\n")
     shared = f"@{tmp_path / 'settings'}"
     trackwatch("ingest-service", store.path, polls, "--format", "json", shared)
-    trackwatch("detector-service", store.path, shared)
+    trackwatch("detector-service", store.path, "--input-ended", shared)
     trackwatch("board-service", store.path, "--as-of", at(0).isoformat(), shared)
     assert values(store.board.read(), "sector_code", "implied_accel", "detected_at") == [("N90", 1.5, at(0))]
     assert values(store.board.read(), "velocity") == [115.0]
     assert store.alerts.read().count() == 1
 
 
+def test_stopping_the_detector_is_not_the_end_of_its_input(trackwatch, store, tmp_path):
+    """The third made-up response splits a pair of the cycle that is still open after the second."""
+    (folder := tmp_path / "responses").mkdir()
+    for arrives, seconds, speed in ((1, 0, 100), (21, 20, 160), (30, 10, 155)):
+        (folder / f"{arrives}.json").write_text(poll(arrives, [slots(vector(seconds, speed))])["body"])
+        trackwatch("ingest-service", store.path, folder, "--format", "responses", "--once")
+        trackwatch("detector-service", store.path, "--once")
+    assert store.events.read().isEmpty()
+    trackwatch("detector-service", store.path, "--input-ended")
+    assert values(store.events.read(), "last_contact", "detected_at") == [(at(10), at(30))]
+
+
+@pytest.mark.parametrize("command", ["watch vector-detector", "batch --as-of 2026-03-11T12:20:00"])
+def test_the_last_vectors_count_once_the_input_has_ended(trackwatch, store, tmp_path, command):
+    pq.write_to_dataset(arrow_table([vector(0, 100), vector(10, 200)], VECTOR), tmp_path / "vectors")
+    trackwatch(*command.split(), store.path, tmp_path / "vectors", "--input-ended")
+    assert values(store.alerts.read(), "last_contact") == [at(10)]
+
+
 def test_a_replay_exports_the_board_of_a_fresh_store(trackwatch, store, polls):
     printed = trackwatch("replay", store.path, polls, "--format", "json", "--as-of", at(50), "--poll-interval", 20)
     assert values(read_flights(store.spark, printed.split()[-1]), "icao24", "sector") == [("a1", "New York TRACON")]

@@ -16,6 +16,7 @@ from trackwatch.jobs import ingest as jobs
 from trackwatch.operators import ingest
 from trackwatch.schemas import POLL, VECTOR, VECTOR_SLOTS
 from trackwatch.sources import snapshots
+from trackwatch.sources.landing import RESPONSES, Landing
 from trackwatch.sources.store import Store
 
 VERDICTS = [
@@ -41,7 +42,7 @@ VERDICTS = [
 
 @pytest.fixture(params=["spark", "strained"])
 def any_store(request, tmp_path) -> Store:
-    """A store whose tables count as small, and one whose tables count as large."""
+    """A store in each of the two sessions."""
     return Store(request.getfixturevalue(request.param), str(tmp_path))
 
 
@@ -82,6 +83,34 @@ def test_a_slot_of_the_wrong_type_costs_only_itself(spark):
     assert others[-1]["last_contact"] == at(0.000001)
 
 
+def test_json_beyond_the_limits_of_the_fast_reader_costs_only_its_own_slot(spark):
+    good, quoted = json.dumps(state(0.000001)), json.dumps(json.dumps(state()))
+    oddities = ['{"a":1,"a":2}', "9" * 5000, "[" * 50_000 + "]" * 50_000]
+    bodies = [f'{{"states": [{good}, {odd}, {good[:-1]}, {odd}], {quoted}], "more": {odd}}}' for odd in oddities]
+    broken = [bodies[0][:-1], bodies[1] + "}", bodies[2].replace("[]", "[,]"), bodies[2].replace("[]", "[}")]
+    polls = frame(spark, [poll(0, [], body=body) for body in bodies + broken], POLL)
+    expected = [(0, at(0.000001)), (1, None), (2, at(0.000001)), (3, None)]
+    assert values(snapshots.read_snapshots(polls), "pos", "last_contact") == sorted(expected * len(oddities))
+    assert values(snapshots.parse_polls(polls), "good") == [False] * len(broken) + [True] * len(oddities)
+
+
+def test_plain_response_files_are_ranked_by_their_own_time(store, tmp_path):
+    documents = {
+        "a.json": {"states": [state(velocity=1.0), state(5, velocity=2.0), "junk"]},
+        "b.json": {"states": [state(velocity=3.0)], "time": at(9).timestamp()},
+        "c +%.json": {"time": at(8).timestamp(), "states": [state(velocity=4.0)]},
+        "d.json": [state()],
+    }
+    (folder := tmp_path / "responses").mkdir()
+    for name, document in documents.items():
+        (folder / name).write_text(json.dumps(document, indent=2))
+    files = Landing(store.spark, str(folder), RESPONSES).read()
+    assert [jobs.ingest_landed(store, files) for _ in range(2)] == [(5, 4, 2), (5, 4, 0)]
+    stored = values(store.positions.read(), "velocity", "poll_time", "source_file")
+    assert stored == [(2.0, None, "a.json"), (4.0, at(8), "c +%.json")]
+    assert values(store.unreadable_files.read(), "source_file") == ["d.json"]
+
+
 def test_the_first_usable_vector_wins_and_a_second_run_adds_nothing(any_store):
     first = poll(0, [state(velocity=1.0, on_ground=True), state(velocity=2.0), state(velocity=3.0), "junk"])
     second = poll(10, [state(velocity=4.0), state(10, velocity=5.0), state(9, velocity="6")])
@@ -134,7 +163,7 @@ def test_the_aircraft_state_only_moves_forward(store):
     table = store.aircraft_state
     actions = values(jobs.upsert_aircraft_state(store, vectors), "icao24", "action")
     assert actions == list(zip(news, ["updated", "unchanged", "unchanged", "inserted"]))
-    merged = table.contents()
+    merged = table.parts()
     assert set(values(jobs.upsert_aircraft_state(store, vectors), "action")) == {"unchanged"}
-    assert table.contents() == merged
+    assert table.parts() == merged
     assert values(table.read(), "icao24", "velocity") == list(zip(news, [None, 1.0, 1.0, None]))

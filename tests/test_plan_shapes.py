@@ -14,7 +14,6 @@ SHUFFLES = {
     "filter_bbox": 0,
     "sample_tracks": 0,
     "load_sectors": 0,
-    "read_snapshots": 1,
     "build_evidence": 1,
     "resample_tracks": 1,
     "position_jumps": 1,
@@ -60,3 +59,8 @@ def test_the_box_is_pushed_into_the_scan_of_vectors(plan):
 
 def test_the_detector_reads_three_columns(plan):
     assert "ReadSchema: struct<icao24:string,velocity:double,last_contact:timestamp>" in plan("detection_stats")
+
+
+def test_only_repeated_polls_shuffle_their_bodies(plan):
+    single, repeated = plan("read_snapshots").split("Exchange hashpartitioning")
+    assert "LeftAnti" in single and "LeftSemi" in repeated

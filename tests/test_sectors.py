@@ -131,12 +131,21 @@ def test_registration_keeps_old_codes_and_ranks_new_ones_last(store):
     shapes = [("Z", "POLYGON"), ("OLD", square(5, 5, 1)), ("Z", square(2, 2, 1)), ("A", square(3, 3, 1))]
     submitted = drafts(store.spark, *shapes, ("Z", square(4, 4, 1)))
     assert values(jobs.register_sectors(store, submitted), "id", "code", "draft_id") == [(41, "Z", 2), (42, "A", 3)]
-    registered = store.sectors.contents()
+    registered = store.sectors.parts()
     assert jobs.register_sectors(store, submitted).isEmpty()
-    assert store.sectors.contents() == registered
+    assert store.sectors.parts() == registered
     assert values(store.sectors.read(), "id", "name") == [(40, "Sector OLD"), (41, "Z"), (42, "A")]
 
 
+def test_the_grid_is_stored_with_the_sectors_and_follows_new_ones(store):
+    points = frame(store.spark, [position(0, longitude=x, latitude=x) for x in (2.5, 3.5)])
+    for code, corner, expected in (("A", 2, [None, "A"]), ("B", 3, ["A", "B"])):
+        jobs.register_sectors(store, drafts(store.spark, (code, square(corner, corner, 1))))
+        labelled = jobs.sector_index(store).classify(points)
+        assert values(labelled, "sector_code") == expected
+        assert all("/sector_grids/" in path for path in labelled.inputFiles())
+
+
 def test_reclassified_history_equals_a_fresh_classification(sample):
     store = sample.working_store("sectors")
     jobs.label_history(store, sample.positions)

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from itertools import count
 from pathlib import Path
 from unittest.mock import patch
 
@@ -14,16 +13,16 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, at, crash_before, event, frame, position, values
+from tests.support import assert_same_rows, at, crash_before, event, frame, position, values, vector
 from trackwatch.functions.times import DAY, HOUR
 from trackwatch.jobs import maintenance, migration
+from trackwatch.jobs.detection import store_and_alert
+from trackwatch.jobs.scheduled import run_batch
 from trackwatch.jobs.writes import BROADCAST_KEY_BYTES, insert_new, rows_beside, upsert
-from trackwatch.schemas import EVENT, OBSERVATION_KEY, POSITION, STORED_POSITION
+from trackwatch.plans.maintenance import compact_positions
+from trackwatch.schemas import EVENT, OBSERVATION_KEY, POSITION, STORED_POSITION, VECTOR
 from trackwatch.session import checkpoint
-from trackwatch.sources.files import Folder
 from trackwatch.sources.store import Store
-from trackwatch.sources.table import ConcurrentChange
-from trackwatch.sources.wkt import default_drafts
 
 
 def add(store: Store, *seconds: float) -> None:
@@ -84,55 +83,23 @@ def test_a_failed_append_leaves_nothing_behind(store):
     assert len(files_on_disk(store)) == 1
 
 
-def test_writers_that_insert_at_once_keep_keys_unique(store):
-    def insert(first):
-        rows = frame(store.spark, [position(first), position(first + 1)])
-        return insert_new(Store(store.spark, store.path).positions, rows).count()
-
-    with ThreadPoolExecutor() as pool:
-        assert sum(pool.map(insert, range(4))) == 5
-    assert times(store) == [0, 1, 2, 3, 4]
-
-
-@pytest.mark.parametrize(("name", "row"), [("positions", position), ("events", event)])
-def test_a_long_insert_finishes_beside_a_service_that_keeps_appending(store, name, row):
-    table, services_table, clock = getattr(store, name), getattr(Store(store.spark, store.path), name), count(1)
-
-    def service():
-        services_table.append(frame(store.spark, [row(next(clock))], table.schema))
-
-    with after_each_call(DataFrameWriter, "parquet", service):
-        for backlog in ([-2 * DAY], [0, 9]):
-            assert insert_new(table, frame(store.spark, map(row, backlog), table.schema)).count() == len(backlog)
-    assert values(table.read(), "last_contact") == [at(-2 * DAY), at(0), at(1), at(2), at(9)]
-
-
-def test_an_event_stored_meanwhile_wins_even_from_another_partition(store):
-    def detector():
-        insert_new(Store(store.spark, store.path).events, frame(store.spark, [event(0, detected=DAY)], EVENT))
-
-    with after_each_call(DataFrameWriter, "parquet", detector):
-        insert_new(store.events, frame(store.spark, [event(0), event(1)], EVENT))
-    assert values(store.events.read(), "last_contact", "detected_at") == [(at(0), at(DAY)), (at(1), at(1))]
-
-
-def test_a_slow_writer_does_not_publish_under_a_number_that_was_swept(store):
-    rival, turns = Store(store.spark, store.path).positions, [1, 2, 3]
-
-    def move_on():
-        while turns:
-            rival.replace(frame(store.spark, [position(turns.pop(0))]))
-
-    with after_each_call(Folder, "write_json", move_on):
-        add(store, 0)
-    assert times(store) == [0, 3]
+@pytest.mark.parametrize("write", [insert_new, lambda table, rows: table.append(rows, "batch-7")])
+def test_a_write_that_stopped_between_two_partitions_is_completed_by_repeating_it(store, write):
+    rows = frame(store.spark, map(position, (0, HOUR, 2 * HOUR)))
+    with crash_before(store.positions, renames=1):
+        write(store.positions, rows)
+    assert times(store) == [0]
+    write(Store(store.spark, store.path).positions, rows)
+    assert times(store) == [0, HOUR, 2 * HOUR]
 
 
-def test_a_reader_moves_on_if_the_version_it_has_listed_is_swept(store):
-    rival, turns = Store(store.spark, store.path).positions, [2]
-    rival.mark({"turn": 1})
-    with after_each_call(Folder, "last_name", lambda: turns and rival.replace(None, marks={"turn": turns.pop()})):
-        assert store.positions.contents().marks == {"turn": 2}
+def test_a_lookup_opens_only_the_hours_of_its_batch_whenever_they_were_detected(store):
+    stored = [event(-5 * HOUR, detected=0), event(-HOUR), event(0), event(1, detected=DAY)]
+    store_and_alert(store, frame(store.spark, stored, EVENT))
+    batch = frame(store.spark, [event(1), event(2)], EVENT)
+    opened = (rows_beside(table, batch, OBSERVATION_KEY, "last_contact") for table in (store.events, store.alerts))
+    assert [len(rows.inputFiles()) for rows in opened] == [2, 1]
+    assert values(store_and_alert(store, batch), "last_contact") == [at(2)]
 
 
 @pytest.mark.parametrize(("length", "broadcast"), [(6, True), (BROADCAST_KEY_BYTES, False)])
@@ -146,36 +113,30 @@ def test_keys_are_broadcast_by_their_size_and_not_their_number(strained, tmp_pat
 
 def test_rewriting_what_another_writer_has_replaced_is_refused(store):
     add(store, 0)
-    folders = store.positions.folders()
+    parts = store.positions.parts()
     Store(store.spark, store.path).positions.replace(frame(store.spark, [position(1)]))
-    with pytest.raises(ConcurrentChange):
-        store.positions.replace(frame(store.spark, [position(2)]), folders)
+    with pytest.raises(RuntimeError, match="another job"):
+        store.positions.replace(frame(store.spark, [position(2)]), parts)
     assert times(store) == [1]
 
 
 def test_an_upsert_rewrites_only_the_partitions_it_touches(store):
     add(store, -HOUR, 0, 1)
-    untouched = store.positions.folders()[0]
+    untouched = store.positions.parts()[0]
     upsert(store.positions, frame(store.spark, [position(1, 7.0), position(2, 8.0)], STORED_POSITION), OBSERVATION_KEY)
     assert values(store.positions.read(), "velocity") == [7.0, 8.0, 100.0, 100.0]
-    assert untouched in store.positions.folders()
+    assert untouched in store.positions.parts()
 
 
-@pytest.mark.parametrize("write", [insert_new, upsert])
-def test_a_write_starts_again_if_a_compaction_gets_in_first(store, write):
+def test_a_compaction_and_an_insert_can_overtake_each_other(store):
     add(store, 0)
     add(store, 1)
-    write_files = DataFrameWriter.parquet
-    interruptions = [Store(store.spark, store.path).positions]
-
-    def interrupted(*arguments):
-        write_files(*arguments)
-        if interruptions:
-            maintenance.compact_table(interruptions.pop())
-
-    with patch.object(DataFrameWriter, "parquet", interrupted):
-        write(store.positions, frame(store.spark, [position(1), position(2)], STORED_POSITION), OBSERVATION_KEY)
-    assert times(store) == [0, 1, 2]
+    other = Store(store.spark, store.path)
+    with after_each_call(DataFrameWriter, "parquet", lambda: add(other, 2)):
+        maintenance.compact_table(store.positions)
+    with after_each_call(DataFrameWriter, "parquet", lambda: maintenance.compact_table(other.positions)):
+        insert_new(store.positions, frame(store.spark, [position(2), position(3)]))
+    assert times(store) == [0, 1, 2, 3]
 
 
 def test_pruning_is_strict_uses_two_clocks_and_survives_a_crash(store):
@@ -196,8 +157,8 @@ def test_files_of_earlier_runs_leave_the_table_but_are_only_listed(store):
     later_run = Store(store.spark, store.path)
     maintenance.prune_history(later_run, at(0))
     assert times(later_run) == [0]
-    (obsolete,) = later_run.positions.obsolete()
-    assert values(store.spark.read.parquet(obsolete), "last_contact") == [at(-2 * DAY)]
+    (obsolete,) = maintenance.left_on_disk(later_run.positions)
+    assert values(store.spark.read.parquet(f"{store.positions.root.path}/{obsolete}"), "last_contact") == [at(-2 * DAY)]
 
 
 def test_compaction_keeps_every_row_also_when_interrupted(store):
@@ -213,6 +174,14 @@ def test_compaction_keeps_every_row_also_when_interrupted(store):
     assert len(files_on_disk(store)) == 2
 
 
+def test_the_compaction_report_describes_each_hour(store):
+    add(store, 0, HOUR)
+    add(store, 1)
+    figures = ["positions", "aircraft", "first_contact", "last_contact", "files_before", "files_after"]
+    expected = [(1, 1, at(HOUR), at(HOUR), 1, 1), (2, 1, at(0), at(1), 2, 1)]
+    assert values(compact_positions(store.positions), *figures) == expected
+
+
 def test_compaction_spreads_a_busy_hour_over_several_files(store):
     for first in range(0, 600, 100):
         add(store, *range(first, first + 100))
@@ -233,8 +202,8 @@ def test_current_positions_need_no_upgrade(awkward):
 def test_an_interrupted_migration_ends_like_a_fresh_store(awkward):
     old, fresh = awkward.working_store(), awkward.working_store()
     awkward.legacy_positions.write.parquet(old.positions.root.path)
-    for table in (old.positions, old.events, old.sectors):
-        with crash_before(table):
+    for table, renames in ((old.positions, 0), (old.positions, 1), (old.sectors, 0)):
+        with crash_before(table, renames):
             migration.migrate_store(old, awkward.drafts)
     for store in (old, fresh):
         migration.migrate_store(store, awkward.drafts)
@@ -245,8 +214,21 @@ def test_an_interrupted_migration_ends_like_a_fresh_store(awkward):
 
 def test_services_that_start_at_once_register_each_sector_once(store):
     def start(_):
-        migration.migrate_store(Store(store.spark, store.path), default_drafts(store.spark))
+        migration.ensure_sectors(Store(store.spark, store.path))
 
     with ThreadPoolExecutor() as pool:
         list(pool.map(start, range(3)))
     assert values(store.sectors.read(), "id", "code") == [(1, "N90"), (2, "A90"), (3, "PHL"), (4, "PCT")]
+
+
+def test_scheduled_runs_pair_across_their_boundary_and_can_stop_anywhere(store):
+    sent = [vector(-DAY, 50), vector(-5, 100), vector(5, 150), vector(2 * HOUR)]
+    vectors = frame(store.spark, sent, VECTOR)
+    assert run_batch(store, vectors, at(0))[0] == ("flight_positions", 2, 0, 2, at(-DAY))
+    for target in (store.positions, store.events, store.alerts, store.memory("batches"), store.positions):
+        with crash_before(target):
+            run_batch(Store(store.spark, store.path), vectors, at(HOUR))
+    run_batch(Store(store.spark, store.path), vectors, at(HOUR))
+    assert times(store) == [-5, 5]
+    for table in (store.events, store.alerts):
+        assert values(table.read(), "last_contact", "detected_at") == [(at(5), at(HOUR))]

@@ -11,6 +11,7 @@ import pytest
 
 from tests.support import (
     arrow_table,
+    assert_same_rows,
     at,
     box,
     crash_before,
@@ -25,10 +26,13 @@ from tests.support import (
 )
 from trackwatch import Settings
 from trackwatch.functions.times import DAY, HOUR
+from trackwatch.jobs import maintenance
+from trackwatch.jobs.reporting import current_board
 from trackwatch.schemas import EVENT, POLL, POSITION, SECTOR, VECTOR
 from trackwatch.sources.landing import Landing
-from trackwatch.streaming.board import BoardService, LostContactService, board_news, with_heartbeat
-from trackwatch.streaming.detection import DetectorService, VectorDetectorService
+from trackwatch.sources.store import Store
+from trackwatch.streaming.board import BoardService, LostContactService, StoreBoardService, board_news
+from trackwatch.streaming.detection import DetectorService, StoreDetectorService, VectorDetectorService
 from trackwatch.streaming.ingest import DedupeService, IngestService
 from trackwatch.streaming.sectors import AlertLoadService, CrossingService, SectorCountService, placed_events
 from trackwatch.streaming.stateful import detect_in_stream
@@ -115,7 +119,7 @@ def test_a_cycle_waits_for_all_that_it_can_see(store, feed):
 
 def test_detection_in_the_stream_flags_at_once_and_drops_old_state(spark, feed, tmp_path):
     vectors, output = feed(VECTOR), str(tmp_path / "events")
-    writer = detect_in_stream(vectors.stream, lanes=2).writeStream.trigger(availableNow=True)
+    writer = detect_in_stream(vectors.stream).writeStream.trigger(availableNow=True)
     for rows in ([vector(30, 100), vector(50, 160)], [vector(40, 155, arrives=53), vector(HOUR + 30)]):
         vectors.send(*rows)
         query = writer.start(output, checkpointLocation=str(tmp_path / "progress"))
@@ -124,6 +128,49 @@ def test_detection_in_the_stream_flags_at_once_and_drops_old_state(spark, feed,
     assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 1
 
 
+def test_a_state_row_holds_only_the_recent_readings_of_one_aircraft(spark, feed, tmp_path):
+    stream = feed(VECTOR).send(*(vector(10 * step, icao24=f"a{n}") for n in range(20) for step in range(25)))
+    writer = detect_in_stream(stream).writeStream.trigger(availableNow=True)
+    writer.start(str(tmp_path / "events"), checkpointLocation=str(tmp_path / "progress")).awaitTermination()
+    state = spark.read.format("statestore").load(str(tmp_path / "progress"))
+    assert values(state.selectExpr("size(value.groupState.time) AS readings"), "readings") == [12] * 20
+
+
+def test_a_backlog_is_worked_off_in_batches_of_limited_size(store, feed, tmp_path):
+    positions = feed(POSITION)
+    for second in range(3):
+        positions.send(position(second))
+    service = DetectorService(store)
+    service.drain(Landing(store.spark, str(tmp_path / "feed0"), batch_bytes=1).stream(POSITION))
+    assert service.notes["batch"] == 2
+
+
+@pytest.mark.parametrize("reopened", [True, False], ids=["separate runs", "one run"])
+def test_the_detector_sees_compacted_rows_and_no_pruned_ones(store, reopened):
+    def run():
+        return Store(store.spark, store.path) if reopened else store
+
+    for seconds, speed in ((-2 * DAY, 100), (-2 * DAY + 10, 200), (-30, 100), (-20, 200)):
+        run().positions.append(frame(store.spark, [position(seconds, speed)]))
+    maintenance.prune_history(run(), at(0))
+    for seconds in (-10, 0):
+        maintenance.compact_table(run().positions)
+        StoreDetectorService(run()).cycle()
+        run().positions.append(frame(store.spark, [position(seconds, 300)]))
+    for table in (store.events, store.alerts):
+        assert values(table.read(), "last_contact") == [at(-20), at(-10)]
+
+
+def test_the_live_board_of_a_migrated_store_is_its_batch_board(mapped):
+    frame(mapped.spark, [position(-5)]).write.parquet(mapped.positions.root.path)
+    frame(mapped.spark, [event(-5)], EVENT).write.parquet(mapped.events.root.path)
+    with crash_before(mapped.board):
+        StoreBoardService(mapped, as_of=at(0)).cycle()
+    StoreBoardService(Store(mapped.spark, mapped.path), as_of=at(1)).cycle()
+    assert_same_rows(mapped.board.read(), current_board(mapped, at(1)))
+    assert values(mapped.changes.read(), "change", "is_flagged") == [("entered", True)]
+
+
 def test_the_board_logs_arrivals_flags_and_departures_once(mapped, feed):
     positions, events = feed(POSITION), feed(EVENT)
     news = board_news(positions.send(position(-400), position(-400, icao24="b2")), events.send(event(-400)))
@@ -143,12 +190,12 @@ def test_the_board_logs_arrivals_flags_and_departures_once(mapped, feed):
 
 def test_a_running_board_empties_when_all_feeds_fall_silent(mapped, feed):
     heard = position(0, last_contact=datetime.now(timezone.utc))
-    news = with_heartbeat(board_news(feed(POSITION).send(heard), feed(EVENT).stream))
-    BoardService(mapped, as_of=heard["last_contact"]).drain(news)
-    assert mapped.board.folders()
-    query = BoardService(mapped, Settings(cycle_interval=0.5, active_window=0.1)).start(news)
+    mapped.positions.append(frame(mapped.spark, [heard]))
+    StoreBoardService(mapped, as_of=heard["last_contact"]).cycle()
+    assert mapped.board.parts()
+    query = StoreBoardService(mapped, Settings(cycle_interval=0.5, active_window=0.1)).start()
     deadline = time.monotonic() + 60
-    while mapped.board.folders() and time.monotonic() < deadline:
+    while mapped.board.parts() and time.monotonic() < deadline:
         query.awaitTermination(1)
     query.stop()
     assert values(mapped.changes.read(), "change") == ["departed", "entered"]

@@ -37,6 +37,7 @@ _ARGUMENTS = {
     "code": {"help": "the code of a registered sector"},
     "columns": {"nargs": "+", "help": "the columns to read"},
     "once": {"action": "store_true", "help": "process what has arrived so far, and stop"},
+    "input_ended": {"action": "store_true", "help": "no more input will come: hold nothing back, and stop"},
     "service": {"choices": sorted(WATCHERS)},
     "name": {"choices": sorted(QUERIES), "metavar": "name", "help": "a name that the command 'queries' lists"},
 }
@@ -79,6 +80,8 @@ def build_parser() -> argparse.ArgumentParser:
                 subparser.add_argument(name if is_required else f"--{_dashed(name)}", **_ARGUMENTS[name])
         if parameters.keys() & _INPUT_FOLDERS.keys():
             subparser.add_argument("--format", default="parquet", help="format of the input files, such as json")
+            if "once" in parameters:
+                subparser.add_argument("--batch-bytes", type=int, metavar="N", help="most input to take in one batch")
         if "settings" in parameters:
             _add_settings(subparser)
     return parser
@@ -99,7 +102,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     parameters = inspect.signature(command).parameters
     spark = given["spark"] = get_session() if parameters else None
     for name in given.keys() & _INPUT_FOLDERS.keys():
-        given[name] = Landing(spark, given[name], given["format"])
+        given[name] = Landing(spark, given[name], given["format"], given.get("batch_bytes"))
     if "store" in given:
         given["store"] = Store(spark, given["store"])
     command(**{name: given[name] for name in parameters if name in given})

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import inspect
+import sys
 import textwrap
 from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
@@ -12,20 +13,21 @@ from pyspark.sql import functions as F
 
 from trackwatch import schemas
 from trackwatch.functions.times import iso_time
-from trackwatch.jobs import detection, maintenance, reporting
-from trackwatch.jobs.ingest import append_vectors, ingest_polls, quarantine_vectors, upsert_aircraft_state
-from trackwatch.jobs.migration import migrate_store
-from trackwatch.jobs.sectors import label_history, reclassify_positions, refresh_sector_hours
+from trackwatch.jobs import detection, maintenance, reporting, scheduled
+from trackwatch.jobs.ingest import append_vectors, ingest_landed, quarantine_vectors, upsert_aircraft_state
+from trackwatch.jobs.migration import ensure_sectors, migrate_store
+from trackwatch.jobs.sectors import label_history, reclassify_positions, refresh_sector_hours, sector_index
 from trackwatch.operators.spatial import SectorIndex
 from trackwatch.plans import catalogue
 from trackwatch.settings import Settings
 from trackwatch.sources import geojson
 from trackwatch.sources.landing import Landing
 from trackwatch.sources.store import Store
+from trackwatch.sources.table import Table
 from trackwatch.sources.wkt import default_drafts
-from trackwatch.streaming.board import BoardService, LostContactService, board_news, with_heartbeat
-from trackwatch.streaming.detection import CycleDetectorService, DetectorService, VectorDetectorService
-from trackwatch.streaming.ingest import DedupeService, IngestService
+from trackwatch.streaming.board import LostContactService, StoreBoardService
+from trackwatch.streaming.detection import DetectorService, StoreDetectorService, VectorDetectorService
+from trackwatch.streaming.ingest import DedupeService, IngestService, PositionService
 from trackwatch.streaming.sectors import AlertLoadService, CrossingService, SectorCountService, placed_events
 from trackwatch.streaming.service import Service
 
@@ -36,6 +38,7 @@ WATCHERS = {
         (DedupeService, schemas.VECTOR),
         (VectorDetectorService, schemas.VECTOR),
         (SectorCountService, schemas.VECTOR),
+        (PositionService, schemas.POSITION),
         (DetectorService, schemas.POSITION),
         (CrossingService, schemas.POSITION),
         (LostContactService, schemas.POSITION),
@@ -57,8 +60,8 @@ def migrate(store: Store, drafts: Landing | None = None) -> None:
 
 @_command
 def ingest(store: Store, polls: Landing, settings: Settings) -> None:
-    """Store the new positions in a folder of poll responses."""
-    print(ingest_polls(store, polls.read(schemas.POLL), settings.box))
+    """Store the new positions in a folder of polls, or with --format responses of plain saved responses."""
+    print(ingest_landed(store, polls.read(schemas.POLL), settings.box))
 
 
 @_command
@@ -67,6 +70,15 @@ def append(store: Store, vectors: Landing, settings: Settings) -> None:
     print(append_vectors(store, vectors.read(schemas.VECTOR), settings.box).count(), "positions inserted")
 
 
+@_command
+def batch(
+    store: Store, vectors: Landing, settings: Settings, as_of: datetime | None = None, input_ended: bool = False
+) -> None:
+    """Do one scheduled run: store the vectors that are new, flag the pairs they complete, and prune."""
+    landed = vectors.read(schemas.VECTOR)
+    print(*scheduled.run_batch(store, landed, _or_now(as_of), settings, take_all=input_ended), sep="\n")
+
+
 @_command
 def quarantine(store: Store, vectors: Landing, settings: Settings) -> None:
     """Sort typed vectors into a table of usable ones and a quarantine that says why each was refused."""
@@ -119,7 +131,7 @@ def board(store: Store, settings: Settings, as_of: datetime | None = None, outpu
     if output:
         geojson.write_flights(flights, output)
     else:
-        print(geojson.feature_collection(geojson.flight_features(flights), "icao24"))
+        sys.stdout.writelines(geojson.collection_lines(geojson.flight_features(flights), "icao24"))
 
 
 @_command
@@ -129,7 +141,7 @@ def sectors(store: Store, output: str | None = None) -> None:
     if output:
         geojson.write_collection(features, output, "code")
     else:
-        print(geojson.feature_collection(features, "code"))
+        sys.stdout.writelines(geojson.collection_lines(features, "code"))
 
 
 @_command
@@ -147,13 +159,13 @@ def relabel(store: Store) -> None:
 @_command
 def summarise(store: Store) -> None:
     """Bring the hourly summary of traffic per sector up to date."""
-    refresh_sector_hours(store, SectorIndex(store.sectors.read())).groupBy("action").count().show()
+    refresh_sector_hours(store, sector_index(store)).groupBy("action").count().show()
 
 
 @_command
 def replay(store: Store, polls: Landing, settings: Settings, as_of: datetime | None = None) -> None:
     """Run a folder of poll responses through ingest, detection and the board in one batch."""
-    _ensure_sectors(store)
+    ensure_sectors(store)
     print("board exported to", reporting.replay_archive(store, polls.read(schemas.POLL), _or_now(as_of), settings))
 
 
@@ -174,17 +186,19 @@ def extract(store: Store, code: str, output: str | None = None) -> None:
 
 @_command
 def prune(store: Store, settings: Settings, as_of: datetime | None = None) -> None:
-    """Delete the positions and events that are older than the retention."""
+    """Delete the positions and events that are older than the retention, and say what is still on disk."""
     for name, hours in maintenance.prune_history(store, _or_now(as_of), settings.retention).items():
         print(sum(hours.values()), "rows deleted from", name)
+        _report_leftovers(store.history[name])
 
 
 @_command
 def compact(store: Store) -> None:
-    """Merge the small files that frequent appends leave behind."""
+    """Merge the small files that frequent appends leave behind, and say what is still on disk."""
     for table in store.tables():
         if table.time_column:
             maintenance.compact_table(table)
+            _report_leftovers(table)
 
 
 @_command
@@ -200,31 +214,37 @@ def status(store: Store) -> None:
 def obsolete(store: Store) -> None:
     """List the folders that are no longer part of any table, so that their space can be reclaimed."""
     for table in store.tables():
-        for path in table.obsolete():
-            print(path)
+        for name in maintenance.left_on_disk(table):
+            print(f"{table.root.path}/{name}")
 
 
 @_command
 def ingest_service(store: Store, polls: Landing, settings: Settings, once: bool = False) -> None:
-    """Keep storing the positions of the polls that land in a folder, and expire old history."""
+    """Keep storing the positions of the polls or responses that land in a folder, and expire old history."""
     service = IngestService(store, settings)
     _run(service, polls.stream(schemas.POLL), once)
     service.prune()
 
 
 @_command
-def detector_service(store: Store, settings: Settings, once: bool = False) -> None:
-    """Keep flagging the anomalies in the positions that are added to the store."""
-    service = CycleDetectorService(store, settings)
-    _run(service, store.positions.read_stream(), once)
-    service.finish()
+def detector_service(store: Store, settings: Settings, once: bool = False, input_ended: bool = False) -> None:
+    """Keep flagging the anomalies in the store's positions."""
+    service = StoreDetectorService(store, settings)
+    if once or input_ended:
+        service.cycle(input_ended=input_ended)
+    else:
+        service.start().awaitTermination()
 
 
 @_command
 def board_service(store: Store, settings: Settings, as_of: datetime | None = None, once: bool = False) -> None:
     """Keep the stored flight board current."""
-    news = board_news(store.positions.read_stream(), store.events.read_stream())
-    _run(BoardService(store, settings, as_of), with_heartbeat(news), once)
+    ensure_sectors(store)
+    service = StoreBoardService(store, settings, as_of)
+    if once:
+        service.cycle()
+    else:
+        service.start().awaitTermination()
 
 
 @_command
@@ -237,10 +257,15 @@ def alert_load_service(
 
 
 @_command
-def watch(service: str, store: Store, folder: Landing, settings: Settings, once: bool = False) -> None:
+def watch(
+    service: str, store: Store, folder: Landing, settings: Settings, once: bool = False, input_ended: bool = False
+) -> None:
     """Run one of the services that read the vectors or positions which land in a folder."""
     kind, schema = WATCHERS[service]
-    _run(kind(store, settings), folder.stream(schema), once)
+    watcher = kind(store, settings)
+    _run(watcher, folder.stream(schema), once or input_ended)
+    if input_ended:
+        watcher.finish()
 
 
 @_command
@@ -273,14 +298,13 @@ def _or_now(as_of: datetime | None) -> datetime:
     return as_of or datetime.now(timezone.utc)
 
 
-def _ensure_sectors(store: Store) -> None:
-    """A store for which nobody has registered any sector gets the standard ones."""
-    if not store.sectors.folders():
-        migrate(store)
+def _report_leftovers(table: Table) -> None:
+    if size := sum(map(table.root.size, maintenance.left_on_disk(table))):
+        print(f"{size} bytes that have left {table.name} are still on disk; the command 'obsolete' lists them")
 
 
 def _run(service: Service, stream: DataFrame, once: bool) -> None:
-    _ensure_sectors(service.store)
+    ensure_sectors(service.store)
     if once:
         service.drain(stream)
     else:

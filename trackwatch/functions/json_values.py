@@ -14,8 +14,8 @@ from pyspark.sql.types import DataType
 _END_OF_TIME = 253_402_300_800
 
 
-def _item(array: str, index: int, kind: str = "variant") -> str:
-    return f"try_variant_get({array}, '$[{index}]', '{kind}')"
+def _item(array: str, index: int) -> str:
+    return f"try_variant_get({array}, '$[{index}]', 'variant')"
 
 
 def _is_number(value: str) -> str:
@@ -41,15 +41,20 @@ _FITS = {
 
 
 def typed_item(array: str, index: int, kind: DataType) -> Column:
-    """An item of a JSON array as ``kind``; null if it is missing or does not fit.
+    """An item of a JSON array as ``kind``; null if it is missing or does not fit."""
+    return typed_value(array, kind, f"$[{index}]")
+
+
+def typed_value(document: str, kind: DataType, path: str = "$") -> Column:
+    """The JSON value at ``path`` as ``kind``; null if it is missing or does not fit.
 
     Timestamps are read from epoch seconds within the years 1970 to 9999, to the nearest microsecond.
     """
-    name = kind.simpleString()
-    fits, value = _FITS[name](_item(array, index)), _item(array, index, name)
+    name, read = kind.simpleString(), f"try_variant_get({document}, '{path}', '{{}}')".format
+    fits, value = _FITS[name](read("variant")), read(name)
     if name == "timestamp":
-        fits += f" AND floor({_item(array, index, 'double')}) BETWEEN 0 AND {_END_OF_TIME - 1}"
-        value = f"timestamp_seconds({_item(array, index, 'decimal(18,6)')})"
+        fits += f" AND floor({read('double')}) BETWEEN 0 AND {_END_OF_TIME - 1}"
+        value = f"timestamp_seconds({read('decimal(18,6)')})"
     return F.expr(f"if({fits}, {value}, NULL)")
 
 

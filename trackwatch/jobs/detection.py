@@ -9,12 +9,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from trackwatch.functions.times import before, instant
-from trackwatch.jobs.writes import insert_new, retried_on_conflict, with_id
+from trackwatch.jobs.writes import insert_new, new_rows, with_id
 from trackwatch.operators import detection
 from trackwatch.operators.despiking import find_spikes
 from trackwatch.operators.keys import unseen_rows
 from trackwatch.operators.timeline import announcements
-from trackwatch.schemas import OBSERVATION_KEY
+from trackwatch.schemas import EVENT, OBSERVATION_KEY
 from trackwatch.session import cached, checkpoint
 from trackwatch.settings import DEFAULTS, Settings
 from trackwatch.sources.store import Store
@@ -37,20 +37,25 @@ def append_anomalies(store: Store, events: DataFrame) -> DataFrame:
 
 def write_alerts(store: Store, events: DataFrame) -> DataFrame:
     """Write the alert line of each event that has none yet, and return the new lines."""
-    return insert_new(store.alerts, detection.alert_lines(events))
+    return insert_new(store.alerts, detection.alert_lines(events), source=events)
 
 
-def raise_alerts(store: Store) -> None:
-    """Write the alerts for all events appended since this was last done.
+def store_and_alert(store: Store, events: DataFrame) -> DataFrame:
+    """Store the events that are new, write an alert for each of those, and return them.
 
-    Progress is saved together with the lines, so a crash between storing an event and announcing it
-    only delays the alert.
+    They wait in an outbox until both is done, and the next call first empties that. So a crash only delays them.
     """
-    done, latest = store.alerts.contents().marks.get("events_version", 0), store.events.contents().version
-    folders = store.events.appended_folders(done, latest)
-    if folders:
-        lines = detection.alert_lines(store.events.read_folders(folders))
-        insert_new(store.alerts, lines, marks={"events_version": latest})
+    outbox = store.memory("outbox", EVENT)
+    if outbox.notes():
+        append_anomalies(store, outbox.read())
+        write_alerts(store, outbox.read())
+    with new_rows(store.events, with_id(events)) as new:
+        outbox.save({"waiting": True}, new)
+    stored = store.events.append(outbox.read())
+    if stored.inputFiles():
+        write_alerts(store, outbox.read())
+    outbox.save({})
+    return stored.drop("id")
 
 
 def detection_cycle(
@@ -61,9 +66,8 @@ def detection_cycle(
         positions = store.positions.read(since=before(as_of, settings.lookback))
     recent = detection.filter_recent(positions, "last_contact", as_of, settings.lookback)
     with cached(detection.detect_anomalies(recent, settings)) as candidates:
-        events = append_anomalies(store, candidates.withColumn("detected_at", instant(as_of)))
+        events = store_and_alert(store, candidates.withColumn("detected_at", instant(as_of)))
         report = CycleReport(candidates.count(), events.count(), events)
-    raise_alerts(store)
     log.info("%d candidate pairs, %d new events", report.candidates, report.new)
     return report
 
@@ -80,12 +84,10 @@ def store_despiked(store: Store, positions: DataFrame, settings: Settings = DEFA
     return spikes
 
 
-@retried_on_conflict
 def announce_anomalies(
     store: Store, positions: DataFrame, events: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Replay what a viewer announces, and add those alerts to the ones that have been shown."""
-    version = store.shown_alerts.contents().version
     announced = checkpoint(announcements(positions, events, store.shown_alerts.read(), settings))
-    store.shown_alerts.append(announced, if_version=version)
+    store.shown_alerts.append(announced)
     return announced

@@ -12,9 +12,9 @@ from trackwatch.functions.text import clean_callsign
 from trackwatch.jobs.writes import insert_new, rows_beside, upsert, with_id
 from trackwatch.operators import ingest
 from trackwatch.schemas import OBSERVATION, OBSERVATION_KEY
-from trackwatch.session import checkpoint, checkpointed, widened
+from trackwatch.session import cached, checkpoint, checkpointed, widened
 from trackwatch.settings import DEFAULTS, BoundingBox
-from trackwatch.sources.snapshots import explode_vectors
+from trackwatch.sources.snapshots import explode_vectors, parse_responses, typed_vectors
 from trackwatch.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -36,12 +36,46 @@ def ingest_polls(store: Store, polls: DataFrame, box: BoundingBox = DEFAULTS.box
     """
     vectors = explode_vectors(widened(polls), keep_empty_polls=True)
     with checkpointed(ingest.judge_polled_vectors(vectors, box)) as judged:
-        usable = judged.where("kept")
+        usable, has_history = judged.where("kept"), store.positions.exists()
         new = insert_new(store.positions, with_id(ingest.positions_from_polls(judged)), source=usable)
-        stats = ingest.ingest_stats(judged, rows_beside(store.positions, usable, OBSERVATION_KEY, "last_contact"))
-        insert_new(store.poll_stats, stats, ["poll_id"], "poll_time", source=judged)
-        fetched, kept = stats.agg(F.sum("fetched"), F.sum("kept")).first()
-    report = IngestReport(fetched or 0, kept or 0, new.count())
+        stored = rows_beside(store.positions, usable, OBSERVATION_KEY, "last_contact") if has_history else new
+        with cached(ingest.ingest_stats(judged, stored)) as stats:
+            fetched, kept = stats.agg(F.sum("fetched"), F.sum("kept")).first()
+            insert_new(store.poll_stats, stats, ["poll_id"], "poll_time", source=stats)
+    return _logged(IngestReport(fetched or 0, kept or 0, new.count()))
+
+
+def ingest_response_files(store: Store, files: DataFrame, box: BoundingBox = DEFAULTS.box) -> IngestReport:
+    """Store the new observations in plain saved responses, which arrive at the ``time`` that they state.
+
+    Files that hold something other than a JSON object are listed in the table ``unreadable_files``.
+    """
+    vectors = typed_vectors(parse_responses(widened(files)), keep_empty=True)
+    origin = ["source_file", "saved_at", "good", "response_time", "pos"]
+    with checkpointed(ingest.judge_polled_vectors(vectors, box, origin)) as judged:
+        new = insert_new(store.positions, with_id(ingest.positions_from_files(judged)), source=judged.where("kept"))
+        fetched, kept, unreadable = judged.selectExpr("count(pos)", "count_if(kept)", "count_if(NOT good)").first()
+        if unreadable:
+            log.warning("%d files hold no JSON object; see %s", unreadable, store.unreadable_files.root.path)
+            listed = judged.where("NOT good").select("source_file", "saved_at").distinct()
+            insert_new(store.unreadable_files, listed, listed.columns, "saved_at")
+    return _logged(IngestReport(fetched, kept, new.count()))
+
+
+def ingest_landed(store: Store, landed: DataFrame, box: BoundingBox = DEFAULTS.box) -> IngestReport:
+    """Store the new observations in polls or in plain response files, whichever have landed."""
+    return (ingest_response_files if "source_file" in landed.columns else ingest_polls)(store, landed, box)
+
+
+def arrival_times(landed: DataFrame) -> DataFrame:
+    """The ``poll_time`` of polls or response files. No file counts as later than it was saved, whatever it states."""
+    if "source_file" not in landed.columns:
+        return landed
+    dated = parse_responses(landed).where("response_time IS NOT NULL")
+    return dated.select(F.least("response_time", "saved_at").alias("poll_time"))
+
+
+def _logged(report: IngestReport) -> IngestReport:
     log.info("%d vectors fetched, %d kept, %d positions inserted", *report)
     return report
 

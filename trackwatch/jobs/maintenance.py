@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import math
+from collections import Counter
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -11,10 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackwatch.functions.times import HOUR, before, instant, period_number
-from trackwatch.jobs.writes import retried_on_conflict
+from trackwatch.jobs.migration import adopted_files
 from trackwatch.settings import DEFAULTS
 from trackwatch.sources.store import Store
-from trackwatch.sources.table import Table, partition_of
+from trackwatch.sources.table import Part, Table
 
 log = logging.getLogger(__name__)
 
@@ -22,24 +23,23 @@ ROWS_PER_FILE = 10_000_000
 SCANNED_COLUMNS = ("icao24", "last_contact", "callsign", "velocity")
 
 
-@retried_on_conflict
 def prune_table(table: Table, cutoff: datetime) -> dict[int, int]:
-    """Delete the rows before ``cutoff`` in one step. Returns how many went in each hour since the epoch.
+    """Delete the rows before ``cutoff``. Returns how many went in each hour since the epoch.
 
     Earlier partitions are dropped whole. Only that of the cutoff is rewritten, and only if it has to be.
     """
-    last = table.partition_at(cutoff)
-    old = [folder for folder in table.folders() if partition_of(folder) <= last]
+    last = table.period_at(cutoff)
+    old = [part for part in table.parts() if part.period <= last]
     if not old:
         return {}
     expired = F.col(table.time_column) < instant(cutoff)
-    hours = table.read_folders(old).where(expired).groupBy(table.partition, period_number(table.time_column, HOUR))
+    hours = table.read_parts(old).where(expired).groupBy(table.period(), period_number(table.time_column, HOUR))
     deleted = hours.count().collect()
     if deleted:
-        partitions = {partition for partition, _, _ in deleted}
-        touched = [folder for folder in old if partition_of(folder) in partitions]
-        divided = [folder for folder in touched if partition_of(folder) == last]
-        table.replace(table.read_folders(divided).where(~expired) if divided else None, touched)
+        periods = {period for period, _, _ in deleted}
+        touched = [part for part in old if part.period in periods]
+        divided = [part for part in touched if part.period == last]
+        table.replace(table.read_parts(divided).where(~expired) if divided else None, touched)
         table.sweep()
     return {hour: rows for _, hour, rows in deleted}
 
@@ -51,28 +51,33 @@ def prune_history(store: Store, as_of: datetime, retention: float = DEFAULTS.ret
     return deleted
 
 
-@retried_on_conflict
 def compact_table(table: Table, rows_per_file: int = ROWS_PER_FILE) -> dict[int, int]:
-    """Rewrite, in one step, the partitions that lie in more files than their rows need.
+    """Rewrite the partitions that lie in more files than their rows need.
 
-    Rows appended meanwhile are left alone. Returns the number of files that each partition had.
-    Small files that this very ``table`` object appended are deleted, so its streams must have read them.
+    Rows appended meanwhile are left alone. Returns the number of files that each hour or day had.
     """
-    folders = table.folders()
-    files = table.read_folders(folders).groupBy(table.partition.alias("part"), "_metadata.file_path").count()
-    layout = files.groupBy("part").agg(F.count("*").alias("files"), F.sum("count").alias("rows")).collect()
-    needed = {row.part: math.ceil(row.rows / rows_per_file) for row in layout}
-    scattered = {row.part: needed[row.part] for row in layout if row.files > needed[row.part]}
+    parts, partition = table.parts(), table.partition()
+    files = table.read_parts(parts).groupBy(partition.alias("partition"), "_metadata.file_path").count()
+    layout = files.groupBy("partition").agg(F.count("*").alias("files"), F.sum("count").alias("rows")).collect()
+    needed = {row.partition: math.ceil(row.rows / rows_per_file) for row in layout}
+    scattered = {row.partition: needed[row.partition] for row in layout if row.files > needed[row.partition]}
     if scattered:
-        touched = [folder for folder in folders if partition_of(folder) in scattered]
-        file_count = F.map_from_arrays(F.lit(list(scattered)), F.lit(list(scattered.values())))[table.partition]
+        touched = [part for part in parts if part.partition in scattered]
+        file_count = F.map_from_arrays(F.lit(list(scattered)), F.lit(list(scattered.values())))[partition]
         file_number = F.pmod(F.xxhash64(*table.schema.names), file_count)
         tasks = max(sum(scattered.values()), table.spark.sparkContext.defaultParallelism)
-        rows = table.read_folders(touched).repartition(tasks, table.partition, file_number)
-        table.replace(rows, touched, arranged=True)
+        table.replace(table.read_parts(touched).repartition(tasks, partition, file_number), touched, arranged=True)
         table.sweep()
     log.info("compacted %d of %d partitions in %s", len(scattered), len(layout), table.root.path)
-    return {row.part: row.files for row in layout}
+    files_before = Counter()
+    for row in layout:
+        files_before[Part(row.partition).period] += row.files
+    return files_before
+
+
+def left_on_disk(table: Table) -> list[str]:
+    """The files and folders of earlier runs that no reader opens any more, relative to the table."""
+    return [*adopted_files(table), *map(str, table.obsolete())]
 
 
 def scan_history(store: Store, start: datetime, columns: Sequence[str] = SCANNED_COLUMNS) -> DataFrame:

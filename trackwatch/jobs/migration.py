@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from contextlib import suppress
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,16 +16,18 @@ from pyspark.sql.types import IntegerType, StructType, TimestampNTZType
 
 from trackwatch.functions.times import clock_reading_as_utc
 from trackwatch.jobs.sectors import register_sectors
-from trackwatch.jobs.writes import retried_on_conflict
 from trackwatch.operators.keys import first_per_key, unseen_rows
 from trackwatch.schemas import OBSERVATION_KEY
 from trackwatch.sources.files import literal_path
 from trackwatch.sources.store import Store
 from trackwatch.sources.table import Table
+from trackwatch.sources.wkt import default_drafts
 
 log = logging.getLogger(__name__)
 
 _OLD_FILES = "*.parquet"
+# An empty folder of this name says that the rows of the old files are in the table.
+_ADOPTED = "_adopted"
 
 
 def due_upgrades(schema: StructType) -> dict[str, Column]:
@@ -52,11 +55,16 @@ def upgrade_positions(stored: DataFrame, target: Table) -> DataFrame:
 
 def old_rows(table: Table) -> DataFrame | None:
     """The rows that still wait in the old layout, with the schema that they were stored in."""
-    if table.contents().marks.get("adopted") or table.root.last_name(_OLD_FILES) is None:
+    if table.root.exists(_ADOPTED) or table.root.last_name(_OLD_FILES) is None:
         return None
     return table.spark.read.parquet(f"{literal_path(table.root.path)}/{_OLD_FILES}")
 
 
+def adopted_files(table: Table) -> list[str]:
+    """The files in the old layout whose rows have been taken over."""
+    return table.root.names(_OLD_FILES) if table.root.exists(_ADOPTED) else []
+
+
 def count_rows(table: Table) -> int | None:
     """The number of rows in either layout; ``None`` if the table does not exist."""
     parts = [rows for rows in (old_rows(table), table.read() if table.exists() else None) if rows is not None]
@@ -66,9 +74,8 @@ def count_rows(table: Table) -> int | None:
 def migrate_store(store: Store, drafts: DataFrame | None = None) -> None:
     """Upgrade old tables, create missing ones, and register the drafts whose codes are new.
 
-    Every service calls this at its start, and several may do so at once. On a current store it reads no
-    history, and each step either happens completely or is done again by the next call. Old files are
-    left where they are.
+    Every service calls this at its start. On a current store it reads no history, and a step that was cut short is
+    completed by the next call. Old files are left where they are.
     """
     for table, key in ((store.positions, OBSERVATION_KEY), (store.events, OBSERVATION_KEY), (store.sectors, ["code"])):
         _adopt_old_rows(table, key)
@@ -77,9 +84,15 @@ def migrate_store(store: Store, drafts: DataFrame | None = None) -> None:
         register_sectors(store, drafts)
 
 
-@retried_on_conflict
+def ensure_sectors(store: Store) -> None:
+    """Give a store without any sector the standard ones. Services that start at once may all try; one succeeds."""
+    if not store.sectors.parts() and old_rows(store.sectors) is None:
+        with suppress(FileExistsError):
+            register_sectors(store, default_drafts(store.spark), label="standard")
+
+
 def _adopt_old_rows(table: Table, key: Sequence[str]) -> None:
-    version, old = table.contents().version, old_rows(table)
-    if old is not None:
+    if (old := old_rows(table)) is not None:
         log.info("upgrading %s", table.root.path)
-        table.replace(unseen_rows(upgraded(old, key), table.read(), key), (), {"adopted": True}, if_version=version)
+        table.append(unseen_rows(upgraded(old, key), table.read(), key), label="adopted")
+        table.root.make(_ADOPTED)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
 
@@ -11,8 +11,8 @@ from trackwatch.functions.times import before
 from trackwatch.jobs.detection import backfill_anomalies
 from trackwatch.jobs.ingest import ingest_polls
 from trackwatch.jobs.migration import migrate_store
+from trackwatch.jobs.sectors import sector_index
 from trackwatch.operators.board import flight_board
-from trackwatch.operators.spatial import SectorIndex
 from trackwatch.settings import DEFAULTS, Settings
 from trackwatch.sources import geojson
 from trackwatch.sources.store import Store
@@ -22,12 +22,12 @@ def current_board(store: Store, as_of: datetime, settings: Settings = DEFAULTS)
     """The flight board of a store. Only the hours that its two windows touch are opened."""
     positions = store.positions.read(since=before(as_of, settings.active_window))
     events = store.events.read(since=before(as_of, settings.flag_lifetime))
-    return flight_board(positions, events, SectorIndex(store.sectors.read()), as_of, settings)
+    return flight_board(positions, events, sector_index(store), as_of, settings)
 
 
 def export_board(store: Store) -> str:
-    """Write the stored board as GeoJSON, to a new folder named after its version. Returns the path."""
-    path = f"{store.path}/exports/flights-{store.board.contents().version:010d}-{uuid.uuid4().hex[:8]}"
+    """Write the stored board as GeoJSON, to a new folder named after the time. Returns the path."""
+    path = f"{store.path}/exports/flights-{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     geojson.write_flights(store.board.read(), path)
     return path
 

@@ -2,36 +2,54 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackwatch.jobs.writes import retried_on_conflict, upsert
+from trackwatch.jobs.writes import upsert
 from trackwatch.operators.keys import first_per_key, unseen_rows, with_rank
 from trackwatch.operators.sketches import aircraft_sketches
 from trackwatch.operators.spatial import SectorIndex
 from trackwatch.operators.traffic import sector_hours
 from trackwatch.schemas import OBSERVATION_KEY
 from trackwatch.session import checkpoint
+from trackwatch.sources.files import Folder
 from trackwatch.sources.store import Store
 from trackwatch.sources.wkt import load_sectors
 
 
-@retried_on_conflict
-def register_sectors(store: Store, drafts: DataFrame) -> DataFrame:
+def register_sectors(store: Store, drafts: DataFrame, label: str = "") -> DataFrame:
     """Add the first acceptable draft of each new code, and return the added sectors.
 
-    New ids follow all old ones in the order of submission, so no registered sector loses priority.
+    New ids follow all old ones in the order of submission, so no registered sector loses priority. The grid of all
+    sectors is stored too, so that no later job has to build it.
     """
     accepted = first_per_key(load_sectors(drafts).where("reason IS NULL"), ["code"], ["draft_id"])
-    version, registered = store.sectors.contents().version, store.sectors.read()
+    registered = store.sectors.read()
     new = with_rank(unseen_rows(accepted, registered, ["code"]), ["draft_id"], "id")
-    return store.sectors.append(new.withColumn("id", F.col("id") + _last_id(registered)), if_version=version)
+    added = store.sectors.append(new.withColumn("id", F.col("id") + _last_id(registered)), label)
+    sector_index(store, save=True)
+    return added
+
+
+def sector_index(store: Store, *, save: bool = False) -> SectorIndex:
+    """The index of the store's sectors, on their stored grid if there is one. With ``save`` there will be."""
+    parts, grids = store.sectors.parts(), Folder(store.spark, f"{store.path}/sector_grids")
+    index = SectorIndex(store.sectors.read_parts(parts))
+    name = f"{parts[-1].number}.{parts[-1].revision}" if parts else "none"
+    if save and not grids.exists(name):
+        # Whoever stores this grid at the same time stores the same cells.
+        with suppress(FileExistsError), grids.publishing(name) as draft:
+            index.save_grid(f"{grids.path}/{draft}")
+    return index.on_saved_grid(f"{grids.path}/{name}") if grids.exists(name) else index
 
 
 def label_history(store: Store, positions: DataFrame) -> None:
     """Store ``positions`` with the code of their sector, as the table ``labelled_positions``."""
-    sectors = store.sectors.read()
-    store.labelled_positions.replace(SectorIndex(sectors).classify(positions), marks={"sector_id": _last_id(sectors)})
+    last_id = _last_id(store.sectors.read())
+    store.labelled_positions.replace(sector_index(store).classify(positions))
+    store.memory("labels").save({"sector_id": last_id})
 
 
 def reclassify_positions(store: Store) -> DataFrame:
@@ -40,10 +58,11 @@ def reclassify_positions(store: Store) -> DataFrame:
     New sectors rank last, so only positions without a label have to be tested, and only against them.
     """
     labelled, sectors = store.labelled_positions, store.sectors.read()
-    new_sectors = sectors.where(F.col("id") > labelled.contents().marks["sector_id"])
+    new_sectors = sectors.where(F.col("id") > store.memory("labels").notes()["sector_id"])
     unlabelled = labelled.read().where("sector_code IS NULL").drop("sector_code")
     changed = checkpoint(SectorIndex(new_sectors).inside(unlabelled))
-    upsert(labelled, changed, OBSERVATION_KEY, {"sector_id": _last_id(sectors)})
+    upsert(labelled, changed, OBSERVATION_KEY)
+    store.memory("labels").save({"sector_id": _last_id(sectors)})
     return changed
 
 
@@ -53,15 +72,13 @@ def refresh_sector_hours(store: Store, sectors: SectorIndex) -> DataFrame:
     Distinct aircraft cannot be added up, so those hours are counted afresh; the others are not read.
     Returns the whole summary, with the positions ``added`` to each row and the ``action`` taken.
     """
-    summary, positions = store.sector_hours, store.positions
+    summary, positions, memory = store.sector_hours, store.positions, store.memory("sector-hours")
     old = summary.read()
-    done, latest = summary.contents().marks.get("positions_version"), positions.contents().version
-    marks = {"positions_version": latest}
-    if done is None:
-        summary.replace(sector_hours(positions.read(), sectors), marks=marks)
-    elif appended := positions.appended_folders(done, latest):
-        grown = positions.read_folders(appended).agg(F.collect_set(positions.partition)).first()[0]
-        upsert(summary, sector_hours(positions.read_folders(positions.folders(grown)), sectors), ["hour_start"], marks)
+    added, progress = positions.added_since(memory.notes())
+    if added:
+        grown = positions.read_parts(positions.parts({part.period for part in added}))
+        upsert(summary, sector_hours(grown, sectors), ["hour_start"])
+        memory.save(progress)
     key = ["sector_code", "hour_start"]
     action = "CASE WHEN old IS NULL THEN 'inserted' WHEN old = positions THEN 'unchanged' ELSE 'updated' END"
     return (

@@ -2,42 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from contextlib import nullcontext, suppress
-from functools import wraps
-from weakref import WeakSet
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager, nullcontext
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackwatch.operators.keys import unseen_rows
 from trackwatch.schemas import OBSERVATION_KEY
 from trackwatch.session import cached
-from trackwatch.sources.table import ConcurrentChange, Contents, Marks, Table, partition_of
+from trackwatch.sources.table import Table
 
 # Up to this size the keys of a batch are sent to the stored rows, rather than shuffling those.
 BROADCAST_KEY_BYTES = 16 * 2**20
 # What a key takes in a broadcast, apart from its text.
 _KEY_BYTES = 64
-# Reading a table of up to this size whole costs less than finding out which part of it matters.
-SMALL_TABLE_SETTING = "spark.trackwatch.smallTableBytes"
-DEFAULT_SMALL_TABLE_BYTES = 16 * 2**20
-_RETRIES, _RECHECKS = 5, 20
-# Measuring a table lists all of its files, which a service must not do to a large one in every batch.
-_large_tables: WeakSet[Table] = WeakSet()
-
-
-def retried_on_conflict(job: Callable) -> Callable:
-    """Run a job again, on the table as it then is, if another writer got in first."""
-
-    @wraps(job)
-    def retrying(*args, **kwargs):
-        for _ in range(_RETRIES):
-            with suppress(ConcurrentChange):
-                return job(*args, **kwargs)
-        return job(*args, **kwargs)
-
-    return retrying
 
 
 def with_id(rows: DataFrame) -> DataFrame:
@@ -48,95 +27,56 @@ def with_id(rows: DataFrame) -> DataFrame:
 def rows_beside(table: Table, rows: DataFrame, key: Sequence[str], time: str) -> DataFrame:
     """A part of the table that holds at least all stored rows with a key of ``rows``.
 
-    Rows with equal keys must have equal ``time``. Of a large table only the span of time of ``rows`` is
-    read, and for a small batch that span is filtered by key, so that it need not be shuffled.
+    Rows with equal keys must have equal ``time``, by which the table is partitioned. Only the periods of ``rows``
+    are opened, and for a small batch those are filtered by key, so that they need not be shuffled.
     """
-    if _is_small(table):
-        return table.read()
-    at, by_time = F.unix_micros(time), time == table.time_column
-    partitions = F.collect_set(table.partition) if by_time else F.lit(None)
-    keys = rows.select(*key)
+    at, keys = F.unix_micros(time), rows.select(*key)
     text = F.concat_ws("", *(name for name, kind in keys.dtypes if kind == "string"))
     key_bytes = F.sum(F.octet_length(text) + _KEY_BYTES)
-    size, first, last, partitions = rows.agg(key_bytes, F.min(at), F.max(at), partitions).first()
-    stored = table.read_folders(table.folders(partitions)).where(_during(time, first, last))
+    size, periods, *span = rows.agg(key_bytes, F.collect_set(table.period(time)), F.min(at), F.max(at)).first()
+    during = F.col(time).between(*(F.timestamp_micros(F.lit(end)) for end in span))
+    stored = table.read_parts(table.parts(periods, time)).where(during)
     return stored.join(F.broadcast(keys), list(key), "left_semi") if (size or 0) <= BROADCAST_KEY_BYTES else stored
 
 
-@retried_on_conflict
-def insert_new(
+@contextmanager
+def new_rows(
     table: Table,
     rows: DataFrame,
     key: Sequence[str] = OBSERVATION_KEY,
     time: str = "last_contact",
-    marks: Marks | None = None,
-    *,
     source: DataFrame | None = None,
-) -> DataFrame:
-    """Append the rows whose key is new, and return them. ``rows`` must be unique on the key.
+) -> Iterator[DataFrame]:
+    """The rows whose key the table lacks, for one block.
 
     ``source`` spares caching ``rows``: something that is cheaper to read and has at least their keys.
-    Other writers may go on meanwhile. The insert starts again only if they store one of its new keys.
     """
-    contents = table.contents()
-    still_new = _KeysStillNew(table, contents, key, time)
-    if not contents.folders:
-        return table.append(rows, marks, if_version=contents.version, or_if=still_new)
-    with cached(rows) if source is None and not _is_small(table) else nullcontext():
-        stored = rows_beside(table, rows if source is None else source, key, time)
-        return table.append(unseen_rows(rows, stored, key), marks, if_version=contents.version, or_if=still_new)
-
-
-class _KeysStillNew:
-    """Holds the written rows of an insert against only those that others have stored since its start."""
-
-    def __init__(self, table: Table, start: Contents, key: Sequence[str], time: str) -> None:
-        self._table, self._key, self._time = table, list(key), time
-        self._checked = set(start.folders)
-        self._checks_left = _RECHECKS
-
-    def __call__(self, current: Contents, own: list[str]) -> bool:
-        others = [folder for folder in current.folders if folder not in self._checked]
-        self._checked.update(others)
-        if self._time == self._table.time_column:
-            shared = set(map(partition_of, own)) & set(map(partition_of, others))
-            own, others = ([folder for folder in side if partition_of(folder) in shared] for side in (own, others))
-        if not (own and others):
-            return True
-        self._checks_left -= 1
-        return self._checks_left >= 0 and not self._share_a_key(own, others)
-
-    def _share_a_key(self, own: list[str], others: list[str]) -> bool:
-        stored, at = self._table.read_folders(others), F.unix_micros(self._time)
-        beside = self._table.read_folders(own).where(_during(self._time, *stored.agg(F.min(at), F.max(at)).first()))
-        return not beside.join(stored, self._key, "left_semi").isEmpty()
-
-
-@retried_on_conflict
-def upsert(table: Table, rows: DataFrame, key: Sequence[str], marks: Marks | None = None) -> None:
+    if not table.exists():
+        yield rows
+        return
+    with cached(rows) if source is None else nullcontext(source) as keys:
+        yield unseen_rows(rows, rows_beside(table, keys, key, time), key)
+
+
+def insert_new(
+    table: Table,
+    rows: DataFrame,
+    key: Sequence[str] = OBSERVATION_KEY,
+    time: str = "last_contact",
+    source: DataFrame | None = None,
+) -> DataFrame:
+    """Append the ``new_rows``, and return them. ``rows`` must be unique on the key."""
+    with new_rows(table, rows, key, time, source) as new:
+        return table.append(new)
+
+
+def upsert(table: Table, rows: DataFrame, key: Sequence[str]) -> None:
     """Store ``rows`` in the place of those with the same key, rewriting only the partitions they touch."""
-    contents = table.contents()
-    if not contents.folders:
-        table.replace(rows, (), marks, if_version=contents.version)
+    if not table.exists():
+        table.append(rows)
         return
     with cached(rows):
-        partitions = rows.agg(F.collect_set(table.partition)).first()[0]
-        if partitions:
-            touched = table.folders(partitions)
-            others = unseen_rows(table.read_folders(touched), rows, key)
-            merged = others.unionByName(rows.select(*table.schema.names))
-            table.replace(merged, touched, marks, if_version=contents.version)
-        elif marks:
-            table.mark(marks)
-
-
-def _during(time: str, first: int | None, last: int | None) -> Column:
-    """Whether ``time`` lies in a span of microseconds since the epoch, in a form that the scan can use."""
-    return F.col(time).between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))
-
-
-def _is_small(table: Table) -> bool:
-    limit = int(table.spark.conf.get(SMALL_TABLE_SETTING, str(DEFAULT_SMALL_TABLE_BYTES)))
-    if table not in _large_tables and table.exists() and table.root.size() > limit:
-        _large_tables.add(table)
-    return table not in _large_tables
+        if periods := rows.agg(F.collect_set(table.period())).first()[0]:
+            touched = table.parts(periods)
+            others = unseen_rows(table.read_parts(touched), rows, key)
+            table.replace(others.unionByName(rows.select(*table.schema.names)), touched)

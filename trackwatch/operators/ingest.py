@@ -76,10 +76,19 @@ def positions_from_vectors(vectors: DataFrame, box: BoundingBox = DEFAULTS.box)
     return first_arrivals(normalize_positions(usable_vectors(vectors, box), *VECTOR_ARRIVAL))
 
 
-def judge_polled_vectors(vectors: DataFrame, box: BoundingBox = DEFAULTS.box) -> DataFrame:
-    """Normalize the vectors of ``explode_vectors`` and say of each whether it is ``kept``."""
+def judge_polled_vectors(
+    vectors: DataFrame, box: BoundingBox = DEFAULTS.box, origin: Sequence[str] = ("feed_id", *POLL_ARRIVAL)
+) -> DataFrame:
+    """Normalize ``typed_vectors``, keep the columns that give their ``origin``, and say which are ``kept``."""
     judged = vectors.withColumn("kept", F.col("well_formed") & refusal_reason(box).isNull())
-    return normalize_positions(judged, "feed_id", *POLL_ARRIVAL, "kept")
+    return normalize_positions(judged, *origin, "kept")
+
+
+def positions_from_files(judged: DataFrame) -> DataFrame:
+    """One position per observation, from the first kept vector of saved responses. Undated files come last."""
+    kept = judged.where("kept").withColumnRenamed("response_time", "poll_time")
+    dated = kept.withColumn("undated", F.isnull("poll_time"))
+    return first_arrivals(dated, ["undated", "poll_time", "source_file", "pos"]).drop("undated")
 
 
 def positions_from_polls(judged: DataFrame) -> DataFrame:

@@ -9,18 +9,22 @@ exactly one row, in an equi-join, and nothing has to be grouped afterwards.
 
 from __future__ import annotations
 
+from dataclasses import asdict
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from trackwatch.functions.geo import has_valid_coordinates, in_box
 from trackwatch.operators import sector_grid
 from trackwatch.operators.sector_grid import Grid
-from trackwatch.session import checkpoint
+from trackwatch.session import scratch_folder
 from trackwatch.settings import BoundingBox
+from trackwatch.sources.files import Folder, literal_path
 
 BROADCAST_BYTES = 128 * 2**20
+_GRID_NOTES = "_grid.json"
 
 
 def with_extents(sectors: DataFrame) -> DataFrame:
@@ -52,8 +56,23 @@ class SectorIndex:
         self._broadcast_bytes = broadcast_bytes
 
     def prepared(self) -> SectorIndex:
-        """This index with its cells stored, for jobs and services that use it many times."""
-        self._cells = checkpoint(self._cells)
+        """This index with its cells stored, for jobs that use it many times."""
+        path = scratch_folder(self._shapes.sparkSession, "sector-grid")
+        self.save_grid(path)
+        return self.on_saved_grid(path)
+
+    def save_grid(self, path: str) -> None:
+        """Write the grid and its cells to a new folder."""
+        self._cells.write.parquet(path)
+        notes = {"grid": asdict(self._grid), "schema": self._cells.schema.jsonValue()}
+        Folder(self._shapes.sparkSession, path).write_json(_GRID_NOTES, notes)
+
+    def on_saved_grid(self, path: str) -> SectorIndex:
+        """This index, using what ``save_grid`` has written for the same sectors."""
+        spark = self._shapes.sparkSession
+        notes = Folder(spark, path).read_json(_GRID_NOTES)
+        self._grid = Grid(**notes["grid"])
+        self._cells = spark.read.schema(StructType.fromJson(notes["schema"])).parquet(literal_path(path))
         return self
 
     def classify(self, points: DataFrame) -> DataFrame:
@@ -69,7 +88,7 @@ class SectorIndex:
         """One row per point and sector that contains it, with ``sector_code`` and the point's ``winner_code``."""
         # For a plain explode, Spark would add a filter that tests every point a second time.
         codes = "explode_outer(_found.code) AS sector_code", "get(_found, 0).code AS winner_code"
-        found = self._containing(points, self._cells)
+        found = self._containing(points.where(self._in_bounds), self._cells)
         return found.select(*points.columns, *map(F.expr, codes)).where("sector_code IS NOT NULL")
 
     def within(self, points: DataFrame) -> DataFrame:

@@ -51,14 +51,14 @@ _POLLED_VECTORS = f"""(
           FROM (SELECT poll_id, poll_time, unnest(states) AS vector, generate_subscripts(states, 1) AS pos
                 FROM {POLLS})))"""
 
-_KEPT_VECTORS = f"""(
+KEPT_VECTORS = f"""(
     SELECT * REPLACE ({stripped('callsign')} AS callsign) FROM {_POLLED_VECTORS} v
     WHERE slot_count >= 17 AND length(icao24) BETWEEN 1 AND 10 AND last_contact IS NOT NULL AND {IN_BOX}
       AND kinds[2] IN ('NULL', 'VARCHAR') AND coalesce(length({stripped('v.callsign')}), 0) <= 20
       AND (kinds[9] = 'NULL' OR NOT on_ground)
       AND (kinds[10] = 'NULL' OR isfinite(velocity)) AND (kinds[11] = 'NULL' OR isfinite(heading)))"""
 
-POLLED_POSITIONS = first(_KEPT_VECTORS, "icao24, last_contact", "poll_time, poll_id, pos")
+POLLED_POSITIONS = first(KEPT_VECTORS, "icao24, last_contact", "poll_time, poll_id, pos")
 
 _JUDGED_VECTORS = f"""(
     SELECT *, CASE WHEN coalesce(icao24, '') = '' OR last_contact IS NULL THEN 'no_key'
@@ -80,7 +80,7 @@ INGEST_STATS = f"""
     SELECT poll_id, feed_id, poll_time, len(states) AS fetched,
            coalesce(kept, 0) AS kept, coalesce(inserted, 0) AS inserted
     FROM {POLLS}
-    LEFT JOIN (SELECT poll_id, count(*) AS kept FROM {_KEPT_VECTORS} GROUP BY 1) USING (poll_id)
+    LEFT JOIN (SELECT poll_id, count(*) AS kept FROM {KEPT_VECTORS} GROUP BY 1) USING (poll_id)
     LEFT JOIN (SELECT poll_id, count(*) AS inserted
                FROM {POLLED_POSITIONS} ANTI JOIN flight_positions USING (icao24, last_contact)
                GROUP BY 1) USING (poll_id)

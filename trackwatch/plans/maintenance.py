@@ -12,11 +12,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from trackwatch.functions.times import HOUR, before, instant, period_number, period_start
-from trackwatch.jobs import maintenance, migration
+from trackwatch.jobs import maintenance, migration, scheduled
 from trackwatch.plans import AS_OF
-from trackwatch.schemas import INT, LONG, POSITION, STRING, record
+from trackwatch.schemas import INT, LONG, POSITION, STRING, TIMESTAMP, record
 from trackwatch.settings import DEFAULTS, Settings
 from trackwatch.sources.archive import Archive
+from trackwatch.sources.store import Store
 from trackwatch.sources.table import Table
 
 
@@ -144,3 +145,21 @@ def migrate_store(spark: SparkSession, data_dir: str) -> DataFrame:
         earlier, counts = counts, [migration.count_rows(table) for table in tables.values()]
         report += [(run, *row) for row in zip(tables, earlier, counts)]
     return _report(spark, report, record(run=INT, table_name=STRING, rows_before=LONG, rows_after=LONG))
+
+
+def run_hourly_batches(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Work off the vectors in three hourly runs up to ``as_of``, and count what each inserts, deletes and keeps.
+
+    This keeps a store current without any service. The runs share nothing but the store, and still find the pairs
+    that straddle two of them.
+    """
+    archive = Archive(spark, data_dir)
+    path, report = archive.working_store("positions", "events").path, []
+    for hours in (2, 1, 0):
+        run_time = before(as_of, hours * HOUR)
+        tables = scheduled.run_batch(Store(spark, path), archive.vectors, run_time, settings, take_all=not hours)
+        report += [(run_time, *table) for table in tables]
+    counts = record(table_name=STRING, inserted=LONG, deleted=LONG, kept=LONG, oldest_kept=TIMESTAMP)
+    return _report(spark, report, record(record(run_time=TIMESTAMP), counts))

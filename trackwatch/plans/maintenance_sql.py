@@ -1,7 +1,8 @@
 """The results of the maintenance queries, in DuckDB's SQL."""
 
+from trackwatch.plans.ingest_sql import USABLE_VECTORS
 from trackwatch.plans.sectors_sql import REGISTER_SECTORS
-from trackwatch.plans.shared_sql import NOW, first, hour
+from trackwatch.plans.shared_sql import NOW, first, hour, pairs
 
 _CUTOFF = f"{NOW} - INTERVAL 24 HOUR"
 _HISTORY = """(
@@ -41,3 +42,43 @@ MIGRATE_STORE = f"""
     SELECT 1 AS run, table_name, old AS rows_before, new AS rows_after FROM counts
     UNION ALL SELECT 2, table_name, new, new FROM counts
 """
+
+
+def _run_time(run: int) -> str:
+    return f"({NOW} - INTERVAL {3 - run} HOUR)"
+
+
+def _batch_tables(run: int) -> str:
+    """What both tables hold in one run before it prunes, and after."""
+    due = f"({run} = 1 OR poll_time > {_run_time(run - 1)}) AND ({run} = 3 OR poll_time <= {_run_time(run)})"
+    arrived = first(f"(FROM {USABLE_VECTORS} WHERE {due})", "icao24, last_contact", "poll_time, vector_id")
+    retained = f"row_time >= {_run_time(run)} - INTERVAL 24 HOUR"
+    return f"""
+        p{run} AS (
+            FROM kept_p{run - 1} UNION ALL SELECT icao24, last_contact, velocity, heading, longitude, latitude,
+            last_contact, true FROM {arrived} ANTI JOIN kept_p{run - 1} USING (icao24, last_contact)),
+        e{run} AS (
+            FROM kept_e{run - 1} UNION ALL SELECT icao24, last_contact, {_run_time(run)}, true
+            FROM {pairs(f'p{run}')} a ANTI JOIN kept_e{run - 1} USING (icao24, last_contact)
+            WHERE accel > 2 AND (is_new OR EXISTS (
+                FROM p{run} b WHERE b.is_new AND b.icao24 = a.icao24 AND b.last_contact = a.prev_contact))),
+        kept_p{run} AS (SELECT * REPLACE (false AS is_new) FROM p{run} WHERE {retained}),
+        kept_e{run} AS (SELECT * REPLACE (false AS is_new) FROM e{run} WHERE {retained})"""
+
+
+def _batch_report(run: int, name: str, rows: str) -> str:
+    return f"""
+        SELECT {_run_time(run)} AS run_time, '{name}' AS table_name,
+               (SELECT count(*) FROM {rows}{run} WHERE is_new) AS inserted,
+               (SELECT count(*) FROM {rows}{run}) - count(*) AS deleted, count(*) AS kept, min(row_time) AS oldest_kept
+        FROM kept_{rows}{run}"""
+
+
+_BATCH_REPORTS = [(run, *table) for run in (1, 2, 3) for table in (("flight_positions", "p"), ("anomaly_events", "e"))]
+RUN_HOURLY_BATCHES = f"""
+    WITH kept_p0 AS (SELECT icao24, last_contact, velocity, heading, longitude, latitude, last_contact AS row_time,
+                            false AS is_new FROM flight_positions),
+         kept_e0 AS (SELECT icao24, last_contact, detected_at AS row_time, false AS is_new FROM anomaly_events),
+         {', '.join(map(_batch_tables, (1, 2, 3)))}
+    {' UNION ALL '.join(_batch_report(*report) for report in _BATCH_REPORTS)}
+"""

@@ -17,8 +17,8 @@ from trackwatch.schemas import OBSERVATION, OBSERVATION_KEY, PLACE
 from trackwatch.session import scratch_folder
 from trackwatch.settings import DEFAULTS, Settings
 from trackwatch.sources.archive import Archive
-from trackwatch.streaming.board import BoardService, LostContactService, board_news
-from trackwatch.streaming.detection import CycleDetectorService, DetectorService, VectorDetectorService
+from trackwatch.streaming.board import BoardService, LostContactService, StoreBoardService, board_news
+from trackwatch.streaming.detection import DetectorService, StoreDetectorService, VectorDetectorService
 from trackwatch.streaming.ingest import DedupeService, IngestService
 from trackwatch.streaming.replay import Replay, deliveries
 from trackwatch.streaming.sectors import AlertLoadService, CrossingService, SectorCountService, placed_events
@@ -69,9 +69,10 @@ def stream_detect(
     """
     archive = Archive(spark, data_dir)
     store = archive.working_store("events")
+    _, copied = store.events.added_since({})
     _play(DetectorService(store, settings), Replay(archive.positions, "last_contact", installments))
-    added = store.events.appended_folders(0, store.events.contents().version)
-    return store.events.read_folders(added).drop("id")
+    added, _ = store.events.added_since(copied)
+    return store.events.read_parts(added).drop("id")
 
 
 def stream_detect_late(
@@ -98,7 +99,7 @@ def stream_detect_stateful(
     """
     folder = scratch_folder(spark, "live-events")
     replay = Replay(Archive(spark, data_dir).vectors, "poll_time", installments)
-    events = detect_in_stream(replay.stream, spark.sparkContext.defaultParallelism, settings)
+    events = detect_in_stream(replay.stream, settings)
     writer = events.writeStream.option("checkpointLocation", f"{folder}/progress").trigger(availableNow=True)
     for _ in deliveries(replay):
         writer.start(f"{folder}/events", format="parquet").awaitTermination()
@@ -142,15 +143,12 @@ def stream_snapshots_to_board(
     archive = Archive(spark, data_dir)
     store = archive.working_store("sectors")
     ingest = IngestService(store, settings, prune=False)
-    detector, board = CycleDetectorService(store, settings), BoardService(store, settings, as_of)
+    detector, board = StoreDetectorService(store, settings), StoreBoardService(store, settings, as_of)
     polls = Replay(archive.polls, "poll_time", installments)
     for number in deliveries(polls):
         ingest.drain(polls.stream)
-        detector.drain(store.positions.read_stream())
-        if number == polls.installments - 1:
-            detector.finish()
-        board.drain(board_news(store.positions.read_stream(), store.events.read_stream()))
-    board.refresh(as_of)
+        detector.cycle(input_ended=number == polls.installments - 1)
+        board.cycle()
     counted = with_row_count(with_row_count(store.board.read(), store.positions, "positions"), store.events, "events")
     return counted.select(*OBSERVATION.names, "sector_code", "positions", "events", "is_anomaly", "detected_at")
 

@@ -65,8 +65,8 @@ OBSERVATION = record(
     latitude=DOUBLE,
 )
 POSITION = record(record(id=LONG), OBSERVATION)
-# When a position arrived, and in which poll or typed vector. Null for history loaded from elsewhere.
-STORED_POSITION = record(POSITION, poll_time=TIMESTAMP, poll_id=LONG, vector_id=LONG)
+# When a position arrived, and in which poll, typed vector or response file. Null for history loaded from elsewhere.
+STORED_POSITION = record(POSITION, poll_time=TIMESTAMP, poll_id=LONG, vector_id=LONG, source_file=STRING)
 
 EVIDENCE = record(
     icao24=STRING,
@@ -85,6 +85,7 @@ ALERT = record(icao24=STRING, last_contact=TIMESTAMP, detected_at=TIMESTAMP, sum
 SHOWN_ALERT = record(icao24=STRING, detected_at=TIMESTAMP)
 REVIEW = record(review_id=LONG, event_id=LONG, reviewed_at=TIMESTAMP, verdict=STRING)
 POLL_STATS = record(poll_id=LONG, feed_id=LONG, poll_time=TIMESTAMP, fetched=LONG, kept=LONG, inserted=LONG)
+UNREADABLE_FILE = record(source_file=STRING, saved_at=TIMESTAMP)
 
 # The outline comes first, then any holes. x is longitude and y is latitude.
 RINGS = ArrayType(ArrayType(record(x=DOUBLE, y=DOUBLE)))

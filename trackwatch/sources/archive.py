@@ -63,5 +63,5 @@ class Archive:
         """A new store in the shared folder that starts with copies of the named tables."""
         store = Store(self.spark, scratch_folder(self.spark, "store"))
         for name in tables:
-            getattr(store, name).replace(getattr(self, name))
+            getattr(store, name).append(getattr(self, name))
         return store

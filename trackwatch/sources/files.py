@@ -5,8 +5,9 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from functools import partial
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -22,42 +23,67 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._java_class = partial(getattr, spark._jvm)
+        self._hadoop_path = self._java_class("org.apache.hadoop.fs.Path")
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._own: set[str] = set()
+
+    @property
+    def uri(self) -> str:
+        """The path with its file system, for tools that do not know Hadoop's default one."""
+        return self._files.makeQualified(self._hadoop_path(self.path)).toUri().toString()
 
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
-    def _matches(self, pattern: str):
-        return self._files.globStatus(self._hadoop_path(f"{literal_path(self.path)}/{pattern}")) or []
-
     def exists(self, name: str) -> bool:
         return self._files.exists(self._at(name))
 
     def names(self, pattern: str) -> list[str]:
-        """The last path components of everything that matches, in order."""
-        return [status.getPath().getName() for status in self._matches(pattern)]
+        """Everything that matches, in order."""
+        matches = self._files.globStatus(self._hadoop_path(f"{literal_path(self.path)}/{pattern}"))
+        if not matches:
+            return []
+        # Fetching the paths one by one would take far longer than listing them.
+        paths = self._java_class("org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+        listed = self._java_class("org.apache.commons.lang3.ArrayUtils").toString(paths)
+        root = matches[0].getPath().toString().rsplit("/", pattern.count("/") + 1)[0]
+        return sorted(f",{listed[1:-1]}".split(f",{root}/")[1:])
 
     def last_name(self, pattern: str) -> str | None:
-        """The last of ``names(pattern)``, without fetching the others."""
-        matches = self._matches(pattern)
-        return matches[len(matches) - 1].getPath().getName() if matches else None
+        return max(self.names(pattern), default=None)
 
-    def size(self) -> int:
-        """The bytes of all files in the folder, at any depth."""
-        return self._files.getContentSummary(self._hadoop_path(self.path)).getLength()
+    def size(self, name: str = "") -> int:
+        """The bytes of a file, or of all files in a folder; 0 if there is none."""
+        return self._files.getContentSummary(self._at(name)).getLength() if self.exists(name) else 0
 
     def make(self, name: str) -> None:
         self._files.mkdirs(self._at(name))
 
     def rename(self, name: str, new_name: str) -> None:
-        if not self._files.rename(self._at(name), self._at(new_name)):
-            raise OSError(f"could not rename {name} to {new_name} in {self.path}")
+        """Give its final name to something that the caller has just written."""
+        source, target = self._at(name), self._at(new_name)
+        self._files.mkdirs(target.getParent())
+        if not self._files.exists(target) and self._files.rename(source, target):
+            # Hadoop moves a folder into one that has taken the name since it was tested.
+            nested = self._hadoop_path(target, source.getName())
+            if not self._files.exists(nested):
+                self._own.add(new_name)
+                return
+            self._files.rename(nested, source)
+        problem = FileExistsError if self._files.exists(target) else OSError
+        raise problem(f"could not rename {name} to {new_name} in {self.path}")
 
     def remove(self, name: str) -> None:
         """Delete a file or folder. Callers pass only names that they have created in this run."""
         self._files.delete(self._at(name), True)
 
+    def remove_own(self, names: Iterable[str]) -> None:
+        """Delete those of the names that this very object has put in place."""
+        for name in self._own.intersection(names):
+            self.remove(name)
+            self._own.remove(name)
+
     @contextmanager
     def publishing(self, name: str) -> Iterator[str]:
         """A name to write under. What the block has written there becomes ``name`` only if the block ends well."""

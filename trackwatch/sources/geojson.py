@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,12 +83,12 @@ def write_collection(features: DataFrame, path: str, order: str) -> None:
     document.orderBy("part", order).select("line").write.text(path)
 
 
-def feature_collection(features: DataFrame, order: str, max_features: int = 100_000) -> str:
-    """One FeatureCollection as text, for handing to a map. Use ``write_collection`` for larger ones."""
-    rows = features.orderBy(order).select("feature").take(max_features + 1)
-    if len(rows) > max_features:
-        raise ValueError(f"more than {max_features} features; write the collection to a folder instead")
-    return _OPENING + ",".join(row.feature for row in rows) + _CLOSING
+def collection_lines(features: DataFrame, order: str) -> Iterator[str]:
+    """The lines of one FeatureCollection of any size. They are fetched one sorted partition after the other."""
+    yield f"{_OPENING}\n"
+    for number, row in enumerate(features.orderBy(order).select("feature").toLocalIterator()):
+        yield f"{',' if number else ''}{row.feature}\n"
+    yield f"{_CLOSING}\n"
 
 
 def _read_lines(spark: SparkSession, path: str) -> DataFrame:

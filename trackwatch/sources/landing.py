@@ -4,22 +4,41 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+# The format of plain saved responses: one whole JSON document per file, without poll time or status.
+RESPONSES = "responses"
+
 
 @dataclass(frozen=True)
 class Landing:
-    """The files at any depth under ``path``, in any format that Spark reads."""
+    """The files at any depth under ``path``, in any format that Spark reads.
+
+    Files in the format ``responses`` have no schema, and read as ``source_file``, ``saved_at`` and ``body``. With
+    ``batch_bytes``, a stream works off a backlog in batches of about that size, oldest files first.
+    """
 
     spark: SparkSession
     path: str
     file_format: str = "parquet"
+    batch_bytes: int | None = None
 
-    def read(self, schema: StructType) -> DataFrame:
+    def read(self, schema: StructType | None = None) -> DataFrame:
         """All files that have landed so far."""
-        return self.spark.read.load(self.path, self.file_format, schema, recursiveFileLookup=True)
-
-    def stream(self, schema: StructType) -> DataFrame:
-        """A stream whose batches each hold all files that have landed since the last."""
-        return self.spark.readStream.load(self.path, self.file_format, schema, recursiveFileLookup=True)
+        return self._load(self.spark.read, schema)
+
+    def stream(self, schema: StructType | None = None) -> DataFrame:
+        """A stream whose batches hold the files that have landed since the last."""
+        limit = {"maxBytesPerTrigger": self.batch_bytes} if self.batch_bytes else {}
+        return self._load(self.spark.readStream.options(**limit), schema)
+
+    def _load(self, reader: DataFrameReader | DataStreamReader, schema: StructType | None) -> DataFrame:
+        if self.file_format != RESPONSES:
+            return reader.load(self.path, self.file_format, schema, recursiveFileLookup=True)
+        return reader.text(self.path, wholetext=True, recursiveFileLookup=True).selectExpr(
+            "url_decode(replace(_metadata.file_name, '+', '%2B')) AS source_file",
+            "_metadata.file_modification_time AS saved_at",
+            "value AS body",
+        )

@@ -5,49 +5,74 @@ from __future__ import annotations
 from functools import reduce
 from operator import and_
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackwatch import schemas
 from trackwatch.functions.evaluation import computed_once
-from trackwatch.functions.json_values import has_item, item_is_null, items, typed_item
+from trackwatch.functions.json_values import has_item, item_is_null, items, typed_item, typed_value
+from trackwatch.session import checkpoint
+from trackwatch.sources.odd_json import plain_response
 
 # The slots that ingest looks at. A wrong type in any other slot does no harm.
 _CHECKED_SLOTS = [*schemas.OBSERVATION.names, "on_ground"]
+_BROADCAST_POLLS = 2_000_000
 
-# Spark's parser ignores whatever follows a complete value. So the body is parsed as the first item of a
+# Spark's parser ignores whatever follows a complete value. So a body is parsed as the first item of a
 # list, whose second item, the body's length, is only reached if nothing else stands between them.
-_PARSED_BODY = """
+_PARSED = """
     from_json(
-        concat('[', if(http_status = 200, body, NULL), ', {"states": ', octet_length(body), '}]'),
-        'array<struct<states: variant>>',
+        concat('[', {0}, ', {{"states": ', octet_length({0}), '}}]'),
+        'array<struct<time: variant, states: variant>>',
         map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'))
-"""
-_IS_OBJECT = "get(_parsed, 0) IS NOT NULL AND try_cast(get(_parsed, 1).states AS bigint) = octet_length(body)"
+""".format
+# A member that the parser has given up on reads as null, just like a missing one.
+_IS_READ = "get(_parsed, 0).states IS NOT NULL AND try_cast(get(_parsed, 1).states AS bigint) = octet_length(body)"
 
 
-def parse_polls(polls: DataFrame) -> DataFrame:
-    """Replace each body by ``good`` and ``states``.
+def parse_responses(responses: DataFrame) -> DataFrame:
+    """Replace each ``body`` by ``good``, ``response_time`` and ``states``.
 
-    A poll is good if it has status 200 and a JSON object as body. ``states`` holds its vectors as
-    variants, and is null if the body has no list of them.
+    A body is good if it is a JSON object. ``states`` holds its vectors as variants, and is null if the body has no
+    list of them. Only the few bodies in which Spark's reader finds no such member get a second look in Python.
     """
-    parsed = polls.withColumn("_parsed", computed_once(F.expr(_PARSED_BODY)))
-    good = F.expr(f"({_IS_OBJECT}) IS TRUE")
-    states = items("get(_parsed, 0).states")
-    return parsed.withColumns({"good": good, "states": F.when(good, states)}).drop("_parsed", "body")
+
+    def rewritten(bodies: pa.Array) -> pa.Array:
+        return pa.array([plain_response(body) if body else None for body in bodies.to_pylist()], pa.string())
+
+    plain = F.arrow_udf(rewritten, "string")(F.expr(f"if({_IS_READ}, NULL, body)"))
+    parsed = responses.withColumn("_parsed", computed_once(F.expr(_PARSED("body")))).withColumn("_plain", plain)
+    document = F.expr(f"get(if({_IS_READ}, _parsed, {_PARSED('_plain')}), 0)")
+    members = {
+        "good": F.isnotnull("_document"),
+        "response_time": typed_value("_document.time", schemas.TIMESTAMP),
+        "states": items("_document.states"),
+    }
+    documents = parsed.withColumn("_document", computed_once(document))
+    return documents.withColumns(members).drop("_parsed", "_plain", "_document", "body")
+
+
+def parse_polls(polls: DataFrame) -> DataFrame:
+    """Like ``parse_responses``, but a poll is good only with status 200."""
+    return parse_responses(polls.withColumn("body", F.expr("if(http_status = 200, body, NULL)")))
 
 
 def explode_vectors(polls: DataFrame, *, keep_empty_polls: bool = False) -> DataFrame:
-    """One typed row per element of each good poll's list, repeated polls included.
+    """One row of ``typed_vectors`` per element of each good poll's list, repeated polls included."""
+    good = parse_polls(polls).where("good").select("poll_id", "feed_id", "poll_time", "states")
+    return typed_vectors(good, keep_empty=keep_empty_polls)
+
+
+def typed_vectors(responses: DataFrame, *, keep_empty: bool) -> DataFrame:
+    """One typed row per element of ``states``, with the other columns of its response.
 
     ``pos`` is the element's index and ``slot_count`` its length. A slot that is missing or of the
     wrong type is null, and ``well_formed`` says that neither befell a slot which ingest needs.
-    With ``keep_empty_polls`` a good poll without vectors gives one row whose ``pos`` is null.
+    With ``keep_empty`` a response without vectors gives one row whose ``pos`` is null.
     """
-    explode = F.posexplode_outer if keep_empty_polls else F.posexplode
-    poll_columns = ["poll_id", "feed_id", "poll_time"]
-    elements = parse_polls(polls).where("good").select(*poll_columns, explode("states").alias("pos", "_slots"))
+    explode = F.posexplode_outer if keep_empty else F.posexplode
+    elements = responses.select("*", explode("states").alias("pos", "_slots")).drop("states")
     slots = schemas.VECTOR_SLOTS
     typed = elements.select(
         "*",
@@ -60,7 +85,14 @@ def explode_vectors(polls: DataFrame, *, keep_empty_polls: bool = False) -> Data
 
 
 def read_snapshots(polls: DataFrame) -> DataFrame:
-    """One typed row per poll and state vector, before any filtering. Repeated polls count once."""
-    answered = polls.where(F.col("http_status") == 200).distinct()
+    """One typed row per poll and state vector, before any filtering. Repeated polls count once.
+
+    They are found by their ids alone, so that the bodies of all other polls need not be shuffled.
+    """
+    answered = polls.where(F.col("http_status") == 200)
+    repeated = checkpoint(answered.groupBy("poll_id").count().where("count > 1").select("poll_id"))
+    if repeated.count() <= _BROADCAST_POLLS:
+        repeated = F.broadcast(repeated)
+    single, copies = (answered.join(repeated, "poll_id", how) for how in ("left_anti", "left_semi"))
     columns = ["poll_id", "pos", "poll_time", "slot_count", *schemas.VECTOR_SLOTS.names]
-    return explode_vectors(answered).select(*columns)
+    return explode_vectors(single.union(copies.distinct())).select(*columns)

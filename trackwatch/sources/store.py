@@ -8,51 +8,60 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from trackwatch import schemas
+from trackwatch.sources.memory import Memory
 from trackwatch.sources.table import Table
 
 
-def _table(name: str, schema: StructType, time_column: str | None = None, period: str = "day") -> cached_property:
-    return cached_property(lambda store: Table(store.spark, f"{store.path}/{name}", schema, time_column, period))
+def _table(name: str, schema: StructType, *times: str, period: str = "hour") -> cached_property:
+    return cached_property(lambda store: Table(store.spark, f"{store.path}/{name}", schema, *times, period=period))
 
 
 class Store:
-    """A folder of tables. If the changes of two jobs clash, the one that finishes second starts again.
+    """A folder of tables. A table comes into being with its first write, and has one writer of new rows at a time.
 
-    A table comes into being with its first write. Only the largest are worth hourly partitions.
+    Tables that are large, or in which services look up keys, are partitioned by hour.
     """
 
     # The pipeline: positions, the evidence of anomalies with a line of text each, sectors, and the board.
-    positions = _table("flight_positions", schemas.STORED_POSITION, "last_contact", "hour")
-    events = _table("anomaly_events", schemas.EVENT, "detected_at")
-    alerts = _table("alerts", schemas.ALERT, "detected_at")
+    positions = _table("flight_positions", schemas.STORED_POSITION, "last_contact")
+    events = _table("anomaly_events", schemas.EVENT, "detected_at", "last_contact")
+    alerts = _table("alerts", schemas.ALERT, "last_contact")
     sectors = _table("sectors", schemas.STORED_SECTOR)
     board = _table("flight_board", schemas.BOARD)
 
     # What became of the raw feed.
     poll_stats = _table("poll_stats", schemas.POLL_STATS, "poll_time")
-    usable_vectors = _table("usable_vectors", schemas.VECTOR, "poll_time", "hour")
-    unique_vectors = _table("unique_vectors", schemas.VECTOR, "poll_time", "hour")
-    quarantine = _table("quarantine", schemas.REFUSED_VECTOR, "poll_time")
+    unreadable_files = _table("unreadable_files", schemas.UNREADABLE_FILE, "saved_at")
+    usable_vectors = _table("usable_vectors", schemas.VECTOR, "poll_time")
+    unique_vectors = _table("unique_vectors", schemas.VECTOR, "poll_time")
+    quarantine = _table("quarantine", schemas.REFUSED_VECTOR, "poll_time", period="day")
 
     # Following single aircraft.
     aircraft_state = _table("aircraft_state", schemas.OBSERVATION)
-    despiked_positions = _table("despiked_positions", schemas.POSITION, "last_contact", "hour")
+    despiked_positions = _table("despiked_positions", schemas.POSITION, "last_contact")
     changes = _table("board_changes", schemas.BOARD_CHANGE, "refresh_time")
     shown_alerts = _table("shown_alerts", schemas.SHOWN_ALERT)
-    lost_contacts = _table("lost_contacts", schemas.LOST_CONTACT, "lost_at")
-    crossings = _table("sector_crossings", schemas.CROSSING, "last_contact")
+    lost_contacts = _table("lost_contacts", schemas.LOST_CONTACT, "lost_at", period="day")
+    crossings = _table("sector_crossings", schemas.CROSSING, "last_contact", period="day")
 
     # Traffic and anomalies by sector.
-    labelled_positions = _table("labelled_positions", schemas.LABELLED_POSITION, "last_contact", "hour")
+    labelled_positions = _table("labelled_positions", schemas.LABELLED_POSITION, "last_contact")
     located_events = _table("located_events", schemas.LOCATED_EVENT, "detected_at")
-    sector_hours = _table("sector_hours", schemas.SECTOR_HOUR, "hour_start")
-    aircraft_sketches = _table("aircraft_sketches", schemas.AIRCRAFT_SKETCH, "hour_start")
-    sector_counts = _table("sector_counts", schemas.SECTOR_MINUTE, "minute_start")
-    alert_load = _table("sector_alert_load", schemas.ALERT_LOAD, "window_start")
+    sector_hours = _table("sector_hours", schemas.SECTOR_HOUR, "hour_start", period="day")
+    aircraft_sketches = _table("aircraft_sketches", schemas.AIRCRAFT_SKETCH, "hour_start", period="day")
+    sector_counts = _table("sector_counts", schemas.SECTOR_MINUTE, "minute_start", period="day")
+    alert_load = _table("sector_alert_load", schemas.ALERT_LOAD, "window_start", period="day")
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
+        self._memories: dict[str, Memory] = {}
+
+    def memory(self, owner: str, schema: StructType | None = None) -> Memory:
+        """What the named job or service remembers between its runs."""
+        if owner not in self._memories:
+            self._memories[owner] = Memory(self.spark, f"{self.path}/checkpoints/{owner}/memory", schema)
+        return self._memories[owner]
 
     def tables(self) -> list[Table]:
         """The tables that exist."""

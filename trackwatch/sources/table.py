@@ -1,30 +1,27 @@
-"""Parquet folders that change in single steps.
+"""Partitioned Parquet that is written to a staging folder and renamed into place.
 
-Spark's append shows files one by one, and its overwrite deletes before it renames, so a crash can
-leave half a change behind. Here each change is an ordinary Spark write to a staging folder, which
-one rename then publishes together with the list of folders that now make up the table::
+Spark's append shows files one by one, and its overwrite deletes before it renames, so a crash can leave half a
+partition behind. Here each write adds one folder to each partition that it touches::
 
-    flight_positions/
-        v0000000001/rewritten/hour=492562/part-....parquet
-        v0000000002/appended/hour=492563/part-....parquet
-        v0000000002/_contents.json
+    flight_positions/hour=492562/000000001.000000000/part-....parquet    the first append
+    flight_positions/hour=492562/000000002.000000000/part-....parquet    the second
+    flight_positions/hour=492562/000000002.000000001/part-....parquet    a rewrite, which replaces all before it
 
-This needs a file system with atomic folder renames, such as HDFS.
+So a partition changes completely or not at all, and a job that was cut short between two partitions is simply
+run again. This needs atomic folder renames, as on HDFS, and one writer of new rows per table at a time.
 
-A ``Table`` object deletes only folders that it wrote itself. Folders of earlier runs leave the table
-just the same, but stay on disk; ``obsolete`` lists them for whoever manages the storage.
+A ``Table`` object deletes only folders that it wrote itself. Replaced folders of earlier runs are never read
+again, but stay on disk; ``obsolete`` lists them for whoever manages the storage.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Collection, Iterable, Mapping
-from dataclasses import dataclass, field
+from collections import defaultdict
+from collections.abc import Collection, Iterable, Mapping
 from datetime import datetime
-from functools import cached_property
-from typing import Any
+from typing import NamedTuple
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -32,242 +29,165 @@ from pyspark.sql.types import StructType
 from trackwatch.functions.times import DAY, HOUR, instant, micros, period_number, to_micros
 from trackwatch.sources.files import Folder, literal_path
 
-Marks = Mapping[str, Any]
-
-_VERSIONS = "v[0-9]*"
-_CONTENTS = "_contents.json"
 _PERIOD_SECONDS = {"hour": HOUR, "day": DAY}
+# The label of a rewrite that has left no rows.
+_EMPTY = "empty"
 
 
-class ConcurrentChange(RuntimeError):
-    """Another writer has changed what this one relied on. Nothing was written."""
-
+class Part(NamedTuple):
+    """The folder of one write in one partition. Appends count up the ``number``, and rewrites the ``revision``."""
 
-@dataclass(frozen=True)
-class Contents:
-    """What a table holds at one version. ``marks`` are notes on progress, saved with the rows."""
+    partition: str
+    number: int = 0
+    revision: int = 0
+    label: str = ""
 
-    version: int = 0
-    folders: list[str] = field(default_factory=list)
-    marks: dict[str, Any] = field(default_factory=dict)
+    @property
+    def period(self) -> int:
+        """The hour or day of the table's time column, counted from the epoch."""
+        return int(self.partition.split("/")[0].partition("=")[2])
 
+    def __str__(self) -> str:
+        return f"{self.partition}/{self.number:09d}.{self.revision:09d}.{self.label}".rstrip(".")
 
-# Given the table as others have left it and the folders of an unpublished append: may that still go in?
-Recheck = Callable[[Contents, list[str]], bool]
 
+class Table:
+    """A stored table, partitioned by the UTC ``period`` (hour or day) of each of its ``times``.
 
-def partition_of(folder: str) -> int:
-    """The hour or day, counted from the epoch, whose rows a folder holds."""
-    return int(folder.rpartition("=")[2])
+    The first of those is the ``time_column``, by which rows age. A second one serves lookups by another time.
+    """
 
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, *times: str, period: str = "hour") -> None:
+        self.spark, self.schema, self.root = spark, schema, Folder(spark, path)
+        self.name = self.root.path.rpartition("/")[2]
+        self.time_column = times[0] if times else None
+        self._seconds = _PERIOD_SECONDS[period]
+        self._levels = {time: period if time == times[0] else f"{time}_{period}" for time in times} or {None: "all"}
 
-def _version_name(version: int) -> str:
-    return f"v{version:010d}"
+    def period(self, time: str | None = None) -> Column:
+        """A row's period by one of the table's times, by default the first. A table without a time has just one."""
+        return period_number(time or self.time_column, self._seconds) if self.time_column else F.lit(0)
 
+    def period_at(self, moment: datetime) -> int:
+        return to_micros(moment) // micros(self._seconds)
 
-class Table:
-    """A stored table, partitioned by the UTC ``period`` (hour or day) of ``time_column`` if it has one."""
-
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, time_column: str | None = None, period: str = "day"
-    ) -> None:
-        self.spark = spark
-        self.name = path.rstrip("/").rpartition("/")[2]
-        self.schema = schema
-        self.time_column = time_column
-        self.period = period if time_column else "all"
-        self.root = Folder(spark, path)
-        self._written: dict[str, set[str]] = {}
-
-    @cached_property
     def partition(self) -> Column:
-        """The partition in which a row is stored. A table without a time has just one."""
-        return period_number(self.time_column, _PERIOD_SECONDS[self.period]) if self.time_column else F.lit(0)
-
-    def partition_at(self, moment: datetime) -> int:
-        return to_micros(moment) // micros(_PERIOD_SECONDS[self.period])
-
-    def contents(self) -> Contents:
-        latest = self.root.last_name(_VERSIONS)
-        if latest is None:
-            return Contents()
-        try:
-            return Contents(int(latest[1:]), **self.root.read_json(f"{latest}/{_CONTENTS}"))
-        except Py4JJavaError:
-            # Its writer may have replaced and swept that version since it was listed.
-            if self.root.last_name(_VERSIONS) == latest:
-                raise
-            return self.contents()
+        """The ``Part.partition`` in which a row is stored."""
+        levels = (F.concat(F.lit(f"{name}="), self.period(time)) for time, name in self._levels.items())
+        return F.concat_ws("/", *levels)
 
     def exists(self) -> bool:
-        return self.root.last_name(_VERSIONS) is not None
+        return self.root.exists("")
+
+    def create(self) -> None:
+        self.root.make("")
 
-    def folders(self, partitions: Iterable[int] | None = None) -> list[str]:
-        """The folders that now hold the table's rows, or those of some partitions."""
-        folders = self.contents().folders
-        if partitions is None:
-            return folders
-        wanted = set(partitions)
-        return [folder for folder in folders if partition_of(folder) in wanted]
+    def parts(self, periods: Iterable[int] | None = None, time: str | None = None) -> list[Part]:
+        """The folders that hold the table's rows, or those of some periods of ``time``. No others are listed."""
+        written = self._written(periods, time).values()
+        return [part for parts in written for part in _current(parts) if part.label != _EMPTY]
 
     def read(self, since: datetime | None = None) -> DataFrame:
-        """The rows at or after ``since``, without opening older partitions. A missing table is empty."""
+        """The rows at or after ``since``, without listing older partitions. A missing table is empty."""
         if since is None:
-            return self.read_folders(self.folders())
-        first = self.partition_at(since)
-        rows = self.read_folders([folder for folder in self.folders() if partition_of(folder) >= first])
+            return self.read_parts(self.parts())
+        periods = (Part(name).period for name in self.root.names("*=*"))
+        rows = self.read_parts(self.parts(period for period in periods if period >= self.period_at(since)))
         return rows.where(F.col(self.time_column) >= instant(since))
 
-    def read_folders(self, folders: Collection[str]) -> DataFrame:
+    def read_parts(self, parts: Iterable[Part]) -> DataFrame:
         reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
-        return reader.parquet(*(literal_path(f"{self.root.path}/{folder}") for folder in folders))
+        return reader.parquet(*(literal_path(f"{self.root.path}/{part}") for part in parts))
 
-    def read_stream(self) -> DataFrame:
-        """A stream of the appended rows. A batch holds whole appends, and rewrites repeat nothing."""
-        options = {"recursiveFileLookup": True, "ignoreMissingFiles": True}
-        reader = self.spark.readStream.schema(self.schema).options(**options)
-        return reader.parquet(f"{literal_path(self.root.path)}/{_VERSIONS}/appended")
+    def added_since(self, progress: Mapping[str, int]) -> tuple[list[Part], dict[str, int]]:
+        """The folders with rows that are new since an earlier call gave ``progress``, and the progress now.
 
-    def appended_folders(self, after: int, up_to: int) -> list[str]:
-        """The folders that appends added in a range of versions."""
-        folders = (f"{_version_name(version)}/appended" for version in range(after + 1, up_to + 1))
-        return [folder for folder in folders if self.root.exists(folder)]
+        If new rows have been compacted meanwhile, their folder holds older ones too.
+        """
+        parts = self.parts()
+        added = [part for part in parts if part.number > progress.get(part.partition, 0)]
+        return added, {part.partition: part.number for part in parts}
 
-    def create(self) -> None:
-        """Create the table without rows, unless it exists."""
-        if not self.exists():
-            self.mark({"schema": self.schema.simpleString()})
-
-    def mark(self, marks: Marks) -> None:
-        """Save notes on progress without changing any row."""
-        self._change(None, "rewritten", (), marks, None)
-
-    def append(
-        self,
-        rows: DataFrame,
-        marks: Marks | None = None,
-        *,
-        if_version: int | None = None,
-        or_if: Recheck | None = None,
-    ) -> DataFrame:
-        """Add all of ``rows`` or, after a failure, none. Returns them as stored.
+    def append(self, rows: DataFrame, label: str = "") -> DataFrame:
+        """Add ``rows``, and return them as stored.
 
-        With ``if_version`` the append fails unless the table is still at that version, or ``or_if``
-        accepts the later one.
+        A partition whose latest append has this ``label`` is skipped, so a labelled append can be repeated.
         """
-        return self._change(self._balanced(rows), "appended", (), marks, if_version, or_if)
+        return self._write(self._balanced(rows), {}, label)
 
     def replace(
-        self,
-        rows: DataFrame | None,
-        folders: Collection[str] | None = None,
-        marks: Marks | None = None,
-        *,
-        arranged: bool = False,
-        if_version: int | None = None,
+        self, rows: DataFrame | None, parts: Collection[Part] | None = None, *, arranged: bool = False
     ) -> DataFrame:
-        """Put ``rows`` in the place of ``folders``, by default of all. Returns them as stored.
+        """Put ``rows`` in the place of the partitions as ``parts`` listed them, by default of all.
 
-        ``arranged`` says that each task already holds the rows of whole files, which are then sorted by
-        time. The old files stay readable until the next ``replace`` or ``sweep``.
+        Rows that were appended since then stay. ``arranged`` says that each task already holds the rows of whole
+        files, which are then sorted by time. The old files stay readable until the next ``replace`` or ``sweep``.
         """
-        replaced = self.folders() if folders is None else folders
-        if rows is not None:
-            rows = self._sorted(rows) if arranged else self._balanced(rows)
-        stored = self._change(rows, "rewritten", replaced, marks, if_version)
-        self.sweep(keep=replaced)
+        parts = self.parts() if parts is None else parts
+        if arranged:
+            rows = self._conformed(rows).sortWithinPartitions(*self._levels.values(), self.time_column)
+        elif rows is not None:
+            rows = self._balanced(rows)
+        stored = self._write(rows, {part.partition: part for part in parts}, "")
+        self.sweep(keep=parts)
         return stored
 
-    def sweep(self, keep: Collection[str] = ()) -> None:
-        """Delete the folders that this object wrote and that have since left the table."""
-        contents = self.contents()
-        needed = {*contents.folders, *keep}
-        for version, folders in list(self._written.items()):
-            if version != _version_name(contents.version) and needed.isdisjoint(folders):
-                self.root.remove(version)
-                del self._written[version]
-            else:
-                for folder in folders - needed:
-                    self.root.remove(folder)
-                folders &= needed
-
-    def obsolete(self) -> list[str]:
-        """The paths of folders that are still on disk but no longer part of the table."""
-        contents = self.contents()
-        live = set(contents.folders)
-        writes = {"/".join(folder.split("/")[:2]) for folder in live}
-        in_use = {write.partition("/")[0] for write in writes}
-        older = (name for name in self.root.names(_VERSIONS) if name < _version_name(contents.version))
-        unused = [name for name in older if name not in in_use]
-        for write in writes:
-            unused += {f"{write}/{name}" for name in self.root.names(f"{write}/{self.period}=*")} - live
-        return sorted(f"{self.root.path}/{name}" for name in unused)
+    def obsolete(self) -> list[Part]:
+        """The folders that are still on disk but no longer part of the table."""
+        return [part for parts in self._written().values() for part in parts[: -len(_current(parts))]]
+
+    def sweep(self, keep: Collection[Part] = ()) -> None:
+        """Delete those of the obsolete folders that this object wrote."""
+        self.root.remove_own(map(str, {*self.obsolete()} - {*keep}))
+
+    def _written(self, periods: Iterable[int] | None = None, time: str | None = None) -> dict[str, list[Part]]:
+        """All folders on disk by partition, oldest first."""
+        chosen = {} if periods is None else {time or self.time_column: f"{{{','.join(map(str, periods))}}}"}
+        levels = "/".join(f"{name}={chosen.get(each, '*')}" for each, name in self._levels.items())
+        written = defaultdict(list)
+        for partition, _, name in (path.rpartition("/") for path in self.root.names(f"{levels}/[0-9]*")):
+            number, revision, *label = name.split(".", 2)
+            written[partition].append(Part(partition, int(number), int(revision), *label))
+        return written
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
-        """The table's columns in its order and types, null where ``rows`` lacks one, and the partition."""
-        return rows.to(self.schema).withColumn(self.period, self.partition)
+        """The table's columns in its order and types, null where ``rows`` lacks one, and the partition columns."""
+        return rows.to(self.schema).withColumns({name: self.period(time) for time, name in self._levels.items()})
 
     def _balanced(self, rows: DataFrame) -> DataFrame:
         """Rows arranged for few files per partition. Spark splits one that is too large for a task."""
         conformed = self._conformed(rows)
-        return conformed.hint("rebalance", self.period) if self.time_column else conformed
-
-    def _sorted(self, rows: DataFrame) -> DataFrame:
-        """Rows in time order within each file, so that readers of a large file can skip most of it."""
-        return self._conformed(rows).sortWithinPartitions(self.period, self.time_column)
-
-    def _change(
-        self,
-        rows: DataFrame | None,
-        kind: str,
-        replaced: Collection[str],
-        marks: Marks | None,
-        if_version: int | None,
-        or_if: Recheck | None = None,
-    ) -> DataFrame:
-        staging = f"_staging-{uuid.uuid4().hex}"
+        return conformed.hint("rebalance", *self._levels.values()) if self.time_column else conformed
+
+    def _write(self, rows: DataFrame | None, replaced: Mapping[str, Part], label: str) -> DataFrame:
+        """``replaced`` has the last replaced folder of each partition that is rewritten."""
+        staging, stored = f"_staging-{uuid.uuid4().hex}", []
         try:
-            parts = [] if rows is None else self._stage(rows, staging, kind)
-            if not (parts or replaced or marks) and self.exists():
-                return self.read_folders(())
-            version = self._publish(staging, parts, set(replaced), marks or {}, if_version, or_if)
+            if rows is not None:
+                rows.write.partitionBy(*self._levels.values()).parquet(f"{self.root.path}/{staging}")
+            filled = {path.partition("/")[2] for path in self.root.names(staging + "/*=*" * len(self._levels))}
+            written = self._written({Part(partition).period for partition in (*filled, *replaced)})
+            if any(part not in _current(written[partition]) for partition, part in replaced.items()):
+                raise RuntimeError(f"another job has rewritten {self.root.path}; run this one again")
+            for partition in sorted({*filled, *replaced}):
+                last = replaced.get(partition) or max(written[partition], default=Part(partition))
+                if partition in replaced:
+                    part = last._replace(revision=last.revision + 1)
+                elif label and label == last.label:
+                    continue
+                else:
+                    part = Part(partition, last.number + 1, 0, label)
+                if partition in filled:
+                    stored.append(part)
+                else:
+                    part = part._replace(label=_EMPTY)
+                    self.root.make(f"{staging}/{partition}")
+                self.root.rename(f"{staging}/{partition}", str(part))
         finally:
             self.root.remove(staging)
-        self._written[version] = {f"{version}/{part}" for part in parts}
-        return self.read_folders([f"{version}/{kind}"] if parts else ())
-
-    def _stage(self, rows: DataFrame, staging: str, kind: str) -> list[str]:
-        target = f"{staging}/{kind}"
-        rows.write.partitionBy(self.period).parquet(f"{self.root.path}/{target}")
-        return [f"{kind}/{name}" for name in self.root.names(f"{target}/{self.period}=*")]
-
-    def _publish(
-        self,
-        staging: str,
-        parts: list[str],
-        replaced: set[str],
-        marks: Marks,
-        if_version: int | None,
-        or_if: Recheck | None,
-    ) -> str:
-        while True:
-            current = self.contents()
-            overtaken = if_version not in (None, current.version)
-            if overtaken and or_if and or_if(current, [f"{staging}/{part}" for part in parts]):
-                if_version = current.version
-                continue
-            if overtaken or not replaced.issubset(current.folders):
-                raise ConcurrentChange(f"{self.root.path} was changed meanwhile; run the job again")
-            version = _version_name(current.version + 1)
-            folders = [folder for folder in current.folders if folder not in replaced]
-            folders += [f"{version}/{part}" for part in parts]
-            contents = {"folders": folders, "marks": {**current.marks, **marks}}
-            self.root.write_json(f"{staging}/{_CONTENTS}", contents)
-            # A free number is not enough: a writer that has moved on may have swept its older versions.
-            if (self.root.last_name(_VERSIONS) or "") >= version:
-                continue
-            self.root.rename(staging, version)
-            if not self.root.exists(f"{version}/{staging}"):
-                return version
-            # Another writer took this number first, so the rename has put our folder inside theirs.
-            self.root.rename(f"{version}/{staging}", staging)
+        return self.read_parts(stored)
+
+
+def _current(parts: list[Part]) -> list[Part]:
+    """Of a partition's folders, the latest rewrite and the appends after it."""
+    return parts[max((place for place, part in enumerate(parts) if part.revision), default=0) :]

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackwatch.functions.times import instant, shifted, to_micros
+from trackwatch.functions.times import from_micros, instant, shifted, to_micros
 from trackwatch.jobs.migration import migrate_store
+from trackwatch.jobs.reporting import current_board
+from trackwatch.jobs.sectors import sector_index
 from trackwatch.operators import board
 from trackwatch.operators.detection import filter_recent
 from trackwatch.operators.ingest import last_known_positions
@@ -18,7 +21,7 @@ from trackwatch.session import cached
 from trackwatch.settings import DEFAULTS, Settings
 from trackwatch.sources.store import Store
 from trackwatch.streaming.sectors import SectorService
-from trackwatch.streaming.service import Service
+from trackwatch.streaming.service import Service, StoreService
 
 _NEWS = record(position=OBSERVATION, event=record(EVIDENCE, detected_at=TIMESTAMP))
 
@@ -32,18 +35,42 @@ def board_news(positions: DataFrame, events: DataFrame) -> DataFrame:
     return one.unionByName(other, allowMissingColumns=True)
 
 
-def with_heartbeat(news: DataFrame) -> DataFrame:
-    """A stream of ``board_news`` with an empty row in every batch, which moves the board to the present.
+def _positions_and_events(news: DataFrame) -> list[DataFrame]:
+    return [news.where(F.isnotnull(name)).select(f"{name}.*") for name in _NEWS.names]
+
+
+def _publish(store: Store, flights: DataFrame, now: datetime, label: str) -> None:
+    """Log the changes once for each ``label``, which needs the old board, and only then replace that."""
+    with cached(flights):
+        changes = board.board_changes(store.board.read(), flights).where("NOT was_flagged <=> is_flagged")
+        store.changes.append(changes.withColumn("refresh_time", instant(now)), label)
+        store.board.replace(flights)
 
-    Without it, a board whose feeds have all fallen silent would go on showing their last aircraft.
+
+class StoreBoardService(StoreService):
+    """Keeps the stored board equal to the store's ``current_board``, and logs how it changes.
+
+    The board's time is ``as_of``, or else the present, so it also empties when all feeds fall silent.
     """
-    options = {"rowsPerBatch": 1, "numPartitions": 1}
-    beats = news.sparkSession.readStream.format("rate-micro-batch").options(**options).load()
-    return news.unionByName(beats.select(), allowMissingColumns=True)
 
+    name = "store-board"
 
-def _positions_and_events(news: DataFrame) -> list[DataFrame]:
-    return [news.where(F.isnotnull(name)).select(f"{name}.*") for name in _NEWS.names]
+    def __init__(self, store: Store, settings: Settings = DEFAULTS, as_of: datetime | None = None) -> None:
+        super().__init__(store, settings)
+        self._as_of = as_of
+        sector_index(store, save=True)
+
+    def cycle(self) -> None:
+        # A refresh that was cut short is repeated for its own time, so that its changes are not logged twice.
+        if interrupted := self.memory.notes():
+            self._refresh(from_micros(interrupted["now"]))
+        now = self._as_of or datetime.now(timezone.utc)
+        self.memory.save({"now": to_micros(now), "label": uuid.uuid4().hex})
+        self._refresh(now)
+        self.memory.save({})
+
+    def _refresh(self, now: datetime) -> None:
+        _publish(self.store, current_board(self.store, now, self.settings), now, self.memory.notes()["label"])
 
 
 class BoardService(SectorService):
@@ -66,7 +93,7 @@ class BoardService(SectorService):
         if not self.advance_clock(rows, F.least(F.coalesce("event.detected_at", "position.last_contact"), limit)):
             return None
         positions, events = _positions_and_events(self.with_memory(rows))
-        self._publish(positions, events, self.clock, f"{self.notes['writer']} batch {self.notes['batch']}")
+        self._publish(positions, events, self.clock, self.label)
         return board_news(
             board.latest_positions(positions, self.clock, self.settings),
             board.latest_anomalies(events, self.clock, self.settings),
@@ -74,16 +101,10 @@ class BoardService(SectorService):
 
     def refresh(self, as_of: datetime) -> None:
         """Age the board to ``as_of`` without news, while the service's stream is not running."""
-        cause = f"refresh at {to_micros(as_of)} after batch {self.notes.get('batch')}"
-        self._publish(*_positions_and_events(self.memory.read()), as_of, cause)
-
-    def _publish(self, positions: DataFrame, events: DataFrame, now: datetime, cause: str) -> None:
-        """Log the changes, which needs the old board, and only then replace it."""
-        with cached(board.flight_board(positions, events, self.sectors, now, self.settings)) as new:
-            if self.store.changes.contents().marks.get("cause") != cause:
-                changes = board.board_changes(self.store.board.read(), new).where("NOT was_flagged <=> is_flagged")
-                self.store.changes.append(changes.withColumn("refresh_time", instant(now)), {"cause": cause})
-            self.store.board.replace(new)
+        self._publish(*_positions_and_events(self.memory.read()), as_of, f"{self.label}-at-{to_micros(as_of)}")
+
+    def _publish(self, positions: DataFrame, events: DataFrame, now: datetime, label: str) -> None:
+        _publish(self.store, board.flight_board(positions, events, self.sectors, now, self.settings), now, label)
 
 
 class LostContactService(Service):

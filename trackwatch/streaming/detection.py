@@ -5,15 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackwatch.functions.times import ceil_time, gap_seconds, instant
-from trackwatch.jobs.detection import append_anomalies, raise_alerts
+from trackwatch.functions.times import before, ceil_time, from_micros, gap_seconds, instant, micros
+from trackwatch.jobs.detection import store_and_alert
 from trackwatch.jobs.migration import migrate_store
 from trackwatch.operators.detection import detect_anomalies, filter_recent, replay_cycles
-from trackwatch.operators.ingest import VECTOR_ARRIVAL, first_arrivals, normalize_positions, usable_vectors
+from trackwatch.operators.ingest import VECTOR_ARRIVAL, first_arrivals, is_late, normalize_positions, usable_vectors
 from trackwatch.schemas import DOUBLE, LONG, STRING, TIMESTAMP, record
 from trackwatch.settings import DEFAULTS, Settings
 from trackwatch.sources.store import Store
-from trackwatch.streaming.service import Service
+from trackwatch.streaming.service import Service, StoreService
 
 _READING = record(icao24=STRING, last_contact=TIMESTAMP, callsign=STRING, velocity=DOUBLE)
 
@@ -23,10 +23,6 @@ class _Detector(Service):
         super().__init__(store, settings)
         migrate_store(store)
 
-    def _announce(self, events: DataFrame) -> None:
-        append_anomalies(self.store, events)
-        raise_alerts(self.store)
-
     def _within_lookback(self, readings: DataFrame) -> DataFrame:
         return filter_recent(readings, "last_contact", self.clock, self.settings.lookback)
 
@@ -46,41 +42,61 @@ class DetectorService(_Detector):
         readings = self.with_memory(rows)
         cycle = ceil_time("last_contact", self.settings.cycle_interval)
         events = detect_anomalies(readings, self.settings).withColumn("detected_at", cycle)
-        self._announce(events.where(gap_seconds("prev_contact", "detected_at") <= self.settings.lookback))
+        store_and_alert(self.store, events.where(gap_seconds("prev_contact", "detected_at") <= self.settings.lookback))
         return self._within_lookback(readings)
 
 
-class CycleDetectorService(_Detector):
-    """Detects in a stream of unique positions that come in ``poll_time`` order, and may be late.
+class VectorDetectorService(_Detector):
+    """Detects in a stream of raw vectors that come in ``poll_time`` order, and may be late or repeated.
 
     A cycle is run once a later poll shows that everything it can see has arrived, which makes the
     events independent of how the stream is cut into batches.
     """
 
-    name = "cycle-detector"
-    memory_schema = record(_READING, poll_time=TIMESTAMP)
+    name = "vector-detector"
+    memory_schema = record(_READING, poll_time=TIMESTAMP, vector_id=LONG)
 
     def step(self, rows: DataFrame) -> DataFrame | None:
         if not self.advance_clock(rows, "poll_time"):
             return None
-        readings = self._readings(rows)
-        self._announce(replay_cycles(readings, self.settings).where(F.col("detected_at") < instant(self.clock)))
+        usable = normalize_positions(usable_vectors(rows, self.settings.box), *VECTOR_ARRIVAL)
+        readings = first_arrivals(self.with_memory(usable))
+        events = replay_cycles(readings, self.settings)
+        store_and_alert(self.store, events.where(F.col("detected_at") < instant(self.clock)))
         return self._within_lookback(readings)
 
     def finish(self) -> None:
-        """Run the cycle that is still waiting for a later poll, when the stream has ended."""
-        self._announce(replay_cycles(self.memory.read(), self.settings))
-
-    def _readings(self, rows: DataFrame) -> DataFrame:
-        return self.with_memory(rows)
+        """Run the cycle that still waits for a later poll. This is for the end of the input, not for a stop."""
+        store_and_alert(self.store, replay_cycles(self.memory.read(), self.settings))
 
 
-class VectorDetectorService(CycleDetectorService):
-    """Runs the same cycles straight on raw vectors, which it validates and deduplicates first."""
+class StoreDetectorService(StoreService):
+    """Runs the cycles of ``VectorDetectorService`` on the stored positions, those from before its start included.
 
-    name = "vector-detector"
-    memory_schema = record(CycleDetectorService.memory_schema, vector_id=LONG)
+    New rows only say from when on the table is examined. A position without a ``poll_time``, such as a migrated
+    one, counts as having arrived at its own time.
+    """
 
-    def _readings(self, rows: DataFrame) -> DataFrame:
-        usable = normalize_positions(usable_vectors(rows, self.settings.box), *VECTOR_ARRIVAL)
-        return first_arrivals(self.with_memory(usable))
+    name = "store-detector"
+
+    def cycle(self, *, input_ended: bool = False) -> None:
+        """The cycle of the latest poll waits for a later one, unless the input has ended for good."""
+        notes, positions = self.memory.notes(), self.store.positions
+        added, progress = positions.added_since(notes.get("progress", {}))
+        if not (added or input_ended):
+            return
+        timely = F.when(F.isnull("poll_time") | ~is_late(self.settings.lookback), F.unix_micros("last_contact"))
+        # The cycle that was left open can see a lookback into the past.
+        last_poll = F.lit(notes.get("last_poll")).cast("long")
+        earliest = F.least(F.min(timely), last_poll - micros(self.settings.lookback))
+        latest = F.greatest(F.max(F.unix_micros("poll_time")), last_poll)
+        since, last_poll = positions.read_parts(added).agg(earliest, latest).first()
+        if since is not None:
+            readings = positions.read(since=before(from_micros(since), self.settings.max_gap))
+            arrived = readings.withColumn("poll_time", F.coalesce("poll_time", "last_contact"))
+            events = replay_cycles(arrived, self.settings)
+            if last_poll is not None and not input_ended:
+                open_cycle = ceil_time(instant(from_micros(last_poll)), self.settings.cycle_interval)
+                events = events.where(F.col("detected_at") != open_cycle)
+            store_and_alert(self.store, events)
+        self.memory.save({"progress": progress, "last_poll": last_poll})

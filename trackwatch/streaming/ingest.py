@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from trackwatch.functions.times import micros
-from trackwatch.jobs.ingest import ingest_polls
+from trackwatch.jobs.ingest import arrival_times, ingest_landed
 from trackwatch.jobs.maintenance import prune_history
 from trackwatch.jobs.migration import migrate_store
+from trackwatch.jobs.writes import insert_new
 from trackwatch.operators.detection import filter_recent
 from trackwatch.operators.ingest import first_arrivals, has_key, is_late
-from trackwatch.operators.keys import unseen_rows
+from trackwatch.operators.keys import first_per_key, unseen_rows
 from trackwatch.schemas import OBSERVATION_KEY, STRING, TIMESTAMP, record
 from trackwatch.settings import DEFAULTS, Settings
 from trackwatch.sources.store import Store
@@ -18,7 +19,7 @@ from trackwatch.streaming.service import Service
 
 
 class IngestService(Service):
-    """Stores each observation in a stream of polls once, however late it is, and expires old history.
+    """Stores each observation in a stream of polls or response files once, however late, and expires old history.
 
     Its clock is the greatest ``poll_time`` read, so that a replay prunes just as the live run did.
     """
@@ -31,8 +32,8 @@ class IngestService(Service):
         migrate_store(store)
 
     def step(self, rows: DataFrame) -> None:
-        ingest_polls(self.store, rows, self.settings.box)
-        if self._prunes and self.advance_clock(rows, "poll_time"):
+        ingest_landed(self.store, rows, self.settings.box)
+        if self._prunes and self.advance_clock(arrival_times(rows), "poll_time"):
             now, last = self.notes["clock"], self.notes.get("pruned_at")
             if last is None or now - last >= micros(self.settings.prune_interval):
                 self.prune()
@@ -44,6 +45,16 @@ class IngestService(Service):
             prune_history(self.store, self.clock, self.settings.retention)
 
 
+class PositionService(Service):
+    """Stores each observation in a stream of clean positions once, for feeds that are validated elsewhere."""
+
+    name = "positions"
+
+    def step(self, rows: DataFrame) -> None:
+        migrate_store(self.store)
+        insert_new(self.store.positions, first_per_key(rows, OBSERVATION_KEY, ["id"]), source=rows)
+
+
 class DedupeService(Service):
     """Passes each observation in a stream of vectors on once, to the table ``unique_vectors``.
 

@@ -36,7 +36,7 @@ class Replay:
         at = F.unix_micros(time)
         shares = [number / installments for number in range(installments)]
         starts = rows.agg(F.percentile_approx(at, shares, 100 * installments)).first()[0] or [0]
-        numbered = rows.withColumn("installment", interval_number(at, starts[1:]))
+        numbered = rows.withColumn("installment", interval_number(at, starts[1:])).hint("rebalance", "installment")
         numbered.write.options(**SMALL_ROW_GROUPS).partitionBy("installment").parquet(f"{self._folder.path}/waiting")
         self.stream = Landing(spark, f"{self._folder.path}/landed").stream(rows.schema)
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackwatch.functions.times import MINUTE, before, floor_time, from_micros, gap_seconds, instant, watermark_time
+from trackwatch.jobs.sectors import sector_index
 from trackwatch.jobs.writes import upsert
 from trackwatch.operators.detection import filter_recent
 from trackwatch.operators.ingest import has_key, is_late, last_known_positions
@@ -22,14 +23,9 @@ _SIGHTING = record(icao24=STRING, last_contact=TIMESTAMP, sector_code=STRING)
 class SectorService(Service):
     """A service that needs the store's sectors, and notices when new ones are registered."""
 
-    _indexed: tuple[int, SectorIndex] | None = None
-
     @property
     def sectors(self) -> SectorIndex:
-        version = self.store.sectors.contents().version
-        if self._indexed is None or self._indexed[0] != version:
-            self._indexed = version, SectorIndex(self.store.sectors.read()).prepared()
-        return self._indexed[1]
+        return sector_index(self.store, save=True)
 
 
 class CrossingService(SectorService):

@@ -19,6 +19,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from trackwatch.functions.times import from_micros
+from trackwatch.jobs.migration import migrate_store
+from trackwatch.session import scratch_folder
 from trackwatch.settings import DEFAULTS, Settings
 from trackwatch.sources.store import Store
 from trackwatch.sources.table import Table
@@ -39,11 +41,11 @@ class Service(ABC):
         self.store = store
         self.settings = settings
         self.checkpoint = f"{store.path}/checkpoints/{self.name}"
-        self.memory = Table(store.spark, f"{self.checkpoint}/memory", self.memory_schema)
-        if not self.memory.exists():
+        self.memory = store.memory(self.name, self.memory_schema)
+        if not self.memory.notes():
             # Batch numbers start again with a new checkpoint, so outputs must tell checkpoints apart.
-            self.memory.mark({"writer": f"{self.name}-{uuid.uuid4().hex}"})
-        self.notes: dict[str, Any] = self.memory.contents().marks
+            self.memory.save({"writer": uuid.uuid4().hex})
+        self.notes: dict[str, Any] = self.memory.notes()
 
     @abstractmethod
     def step(self, rows: DataFrame) -> DataFrame | None:
@@ -57,6 +59,9 @@ class Service(ABC):
         """Process what the stream has brought so far, and stop."""
         self._writer(stream).trigger(availableNow=True).start().awaitTermination()
 
+    def finish(self) -> None:
+        """Give out what was waiting for later input, once that has ended for good. Most services hold nothing back."""
+
     @property
     def clock(self) -> datetime | None:
         """The greatest time that ``advance_clock`` has seen."""
@@ -74,20 +79,50 @@ class Service(ABC):
         return self.memory.read().unionByName(rows.select(*self.memory_schema.names))
 
     def emit(self, table: Table, rows: DataFrame) -> None:
-        """Append ``rows``, unless an earlier attempt at this batch has done so."""
-        writer, batch = self.notes["writer"], self.notes["batch"]
-        if table.contents().marks.get(writer, -1) < batch:
-            table.append(rows, {writer: batch})
+        """Append ``rows``, except where an earlier attempt at this batch has done so."""
+        table.append(rows, self.label)
+
+    @property
+    def label(self) -> str:
+        """Names the current batch, in the same way at every attempt."""
+        return f"{self.notes['writer']}-{self.notes.get('batch')}"
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         writer = stream.writeStream.foreachBatch(self._run_batch)
         return writer.option("checkpointLocation", f"{self.checkpoint}/progress")
 
     def _run_batch(self, rows: DataFrame, batch: int) -> None:
-        self.notes = self.memory.contents().marks
+        self.notes = self.memory.notes()
         if batch > self.notes.get("batch", -1):
             self.notes["batch"] = batch
-            self.memory.replace(self.step(rows), marks=self.notes)
+            remembered = self.step(rows)
+            self.memory.save(self.notes, remembered)
         else:
             # Stateful operators upstream save their state only when their rows are read.
             rows.write.format("noop").mode("append").save()
+
+
+class StoreService(ABC):
+    """A service whose input is the store itself.
+
+    Each cycle reads the tables as they then are, just as a batch job would. So it sees migrated and compacted rows
+    and no pruned ones, none of which holds for a stream of files.
+    """
+
+    name: ClassVar[str]
+
+    def __init__(self, store: Store, settings: Settings = DEFAULTS) -> None:
+        self.store, self.settings, self.memory = store, settings, store.memory(self.name)
+        migrate_store(store)
+
+    @abstractmethod
+    def cycle(self) -> None:
+        """Catch up with the store, in ways that are harmless to do twice."""
+
+    def start(self) -> StreamingQuery:
+        """Run a cycle at every trigger of a stream, until the query is stopped."""
+        spark = self.store.spark
+        ticks = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+        writer = ticks.writeStream.foreachBatch(lambda *_: self.cycle())
+        writer = writer.option("checkpointLocation", scratch_folder(spark, self.name))
+        return writer.trigger(processingTime=f"{self.settings.cycle_interval} seconds").start()

@@ -18,14 +18,7 @@ from trackwatch.operators.sequences import SLICE, overlapping_slices, slice_seco
 from trackwatch.settings import DEFAULTS, Settings
 
 _ARRAY_TYPES = {"string": object, "long": np.int64, "double": np.float64}
-_READING = {
-    "icao24": "string",
-    "time": "long",
-    "arrival": "long",
-    "vector_id": "long",
-    "velocity": "double",
-    "callsign": "string",
-}
+_READING = {"time": "long", "arrival": "long", "vector_id": "long", "velocity": "double", "callsign": "string"}
 _FINDING = {
     "icao24": "string",
     "callsign": "string",
@@ -37,32 +30,27 @@ _FINDING = {
 }
 
 
-def detect_in_stream(vectors: DataFrame, lanes: int, settings: Settings = DEFAULTS) -> DataFrame:
+def detect_in_stream(vectors: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Turn a stream of vectors, in order of arrival, into a stream of events without waiting for a cycle.
 
     A vector that arrives within the lookback is slotted into its track by event time and compared with
     both neighbours there. An observation is flagged at most once, at the ``poll_time`` that completes
     the pair.
 
-    Aircraft are dealt into ``lanes``, about one per core, so that one Python call serves many of them.
-    State is kept per lane and slice of time, and expires when no vector can reach it any more. Neither
-    the number of lanes nor the width of a slice may change for an existing checkpoint.
+    State is kept per aircraft and slice of time. It holds only the readings that a later vector can still meet,
+    and expires with them. The width of a slice may not change for an existing checkpoint.
     """
     timely = usable_vectors(vectors, settings.box).where(~is_late(settings.lookback))
     times = {"time": F.unix_micros("last_contact"), "arrival": F.unix_micros("poll_time")}
-    copies = normalize_positions(timely, *VECTOR_ARRIVAL).withColumns(times).select(*_READING)
+    copies = normalize_positions(timely, *VECTOR_ARRIVAL).withColumns(times).select("icao24", *_READING)
     readings = copies.mapInPandas(_drop_repeats, copies.schema).withColumns(
-        {
-            "lane": F.pmod(F.xxhash64("icao24"), F.lit(lanes)),
-            "last_contact": F.timestamp_micros("time"),
-            "clock": watermark_time(F.timestamp_micros("arrival")),
-        }
+        {"last_contact": F.timestamp_micros("time"), "clock": watermark_time(F.timestamp_micros("arrival"))}
     )
     findings = (
         overlapping_slices(readings, back=settings.max_gap)
-        .select("lane", SLICE, "clock", *_READING)
+        .select("icao24", SLICE, "clock", *_READING)
         .withWatermark("clock", f"{settings.lookback + 1} seconds")
-        .groupBy("lane", SLICE)
+        .groupBy("icao24", SLICE)
         .applyInPandasWithState(
             partial(_update_slice, settings, micros(slice_seconds(vectors))),
             ", ".join(f"{name} {kind}" for name, kind in _FINDING.items()),
@@ -83,9 +71,9 @@ def _drop_repeats(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _update_slice(
-    settings: Settings, width: int, key: tuple[int, int], batches: Iterable[pd.DataFrame], state: GroupState
+    settings: Settings, width: int, key: tuple[str, int], batches: Iterable[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    """Add a batch's readings to those of one lane and slice, and give the findings that they complete."""
+    """Add a batch's readings to those of one aircraft and slice, and give the findings that they complete."""
     if state.hasTimedOut:
         state.remove()
         return
@@ -93,7 +81,9 @@ def _update_slice(
     known = _as_readings(state.get if state.exists else [[]] * len(_READING), is_new=False)
     arrived = (_as_readings([batch[name] for name in _READING], is_new=True) for batch in batches)
     readings = _first_copies(np.concatenate([known, *arrived]))
-    state.update(tuple(readings[name].tolist() for name in _READING))
+    # A reading within the lookback needs its predecessor, which tells whether it has been flagged already.
+    needed = readings[readings["time"] >= readings["arrival"].max() - micros(settings.lookback + settings.max_gap)]
+    state.update(tuple(needed[name].tolist() for name in _READING))
     expiry = (start + width + micros(settings.lookback)) // 1000
     state.setTimeoutTimestamp(max(expiry, state.getCurrentWatermarkMs()) + 1)
 
@@ -103,7 +93,7 @@ def _update_slice(
     if wanted.any():
         old, new = readings[older[wanted]], readings[newer[wanted]]
         figures = old["velocity"], new["velocity"], old["time"], new["time"], np.maximum(old["arrival"], new["arrival"])
-        yield pd.DataFrame(dict(zip(_FINDING, (new["icao24"], new["callsign"], *figures))))
+        yield pd.DataFrame(dict(zip(_FINDING, (key[0], new["callsign"], *figures))))
 
 
 def _as_readings(columns: Sequence[Sequence], *, is_new: bool) -> np.ndarray:
@@ -115,15 +105,13 @@ def _as_readings(columns: Sequence[Sequence], *, is_new: bool) -> np.ndarray:
 
 
 def _first_copies(readings: np.ndarray) -> np.ndarray:
-    """The first reading to arrive of each observation, sorted by aircraft and time."""
-    aircraft = np.unique(readings["icao24"], return_inverse=True)[1]
-    order = np.lexsort((readings["vector_id"], readings["arrival"], readings["time"], aircraft))
-    is_first = (np.diff(aircraft[order], prepend=-1) != 0) | (np.diff(readings["time"][order], prepend=0) != 0)
-    return readings[order[is_first]]
+    """The first reading to arrive of each observation, sorted by time."""
+    readings = readings[np.lexsort((readings["vector_id"], readings["arrival"]))]
+    return readings[np.unique(readings["time"], return_index=True)[1]]
 
 
 def _first_flagged_pairs(readings: np.ndarray, settings: Settings) -> tuple[np.ndarray, np.ndarray]:
-    """For readings sorted by aircraft and time, the two rows of the first anomalous pair that ends at each."""
+    """For readings sorted by time, the two rows of the first anomalous pair that ends at each."""
     rows, last = np.arange(len(readings)), len(readings) - 1
     turn = np.argsort(np.lexsort((readings["vector_id"], readings["arrival"])))
     older = np.concatenate([_nearest_earlier(turn), rows])
@@ -136,7 +124,7 @@ def _first_flagged_pairs(readings: np.ndarray, settings: Settings) -> tuple[np.n
     in_lookback = old["time"] >= np.maximum(old["arrival"], new["arrival"]) - micros(settings.lookback)
     with np.errstate(all="ignore"):
         abrupt = np.abs(new["velocity"] - old["velocity"]) / gap > settings.threshold
-    flagged = np.flatnonzero((old["icao24"] == new["icao24"]) & (gap <= settings.max_gap) & in_lookback & abrupt)
+    flagged = np.flatnonzero((gap <= settings.max_gap) & in_lookback & abrupt)
     flagged = flagged[np.argsort(np.maximum(turn[older], turn[newer])[flagged])]
     first = flagged[np.unique(newer[flagged], return_index=True)[1]]
     return older[first], newer[first]
