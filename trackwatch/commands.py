@@ -216,6 +216,8 @@ def obsolete(store: Store) -> None:
     for table in store.tables():
         for name in maintenance.left_on_disk(table):
             print(f"{table.root.path}/{name}")
+    for path in store.old_memories():
+        print(path)
 
 
 @_command

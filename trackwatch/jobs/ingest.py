@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
+from operator import call
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -12,7 +14,7 @@ from trackwatch.functions.text import clean_callsign
 from trackwatch.jobs.writes import insert_new, rows_beside, upsert, with_id
 from trackwatch.operators import ingest
 from trackwatch.schemas import OBSERVATION, OBSERVATION_KEY
-from trackwatch.session import cached, checkpoint, checkpointed, widened
+from trackwatch.session import cached, checkpoint, checkpointed, side_by_side, widened
 from trackwatch.settings import DEFAULTS, BoundingBox
 from trackwatch.sources.snapshots import explode_vectors, parse_responses, typed_vectors
 from trackwatch.sources.store import Store
@@ -36,13 +38,14 @@ def ingest_polls(store: Store, polls: DataFrame, box: BoundingBox = DEFAULTS.box
     """
     vectors = explode_vectors(widened(polls), keep_empty_polls=True)
     with checkpointed(ingest.judge_polled_vectors(vectors, box)) as judged:
-        usable, has_history = judged.where("kept"), store.positions.exists()
+        usable, has_history = judged.where("kept"), store.positions.was_written()
         new = insert_new(store.positions, with_id(ingest.positions_from_polls(judged)), source=usable)
         stored = rows_beside(store.positions, usable, OBSERVATION_KEY, "last_contact") if has_history else new
         with cached(ingest.ingest_stats(judged, stored)) as stats:
-            fetched, kept = stats.agg(F.sum("fetched"), F.sum("kept")).first()
-            insert_new(store.poll_stats, stats, ["poll_id"], "poll_time", source=stats)
-    return _logged(IngestReport(fetched or 0, kept or 0, new.count()))
+            totals = stats.agg(F.sum("fetched"), F.sum("kept"))
+            record = partial(insert_new, store.poll_stats, stats, ["poll_id"], "poll_time", source=stats)
+            (fetched, kept), inserted, _ = side_by_side(store.spark, call, [totals.first, new.count, record])
+    return _logged(IngestReport(fetched or 0, kept or 0, inserted))
 
 
 def ingest_response_files(store: Store, files: DataFrame, box: BoundingBox = DEFAULTS.box) -> IngestReport:

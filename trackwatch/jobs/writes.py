@@ -51,7 +51,7 @@ def new_rows(
 
     ``source`` spares caching ``rows``: something that is cheaper to read and has at least their keys.
     """
-    if not table.exists():
+    if not table.was_written():
         yield rows
         return
     with cached(rows) if source is None else nullcontext(source) as keys:
@@ -72,7 +72,7 @@ def insert_new(
 
 def upsert(table: Table, rows: DataFrame, key: Sequence[str]) -> None:
     """Store ``rows`` in the place of those with the same key, rewriting only the partitions they touch."""
-    if not table.exists():
+    if not table.was_written():
         table.append(rows)
         return
     with cached(rows):

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from trackwatch import schemas
-from trackwatch.session import scratch_folder
+from trackwatch.session import scratch_folder, side_by_side
 from trackwatch.sources.store import Store
 
 
@@ -62,6 +62,5 @@ class Archive:
     def working_store(self, *tables: str) -> Store:
         """A new store in the shared folder that starts with copies of the named tables."""
         store = Store(self.spark, scratch_folder(self.spark, "store"))
-        for name in tables:
-            getattr(store, name).append(getattr(self, name))
+        side_by_side(self.spark, lambda name: getattr(store, name).append(getattr(self, name)), tables)
         return store

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from functools import cached_property
+from itertools import pairwise
+from posixpath import dirname
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from trackwatch import schemas
+from trackwatch.sources.files import Folder
 from trackwatch.sources.memory import Memory
 from trackwatch.sources.table import Table
 
@@ -63,6 +66,11 @@ class Store:
             self._memories[owner] = Memory(self.spark, f"{self.path}/checkpoints/{owner}/memory", schema)
         return self._memories[owner]
 
+    def old_memories(self) -> list[str]:
+        """The paths of what earlier runs remembered and later ones have replaced."""
+        saves = Folder(self.spark, self.path).names("checkpoints/*/memory/[0-9]*")
+        return [f"{self.path}/{save}" for save, later in pairwise(saves) if dirname(save) == dirname(later)]
+
     def tables(self) -> list[Table]:
         """The tables that exist."""
         names = (name for name, value in vars(Store).items() if isinstance(value, cached_property))

@@ -92,11 +92,13 @@ class StoreDetectorService(StoreService):
         latest = F.greatest(F.max(F.unix_micros("poll_time")), last_poll)
         since, last_poll = positions.read_parts(added).agg(earliest, latest).first()
         if since is not None:
+            # Whatever has been appended since the listing is left to the next cycle.
+            clock = F.timestamp_micros(F.lit(last_poll).cast("long"))
             readings = positions.read(since=before(from_micros(since), self.settings.max_gap))
-            arrived = readings.withColumn("poll_time", F.coalesce("poll_time", "last_contact"))
+            listed = readings.where(F.isnull("poll_time") | (F.col("poll_time") <= clock))
+            arrived = listed.withColumn("poll_time", F.coalesce("poll_time", "last_contact"))
             events = replay_cycles(arrived, self.settings)
-            if last_poll is not None and not input_ended:
-                open_cycle = ceil_time(instant(from_micros(last_poll)), self.settings.cycle_interval)
-                events = events.where(F.col("detected_at") != open_cycle)
+            if not input_ended:
+                events = events.where(~F.col("detected_at").eqNullSafe(ceil_time(clock, self.settings.cycle_interval)))
             store_and_alert(self.store, events)
         self.memory.save({"progress": progress, "last_poll": last_poll})
