@@ -27,6 +27,9 @@ MARKUP = {
     "<form><div class=has-sidebar><article>wrapped<p hidden>secret</article></div></form>": "wrapped",
     "<ul><li class=share>tweet<li>a<li>b</ul><table><tr><td>c<td>d<tr><td>e</table>": "a\n\nb\n\nc\n\nd\n\ne",
     "</div></p><b><p>mis</b>nested</p>tail<p": "misnested\n\ntail",
+    "<div><a href=/>Home</a> | <a href=/a>About us</a></div><h1><a href=/t>T</a></h1>see <a href=x>this</a> one": (
+        "T\n\nsee this one"
+    ),
     "text<!-- never closed <p>gone": "text",
     "<div>" * 20_000 + "deep" + "<a href='" * 20_000: "deep",
 }
@@ -47,7 +50,7 @@ def test_markup_of_all_kinds(spark):
 
 def test_unmarked_templates_go_only_on_the_host_where_they_recur(spark):
     def page(number):
-        menu = f"<div class=x{number}><ul><li><a href='/?s={number}'>Home</a><li>About</ul></div>"
+        menu = f"<div class=x{number}><ul><li><b title='visit {number}'>Home</b><li>About</ul></div>"
         return f"{menu}<div><p>{prose(number, 30)}</div><div>Offer {number % 3}</div>"
 
     pages = [(f"https://Site.example:{8000 + n}/{n}", page(n)) for n in range(60)] + [("//other.example", page(60))]

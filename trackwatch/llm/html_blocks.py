@@ -49,11 +49,15 @@ _FURNITURE_NAME = re.compile(
 )
 _HEADER_NAMES = frozenset({"header", "site-header", "page-header"})
 _HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
+_MENU_LINK_SHARE = 0.7
 
 
 class Block(NamedTuple):
+    """``is_menu`` says that the block is no heading, and that nearly all of its text is links."""
+
     text: str
     zone: str
+    is_menu: bool
 
 
 class Subtree(NamedTuple):
@@ -104,6 +108,7 @@ class Page:
         self._depths: dict[str, list[int]] = defaultdict(list)
         # The texts and child digests of the open elements, outermost first.
         self._parts: list[str] = []
+        self._linked, self._in_link = 0, False
         pieces = _MARKUP.split(markup)
         self._text = [html.unescape(pieces[0].removeprefix("\ufeff"))]
         for slash, name, attributes, text in zip(pieces[2::5], pieces[3::5], pieces[4::5], pieces[5::5]):
@@ -114,6 +119,8 @@ class Page:
             inner = self._open[-1]
             if text and (inner.zone != FURNITURE or self._open[inner.block_depth].zone == FURNITURE):
                 self._text.append(html.unescape(text))
+                if self._in_link:
+                    self._linked += len(" ".join(self._text[-1].split())) + 1
         self._end_block()
         self._close_down_to(1)
 
@@ -124,6 +131,8 @@ class Page:
                 self._close_down_to(self._open[-1].block_depth)
         elif name == "br":
             self._text.append(" ")
+        elif name == "a":
+            self._in_link = "href" in attributes.lower()
         if name not in _VOID and (name in _BLOCK or not attributes.endswith("/")):
             outer, depth = self._open[-1], len(self._open)
             zone, block_depth = _zone(name, attributes, outer.zone), depth if name in _BLOCK else outer.block_depth
@@ -133,15 +142,19 @@ class Page:
     def _end_tag(self, name: str) -> None:
         if name in _BLOCK:
             self._end_block()
+        elif name == "a":
+            self._in_link = False
         depths = self._depths[name]
         if depths and (name in _BLOCK or name in _FURNITURE_TAGS or depths[-1] > self._open[-1].block_depth):
             self._close_down_to(depths[-1])
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self._text).split()):
-            self.blocks.append(Block(text, self._open[self._open[-1].block_depth].zone))
+            element = self._open[self._open[-1].block_depth]
+            is_menu = self._linked >= _MENU_LINK_SHARE * len(text) and element.name not in _HEADINGS
+            self.blocks.append(Block(text, element.zone, is_menu))
             self._parts.append(text)
-        self._text.clear()
+        self._text, self._linked, self._in_link = [], 0, False
 
     def _close_down_to(self, depth: int) -> None:
         while len(self._open) > depth:

@@ -76,8 +76,10 @@ def extract_main_text(pages: DataFrame, templates: DataFrame) -> DataFrame:
 
 def _candidates(page: Page) -> list[int]:
     """The numbers of the blocks that, by the markup, can be main text."""
-    by_zone = ([n for n, block in enumerate(page.blocks) if block.zone == zone] for zone in (ARTICLE, MAIN, UNMARKED))
-    return next(filter(None, by_zone), [])
+    for zone in (ARTICLE, MAIN):
+        if numbers := [number for number, block in enumerate(page.blocks) if block.zone == zone]:
+            return numbers
+    return [number for number, block in enumerate(page.blocks) if block.zone == UNMARKED and not block.is_menu]
 
 
 def _hash_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
