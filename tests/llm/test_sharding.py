@@ -32,7 +32,8 @@ def test_the_sample_corpus(spark, corpus):
     sharded, texts = queries.document_shards(spark, corpus), read_table(spark, corpus, "documents")
     sizes = shard_sizes(sharded, "slot")
     assert len(sizes) == 24 and max(sizes) <= 1.02 * min(sizes)
-    expected = [(key, len(text.encode()) + 8, zlib.crc32(text.encode())) for key, text in values(texts, "doc_id", "text")]
+    encoded = ((doc_id, text.encode()) for doc_id, text in values(texts, "doc_id", "text"))
+    expected = [(doc_id, len(data) + 8, zlib.crc32(data)) for doc_id, data in encoded]
     assert values(sharded, "doc_id", "size", "text_crc32") == expected
 
 

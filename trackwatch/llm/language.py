@@ -6,6 +6,7 @@ by side, one bit per language in every slot, so one lookup gives the mask of all
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -15,7 +16,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackwatch.llm.texts import SPACE, alphabet, bit_counts, owners, per_slice, per_text, scrambled, split_words
+from trackwatch.llm.texts import (
+    SLICE_BYTES,
+    SPACE,
+    alphabet,
+    bit_counts,
+    owners,
+    per_slice,
+    per_text,
+    scrambled,
+    split_words,
+)
 from trackwatch.session import checkpoint
 
 UNDETERMINED = "und"
@@ -79,21 +90,24 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     return docs.withColumns({"lang_pred": verdict["lang_pred"], "score": verdict["score"]})
 
 
-def _grams(texts: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
-    """For each length, the n-gram that ends at each byte, and the bounds of each text's n-grams.
+def _grams(texts: pa.Array, window: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each ``window`` of bytes and each length, the n-gram that ends at each byte, and the bounds of the texts.
 
     An n-gram is its bytes as one number. It reaches back no further than the space before its word.
     """
     words = split_words(pc.utf8_lower(texts), _LETTERS)
-    ending, grams = words.data.astype(np.uint64), []
-    for length in range(2, max(_LENGTHS) + 1):
-        ending = np.roll(ending, 1)
-        ending[words.offsets[:-1]] = SPACE
-        ending <<= 8
-        ending |= words.data
-        if length in _LENGTHS:
-            grams.append(ending)
-    return grams, words.offsets[words.bounds]
+    for start in range(0, len(words.data), window):
+        lead = min(start, max(_LENGTHS))
+        data = words.data[start - lead : start + window]
+        ending, word_starts = data.astype(np.uint64), np.append(0, np.flatnonzero(data[:-1] == SPACE) + 1)
+        bounds = np.clip(words.offsets[words.bounds] - start, 0, len(data) - lead)
+        for length in range(2, max(_LENGTHS) + 1):
+            ending = np.roll(ending, 1)
+            ending[word_starts] = SPACE
+            ending <<= 8
+            ending |= data
+            if length in _LENGTHS:
+                yield ending[lead:], bounds
 
 
 def _slots(grams: np.ndarray, size: int) -> list[np.ndarray]:
@@ -103,21 +117,21 @@ def _slots(grams: np.ndarray, size: int) -> list[np.ndarray]:
 
 
 def _count_grams(texts: pa.Array, langs: pa.Array) -> pa.Table:
-    tables = []
+    tables = [pa.schema({"lang": langs.type, "gram": pa.int64(), "n": pa.int64()}).empty_table()]
     for lang in langs.unique():
-        for grams in _grams(texts.filter(pc.equal(langs, lang)))[0]:
+        for grams, _ in _grams(texts.filter(pc.equal(langs, lang)), _COUNTING_BYTES):
             distinct, counts = np.unique(grams.view(np.int64), return_counts=True)
             tables.append(pa.table({"lang": pa.repeat(lang, len(distinct)), "gram": distinct, "n": counts}))
     return pa.concat_tables(tables)
 
 
 def _identify(filters: LanguageFilters, texts: pa.Array) -> pa.Array:
-    by_length, bounds = _grams(texts)
-    owner, hits = owners(bounds), 0
-    for grams in by_length:
+    hits, total = np.zeros((len(texts), len(filters.languages))), np.zeros(len(texts))
+    for grams, bounds in _grams(texts, SLICE_BYTES):
         masks = np.bitwise_and.reduce([filters.slots.take(at, axis=0) for at in _slots(grams, len(filters.slots))])
-        hits += bit_counts(masks, owner, len(texts))[:, : len(filters.languages)]
-    seen = hits / np.maximum(np.diff(bounds) * len(by_length), 1)[:, None]
+        hits += bit_counts(masks, owners(bounds), len(texts))[:, : len(filters.languages)]
+        total += np.diff(bounds)
+    seen = hits / np.maximum(total, 1)[:, None]
     # A filter answers yes to its own n-grams and to this share of all others, so fuller ones would win unfairly.
     chance = filters.false_positive_rates
     held = np.clip((seen - chance) / np.maximum(1 - chance, 1e-9), 0, 1)

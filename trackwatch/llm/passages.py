@@ -7,7 +7,7 @@ import string
 import numpy as np
 import pyarrow as pa
 
-from trackwatch.llm.texts import NOT_BLANK, cut_at, flat_bytes, histograms, owners, split_words, word_hashes
+from trackwatch.llm.texts import NOT_BLANK, cut_at, flat_bytes, histograms, owners, slices, split_words, word_hashes
 
 PASSAGE_BYTES = 512
 
@@ -36,13 +36,18 @@ def encode_passages(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     bounds = np.append(0, np.cumsum(counts))
     text, count = owners(bounds), bounds[-1]
     cuts = np.append(starts[text] + (np.arange(count) - bounds[text]) * sizes[text] // counts[text], len(data))
+    passages = cut_at(data, cuts)
+    return np.vstack([_features(passages[part]) for part in slices(passages)]), bounds
 
+
+def _features(passages: pa.Array) -> np.ndarray:
+    (data, cuts), count = flat_bytes(passages), len(passages)
     kinds = np.frombuffer(data.tobytes().translate(_kind_table()), np.uint8)
     before = np.roll(kinds, 1)
     before[cuts[cuts < len(data)]] = _kind_table()[ord(" ")]
     forms = histograms(before * _KIND_COUNT + kinds, _KIND_COUNT**2, owners(cuts), count)
 
-    words = split_words(cut_at(data, cuts), NOT_BLANK)
+    words = split_words(passages, NOT_BLANK)
     hashes, passage = (word_hashes(words) >> 33).astype(np.int64), owners(words.bounds)
     previous = np.where(np.diff(passage, prepend=-1), -1, np.roll(hashes, 1))
     lengths = histograms(np.minimum(np.diff(words.offsets) // 2 - 1, _LENGTH_BINS - 1), _LENGTH_BINS, passage, count)
@@ -56,7 +61,7 @@ def encode_passages(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     )
     n_bytes, n_words = np.diff(cuts)[:, None], np.maximum(np.diff(words.bounds), 1)[:, None]
     shares = [np.sqrt(forms / np.maximum(n_bytes, 1)), np.hstack([lengths, buckets, repeats]) / n_words]
-    return np.hstack([*shares, n_bytes / PASSAGE_BYTES]), bounds
+    return np.hstack([*shares, n_bytes / PASSAGE_BYTES])
 
 
 def _repeats(hashes: np.ndarray, passage: np.ndarray, count: int) -> np.ndarray:

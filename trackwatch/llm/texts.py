@@ -20,6 +20,8 @@ SLICE_BYTES = 2**19
 # What a text counts as beyond its bytes, so that a slice of empty texts is bounded too.
 _ROW_BYTES = 256
 _MULTIPLIER = 0x9E3779B97F4A7C15
+_INVERSE = pow(_MULTIPLIER, -1, 2**64)
+_WORDS_AT_ONCE = 2**15
 
 
 def alphabet(in_word: Callable[[bytes], bool]) -> bytes:
@@ -131,8 +133,10 @@ def split_words(texts: pa.Array, letters: bytes) -> Words:
 
 def word_hashes(words: Words) -> np.ndarray:
     """A 64-bit hash of each word: a polynomial in its bytes, moved back to where the word starts."""
-    starts = words.offsets[:-1]
-    powers, inverses = (
-        np.full(len(words.data), factor, np.uint64).cumprod() for factor in (_MULTIPLIER, pow(_MULTIPLIER, -1, 2**64))
-    )
-    return scrambled(np.add.reduceat(words.data * powers, starts) * inverses[starts])
+    hashes = []
+    for first in range(0, len(words.offsets), _WORDS_AT_ONCE):
+        offsets = words.offsets[first : first + _WORDS_AT_ONCE + 1]
+        data, starts = words.data[offsets[0] : offsets[-1]], offsets[:-1] - offsets[0]
+        powers, inverses = (np.full(len(data), factor, np.uint64).cumprod() for factor in (_MULTIPLIER, _INVERSE))
+        hashes.append(scrambled(np.add.reduceat(data * powers, starts) * inverses[starts]))
+    return np.concatenate(hashes)
