@@ -7,6 +7,9 @@ an empty one, and an empty table passes through every stage. ``sf_dir`` is the f
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from trackwatch.llm.corpus import read_table
@@ -14,9 +17,9 @@ from trackwatch.llm.decontamination import drop_contaminated
 from trackwatch.llm.mixing import cycled_weights, mix_sources
 from trackwatch.llm.quality import drop_low_quality
 from trackwatch.llm.queries import SHARDS, quality_model
-from trackwatch.llm.sharding import assign_shards
+from trackwatch.llm.sharding import assign_shards, write_shards
 from trackwatch.llm.simhash import drop_near_duplicates
-from trackwatch.session import checkpoint, scratch_folder
+from trackwatch.session import checkpoint, get_session, scratch_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,3 +62,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = checkpoint(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("tables", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder, which gets a subfolder for each shard")
+    given = parser.parse_args(argv)
+    write_shards(run(get_session(), given.tables), given.output)
+
+
+if __name__ == "__main__":
+    main()
