@@ -9,6 +9,7 @@ import pytest
 import corpus_pipeline
 from tests.support import assert_same_rows, values
 from trackwatch.llm import queries
+from trackwatch.llm.__main__ import main
 from trackwatch.llm.corpus import read_table
 from trackwatch.session import checkpoint
 
@@ -20,7 +21,7 @@ def stage_results(spark, docs, folder):
     return results
 
 
-def test_every_stage_takes_effect(spark, corpus):
+def test_every_stage_takes_effect(spark, corpus, tmp_path):
     docs = read_table(spark, corpus, "documents")
     results = stage_results(spark, docs, corpus)
     good, distinct, clean, mixed, sharded = (values(rows, "doc_id") for rows in results.values())
@@ -29,7 +30,13 @@ def test_every_stage_takes_effect(spark, corpus):
     assert {*clean} == {*distinct} - {*values(queries.benchmark_leaks(spark, corpus), "doc_id")} != {*distinct}
     assert {*mixed} < {*clean} and len({*mixed}) < len(mixed) and mixed == sharded
     assert [rows.columns == docs.columns for rows in results.values()] == [True] * 4 + [False]
-    assert_same_rows(corpus_pipeline.run(spark, corpus), results["sharding"])
+    corpus_pipeline.main([corpus, output := str(tmp_path / "shards")])
+    assert_same_rows(spark.read.parquet(output).select(results["sharding"].columns), results["sharding"])
+
+
+def test_a_query_runs_from_the_command_line(spark, corpus, tmp_path):
+    main(["document_licenses", corpus, output := str(tmp_path / "licenses")])
+    assert spark.read.parquet(output).count() == read_table(spark, corpus, "documents").count()
 
 
 @pytest.mark.parametrize("table", ["odd", "nothing"])
@@ -43,4 +50,5 @@ def test_odd_and_empty_tables_pass_through(request, spark, corpus, table):
 @pytest.mark.parametrize("query", [queries.source_mix, queries.exact_duplicates, queries.document_shards])
 def test_built_in_operators_run_no_python_and_no_step_in_one_task(spark, corpus, capsys, query):
     query(spark, corpus).explain()
-    assert not re.search("Python|Arrow|Pandas|ExistingRDD|Cartesian|NestedLoop|SinglePartition", capsys.readouterr().out)
+    plan = capsys.readouterr().out
+    assert not re.search("Python|Arrow|Pandas|ExistingRDD|Cartesian|NestedLoop|SinglePartition", plan)
