@@ -49,12 +49,11 @@ def _cuts(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 
 class _Frequencies(NamedTuple):
-    """Text ``owner[i]`` holds ``pre_tokens[entry[i]]`` just ``frequency[i]`` times. Sorted by text."""
+    """For each text, the numbers of its ``pre_tokens`` and how often each of those occurs in it."""
 
     pre_tokens: pa.Array
-    owner: np.ndarray
-    entry: np.ndarray
-    frequency: np.ndarray
+    entry: pa.ListArray
+    frequency: pa.ListArray
 
 
 class _Splitter:
@@ -75,8 +74,11 @@ class _Splitter:
         for parts in map(self._added_pattern.split, fragments):
             yield [each for part in parts for each, _ in split(normalize(part))] + [_ADDED] * (len(parts) - 1)
 
-    def frequencies(self, texts: pa.Array) -> _Frequencies:
-        """Cut the texts into fragments of about a word, and pre-tokenize every distinct one once."""
+    def _entries(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        """The distinct pre-tokens, the number of each one that occurs, and the bounds of each text's occurrences.
+
+        The texts are cut into fragments of about a word, so that every distinct one is pre-tokenized only once.
+        """
         data, starts = flat_bytes(texts)
         cuts = _cuts(data, starts)
         fragments = cut_at(data, cuts).dictionary_encode()
@@ -85,9 +87,16 @@ class _Splitter:
         lists = pa.concat_arrays([pa.array(self._pre_tokens(run), pa.list_(pa.string())) for run in runs])
         pre_tokens = lists.values.dictionary_encode()
         entries = pa.ListArray.from_arrays(lists.offsets, pre_tokens.indices).take(fragments.indices)
-        owner, size = owners(entries.offsets.to_numpy()[np.searchsorted(cuts, starts)]), len(pre_tokens.dictionary) + 1
-        pairs, frequency = np.unique(owner * size + entries.values.to_numpy(), return_counts=True)
-        return _Frequencies(pre_tokens.dictionary, *np.divmod(pairs, size), frequency)
+        bounds = entries.offsets.to_numpy()[np.searchsorted(cuts, starts)]
+        return pre_tokens.dictionary, entries.values.to_numpy(), bounds
+
+    def frequencies(self, texts: pa.Array) -> _Frequencies:
+        pre_tokens, entries, bounds = self._entries(texts)
+        # Arrow would keep the freed hash tables for itself, and they are most of a worker's memory.
+        pa.default_memory_pool().release_unused()
+        per_text = [np.array(np.unique(part, return_counts=True), np.int32) for part in np.split(entries, bounds[1:-1])]
+        offsets = np.cumsum([0, *(counts.shape[1] for counts in per_text)], dtype=np.int32)
+        return _Frequencies(pre_tokens, *(pa.ListArray.from_arrays(offsets, row) for row in np.hstack(per_text)))
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str, broadcast_bytes: int = 4 * 2**20) -> DataFrame:
@@ -124,7 +133,7 @@ def _checked_splitter(tokenizer_file: str) -> _Splitter:
         splitter = _Splitter(tokenizer)
         probe = " ".join([_PROBE, *splitter.added, _PROBE])
         found = splitter.frequencies(pa.array([probe]))
-        count = splitter.pieces(found.pre_tokens).to_numpy()[found.entry] @ found.frequency
+        count = np.dot(splitter.pieces(found.pre_tokens).take(found.entry.values), found.frequency.values)
         if count == len(tokenizer.encode(probe, add_special_tokens=False)):
             return splitter
     raise ValueError(f"the tokenizer in {tokenizer_file} does not split texts at spaces and punctuation")
@@ -145,13 +154,12 @@ def _split_vocabulary(vocabulary: DataFrame, limit: int) -> tuple[pa.Table, Data
 
 def _pack_slice(splitter: _Splitter, texts: pa.Array, ids: pa.Array) -> pa.Table:
     """One row: the slice's pre-tokens, and as compressed Arrow how often each document holds which of them."""
-    pre_tokens, owner, entry, frequency = splitter.frequencies(texts)
-    lists = (lists_by_owner(values.astype(np.int32), owner, len(texts)) for values in (entry, frequency))
-    sizes = pc.binary_length(texts).cast(pa.int64())
-    documents, packed = pa.table([ids, sizes, *lists], ["doc_id", "n_bytes", "entry", "frequency"]), io.BytesIO()
+    pre_tokens, entry, frequency = splitter.frequencies(texts)
+    sizes, packed = pc.binary_length(texts).cast(pa.int64()), io.BytesIO()
+    documents = pa.table({"doc_id": ids, "n_bytes": sizes, "entry": entry, "frequency": frequency})
     with pa.ipc.new_stream(packed, documents.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
         stream.write(documents)
-    spread = pa.record_batch({"pre_token": pre_tokens, "documents": np.bincount(entry)}).to_struct_array()
+    spread = pa.record_batch({"pre_token": pre_tokens, "documents": np.bincount(entry.values)}).to_struct_array()
     whole_list = pa.ListArray.from_arrays([0, len(spread)], spread)
     return pa.table({"pre_tokens": whole_list, "frequencies": [packed.getvalue()]})
 
