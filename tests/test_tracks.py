@@ -11,11 +11,23 @@ from random import Random
 
 import pytest
 
-from tests.support import assert_same_rows, frame, position, records, run, sql_rows, values, write_archive
+from tests.support import (
+    assert_same_rows,
+    frame,
+    position,
+    records,
+    run,
+    session_with,
+    sql_rows,
+    values,
+    write_archive,
+)
 from trackwatch.functions.geo import has_valid_coordinates
 from trackwatch.jobs.detection import store_despiked
-from trackwatch.operators import addresses, simplification, tracks
+from trackwatch.operators import addresses, despiking, simplification, tracks
 from trackwatch.operators.detection import detect_anomalies
+from trackwatch.operators.groups import map_groups
+from trackwatch.operators.sequences import ROWS_SETTING, SLICE
 from trackwatch.plans import tracks as plans
 from trackwatch.plans import tracks_sql
 from trackwatch.schemas import OBSERVATION_KEY, POSITION
@@ -148,6 +160,31 @@ def test_two_aircraft_under_one_address_are_told_apart(strained):
     assert judged(lone[20:21]) == {(2, "stray", False)}
 
 
+@pytest.mark.parametrize("job", [despiking.find_spikes, addresses.split_shared_addresses])
+def test_a_crowded_address_gives_the_same_result_in_small_groups(spark, monkeypatch, job):
+    def two_aircraft_in_a_minute(session):
+        return session.range(40_000).selectExpr(
+            "id",
+            "'relay' AS icao24",
+            "'TST1' AS callsign",
+            "100 + pmod(xxhash64(id), 100) / 100d + if(id % 997 = 0, 30, 0) AS velocity",
+            "90d AS heading",
+            "timestamp_micros(1500 * id) AS last_contact",
+            "-75 + id / 6e5 AS longitude",
+            "40d + id div 50 % 2 AS latitude",
+        )
+
+    def measuring(rows, key, *others):
+        if SLICE in key:
+            sizes.extend(values(rows.groupBy(*key).count(), "count"))
+        return map_groups(rows, key, *others)
+
+    expected, sizes = job(two_aircraft_in_a_minute(spark)).toArrow(), []
+    monkeypatch.setattr(f"{job.__module__}.map_groups", measuring)
+    assert_same_rows(job(two_aircraft_in_a_minute(session_with(spark, {ROWS_SETTING: "2000"}))), expected)
+    assert 2000 < max(sizes) < 2400
+
+
 def test_splitting_addresses_keeps_every_valid_position(archive):
     split = run(plans.split_shared_addresses, archive).where("track >= 1 AND role IS NOT NULL")
     assert_same_rows(split.select(*POSITION.names), archive.positions.where(has_valid_coordinates()))

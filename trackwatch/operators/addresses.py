@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from trackwatch.functions.geo import METRES_PER_DEGREE, has_valid_coordinates
 from trackwatch.operators.detection import anomalous_pairs
 from trackwatch.operators.groups import map_groups, microseconds
-from trackwatch.operators.sequences import OWN, SLICE, overlapping_slices
+from trackwatch.operators.sequences import OWN, SLICE, slices_with_loose_ends
 from trackwatch.schemas import LONG, OBSERVATION_KEY, record
 from trackwatch.session import checkpoint
 from trackwatch.settings import DEFAULTS, Settings
@@ -39,7 +39,7 @@ def split_shared_addresses(positions: DataFrame, settings: Settings = DEFAULTS)
     Each slice is sorted into tracklets on its own; one summary per tracklet then joins them up. A
     new tracklet starts only out of reach of all others, so area and time limit their number, not rows.
     """
-    sliced = overlapping_slices(positions.where(has_valid_coordinates()), back=_PATIENCE)
+    sliced = slices_with_loose_ends(positions.where(has_valid_coordinates()), _PATIENCE, _tracklet_ends)
     schema = record(positions.schema, tracklet=LONG, follows=LONG)
     assigned = checkpoint(
         map_groups(sliced, ["icao24", SLICE], ["last_contact"], partial(_tracklets, positions.columns), schema)
@@ -85,17 +85,17 @@ class _Motion:
         return np.where((seconds <= _PATIENCE) & (np.abs(moved) <= reach), miss, np.inf)
 
 
-def _tracklets(columns: list[str], rows: pa.Table, bounds: np.ndarray) -> pa.Table:
-    """Name each row's tracklet by its first time, and the row before the slice that it ``follows``.
+def _tracklet_labels(motion: _Motion, bounds: np.ndarray) -> np.ndarray:
+    """For each row, the first row of its tracklet.
 
     Consecutive rows that fit together form a fragment. Each fragment extends the tracklet whose course it misses
     least, or else starts a new one. A turn places the next fragment of every group at once.
     """
-    motion, own, number = _Motion(rows), rows[OWN].to_numpy(), np.arange(len(rows))
+    number = np.arange(bounds[-1])
     breaks = np.isinf(motion.cost(number - 1, number)) | motion.renamed(number - 1, number)
     breaks[bounds[:-1]] = True
     starts = np.flatnonzero(breaks)
-    lasts, firsts = np.append(starts[1:], len(rows)) - 1, np.searchsorted(starts, bounds)
+    lasts, firsts = np.append(starts[1:], len(number)) - 1, np.searchsorted(starts, bounds)
     group, tracklet = np.searchsorted(bounds, starts, "right") - 1, starts.copy()
     ends = firsts[:-1]
     for turn in range(1, np.diff(firsts).max()):
@@ -109,8 +109,18 @@ def _tracklets(columns: list[str], rows: pa.Table, bounds: np.ndarray) -> pa.Tab
         still_open = motion.time[lasts[ends]] >= motion.time[starts[placed]] - _PATIENCE * 1_000_000
         still_open[extended] = False
         ends = np.concatenate([ends[still_open], placed[best]])
-    label = tracklet[np.cumsum(breaks) - 1]
+    return tracklet[np.cumsum(breaks) - 1]
+
+
+def _tracklet_ends(rows: pa.Table, bounds: np.ndarray) -> pa.Table:
+    _, from_last = np.unique(_tracklet_labels(_Motion(rows), bounds)[::-1], return_index=True)
+    return rows.take(len(rows) - 1 - from_last)
 
+
+def _tracklets(columns: list[str], rows: pa.Table, bounds: np.ndarray) -> pa.Table:
+    """Name each row's tracklet by its first time, and the row before the slice that it ``follows``."""
+    motion, own, number = _Motion(rows), rows[OWN].to_numpy(), np.arange(len(rows))
+    label = _tracklet_labels(motion, bounds)
     first_own, last_seen = np.full(len(rows), len(rows) - 1), np.full(len(rows), -1)
     np.minimum.at(first_own, label[own], number[own])
     np.maximum.at(last_seen, label[~own], number[~own])

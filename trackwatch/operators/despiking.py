@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 
 from trackwatch.functions.numbers import is_finite
 from trackwatch.operators.groups import map_groups, microseconds
-from trackwatch.operators.sequences import OWN, SLICE, overlapping_slices
+from trackwatch.operators.sequences import OWN, SLICE, slices_with_loose_ends
 from trackwatch.schemas import DOUBLE, LONG, OBSERVATION_KEY, STRING, TIMESTAMP, record
 from trackwatch.settings import DEFAULTS, Settings
 
@@ -36,7 +36,7 @@ def find_spikes(positions: DataFrame, settings: Settings = DEFAULTS) -> DataFram
     """
     group, limits = ["icao24", SLICE], (settings.threshold, settings.max_gap)
     readings = positions.where(is_finite("velocity")).select("id", *OBSERVATION_KEY, "velocity")
-    sliced = overlapping_slices(readings, back=settings.max_gap)
+    sliced = slices_with_loose_ends(readings, settings.max_gap, partial(_loose_ends, limits))
     entry = record(**{"icao24": STRING, SLICE: LONG, "entry": LONG})
     links = map_groups(sliced, group, ["last_contact"], partial(_links, limits), record(entry, exit=LONG))
     entries = map_groups(links, ["icao24"], [SLICE, "entry"], _follow_links, entry)
@@ -70,6 +70,11 @@ def _next_kept(limits: tuple[float, float], rows: pa.Table, bounds: np.ndarray)
     return following
 
 
+def _loose_ends(limits: tuple[float, float], rows: pa.Table, bounds: np.ndarray) -> pa.Table:
+    """The rows that clash with all later ones of their slice. No other can be the last kept at its end."""
+    return rows.filter(_next_kept(limits, rows, bounds) == np.arange(len(rows)))
+
+
 def _first_own_rows(own: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     after_own = np.roll(own, 1)
     after_own[bounds[:-1]] = False

@@ -21,7 +21,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from trackwatch.functions.numbers import whole_numbers
 from trackwatch.functions.times import floor_div, gap_seconds, micros, period_number
+from trackwatch.operators.groups import Kernel, map_groups
 from trackwatch.operators.keys import last_per_key
 from trackwatch.session import estimated_bytes
 
@@ -46,10 +48,10 @@ def _narrow_widths(rows: DataFrame, key: str = "icao24", time: str = "last_conta
     limit = int(rows.sparkSession.conf.get(ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
     if rows.isStreaming or estimated_bytes(rows) <= limit * _LEAST_ROW_BYTES:
         return {}
-    slices = rows.groupBy(key, period_number(time, slice_seconds(rows))).count()
-    crowded = slices.where(F.isnotnull(key) & (F.col("count") > limit)).groupBy(key).agg(F.max("count").alias("most"))
-    busiest = crowded.orderBy(F.desc("most")).take(_MOST_CROWDED_KEYS)
-    return {name: max(micros(slice_seconds(rows)) * limit // most, 1) for name, most in busiest}
+    count, span = F.count("*"), F.max(F.unix_micros(time)) - F.min(F.unix_micros(time)) + 1
+    slices = rows.where(F.isnotnull(key)).groupBy(key, period_number(time, slice_seconds(rows)))
+    widths = slices.agg(F.when(count > limit, F.ceil(span / count * limit)).alias("width")).where("width IS NOT NULL")
+    return dict(widths.groupBy(key).agg(F.min("width").alias("width")).orderBy("width").take(_MOST_CROWDED_KEYS))
 
 
 def _width(rows: DataFrame, narrow: Mapping[object, int], key: str = "icao24") -> Column:
@@ -96,23 +98,43 @@ def overlapping_slices(
     return sliced.withColumn(OWN, F.col(SLICE) == floor_div(at, span))
 
 
-def slices_with_predecessor(positions: DataFrame, within: float, width: float | None = None) -> DataFrame:
-    """Like ``overlapping_slices``, for work that needs only the one position before a slice.
+def _slices_seeing_few(
+    positions: DataFrame, back: float, pass_on: Callable[[DataFrame, Column], DataFrame]
+) -> DataFrame:
+    """``overlapping_slices``, but the narrow slices of a crowded aircraft see only what ``pass_on`` copies to them.
 
-    A crowded aircraft's slices see just that position, so they stay small however often it is heard.
+    That is given their rows and their width. So they stay small however often the aircraft is heard.
     """
-    narrow = {} if width else _narrow_widths(positions)
-    width = width or slice_seconds(positions)
+    narrow, seconds = _narrow_widths(positions), slice_seconds(positions)
     if not narrow:
-        return overlapping_slices(positions, back=within, width=width)
-    is_crowded = F.col("icao24").isin(*narrow)
-    number = floor_div(F.unix_micros("last_contact"), _width(positions, narrow))
-    own = positions.where(is_crowded).withColumns({SLICE: number, OWN: F.lit(True)})
-    following = F.lead(SLICE).over(Window.partitionBy("icao24").orderBy(SLICE))
-    lasts = last_per_key(own, ["icao24", SLICE], ["last_contact"])
-    passed_on = lasts.withColumns({SLICE: following, OWN: F.lit(False)})
-    usual = overlapping_slices(positions.where(~is_crowded.eqNullSafe(True)), back=within, width=width)
-    return usual.unionByName(own).unionByName(passed_on.where(F.isnotnull(SLICE)))
+        return overlapping_slices(positions, back, width=seconds)
+    is_crowded, width = F.col("icao24").isin(*narrow), _width(positions, narrow)
+    usual = overlapping_slices(positions.where(~is_crowded.eqNullSafe(True)), back, width=seconds)
+    own = positions.where(is_crowded).withColumn(SLICE, floor_div(F.unix_micros("last_contact"), width))
+    copies = pass_on(own, width).withColumn(OWN, F.lit(False))
+    return usual.unionByName(own.withColumn(OWN, F.lit(True))).unionByName(copies)
+
+
+def slices_with_predecessor(positions: DataFrame, within: float) -> DataFrame:
+    """Slices for work that needs only the one position before each, if that is at most ``within`` seconds older."""
+
+    def pass_on(own: DataFrame, _: Column) -> DataFrame:
+        following = F.lead(SLICE).over(Window.partitionBy("icao24").orderBy(SLICE))
+        lasts = last_per_key(own, ["icao24", SLICE], ["last_contact"])
+        return lasts.withColumn(SLICE, following).where(F.isnotnull(SLICE))
+
+    return _slices_seeing_few(positions, within, pass_on)
+
+
+def slices_with_loose_ends(positions: DataFrame, within: float, loose_ends: Kernel) -> DataFrame:
+    """Slices for work that needs, of the last ``within`` seconds, only what ``loose_ends`` picks from each slice."""
+
+    def pass_on(own: DataFrame, width: Column) -> DataFrame:
+        ends = map_groups(own, ["icao24", SLICE], ["last_contact"], loose_ends, own.schema)
+        last_reached = floor_div(F.unix_micros("last_contact") + micros(within), width)
+        return ends.withColumn(SLICE, F.explode(whole_numbers(F.col(SLICE) + 1, last_reached)))
+
+    return _slices_seeing_few(positions, within, pass_on)
 
 
 def track_window() -> WindowSpec:
@@ -130,9 +152,8 @@ def with_previous(
     """
     track = track_window()
     sources = {"prev_contact": "last_contact", **{f"prev_{name}": name for name in columns}}
-    lagged = slices_with_predecessor(positions, within, width).withColumns(
-        {name: F.lag(source).over(track) for name, source in sources.items()}
-    )
+    sliced = overlapping_slices(positions, within, width=width) if width else slices_with_predecessor(positions, within)
+    lagged = sliced.withColumns({name: F.lag(source).over(track) for name, source in sources.items()})
     gap = gap_seconds("prev_contact", "last_contact")
     close = gap <= within
     values = {name: F.when(close, F.col(name)) for name in sources}
