@@ -24,8 +24,14 @@ def document_key(docs: DataFrame) -> Column:
     return F.struct(docs["doc_id"].cast("long").alias("doc_id"), F.xxhash64(text_of(docs)).alias("text_hash"))
 
 
-def without_keys(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """The documents whose ``document_key`` is not in the column ``key`` of ``keys``."""
+def without_keys(docs: DataFrame, keys: DataFrame, broadcast_keys: int = 1_000_000) -> DataFrame:
+    """The documents whose ``document_key`` is not in the column ``key`` of the saved table ``keys``.
+
+    Keys have a fixed size. Up to ``broadcast_keys`` of them go to the texts; beyond that the texts are shuffled once.
+    """
+    keys = keys.select("key")
+    if keys.count() <= broadcast_keys:
+        keys = F.broadcast(keys)
     return docs.join(keys, document_key(docs) == keys["key"], "left_anti")
 
 
