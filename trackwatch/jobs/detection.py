@@ -15,7 +15,7 @@ from trackwatch.operators.despiking import find_spikes
 from trackwatch.operators.keys import unseen_rows
 from trackwatch.operators.timeline import announcements
 from trackwatch.schemas import EVENT, OBSERVATION_KEY
-from trackwatch.session import cached, checkpoint
+from trackwatch.session import cached, checkpoint, side_by_side
 from trackwatch.settings import DEFAULTS, Settings
 from trackwatch.sources.store import Store
 
@@ -67,7 +67,7 @@ def detection_cycle(
     recent = detection.filter_recent(positions, "last_contact", as_of, settings.lookback)
     with cached(detection.detect_anomalies(recent, settings)) as candidates:
         events = store_and_alert(store, candidates.withColumn("detected_at", instant(as_of)))
-        report = CycleReport(candidates.count(), events.count(), events)
+        report = CycleReport(*side_by_side(store.spark, DataFrame.count, [candidates, events]), events)
     log.info("%d candidate pairs, %d new events", report.candidates, report.new)
     return report
 

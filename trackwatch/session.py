@@ -27,6 +27,7 @@ RECOMMENDED_CONFIG = {
 }
 # Files that are read back at once should split evenly among the readers, and a row group cannot be split.
 SMALL_ROW_GROUPS = {"parquet.block.size": 8 * 2**20}
+_ONE_TASK_BYTES = 64 * 2**20
 
 
 def get_session(config: Mapping[str, str] | None = None) -> SparkSession:
@@ -77,6 +78,14 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def arranged_by(rows: DataFrame, *partitions: str) -> DataFrame:
+    """Rows arranged to be written in few files per partition. Spark splits one that is too large for a task."""
+    if estimated_bytes(rows) > _ONE_TASK_BYTES:
+        return rows.hint("rebalance", *partitions)
+    # Rebalancing would give so few rows to one task, which would then write all partitions in turn.
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *partitions)
+
+
 def widened(rows: DataFrame) -> DataFrame:
     """Rows read from files, spread over all cores if the files are too few for that. For costly parsing."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
+from operator import call
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +13,7 @@ from trackwatch.functions.numbers import finite_or_null
 from trackwatch.functions.times import iso_time
 from trackwatch.operators.keys import with_rank
 from trackwatch.schemas import DOUBLE, FLAG
+from trackwatch.session import checkpoint, side_by_side
 from trackwatch.sources.files import literal_path
 
 _OPENING, _CLOSING = '{"type":"FeatureCollection","features":[', "]}"
@@ -63,10 +66,9 @@ def write_lines(features: DataFrame, path: str) -> None:
 
 def write_flights(board: DataFrame, path: str) -> None:
     """Export a board by address to a new folder, as ``lines`` for tools and as one ``collection`` for maps."""
-    write_lines(flight_features(board.orderBy("icao24")), f"{path}/lines")
-    address = F.get_json_object("feature", "$.properties.icao24")
-    features = _read_lines(board.sparkSession, f"{path}/lines").withColumn("icao24", address)
-    write_collection(features, f"{path}/collection", "icao24")
+    features = checkpoint(flight_features(board))
+    lines = partial(write_lines, features.orderBy("icao24"), f"{path}/lines")
+    side_by_side(board.sparkSession, call, [lines, partial(write_collection, features, f"{path}/collection", "icao24")])
 
 
 def write_collection(features: DataFrame, path: str, order: str) -> None:

@@ -27,13 +27,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trackwatch.functions.times import DAY, HOUR, instant, micros, period_number, to_micros
-from trackwatch.session import estimated_bytes
+from trackwatch.session import arranged_by
 from trackwatch.sources.files import Folder, literal_path
 
 _PERIOD_SECONDS = {"hour": HOUR, "day": DAY}
 # The label of a rewrite that has left no rows.
 _EMPTY = "empty"
-_ONE_TASK_BYTES = 64 * 2**20
 
 
 class Part(NamedTuple):
@@ -161,14 +160,8 @@ class Table:
         return rows.to(self.schema).withColumns({name: self.period(time) for time, name in self._levels.items()})
 
     def _balanced(self, rows: DataFrame) -> DataFrame:
-        """Rows arranged for few files per partition. Spark splits one that is too large for a task."""
         conformed = self._conformed(rows)
-        if not self.time_column:
-            return conformed
-        if estimated_bytes(rows) > _ONE_TASK_BYTES:
-            return conformed.hint("rebalance", *self._levels.values())
-        # Rebalancing would give so few rows to one task, which would then write all partitions in turn.
-        return conformed.repartition(self.spark.sparkContext.defaultParallelism, *self._levels.values())
+        return arranged_by(conformed, *self._levels.values()) if self.time_column else conformed
 
     def _write(self, rows: DataFrame | None, replaced: Mapping[str, Part], label: str) -> DataFrame:
         """``replaced`` has the last replaced folder of each partition that is rewritten."""
