@@ -14,7 +14,8 @@ from trackwatch.llm.texts import owners
 
 _HIDDEN = 32
 _GATES = 16
-_BATCH_BAGS = 64
+# A batch ends at this many bags, or with the bag that brings it to this many instances.
+_BATCH_BAGS, _BATCH_INSTANCES = 64, 2048
 _LEARNING_RATE = 0.02
 _WEIGHT_DECAY = 1e-4
 
@@ -89,10 +90,12 @@ def fit(bags: list[np.ndarray], labels: np.ndarray, steps: int, seed: int) -> We
     weights = random_weights(bags[0].shape[1], random)
     centre = np.mean([bag.mean(axis=0, dtype=float) for bag in bags], axis=0)
     means, squares = ([np.zeros_like(part) for part in weights] for _ in range(2))
+    sizes = np.array([len(bag) for bag in bags])
     for step in range(1, steps + 1):
-        batch = random.integers(len(bags), size=_BATCH_BAGS)
+        batch = random.choice(len(bags), min(_BATCH_BAGS, len(bags)), replace=False)
+        batch = batch[: np.searchsorted(np.cumsum(sizes[batch]), _BATCH_INSTANCES) + 1]
         instances = np.concatenate([bags[number] for number in batch]) - centre
-        bounds = np.cumsum([0, *(len(bags[number]) for number in batch)])
+        bounds = np.append(0, np.cumsum(sizes[batch]))
         rate = _LEARNING_RATE * (1 - (step - 1) / steps) * np.sqrt(1 - 0.999**step) / (1 - 0.9**step)
         slopes = gradient(weights, instances, bounds, labels[batch])
         for part, slope, mean, square in zip(weights, slopes, means, squares):
