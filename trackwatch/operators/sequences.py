@@ -9,7 +9,7 @@ reaches it in one of two ways:
   those summaries meet.
 
 A key with more than ``spark.trackwatch.sliceRows`` rows in one slice of ``spark.trackwatch.sliceSeconds`` gets
-narrower slices, in proportion to its rows. Neither session setting ever changes a result.
+narrower slices, in proportion to its rows. Neither session setting changes an exact result.
 """
 
 from __future__ import annotations
