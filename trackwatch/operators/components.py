@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from trackwatch.functions.times import floor_div
 from trackwatch.operators.groups import map_groups
-from trackwatch.operators.keys import with_group_figures
+from trackwatch.operators.keys import salted_join
 from trackwatch.session import checkpoint
 
 AXES = ("x", "y", "z")
@@ -27,7 +27,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = checkpoint(edges.select("node", "root").distinct())
     while not _are_stars(edges):
         least = edges.groupBy("node").agg(F.min("root").alias("least")).withColumnRenamed("node", "root")
-        lifted = with_group_figures(edges, least, ["root"]).select("node", F.coalesce("least", "root").alias("root"))
+        lifted = salted_join(edges, least, ["root"], "node").select("node", F.coalesce("least", "root").alias("root"))
         gathered = lifted.join(lifted.groupBy("node").agg(F.min("root").alias("least")), "node")
         edges = checkpoint(gathered.selectExpr("if(root = least, node, root) AS node", "least AS root").distinct())
     return edges

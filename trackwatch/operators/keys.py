@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 from itertools import accumulate
 
@@ -10,6 +11,9 @@ from pyspark.sql import functions as F
 
 from trackwatch.session import checkpoint
 
+# Lanes land in partitions at random, so they must be a good deal smaller than one to fill them evenly.
+_LANES_PER_PARTITION = 4
+
 
 def _pick_per_key(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], pick: Callable[[Column, Column], Column]
@@ -47,6 +51,42 @@ def with_group_figures(rows: DataFrame, figures: DataFrame, key: Sequence[str])
     return rows.join(checkpoint(figures), list(key), "left")
 
 
+def salted_join(
+    rows: DataFrame,
+    other: DataFrame,
+    key: Sequence[str],
+    spread: Column | str,
+    how: str = "left",
+    loads: DataFrame | None = None,
+) -> DataFrame:
+    """An inner or left join in which no task gets all ``rows`` of a hot key, with or without adaptive execution.
+
+    A hot key's rows are dealt over lanes by a hash of ``spread``, so a repeated task deals them alike, and its rows
+    of ``other`` are copied into each lane. The rows are counted to find the hot keys, unless ``loads`` is given: a
+    table of the key and one more column, whose sum says how much work that key is.
+    """
+    lanes = _lanes(rows.select(*key, F.lit(1)) if loads is None else loads, key)
+    lane = f"lane_{uuid.uuid4().hex}"
+    copies = checkpoint(other.withColumn(lane, F.explode(F.sequence(F.lit(0), lanes - 1))))
+    dealt = rows.withColumn(lane, F.pmod(F.xxhash64(spread), lanes).cast("int"))
+    return dealt.join(copies, [*key, lane], how).drop(lane)
+
+
+def _lanes(loads: DataFrame, key: Sequence[str]) -> Column:
+    """The number of lanes that a key needs, as a power of two.
+
+    Only the hashes of keys that overfill one lane are fetched, and there are fewer of those than lanes in all.
+    """
+    loads, key_hash = loads.toDF(*key, "load"), F.xxhash64(*key)
+    all_lanes = _LANES_PER_PARTITION * int(loads.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lane_load = max((loads.agg(F.sum("load")).first()[0] or 0) / all_lanes, 1)
+    needs = loads.groupBy(key_hash.alias("hash")).agg((F.sum("load") / lane_load).alias("need")).where("need > 1")
+    lanes = F.lit(1)
+    for power, hashes in needs.groupBy(F.ceil(F.log2("need"))).agg(F.collect_list("hash")).collect():
+        lanes = F.when(key_hash.isin(hashes), 2**power).otherwise(lanes)
+    return lanes
+
+
 def with_rank(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Number all rows from 1 in ``order``.
 
