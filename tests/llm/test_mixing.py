@@ -29,8 +29,9 @@ def expected_targets(sizes):
 
 
 def assert_mix_is_near_its_targets(docs):
-    by_source = defaultdict(list)
-    for row in records(plan_mix(docs, cycled_weights(docs))):
+    by_source, planned = defaultdict(list), plan_mix(docs, cycled_weights(docs))
+    assert {*planned.columns} == {*docs.columns, "size", "source_size", "target", "copies"}
+    for row in records(planned):
         assert row["size"] == len((row["text"] or "").encode().split())
         by_source[row["source"]].append(row)
     assert sum(map(len, by_source.values())) == docs.count()

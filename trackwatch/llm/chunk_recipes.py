@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackwatch.llm.corpus import BLANKS, text_of
-from trackwatch.operators.keys import with_group_figures
+from trackwatch.operators.keys import salted_join, with_group_figures
 from trackwatch.session import checkpoint
 
 # Gives each byte a character of its own, so that a pattern can look at the bytes of any script.
@@ -68,7 +68,11 @@ def exact_duplicate_groups(docs: DataFrame, **chunking: int) -> DataFrame:
     """
     rows = checkpoint(recipes(docs, **chunking).withColumn("row", F.monotonically_increasing_id()))
     best = F.min(F.struct(-F.col("length"), F.isnull("doc_id"), "doc_id", "row"))
-    groups = rows.groupBy("recipe").agg(best.alias("best"), F.count("*").alias("group_size"))
-    return with_group_figures(rows, groups, ["recipe"]).selectExpr(
-        "doc_id", "best.doc_id AS keep_id", "group_size", "row = best.row AS kept", "text_sha256"
+    groups = checkpoint(rows.groupBy("recipe").agg(best.alias("best"), F.count("*").alias("size")).where("size > 1"))
+    return salted_join(rows, groups, ["recipe"], "row", loads=groups.select("recipe", "size")).selectExpr(
+        "doc_id",
+        "if(best IS NULL, doc_id, best.doc_id) AS keep_id",
+        "coalesce(size, 1) AS group_size",
+        "best IS NULL OR row = best.row AS kept",
+        "text_sha256",
     )

@@ -19,7 +19,7 @@ from trackwatch.llm.alignment import MATCH, Alignment, align
 from trackwatch.llm.corpus import document_key, without_keys
 from trackwatch.llm.key_filter import KeyFilter
 from trackwatch.llm.texts import ALPHANUMERIC, lists_by_owner, per_slice, per_text, scrambled, split_words, word_hashes
-from trackwatch.operators.keys import with_group_figures
+from trackwatch.operators.keys import salted_join
 from trackwatch.session import checkpoint
 
 # Each character of a script without spaces is a word, and signs beyond ASCII part words as those within it do.
@@ -57,12 +57,14 @@ def find_leaks(
     texts = docs.select(document_key(docs).alias("key"), "text")
     suspects = texts.where(KeyFilter(candidates.select("key.text_hash")).may_hold_column(F.col("key.text_hash")))
     wanted = F.collect_list(F.struct("item", "words", "starts")).alias("wanted")
-    work = suspects.join(candidates.join(checkpoint(items.drop("grams")), "item").groupBy("key").agg(wanted), "key")
+    worded = salted_join(candidates, items.drop("grams"), ["item"], "key", "inner")
+    work = suspects.join(worded.groupBy("key").agg(wanted), "key")
     schema = "key struct<doc_id: long, text_hash: long>, item long, points long, first_word long, last_word long"
     aligned = per_slice(work, _align_candidates, schema, "key", "wanted").where(F.col("points") >= MATCH * min_words)
 
     names = named.select("item", "item_id", (MATCH * F.size("words")).alias("perfect")).distinct()
-    scored = with_group_figures(aligned, names, ["item"]).withColumn("score", F.col("points") / F.col("perfect"))
+    identified = salted_join(aligned, names, ["item"], "key", "inner", candidates.select("item", F.lit(1)))
+    scored = identified.withColumn("score", F.col("points") / F.col("perfect"))
     found = scored.where((F.col("score") >= min_score) | (F.col("points") >= MATCH * enough_words))
     return found.select("key", "key.doc_id", "item_id", "score", "first_word", "last_word")
 
@@ -73,15 +75,16 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **thresholds: float
 
 
 def _rare_seeds(docs: DataFrame, items: DataFrame, length: int) -> DataFrame:
-    """Count the items' n-grams in all documents, and keep the rare ones: ``gram``, ``item`` and ``offset`` in it."""
+    """The items' rare n-grams: ``gram``, ``item``, the ``offset`` in it, and its ``places`` in all documents."""
     grams = checkpoint(items.select("item", F.posexplode("grams").alias("offset", "gram")))
     counts = per_slice(docs, partial(_count_grams, length, KeyFilter(grams.select("gram"))), "gram long, places long")
     both = counts.unionByName(grams.select("gram", F.lit(1).alias("uses")), allowMissingColumns=True)
-    pairs = both.groupBy("gram").agg((F.sum("places").cast("double") * F.sum("uses")).alias("pairs"))
-    costed = with_group_figures(grams, pairs.where(F.col("pairs") > _COMMON_PAIRS), ["gram"])
+    pairs = (F.sum("places").cast("double") * F.sum("uses")).alias("pairs")
+    costs = both.groupBy("gram").agg(F.sum("places").alias("places"), pairs).where("pairs > 0")
+    costed = salted_join(grams, costs, ["gram"], "item")
     rank = F.cume_dist().over(Window.partitionBy("item").orderBy(F.desc("pairs"), "gram", "offset"))
-    rare = costed.withColumn("rank", rank).where("pairs IS NULL OR rank > 0.25")
-    return checkpoint(rare.select("gram", "item", "offset"))
+    rare = costed.withColumn("rank", rank).where((F.col("pairs") <= _COMMON_PAIRS) | (F.col("rank") > 0.25))
+    return checkpoint(rare.where("places > 0").select("gram", "item", "offset", "places"))
 
 
 def _candidates(docs: DataFrame, seeds: DataFrame, length: int) -> DataFrame:
@@ -90,7 +93,8 @@ def _candidates(docs: DataFrame, seeds: DataFrame, length: int) -> DataFrame:
     schema = "key struct<doc_id: long, text_hash: long>, gram long, word long"
     hits = per_slice(keyed, partial(_locate_grams, length, KeyFilter(seeds.select("gram"))), schema, "key")
     vote = F.struct((F.col("word") - F.col("offset")).alias("start"), "offset")
-    votes = hits.join(seeds, "gram").groupBy("key", "item").agg(F.sort_array(F.collect_set(vote)).alias("votes"))
+    seeded = salted_join(hits, seeds.drop("places"), ["gram"], "key", "inner", seeds.select("gram", "places"))
+    votes = seeded.groupBy("key", "item").agg(F.sort_array(F.collect_set(vote)).alias("votes"))
     agreed = F.filter("votes", lambda each, number: F.get("votes", number + 1)["start"] - each["start"] <= _DRIFT)
     starts = F.array_distinct(agreed["start"]).alias("starts")
     return checkpoint(votes.select("key", "item", starts).where(F.size("starts") > 0))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackwatch.llm.corpus import BLANKS, text_of, unused_name
-from trackwatch.operators.keys import with_group_figures, with_rank
+from trackwatch.operators.keys import salted_join, with_rank
 from trackwatch.session import checkpoint
 
 MAX_COPIES = 3
@@ -43,11 +43,12 @@ def plan_mix(
     draw = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), docs["doc_id"], text_of(docs)), 12) + 0.5) / 2.0**52
     measured = checkpoint(docs.select(origin.alias("origin"), size.alias("size"), draw.alias("draw")))
     sources = _targets(measured, weights, total_share, max_copies)
-    plans = checkpoint(sources.join(_cutoffs(measured, sources), "origin", "left"))
+    plans = sources.join(_cutoffs(measured, sources), "origin", "left")
 
-    own, plan = unused_name(docs, "own"), unused_name(docs, "plan")
-    rows = docs.withColumn(own, F.struct(origin.alias("origin"), size.alias("size"), draw.alias("draw")))
-    rows = rows.join(plans.select(F.struct("*").alias(plan)), F.col(own)["origin"] == F.col(plan)["origin"], "left")
+    key, own, plan = (unused_name(docs, stem) for stem in ("origin", "own", "plan"))
+    rows = docs.withColumns({key: origin, own: F.struct(size.alias("size"), draw.alias("draw"))})
+    plans = plans.select(F.col("origin").alias(key), F.struct("*").alias(plan))
+    rows = salted_join(rows, plans, [key], F.col(own)["draw"], loads=sources.select("origin", "source_size"))
     rank, cutoff = _pareto_rank(F.col(own), F.col(plan)), F.col(plan)["cutoff"]
     sampled = (rank < cutoff) | ((rank == cutoff) & F.col(plan)["cutoff_taken"])
     columns = {
@@ -56,7 +57,7 @@ def plan_mix(
         "target": F.col(plan)["target"],
         "copies": (F.col(plan)["certain"] + F.when(sampled, 1).otherwise(0)).cast("int"),
     }
-    return rows.withColumns(columns).drop(own, plan)
+    return rows.withColumns(columns).drop(key, own, plan)
 
 
 def mix_sources(docs: DataFrame, weights: DataFrame, **options: float) -> DataFrame:
@@ -109,7 +110,8 @@ def _cutoffs(measured: DataFrame, sources: DataFrame) -> DataFrame:
     the sample fills is sorted. So no task sorts a whole source.
     """
     sampled = sources.where("fraction > 0").select("origin", F.struct("*").alias("source"))
-    rows, source = with_group_figures(measured, sampled, ["origin"]).where("source IS NOT NULL"), F.col("source")
+    rows = salted_join(measured, sampled, ["origin"], "draw", "inner", sources.select("origin", "documents"))
+    source = F.col("source")
     rank = _pareto_rank(F.struct("size", "draw"), source)
     band = F.floor(F.sqrt(source["documents"]) / (1 + 1 / (rank * _odds(source["fraction"]))))
     wanted = source["target"] - source["certain"] * source["source_size"]

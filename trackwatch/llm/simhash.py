@@ -21,7 +21,7 @@ from trackwatch.llm.corpus import document_key, unused_name, without_keys
 from trackwatch.llm.texts import NOT_BLANK, bit_counts, owners, per_text, split_words
 from trackwatch.operators.components import connected_components, least_relatives
 from trackwatch.operators.groups import map_groups
-from trackwatch.operators.keys import with_group_figures
+from trackwatch.operators.keys import salted_join
 from trackwatch.session import checkpoint
 
 SHINGLE_WORDS = 3
@@ -43,10 +43,10 @@ def near_duplicate_groups(
     fingerprint = per_text(docs, partial(_fingerprints, shingle_words), "long")
     prints = checkpoint(docs.select(document_key(docs).alias("key"), fingerprint.alias("fingerprint")))
     roots = connected_components(close_links(prints, max_distance)).withColumnRenamed("node", "fingerprint")
-    members = prints.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    members = salted_join(prints, roots, ["fingerprint"], "key").withColumn("root", F.coalesce("root", "fingerprint"))
     first = F.min(F.struct(F.isnull("key.doc_id"), "key"))["key"]
-    groups = members.groupBy("root").agg(first.alias("first"), F.count("*").alias("group_size"))
-    return with_group_figures(members, groups, ["root"]).selectExpr(
+    groups = checkpoint(members.groupBy("root").agg(first.alias("first"), F.count("*").alias("group_size")))
+    return salted_join(members, groups, ["root"], "key", loads=groups.select("root", "group_size")).selectExpr(
         "key", "key.doc_id", "fingerprint", "first.doc_id AS component_id", "group_size", "key = first AS kept"
     )
 
@@ -74,14 +74,16 @@ def close_links(prints: DataFrame, max_distance: int, bucket_rows: int = 256) ->
     if not 0 <= max_distance < bucket_rows.bit_length():
         raise ValueError("max_distance must be from 0 to log2(bucket_rows)")
     pending, blocks, settled = prints, max_distance + 2, []
-    while pending is not None:
+    while True:
         buckets = _into_buckets(checkpoint(pending.select("fingerprint").distinct()), blocks, max_distance)
         crowded = checkpoint(buckets.groupBy(*_BUCKET).count().where(F.col("count") > bucket_rows))
-        settled.append(buckets.join(crowded, _BUCKET, "left_anti"))
-        pending = None if crowded.isEmpty() else buckets.join(crowded, _BUCKET, "left_semi")
-        blocks = min(2 * blocks, 64)
+        if crowded.isEmpty():
+            break
+        marked = salted_join(buckets, crowded, _BUCKET, "fingerprint", loads=crowded)
+        settled.append(marked.where("count IS NULL").drop("count"))
+        pending, blocks = marked.where("count IS NOT NULL"), min(2 * blocks, 64)
     verify = partial(_verified_links, max_distance)
-    return map_groups(reduce(DataFrame.unionByName, settled), _BUCKET, [], verify, "node long, root long")
+    return map_groups(reduce(DataFrame.unionByName, settled, buckets), _BUCKET, [], verify, "node long, root long")
 
 
 def _into_buckets(prints: DataFrame, blocks: int, max_distance: int) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from trackwatch.llm.html_blocks import ARTICLE, MAIN, UNMARKED, Page, digest
 from trackwatch.llm.texts import readable_text
-from trackwatch.operators.keys import with_group_figures
+from trackwatch.operators.keys import salted_join
 from trackwatch.session import checkpoint
 
 # The least number and share of a host's pages on which a subtree must occur to be part of the whole site, part
@@ -24,7 +24,6 @@ from trackwatch.session import checkpoint
 _SITE_WIDE = (5, 0.8)
 _USUAL = (3, 0.5)
 _ROTATING = (20, 0.01)
-_BROADCAST_BYTES = 32 * 2**20
 
 
 def host_of(url: Column) -> Column:
@@ -47,12 +46,13 @@ def find_templates(pages: DataFrame) -> DataFrame:
     distinct = checkpoint(hashed.groupBy("host", "content").agg(F.min("subtrees").alias("subtrees")))
     occurrences = distinct.select("host", F.explode("subtrees").alias("subtree"))
     repeated = occurrences.groupBy("host", "subtree").agg(F.count("*").alias("pages")).where("pages > 1")
-    counted = with_group_figures(repeated, distinct.groupBy("host").agg(F.count("*").alias("host_pages")), ["host"])
+    hosts = checkpoint(distinct.groupBy("host").agg(F.count("*").alias("host_pages")))
+    counted = salted_join(repeated, hosts, ["host"], "subtree", "inner", hosts)
     recurring = counted.where(reaches(*_USUAL) | reaches(*_ROTATING))
     return recurring.select("host", "subtree", "pages", reaches(*_SITE_WIDE).alias("site_wide"))
 
 
-def extract_main_text(pages: DataFrame, templates: DataFrame) -> DataFrame:
+def extract_main_text(pages: DataFrame, templates: DataFrame, broadcast_bytes: int = 32 * 2**20) -> DataFrame:
     """One row for each page: ``page_id``, ``url`` and its main ``text``, with two line feeds between blocks.
 
     Where the markup names an article or a main part, only that counts, and it loses only site-wide subtrees: a
@@ -60,6 +60,9 @@ def extract_main_text(pages: DataFrame, templates: DataFrame) -> DataFrame:
     several revisions of an article and that text stays.
 
     A null or textless page gives an empty text. A page without a host is judged by its markup alone.
+
+    Templates of up to ``broadcast_bytes`` go to the pages. Beyond that the pages are shuffled once, those of a large
+    host over many tasks.
     """
     lists = [
         F.sort_array(F.collect_list(F.when(F.col("site_wide") == wanted, F.col("subtree")))).alias(name)
@@ -67,11 +70,13 @@ def extract_main_text(pages: DataFrame, templates: DataFrame) -> DataFrame:
     ]
     by_host = checkpoint(templates.groupBy("host").agg(*lists))
     size = by_host.selectExpr("sum(64L + octet_length(host) + 8L * (size(site_wide) + size(recurring)))").first()[0]
-    if (size or 0) <= _BROADCAST_BYTES:
-        by_host = F.broadcast(by_host)
     host, markup = host_of(F.col("url")).alias("host"), readable_text(pages, "html").alias("html")
     hosted = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), host, markup)
-    return hosted.join(by_host, "host", "left").mapInArrow(_extract, "page_id long, url string, text string")
+    if (size or 0) <= broadcast_bytes:
+        joined = hosted.join(F.broadcast(by_host), "host", "left")
+    else:
+        joined = salted_join(hosted, by_host, ["host"], F.struct("page_id", "url"))
+    return joined.mapInArrow(_extract, "page_id long, url string, text string")
 
 
 def _candidates(page: Page) -> list[int]:
