@@ -67,6 +67,15 @@ def test_edited_and_partial_copies_are_found_and_loose_phrases_are_not(spark):
     assert found[0] == (0, 1.0, 5000, 5039)
 
 
+def test_copies_in_which_no_three_words_stay_together_are_found(spark):
+    words = ITEM.split()
+    replaced = " ".join("other" if place % 3 == 2 else word for place, word in enumerate(words))
+    copies = [replaced, replaced.replace("other", ""), " indeed ".join(map(" ".join, zip(words[::2], words[1::2])))]
+    texts = [f"{prose(n, 300)} {passage} {prose(-n, 30)}" for n, passage in enumerate(copies, 1)]
+    leaks = find_leaks(documents(spark, texts), benchmark(spark, ITEM))
+    assert values(leaks, "doc_id", "score", "first_word") == [(0, 41 / 80, 300), (1, 41 / 80, 300), (2, 61 / 80, 300)]
+
+
 def test_an_item_that_floods_the_corpus_is_still_found_everywhere(spark):
     unspaced = "".join(chr(0x4E00 + 7 * number) for number in range(30))
     docs = documents(spark, [f"{prose(n, 20)} {ITEM}" for n in range(101, 401)] + [f"前文{unspaced}。"])

@@ -3,6 +3,9 @@
 The rare n-grams of each item are its seeds. Joining them to the documents' n-grams says where an item might lie, and
 a Smith-Waterman alignment of just those passages decides. The test set may be of any size: only a filter of bounded
 size goes to the executors, and all matching is done by joins.
+
+An n-gram may skip one word before its last, in items and documents alike. So seeds survive even where every third
+word was replaced, left out or put in.
 """
 
 from __future__ import annotations
@@ -28,6 +31,7 @@ _WORD_BREAKS = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}])|[^\x00-\x7F\pL\pN\p
 _COMMON_PAIRS = 100
 # By how many words insertions and deletions may shift one seed of a copy against the next.
 _DRIFT = 16
+_DESCRIPTION = "struct<words: array<long>, grams: array<struct<offset: long, gram: long>>>"
 
 
 def find_leaks(
@@ -48,7 +52,7 @@ def find_leaks(
     A passage is aligned if it has two seeds in place. An item gives up at most a quarter of its n-grams as common,
     so even one that floods the corpus is found. Rows of equal id and text give one result row.
     """
-    described = per_text(benchmark, partial(_describe, seed_words), "struct<words: array<long>, grams: array<long>>")
+    described = per_text(benchmark, partial(_describe, seed_words), _DESCRIPTION)
     named = benchmark.select("item_id", described.alias("described")).select("item_id", "described.*")
     named = checkpoint(named.withColumn("item", F.xxhash64("words"))).where(F.size("words") >= min_words)
     items = named.drop("item_id").dropDuplicates(["item"])
@@ -76,7 +80,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **thresholds: float
 
 def _rare_seeds(docs: DataFrame, items: DataFrame, length: int) -> DataFrame:
     """The items' rare n-grams: ``gram``, ``item``, the ``offset`` in it, and its ``places`` in all documents."""
-    grams = checkpoint(items.select("item", F.posexplode("grams").alias("offset", "gram")))
+    grams = checkpoint(items.select("item", F.inline("grams")))
     counts = per_slice(docs, partial(_count_grams, length, KeyFilter(grams.select("gram"))), "gram long, places long")
     both = counts.unionByName(grams.select("gram", F.lit(1).alias("uses")), allowMissingColumns=True)
     pairs = (F.sum("places").cast("double") * F.sum("uses")).alias("pairs")
@@ -108,21 +112,25 @@ def _hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _grams(
     words: np.ndarray, bounds: np.ndarray, length: int, wanted: KeyFilter | None = None
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The hash, the text and the first word in that text of each n-gram that may be wanted."""
-    grams = words.view(np.uint64)
-    for shift in range(1, length):
-        grams = scrambled(grams[:-1]) + words[shift:].view(np.uint64)
-    grams = grams.view(np.int64)
-    places = np.arange(len(grams)) if wanted is None else np.flatnonzero(wanted.may_hold(grams))
-    owner = np.searchsorted(bounds, places, "right") - 1
-    whole = places + length <= bounds[owner + 1]
-    return grams[places[whole]], owner[whole], (places - bounds[owner])[whole]
+    """The hash, the text and the first word in that text of each n-gram that may be wanted, in order of the texts."""
+    stems, found = np.zeros(len(words) + 1, np.uint64), []
+    for shift in range(length - 1):
+        stems = scrambled(stems[:-1] + words[shift:].view(np.uint64))
+    for last in (length - 1, length):
+        grams = stems[: len(words[last:])].view(np.int64) + words[last:]
+        places = np.arange(len(grams)) if wanted is None else np.flatnonzero(wanted.may_hold(grams))
+        owner = np.searchsorted(bounds, places, "right") - 1
+        found.append(np.array([grams[places], owner, places - bounds[owner]])[:, places + last < bounds[owner + 1]])
+    grams, owner, word = np.hstack(found)
+    order = np.argsort(owner, kind="stable")
+    return grams[order], owner[order], word[order]
 
 
 def _describe(length: int, texts: pa.Array) -> pa.Array:
     words, bounds = _hashed_words(texts)
-    grams, owner, _ = _grams(words, bounds, length)
-    lists = [pa.ListArray.from_arrays(bounds.astype(np.int32), words), lists_by_owner(grams, owner, len(texts))]
+    grams, owner, offset = _grams(words, bounds, length)
+    placed = pa.record_batch({"offset": offset, "gram": grams}).to_struct_array()
+    lists = [pa.ListArray.from_arrays(bounds.astype(np.int32), words), lists_by_owner(placed, owner, len(texts))]
     return pa.StructArray.from_arrays(lists, ["words", "grams"])
 
 
