@@ -83,6 +83,11 @@ def test_an_item_that_floods_the_corpus_is_still_found_everywhere(spark):
     assert values(leaks.groupBy("item_id").count(), "item_id", "count") == [(0, 300), (1, 300), (2, 1)]
 
 
+def test_repeated_documents_and_items_give_one_row(spark, odd):
+    items = benchmark(spark, prose(2, 80))
+    assert values(find_leaks(odd, items.union(items)), "doc_id", "item_id") == [(11, 0), (12, 0)]
+
+
 def test_only_the_contaminated_rows_go_whatever_their_ids(spark, odd, nothing):
     leaked = {prose(2, 80), prose(3, 50)}
     items = benchmark(spark, None, "", "two words", *leaked)

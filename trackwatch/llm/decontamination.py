@@ -62,7 +62,7 @@ def find_leaks(
     suspects = texts.where(KeyFilter(candidates.select("key.text_hash")).may_hold_column(F.col("key.text_hash")))
     wanted = F.collect_list(F.struct("item", "words", "starts")).alias("wanted")
     worded = salted_join(candidates, items.drop("grams"), ["item"], "key", "inner")
-    work = suspects.join(worded.groupBy("key").agg(wanted), "key")
+    work = suspects.dropDuplicates(["key"]).join(worded.groupBy("key").agg(wanted), "key")
     schema = "key struct<doc_id: long, text_hash: long>, item long, points long, first_word long, last_word long"
     aligned = per_slice(work, _align_candidates, schema, "key", "wanted").where(F.col("points") >= MATCH * min_words)
 
