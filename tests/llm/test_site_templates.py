@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.support import prose, with_clashing_columns
-from tests.support import values
+from tests.support import session_with, values
 from trackwatch.llm import queries
 from trackwatch.llm.corpus import read_table
 from trackwatch.llm.site_templates import extract_main_text, find_templates
@@ -35,12 +35,12 @@ MARKUP = {
 }
 
 
-def extracted(spark, pages):
+def extracted(spark, pages, **options):
     """The texts of (url, html) pairs, in their order."""
     columns = {"page_id": range(len(pages)), "url": [url for url, _ in pages], "html": [text for _, text in pages]}
     schema = pa.schema({"page_id": pa.int64(), "url": pa.string(), "html": pa.string()})
     rows = with_clashing_columns(spark.createDataFrame(pa.table(columns, schema))).selectExpr("*", "1 host", "2 text")
-    return [text for _, text in values(extract_main_text(rows, find_templates(rows)), "page_id", "text")]
+    return [text for _, text in values(extract_main_text(rows, find_templates(rows), **options), "page_id", "text")]
 
 
 def test_markup_of_all_kinds(spark):
@@ -56,6 +56,8 @@ def test_unmarked_templates_go_only_on_the_host_where_they_recur(spark):
     pages = [(f"https://Site.example:{8000 + n}/{n}", page(n)) for n in range(60)] + [("//other.example", page(60))]
     expected = [prose(n, 30) for n in range(60)] + [f"Home\n\nAbout\n\n{prose(60, 30)}\n\nOffer 0"]
     assert extracted(spark, pages) == expected
+    shuffling = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert extracted(shuffling, [*pages, (None, "no host")], broadcast_bytes=0) == [*expected, "no host"]
 
 
 def test_an_article_loses_a_site_wide_notice_but_not_a_quoted_paragraph(spark):
