@@ -100,6 +100,15 @@ def test_a_busy_aircraft_is_spread_over_all_tasks(spark):
     assert max(sizes) < 1.5 * sum(sizes) / int(session.conf.get("spark.sql.shuffle.partitions"))
 
 
+def test_an_asof_join_spreads_a_crowded_slice_over_all_tasks(spark):
+    session = session_with(spark, {"spark.sql.adaptive.enabled": "false", ROWS_SETTING: "100"})
+    relay = session.range(20_000).selectExpr("'relay' AS icao24", "timestamp_millis(10 * id) AS last_contact", "id")
+    joined = sequences.asof_join(relay, relay, F.col("last_contact"), 1).where("id = match.id")
+    sizes = values(joined.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(sizes) == 20_000
+    assert max(sizes) < 1.5 * sum(sizes) / int(session.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_kernels_see_whole_groups_whatever_the_batch_size(spark):
     session = session_with(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
     rows = session.range(400).selectExpr("floor(sqrt(id)) AS key", "id")

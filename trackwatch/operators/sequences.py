@@ -62,6 +62,12 @@ def _width(rows: DataFrame, narrow: Mapping[object, int], key: str = "icao24") -
     return F.coalesce(F.map_from_arrays(F.lit(list(narrow)), F.lit(list(narrow.values())))[F.col(key)], usual)
 
 
+def _overlapping_width(positions: DataFrame, overlap: float, key: str = "icao24") -> Column:
+    """``_width``, but no less than a quarter of the ``overlap``, since beyond that little but copies is gained."""
+    narrowest = micros(min(overlap / 4, slice_seconds(positions)))
+    return F.greatest(_width(positions, _narrow_widths(positions, key), key), F.lit(narrowest))
+
+
 def _with_slice(rows: DataFrame, key: str = "icao24", time: str = "last_contact") -> DataFrame:
     return rows.withColumn(SLICE, floor_div(F.unix_micros(time), _width(rows, _narrow_widths(rows, key, time), key)))
 
@@ -85,14 +91,9 @@ def overlapping_slices(
 ) -> DataFrame:
     """Cut positions into slices that also see ``back`` seconds before them and ``ahead`` seconds after.
 
-    Adds the columns ``SLICE`` and ``OWN``, which is false for the copies that a slice merely sees. A crowded
-    aircraft's slices narrow only down to a quarter of what they see, since beyond that little but copies is gained.
+    Adds the columns ``SLICE`` and ``OWN``, which is false for the copies that a slice merely sees.
     """
-    if width is None:
-        narrowest = micros(min((back + ahead) / 4, slice_seconds(positions)))
-        span = F.greatest(_width(positions, _narrow_widths(positions)), F.lit(narrowest))
-    else:
-        span = micros(width)
+    span = _overlapping_width(positions, back + ahead) if width is None else micros(width)
     at = F.unix_micros("last_contact")
     sliced = positions.withColumn(SLICE, _slices_between(at - micros(ahead), at + micros(back), span))
     return sliced.withColumn(OWN, F.col(SLICE) == floor_div(at, span))
@@ -222,12 +223,12 @@ def asof_join(
     within ``within`` seconds. Both inputs are sorted into one sequence, so no pairs are formed.
     """
     sign = -1 if forward else 1
-    width = slice_seconds(probes)
+    width = _overlapping_width(positions, within, key[0])
     place = F.col("_at")
     values = F.struct(*(name for name in positions.columns if name not in key))
     offers = positions.select(*key, (sign * F.unix_micros("last_contact")).alias("_at"), values.alias("_offer"))
-    offers = offers.withColumn(SLICE, _slices_between(place, place + micros(within), micros(width)))
-    asks = probes.withColumn("_at", sign * F.unix_micros(at)).withColumn(SLICE, floor_div(place, micros(width)))
+    offers = offers.withColumn(SLICE, _slices_between(place, place + micros(within), width))
+    asks = probes.withColumn("_at", sign * F.unix_micros(at)).withColumn(SLICE, floor_div(place, width))
     is_probe = F.isnull("_offer")
     sequence = so_far(Window.partitionBy(*key, SLICE).orderBy("_at", is_probe))
     merged = asks.unionByName(offers, allowMissingColumns=True)
