@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import time
+from concurrent.futures import ProcessPoolExecutor
 from datetime import datetime, timezone
 from itertools import count
+from multiprocessing import get_context
 
 import pyarrow.parquet as pq
 import pytest
@@ -29,6 +31,7 @@ from trackwatch.functions.times import DAY, HOUR
 from trackwatch.jobs import maintenance
 from trackwatch.jobs.reporting import current_board
 from trackwatch.schemas import EVENT, POLL, POSITION, SECTOR, VECTOR
+from trackwatch.session import get_session
 from trackwatch.sources.landing import Landing
 from trackwatch.sources.store import Store
 from trackwatch.streaming.board import BoardService, LostContactService, StoreBoardService, board_news
@@ -128,6 +131,24 @@ def test_detection_in_the_stream_flags_at_once_and_drops_old_state(spark, feed,
     assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 1
 
 
+def detect_landed(folder, config=None):
+    stream = Landing(get_session(config), f"{folder}/vectors").stream(VECTOR)
+    writer = detect_in_stream(stream).writeStream.trigger(availableNow=True)
+    writer.start(f"{folder}/events", checkpointLocation=f"{folder}/progress").awaitTermination()
+
+
+def test_detection_in_the_stream_resumes_on_another_number_of_cores(spark, tmp_path):
+    vectors, aircraft = Feed(spark, tmp_path / "vectors", VECTOR), [f"a{number}" for number in range(10)]
+    vectors.send(*(vector(30, 100, icao24=address) for address in aircraft))
+    detect_landed(tmp_path)
+    vectors.send(*(vector(40, 160, icao24=address) for address in aircraft))
+    one_core = {"spark.master": "local[1]", "spark.sql.shuffle.partitions": "1"}
+    with ProcessPoolExecutor(1, get_context("spawn")) as other_process:
+        other_process.submit(detect_landed, tmp_path, one_core).result()
+    events = values(spark.read.parquet(str(tmp_path / "events")), "icao24", "prev_contact", "last_contact")
+    assert events == [(address, at(30), at(40)) for address in aircraft]
+
+
 def test_a_state_row_holds_only_the_recent_readings_of_one_aircraft(spark, feed, tmp_path):
     stream = feed(VECTOR).send(*(vector(10 * step, icao24=f"a{n}") for n in range(20) for step in range(25)))
     writer = detect_in_stream(stream).writeStream.trigger(availableNow=True)
