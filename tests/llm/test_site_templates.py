@@ -73,6 +73,18 @@ def test_copies_and_revisions_of_an_article_keep_their_text(spark, revised):
     assert extracted(spark, pages) == ["\n\n".join(each) for each in articles]
 
 
+@pytest.mark.parametrize(("element", "words"), [("div", 80), ("main", 80), ("article", 5)])
+def test_teasers_on_every_page_are_not_taken_for_the_article(spark, element, words):
+    teasers = "".join(f"<article><h2>Most read</h2><p>{prose(n, 20)}</article>" for n in (100, 101))
+    texts = [prose(n, words) for n in range(30)]
+    assert extracted(spark, [("http://a.example/", f"{teasers}<{element}>{text}") for text in texts]) == texts
+
+
+def test_an_article_stays_where_only_a_line_beside_it_changes(spark):
+    pages = [("http://a.example/", f"<article>{prose(0, 50)}</article><p>Visitor {n}") for n in range(30)]
+    assert extracted(spark, pages) == [prose(0, 50)] * 30
+
+
 def test_every_sample_page_gives_its_whole_article(spark, corpus):
     def article(markup):
         blocks = re.split("<p>|<h1>", re.search("<article>(.*)</article>", markup, re.DOTALL)[1])

@@ -99,11 +99,15 @@ def _zone(name: str, attributes: str, outer: str) -> str:
 
 
 class Page:
-    """The ``blocks`` of a page in their order, and the ``subtrees`` of all block elements that hold text."""
+    """The ``blocks`` of a page in their order, and the ``subtrees`` of all block elements that hold text.
+
+    ``articles`` are those of the subtrees that are an ``article`` element.
+    """
 
     def __init__(self, markup: str) -> None:
         self.blocks: list[Block] = []
         self.subtrees: list[Subtree] = []
+        self.articles: list[Subtree] = []
         self._open = [_Element("", UNMARKED, 0, 0, 0)]
         self._depths: dict[str, list[int]] = defaultdict(list)
         # The texts and child digests of the open elements, outermost first.
@@ -165,4 +169,6 @@ class Page:
             if name in _BLOCK and first_block < len(self.blocks):
                 subtree = Subtree(digest([name, *self._parts[first_part:]]), first_block, len(self.blocks))
                 self.subtrees.append(subtree)
+                if name == "article":
+                    self.articles.append(subtree)
                 self._parts[first_part:] = [f" {subtree.digest}"]

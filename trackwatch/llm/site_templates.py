@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trackwatch.llm.html_blocks import ARTICLE, MAIN, UNMARKED, Page, digest
+from trackwatch.llm.html_blocks import ARTICLE, MAIN, UNMARKED, Page, Subtree, digest
 from trackwatch.llm.texts import readable_text
 from trackwatch.operators.keys import salted_join
 from trackwatch.session import checkpoint
@@ -35,7 +35,7 @@ def host_of(url: Column) -> Column:
 def find_templates(pages: DataFrame) -> DataFrame:
     """The recurring subtrees of pages with a ``url`` and ``html``: ``host``, ``subtree``, ``pages``, ``site_wide``.
 
-    Pages with the same main text count as one, so that copies of an article do not make it a template.
+    Pages that differ only in their furniture count as one, so that copies of an article do not make it a template.
     """
 
     def reaches(least: int, share: float) -> Column:
@@ -57,7 +57,8 @@ def extract_main_text(pages: DataFrame, templates: DataFrame, broadcast_bytes: i
 
     Where the markup names an article or a main part, only that counts, and it loses only site-wide subtrees: a
     paragraph that several articles quote stays. If most of the main text recurs, the page is taken for one of
-    several revisions of an article and that text stays.
+    several revisions of an article and that text stays. An article that is site-wide as a whole is a teaser, and
+    gives way to any other article and to any longer text.
 
     A null or textless page gives an empty text. A page without a host is judged by its markup alone.
 
@@ -81,10 +82,11 @@ def extract_main_text(pages: DataFrame, templates: DataFrame, broadcast_bytes: i
 
 def _candidates(page: Page) -> list[int]:
     """The numbers of the blocks that, by the markup, can be main text."""
-    for zone in (ARTICLE, MAIN):
-        if numbers := [number for number, block in enumerate(page.blocks) if block.zone == zone]:
-            return numbers
-    return [number for number, block in enumerate(page.blocks) if block.zone == UNMARKED and not block.is_menu]
+    return [
+        number
+        for number, (_, zone, is_menu) in enumerate(page.blocks)
+        if zone in (ARTICLE, MAIN) or (zone == UNMARKED and not is_menu)
+    ]
 
 
 def _hash_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,25 +99,39 @@ def _hash_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(columns, ["host", "content", "subtrees"])
 
 
-def _outside(page: Page, numbers: list[int], digests: pa.ListScalar) -> list[int]:
+def _outside(numbers: list[int], subtrees: list[Subtree], digests: pa.ListScalar) -> list[int]:
     """Those of the numbered blocks that lie in no subtree with one of the sorted digests."""
-    if not digests.is_valid or not len(digests) or not page.subtrees:
+    if not (numbers and subtrees and digests.is_valid and len(digests)):
         return numbers
-    known, (own, first, end) = digests.values.to_numpy(), np.array(page.subtrees).T
-    recurs, size = known[np.searchsorted(known, own) % len(known)] == own, len(page.blocks) + 1
+    known, (own, first, end) = digests.values.to_numpy(), np.array(subtrees).T
+    recurs, size = known[np.searchsorted(known, own) % len(known)] == own, max(numbers[-1], end.max()) + 1
     covered = np.cumsum(np.bincount(first[recurs], minlength=size) - np.bincount(end[recurs], minlength=size)).tolist()
     return [number for number in numbers if not covered[number]]
 
 
-def _main_text(page: Page, site_wide: pa.ListScalar, recurring: pa.ListScalar) -> str:
+def _best_text(page: Page, numbers: list[int], site_wide: pa.ListScalar, recurring: pa.ListScalar) -> tuple[str, str]:
+    """The likeliest zone among the numbered blocks, and its text without the templates."""
+
     def joined(numbers: list[int]) -> str:
         return "\n\n".join(page.blocks[number].text for number in numbers)
 
-    numbers, suspect = _candidates(page), site_wide
-    if numbers and page.blocks[numbers[0]].zone == UNMARKED:
-        numbers, suspect = _outside(page, numbers, site_wide), recurring
-    whole, trimmed = joined(numbers), joined(_outside(page, numbers, suspect))
-    return trimmed if 2 * len(trimmed) >= len(whole) else whole
+    zones = {page.blocks[number].zone for number in numbers}
+    zone = next((marked for marked in (ARTICLE, MAIN) if marked in zones), UNMARKED)
+    whole = [number for number in numbers if page.blocks[number].zone == zone]
+    trimmed = _outside(whole, page.subtrees, site_wide)
+    if zone == UNMARKED:
+        whole, trimmed = trimmed, _outside(trimmed, page.subtrees, recurring)
+    whole_text, trimmed_text = joined(whole), joined(trimmed)
+    return zone, trimmed_text if 2 * len(trimmed_text) >= len(whole_text) else whole_text
+
+
+def _main_text(page: Page, site_wide: pa.ListScalar, recurring: pa.ListScalar) -> str:
+    candidates = _candidates(page)
+    without_teasers = _outside(candidates, page.articles, site_wide)
+    zone, text = _best_text(page, without_teasers, site_wide, recurring)
+    if zone == ARTICLE or without_teasers == candidates:
+        return text
+    return max(text, _best_text(page, candidates, site_wide, recurring)[1], key=len)
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
