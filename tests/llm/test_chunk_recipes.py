@@ -6,9 +6,9 @@ import duckdb
 import pytest
 
 from tests.llm.support import documents, prose
-from tests.support import assert_same_rows, values
+from tests.support import assert_same_rows, session_with, values
 from trackwatch.llm import queries
-from trackwatch.llm.chunk_recipes import exact_duplicate_groups, split_into_chunks
+from trackwatch.llm.chunk_recipes import exact_duplicate_groups, recipes, split_into_chunks
 from trackwatch.llm.corpus import read_table
 from trackwatch.llm.queries_sql import EXACT_DUPLICATES
 
@@ -29,10 +29,19 @@ def test_odd_and_empty_tables(request, table):
     assert_same_rows(exact_duplicate_groups(docs), by_sql(docs))
 
 
-def test_colliding_digests_and_reordered_chunks_join_no_different_texts(spark):
+@pytest.mark.parametrize("broadcast_bytes", [0, 2**20])
+def test_colliding_digests_and_reordered_chunks_join_no_different_texts(spark, broadcast_bytes):
     texts = [f"{number:b}" for number in range(400)] + [" ".join(f"{number:b}") for number in range(0, 400, 3)]
     docs = documents(spark, [*texts, "a b", "ab", "a\x0bb", "a\x1cb"])
-    assert_same_rows(exact_duplicate_groups(docs, min_bytes=2, digest_bits=1), by_sql(docs))
+    groups = exact_duplicate_groups(docs, min_bytes=2, digest_bits=1, broadcast_bytes=broadcast_bytes)
+    assert_same_rows(groups, by_sql(docs))
+
+
+def test_chunks_are_not_shuffled_again_to_get_their_identifiers(spark, capsys):
+    session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    recipes(documents(session, [prose(0, 1000)] * 3)).explain()
+    shuffles = [line for line in capsys.readouterr().out.splitlines() if "hashpartitioning" in line]
+    assert len(shuffles) == 1 and "chunk" not in shuffles[0]
 
 
 @pytest.mark.parametrize("letters", ["abcdefghijklmnopqrstuvwxyz", "абвгдежзиклмнопрстуф"])

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackwatch.llm.corpus import BLANKS, text_of
-from trackwatch.operators.keys import salted_join, with_group_figures
+from trackwatch.operators.keys import salted_join
 from trackwatch.session import checkpoint
 
 # Gives each byte a character of its own, so that a pattern can look at the bytes of any script.
@@ -42,16 +42,23 @@ def split_into_chunks(docs: DataFrame, min_bytes: int) -> DataFrame:
     return pieces.withColumn("chunk", F.encode("chunk", _BYTES))
 
 
-def recipes(docs: DataFrame, min_bytes: int = 1024, digest_bits: int = 64) -> DataFrame:
+def recipes(
+    docs: DataFrame, min_bytes: int = 1024, digest_bits: int = 64, broadcast_bytes: int = 32 * 2**20
+) -> DataFrame:
     """One row for each document, with its ``recipe``. Recipes are equal just if the texts without blanks are.
 
-    A chunk's identifier is its digest and its number among the different chunks that have that digest.
+    A chunk's identifier is its digest and its number among the different chunks that have that digest. The chunks
+    that share a digest, a few hundred in 100 TB, go to the texts if they fit ``broadcast_bytes``. Otherwise all
+    chunks are shuffled again, the frequent ones over many tasks.
     """
     digest = F.shiftrightunsigned(F.xxhash64("chunk"), 64 - digest_bits)
     chunks = split_into_chunks(docs, min_bytes).withColumn("digest", digest)
     shared = chunks.groupBy("digest").agg(F.collect_set("chunk").alias("contents")).where(F.size("contents") > 1)
-    variants = shared.select("digest", F.posexplode(F.sort_array("contents")).alias("variant", "chunk"))
-    identified = with_group_figures(chunks, variants, ["digest", "chunk"])
+    variants = checkpoint(shared.select("digest", F.posexplode(F.sort_array("contents")).alias("variant", "chunk")))
+    if (variants.selectExpr("sum(64L + octet_length(chunk))").first()[0] or 0) <= broadcast_bytes:
+        identified = chunks.join(F.broadcast(variants), ["digest", "chunk"], "left")
+    else:
+        identified = salted_join(chunks, variants, ["digest", "chunk"], F.struct("doc_id", "place"))
 
     step = F.struct("place", F.struct("digest", "variant").alias("identifier"))
     recipe, rows = F.sort_array(F.collect_set(step))["identifier"], F.count_if(F.coalesce("place", F.lit(0)) == 0)
