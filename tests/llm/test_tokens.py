@@ -6,6 +6,7 @@ import os
 from random import Random
 
 import pytest
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tests.llm.support import documents, in_order
@@ -21,7 +22,10 @@ def tokenizer_file(name=queries.TOKENIZER):
 
 def encoded(docs, name=queries.TOKENIZER):
     ids, texts = zip(*((doc_id, text or "") for doc_id, text in values(docs, "doc_id", "text")))
-    encodings = Tokenizer.from_file(tokenizer_file(name)).encode_batch(list(texts), add_special_tokens=False)
+    if name.endswith(".model"):
+        encodings = SentencePieceProcessor(model_file=tokenizer_file(name)).encode(list(texts))
+    else:
+        encodings = Tokenizer.from_file(tokenizer_file(name)).encode_batch(list(texts), add_special_tokens=False)
     return in_order(zip(ids, (len(text.encode()) for text in texts), map(len, encodings)))
 
 
@@ -31,20 +35,22 @@ def test_the_sample_corpus(spark, corpus):
 
 
 @pytest.mark.parametrize(
-    ("name", "broadcast_bytes"), [(queries.TOKENIZER, 0), (queries.TOKENIZER, 2000), ("byte_bpe_50k.json", 2000)]
+    ("name", "broadcast_bytes"),
+    [(queries.TOKENIZER, 0), (queries.TOKENIZER, 2000), ("byte_bpe_50k.json", 2000), ("piece_bpe_32k.model", 2000)],
 )
 def test_odd_and_jumbled_texts_however_little_is_broadcast(spark, odd, name, broadcast_bytes):
     random = Random(2)
-    parts = [*"    \n\t\x1c\x85 　aBs'7!.,é́Σ東の", "'ll", "<|endoftext|>", "<|"]
+    parts = [*"    \n\t\x1c\x85 　aBs'7!.,é́Σ東の", "'ll", "<|endoftext|>", "<|", "</s>", "\u2581"]
     jumbled = documents(spark, ("".join(random.choices(parts, k=random.randrange(30))) for _ in range(2000)))
     docs = odd.unionByName(jumbled, allowMissingColumns=True)
     counts = count_tokens(docs, tokenizer_file(name), broadcast_bytes)
     assert values(counts, "doc_id", "n_bytes", "n_tokens") == encoded(docs, name)
 
 
-def test_tables_without_any_text(spark, nothing):
-    assert count_tokens(nothing, tokenizer_file()).isEmpty()
-    assert values(count_tokens(documents(spark, [None, ""]), tokenizer_file()), "n_tokens") == [0, 0]
+@pytest.mark.parametrize("name", [queries.TOKENIZER, "piece_bpe_32k.model"])
+def test_tables_without_any_text(spark, nothing, name):
+    assert count_tokens(nothing, tokenizer_file(name)).isEmpty()
+    assert values(count_tokens(documents(spark, [None, ""]), tokenizer_file(name)), "n_tokens") == [0, 0]
 
 
 def test_a_tokenizer_that_does_not_split_is_refused(nothing, tmp_path):

@@ -8,108 +8,36 @@ each distinct pre-token of the corpus need counting only once.
 from __future__ import annotations
 
 import io
-import re
-import string
 from collections.abc import Iterator
 from functools import partial
-from pathlib import Path
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from trackwatch.llm.texts import SPACE, cut_at, flat_bytes, lists_by_owner, owners, per_slice
+from trackwatch.llm.pre_tokens import Splitter, load_splitter
+from trackwatch.llm.texts import lists_by_owner, owners, per_slice
 from trackwatch.session import checkpoint
 
 # The larger a slice, the fewer of its words are new to it and have to pass through the tokenizer.
 _SLICE_BYTES = 14 * 2**20
-# Stands for any added token, which is always one piece. No true pre-token is empty.
-_ADDED = ""
-# The kinds of bytes that decide where a text can be cut. All that can begin a blank in UTF-8 may be blank.
-_OTHER, _LETTER, _STOP, _MAY_BE_BLANK, _SPACE = range(5)
-_PROBE = "It's a  test,\n of 1234 cafés \t(and ΣΟΦΟΣ) . 東京 x.y...\n\nEnd"
 _SLICE = "pre_tokens array<struct<pre_token: string, documents: long>>, frequencies binary"
 _PARTLY_COUNTED = "doc_id long, n_bytes long, counted long, rare array<struct<pre_token: string, frequency: int>>"
 
 
-def _cuts(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Where no pre-token can go on: at a text's start, before the space that leads a word, and after a word."""
-    table = np.full(256, _OTHER, np.uint8)
-    table[list(string.ascii_letters.encode())], table[list(b".,;:!?")] = _LETTER, _STOP
-    table[[*range(SPACE), 0xC2, 0xE1, 0xE2, 0xE3]], table[SPACE] = _MAY_BE_BLANK, _SPACE
-    kinds, is_cut = np.frombuffer(data.tobytes().translate(table.tobytes()), np.uint8), np.zeros(len(data) + 1, bool)
-    is_cut[:-2] = (kinds[:-1] == _SPACE) & (kinds[1:] < _MAY_BE_BLANK)
-    is_cut[1:-1] |= (kinds[:-1] == _LETTER) & (kinds[1:] == _STOP)
-    is_cut[starts] = True
-    return np.flatnonzero(is_cut)
-
-
-class _Frequencies(NamedTuple):
-    """For each text, the numbers of its ``pre_tokens`` and how often each of those occurs in it."""
-
-    pre_tokens: pa.Array
-    entry: pa.ListArray
-    frequency: pa.ListArray
-
-
-class _Splitter:
-    """The two steps of a tokenizer, taken apart."""
-
-    def __init__(self, tokenizer: Tokenizer) -> None:
-        self._tokenizer = tokenizer
-        self.added = sorted((token.content for token in tokenizer.get_added_tokens_decoder().values()), key=len)
-        self._added_pattern = re.compile("|".join(map(re.escape, reversed(self.added))) or "(?!)")
-
-    def pieces(self, pre_tokens: pa.Array) -> pa.Array:
-        split = self._tokenizer.model.tokenize
-        return pa.array([1 if each == _ADDED else len(split(each)) for each in pre_tokens.to_pylist()], pa.int64())
-
-    def _pre_tokens(self, fragments: list[str]) -> Iterator[list[str]]:
-        normalizer, split = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer.pre_tokenize_str
-        normalize = str if normalizer is None else normalizer.normalize_str
-        for parts in map(self._added_pattern.split, fragments):
-            yield [each for part in parts for each, _ in split(normalize(part))] + [_ADDED] * (len(parts) - 1)
-
-    def _entries(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-        """The distinct pre-tokens, the number of each one that occurs, and the bounds of each text's occurrences.
-
-        The texts are cut into fragments of about a word, so that every distinct one is pre-tokenized only once.
-        """
-        data, starts = flat_bytes(texts)
-        cuts = _cuts(data, starts)
-        fragments = cut_at(data, cuts).dictionary_encode()
-        distinct, step = fragments.dictionary.cast(pa.large_string()), 4096
-        runs = (distinct[start : start + step].to_pylist() for start in range(0, len(distinct) + 1, step))
-        lists = pa.concat_arrays([pa.array(self._pre_tokens(run), pa.list_(pa.string())) for run in runs])
-        pre_tokens = lists.values.dictionary_encode()
-        entries = pa.ListArray.from_arrays(lists.offsets, pre_tokens.indices).take(fragments.indices)
-        bounds = entries.offsets.to_numpy()[np.searchsorted(cuts, starts)]
-        return pre_tokens.dictionary, entries.values.to_numpy(), bounds
-
-    def frequencies(self, texts: pa.Array) -> _Frequencies:
-        pre_tokens, entries, bounds = self._entries(texts)
-        # Arrow would keep the freed hash tables for itself, and they are most of a worker's memory.
-        pa.default_memory_pool().release_unused()
-        per_text = [np.array(np.unique(part, return_counts=True), np.int32) for part in np.split(entries, bounds[1:-1])]
-        offsets = np.cumsum([0, *(counts.shape[1] for counts in per_text)], dtype=np.int32)
-        return _Frequencies(pre_tokens, *(pa.ListArray.from_arrays(offsets, row) for row in np.hstack(per_text)))
-
-
 def count_tokens(docs: DataFrame, tokenizer_file: str, broadcast_bytes: int = 4 * 2**20) -> DataFrame:
     """One row for each document: ``doc_id``, ``n_bytes`` and ``n_tokens``. An empty text has none of either.
 
-    The count is that of the ``tokenizers`` library without begin and end tokens, truncation or padding; a special
-    string inside a text is one token. The file is read on the submitting machine only. Its tokenizer must end
-    pre-tokens at spaces and punctuation, as word-level and byte-level ones do.
+    ``tokenizer_file`` is a SentencePiece ``.model`` or a JSON file of ``tokenizers``, and is read on the submitting
+    machine only. The count is that of its library without begin and end tokens, truncation or padding. A special
+    string inside a text is one token for ``tokenizers``, and ordinary text for SentencePiece.
 
     The texts are read once, and their frequencies are saved. The commonest pre-tokens, up to ``broadcast_bytes``,
     are joined to those where they lie. So only the frequencies of rare ones are shuffled, and none of them is hot.
     """
-    splitter, texts = _checked_splitter(tokenizer_file), docs.select(F.col("doc_id").cast("long"), "text")
+    splitter, texts = load_splitter(tokenizer_file), docs.select(F.col("doc_id").cast("long"), "text")
     slices = checkpoint(per_slice(texts, partial(_pack_slice, splitter), _SLICE, "doc_id", size=_SLICE_BYTES))
     distinct = slices.select(F.inline("pre_tokens")).groupBy("pre_token").agg(F.sum("documents").alias("documents"))
 
@@ -125,20 +53,6 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, broadcast_bytes: int = 4
     return rows.join(rest, "row", "left").selectExpr("doc_id", "n_bytes", "counted + coalesce(rest, 0) AS n_tokens")
 
 
-def _checked_splitter(tokenizer_file: str) -> _Splitter:
-    tokenizer = Tokenizer.from_str(Path(tokenizer_file).read_text(encoding="utf-8"))
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    if tokenizer.pre_tokenizer is not None:
-        splitter = _Splitter(tokenizer)
-        probe = " ".join([_PROBE, *splitter.added, _PROBE])
-        found = splitter.frequencies(pa.array([probe]))
-        count = np.dot(splitter.pieces(found.pre_tokens).take(found.entry.values), found.frequency.values)
-        if count == len(tokenizer.encode(probe, add_special_tokens=False)):
-            return splitter
-    raise ValueError(f"the tokenizer in {tokenizer_file} does not split texts at spaces and punctuation")
-
-
 def _split_vocabulary(vocabulary: DataFrame, limit: int) -> tuple[pa.Table, DataFrame]:
     """The pieces of the commonest pre-tokens that fit into ``limit`` bytes together, and those of all others."""
     level = F.floor(8 * F.log2("documents"))
@@ -152,7 +66,7 @@ def _split_vocabulary(vocabulary: DataFrame, limit: int) -> tuple[pa.Table, Data
     return common.toArrow().combine_chunks(), rare
 
 
-def _pack_slice(splitter: _Splitter, texts: pa.Array, ids: pa.Array) -> pa.Table:
+def _pack_slice(splitter: Splitter, texts: pa.Array, ids: pa.Array) -> pa.Table:
     """One row: the slice's pre-tokens, and as compressed Arrow how often each document holds which of them."""
     pre_tokens, entry, frequency = splitter.frequencies(texts)
     sizes, packed = pc.binary_length(texts).cast(pa.int64()), io.BytesIO()
