@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import json
 import math
+from collections import Counter
 from datetime import timedelta
 from itertools import pairwise
 from operator import itemgetter
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import (
     assert_same_rows,
@@ -24,7 +26,7 @@ from tests.support import (
 )
 from trackwatch.functions.geo import has_valid_coordinates
 from trackwatch.jobs.detection import store_despiked
-from trackwatch.operators import addresses, despiking, simplification, tracks
+from trackwatch.operators import addresses, despiking, simplification, smoothing, tracks
 from trackwatch.operators.detection import detect_anomalies
 from trackwatch.operators.groups import map_groups
 from trackwatch.operators.sequences import ROWS_SETTING, SLICE
@@ -135,6 +137,26 @@ def test_recurrences_carry_on_through_a_long_unbroken_track(strained, tmp_path,
     assert_same_rows(getattr(plans, name)(strained, folder), sql_rows(getattr(tracks_sql, name.upper()), folder))
 
 
+def test_a_crowded_aircraft_is_smoothed_by_all_tasks(spark):
+    session = session_with(spark, {"spark.sql.adaptive.enabled": "false", ROWS_SETTING: "50"})
+    relay = session.range(12_000).selectExpr(
+        "'relay' AS icao24",
+        "timestamp_millis(200000 + 13 * id + 26000 * (id div 5000)) AS last_contact",
+        "double(100 + pmod(xxhash64(id div 300), 200)) AS velocity",
+    )
+    smoothed = smoothing.smooth_speeds(relay).withColumn("task", F.spark_partition_id())
+    rows = records(smoothed, "last_contact")
+    expected = [rows[0]["velocity"]]
+    for old, row in pairwise(rows):
+        gap = (row["last_contact"] - old["last_contact"]).total_seconds()
+        weight = math.exp(-gap / 10) if gap <= 25 else 0
+        expected.append(weight * expected[-1] + (1 - weight) * row["velocity"])
+    assert [row["smoothed"] for row in rows] == pytest.approx(expected, rel=1e-9)
+    sizes = Counter(row["task"] for row in rows).values()
+    assert sum(sizes) == 12_000
+    assert max(sizes) < 1.5 * sum(sizes) / int(session.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_a_callsign_that_hundreds_of_aircraft_share(spark, tmp_path):
     random = Random(7)
     rows = [position(s, icao24=f"a{n}") for n in range(300) for s in random.sample(range(100), 2)]

@@ -143,9 +143,7 @@ def track_window() -> WindowSpec:
     return Window.partitionBy("icao24", SLICE).orderBy("last_contact")
 
 
-def with_previous(
-    positions: DataFrame, columns: Sequence[str], within: float, width: float | None = None
-) -> DataFrame:
+def with_previous(positions: DataFrame, columns: Sequence[str], within: float) -> DataFrame:
     """Add values of the aircraft's previous position, if that is at most ``within`` seconds older.
 
     Adds ``prev_contact``, ``time_gap_seconds`` and ``prev_<column>``, all null without such a position.
@@ -153,7 +151,7 @@ def with_previous(
     """
     track = track_window()
     sources = {"prev_contact": "last_contact", **{f"prev_{name}": name for name in columns}}
-    sliced = overlapping_slices(positions, within, width=width) if width else slices_with_predecessor(positions, within)
+    sliced = slices_with_predecessor(positions, within)
     lagged = sliced.withColumns({name: F.lag(source).over(track) for name, source in sources.items()})
     gap = gap_seconds("prev_contact", "last_contact")
     close = gap <= within

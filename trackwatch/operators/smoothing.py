@@ -2,55 +2,68 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackwatch.functions.numbers import is_finite
-from trackwatch.functions.times import gap_seconds, period_start
-from trackwatch.operators.sequences import SLICE, slice_seconds, so_far, track_window, with_previous
+from trackwatch.functions.times import gap_seconds, period_number, period_start
+from trackwatch.operators.sequences import SLICE, so_far, whole, with_previous
 from trackwatch.schemas import OBSERVATION_KEY
 from trackwatch.settings import DEFAULTS, Settings
 
-# In time constants: the widest slice whose weights stay well within range, and the age at which a
-# weight is zero in double precision.
-_WIDEST_SLICE = 30
-_MEMORY = 746
+# A period lasts this many time constants, over which weights stay well within range.
+_PERIOD_LENGTH = 30
+# After this many periods a weight is zero in double precision.
+_MEMORY = 25
+# The readings that are summed together: those of one aircraft that share a slice and a period.
+_PART = ["icao24", SLICE, "period"]
 
 
 def smooth_speeds(positions: DataFrame, settings: Settings = DEFAULTS, time_constant: float = 10) -> DataFrame:
     """Add ``smoothed``, which starts afresh after every gap over ``max_gap`` seconds.
 
     The recurrence ``s = w * previous + (1 - w) * velocity`` with ``w = exp(-gap / time_constant)``
-    unrolls into a sum in which each reading fades with its age. Faded to the end of a slice, that is
-    a plain running sum; what earlier slices contribute comes from one total per slice.
+    unrolls into a sum in which each reading fades with its age. Faded to the end of a period, that is
+    a plain running sum; what earlier slices contribute comes from one total per slice and period.
     """
-    width = min(slice_seconds(positions), _WIDEST_SLICE * time_constant)
+    seconds = _PERIOD_LENGTH * time_constant
     readings = positions.where(is_finite("velocity")).select(*OBSERVATION_KEY, "velocity")
     restart = F.isnull("time_gap_seconds")
-    fade = F.exp(-gap_seconds("last_contact", period_start(F.col(SLICE) + 1, width)) / time_constant)
+    fade = F.exp(-gap_seconds("last_contact", period_start(F.col("period") + 1, seconds)) / time_constant)
     share = F.coalesce(-F.expm1(-F.col("time_gap_seconds") / time_constant), F.lit(1.0))
-    stretch = so_far(Window.partitionBy("icao24", SLICE, "restarts").orderBy("last_contact"))
+    part = so_far(Window.partitionBy(*_PART).orderBy("last_contact"))
+    stretch = so_far(Window.partitionBy(*_PART, "restarts").orderBy("last_contact"))
     local = (
-        with_previous(readings, [], settings.max_gap, width)
-        .withColumn("restarts", F.count_if(restart).over(so_far(track_window())))
+        with_previous(readings, [], settings.max_gap)
+        .withColumn("period", period_number("last_contact", seconds))
+        .withColumn("restarts", F.count_if(restart).over(part))
         .withColumn("total", F.sum(share * fade * F.col("velocity")).over(stretch))
     )
+    parts = local.groupBy(*_PART).agg(F.max_by("total", "last_contact"), F.max("restarts"))
+    inherited = _inherited(parts.toDF(*_PART, "total", "restarts"))
+    smoothed = F.when(restart, F.col("velocity")).otherwise(F.expr("total + if(restarts = 0, inherited, 0)") / fade)
+    return local.join(inherited, _PART).select(*OBSERVATION_KEY, "velocity", smoothed.alias("smoothed"))
 
-    slices = local.groupBy("icao24", SLICE).agg(
-        F.max_by("total", "last_contact").alias("total"), F.max("restarts").alias("restarts")
-    )
-    # From here on an aircraft has one row per slice, however often it is heard.
-    reach = math.ceil(_MEMORY * time_constant / width)
-    remembered = Window.partitionBy("icao24").orderBy(SLICE).rangeBetween(-reach, -1)
-    inherited = f"""
-        aggregate(earlier, 0d, (older, s) ->
-            if(s.restarts > 0, 0d, older) + s.total * exp((s.{SLICE} - {SLICE}) * {width / time_constant}d))"""
-    carried = slices.withColumn("earlier", F.collect_list(F.struct(SLICE, "total", "restarts")).over(remembered))
-    carried = carried.select("icao24", SLICE, F.expr(inherited).alias("inherited"))
 
-    smoothed = F.when(restart, F.col("velocity")).otherwise(F.expr("total + if(restarts = 0, inherited, 0)") / fade)
-    return local.join(carried, ["icao24", SLICE], "left").select(
-        *OBSERVATION_KEY, "velocity", smoothed.alias("smoothed")
+def _inherited(parts: DataFrame) -> DataFrame:
+    """What each part starts from, given the ``restarts`` in every part and its ``total`` since the last of them.
+
+    The totals run on through the parts of a period, and its first part gathers the ends of the periods before.
+    """
+    period = Window.partitionBy("icao24", "period").orderBy(SLICE)
+    stretch = Window.partitionBy("icao24", "period", "restarts").orderBy(SLICE)
+    remembered = Window.partitionBy("icao24", "is_first").orderBy("period").rangeBetween(-_MEMORY, -1)
+    state = F.struct("period", "total", "restarts")
+    opening = f"""
+        aggregate(earlier, 0d, (older, each) ->
+            if(each.restarts > 0, 0d, older) + each.total * exp((each.period - period) * {_PERIOD_LENGTH}d))"""
+    return (
+        parts.repartition("icao24")
+        .withColumn("restarts", F.sum("restarts").over(so_far(period)))
+        .withColumn("total", F.sum("total").over(so_far(stretch)))
+        .withColumns({"before": F.lag(state).over(period), "end": F.last(state).over(whole(period))})
+        .withColumn("is_first", F.isnull("before"))
+        .withColumn("earlier", F.collect_list(F.when(F.col("is_first"), F.col("end"))).over(remembered))
+        .withColumn("opening", F.first(F.expr(opening)).over(so_far(period)))
+        .select(*_PART, F.expr("coalesce(before.total, 0) + if(before.restarts > 0, 0, opening) AS inherited"))
     )
