@@ -25,6 +25,8 @@ MARKUP = {
     "<main><p>a <span class=ad>buy <span>now</span></span>b<div class='x cookie-bar'>ok?</div></main>": "a b",
     "<article>post<section id=comments><article>first!</article></section><form>mail</form></article>": "post",
     "<form><div class=has-sidebar><article>wrapped<p hidden>secret</article></div></form>": "wrapped",
+    "<div class='page menu-open'><article class=comments-closed>post<ol class=commentList><li>first!": "post",
+    "<div id=cookieBanner>ok?</div><div class='menu menu-open'>home</div><div class=address>body": "body",
     "<ul><li class=share>tweet<li>a<li>b</ul><table><tr><td>c<td>d<tr><td>e</table>": "a\n\nb\n\nc\n\nd\n\ne",
     "</div></p><b><p>mis</b>nested</p>tail<p": "misnested\n\ntail",
     "<div><a href=/>Home</a> | <a href=/a>About us</a></div><h1><a href=/t>T</a></h1>see <a href=x>this</a> one": (

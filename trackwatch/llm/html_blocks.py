@@ -40,12 +40,15 @@ _ENDED_BY = {
     "th": {"td", "th", "tr"},
     "tr": {"tr"},
 }
-# The classes, ids and roles that sites commonly give to what surrounds an article.
+# The classes, ids and roles that sites commonly give to what surrounds an article. A name that ends in a state,
+# such as "comments-open", describes the page and not the element that bears it.
 _FURNITURE_NAME = re.compile(
+    r"(?!.*[-_](?:closed|disabled|enabled|free|open)$)"
     r"(?:(?:site|page|main|top|left|right|user|reader|post|article|inline)[-_]?)?"
-    r"(?:ad|advert|advertisement|alert|banner|breadcrumb|comment|complementary|consent|contentinfo|cookie|footer"
-    r"|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|popup|promo|related|share|sidebar|sponsored)"
-    r"s?(?:[-_].*)?"
+    r"(?:ad|advert|advertisement|advertising|alert|banner|breadcrumb|comment|complementary|consent|contentinfo|cookie"
+    r"|footer|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|pagination|popup|promo|related|share"
+    r"|sidebar|sponsored|subscribe)"
+    r"s?(?:[-_].*|area|banner|bar|box|container|list|notice|section|slot)?"
 )
 _HEADER_NAMES = frozenset({"header", "site-header", "page-header"})
 _HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
