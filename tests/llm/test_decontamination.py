@@ -6,6 +6,7 @@ from random import Random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from tests.llm.support import ODD_ROWS, documents, prose, with_clashing_columns
 from tests.support import session_with, values
@@ -83,6 +84,17 @@ def test_an_item_that_floods_the_corpus_is_still_found_everywhere(spark):
     assert values(leaks.groupBy("item_id").count(), "item_id", "count") == [(0, 300), (1, 300), (2, 1)]
 
 
+@pytest.mark.parametrize("copies", [50, 101, 5000])
+def test_an_excerpt_is_found_however_many_documents_hold_it(spark, copies):
+    items = [prose(-1, 59), prose(-2, 59)]
+    first, second = (item.split() for item in items)
+    excerpts = [" ".join(first[20:33]), " ".join([*second[20:27], "other", *second[28:35]])]
+    # Words of digits cannot extend an excerpt by chance.
+    docs = documents(spark, [f"{prose(n, 10, '0123456789')} {excerpts[n % 2]}" for n in range(2 * copies)])
+    found = values(find_leaks(docs, benchmark(spark, *items)), "doc_id", "item_id", "first_word")
+    assert found == [(n, n % 2, 10) for n in range(2 * copies)]
+
+
 def test_repeated_documents_and_items_give_one_row(spark, odd):
     items = benchmark(spark, prose(2, 80))
     assert values(find_leaks(odd, items.union(items)), "doc_id", "item_id") == [(11, 0), (12, 0)]

@@ -1,6 +1,6 @@
 """Finding test items in training documents, also where they were edited or paraphrased: seed, then align.
 
-The rare n-grams of each item are its seeds. Joining them to the documents' n-grams says where an item might lie, and
+All n-grams of each item are its seeds. Joining them to the documents' n-grams says where an item might lie, and
 a Smith-Waterman alignment of just those passages decides. The test set may be of any size: only a filter of bounded
 size goes to the executors, and all matching is done by joins.
 
@@ -15,7 +15,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackwatch.llm.alignment import MATCH, Alignment, align
@@ -27,8 +27,6 @@ from trackwatch.session import checkpoint
 
 # Each character of a script without spaces is a word, and signs beyond ASCII part words as those within it do.
 _WORD_BREAKS = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}])|[^\x00-\x7F\pL\pN\pM]"
-# An n-gram is common if it would pair more than this many places of the corpus with items.
-_COMMON_PAIRS = 100
 # By how many words insertions and deletions may shift one seed of a copy against the next.
 _DRIFT = 16
 _DESCRIPTION = "struct<words: array<long>, grams: array<struct<offset: long, gram: long>>>"
@@ -49,14 +47,14 @@ def find_leaks(
     a third of its words to be replaced, or earns the points of ``enough_words`` equal words. Fewer points than those
     of ``min_words`` could be chance, so shorter, empty and null items are never found.
 
-    A passage is aligned if it has two seeds in place. An item gives up at most a quarter of its n-grams as common,
-    so even one that floods the corpus is found. Rows of equal id and text give one result row.
+    A passage is aligned if it has two seeds in place. No n-gram is too common to be a seed, so an item or an
+    excerpt that floods the corpus is found everywhere. Rows of equal id and text give one result row.
     """
     described = per_text(benchmark, partial(_describe, seed_words), _DESCRIPTION)
     named = benchmark.select("item_id", described.alias("described")).select("item_id", "described.*")
     named = checkpoint(named.withColumn("item", F.xxhash64("words"))).where(F.size("words") >= min_words)
     items = named.drop("item_id").dropDuplicates(["item"])
-    candidates = _candidates(docs, _rare_seeds(docs, items, seed_words), seed_words)
+    candidates = _candidates(docs, _seeds(docs, items, seed_words), seed_words)
 
     texts = docs.select(document_key(docs).alias("key"), "text")
     suspects = texts.where(KeyFilter(candidates.select("key.text_hash")).may_hold_column(F.col("key.text_hash")))
@@ -78,17 +76,12 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **thresholds: float
     return without_keys(docs, checkpoint(find_leaks(docs, benchmark, **thresholds).select("key").distinct()))
 
 
-def _rare_seeds(docs: DataFrame, items: DataFrame, length: int) -> DataFrame:
-    """The items' rare n-grams: ``gram``, ``item``, the ``offset`` in it, and its ``places`` in all documents."""
+def _seeds(docs: DataFrame, items: DataFrame, length: int) -> DataFrame:
+    """The items' n-grams that the documents have: ``gram``, ``item``, the ``offset`` in it, and its ``places``."""
     grams = checkpoint(items.select("item", F.inline("grams")))
     counts = per_slice(docs, partial(_count_grams, length, KeyFilter(grams.select("gram"))), "gram long, places long")
-    both = counts.unionByName(grams.select("gram", F.lit(1).alias("uses")), allowMissingColumns=True)
-    pairs = (F.sum("places").cast("double") * F.sum("uses")).alias("pairs")
-    costs = both.groupBy("gram").agg(F.sum("places").alias("places"), pairs).where("pairs > 0")
-    costed = salted_join(grams, costs, ["gram"], "item")
-    rank = F.cume_dist().over(Window.partitionBy("item").orderBy(F.desc("pairs"), "gram", "offset"))
-    rare = costed.withColumn("rank", rank).where((F.col("pairs") <= _COMMON_PAIRS) | (F.col("rank") > 0.25))
-    return checkpoint(rare.where("places > 0").select("gram", "item", "offset", "places"))
+    places = counts.groupBy("gram").agg(F.sum("places").alias("places"))
+    return checkpoint(salted_join(grams, places, ["gram"], "item", "inner"))
 
 
 def _candidates(docs: DataFrame, seeds: DataFrame, length: int) -> DataFrame:
