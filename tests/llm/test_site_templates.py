@@ -68,6 +68,31 @@ def test_an_article_loses_a_site_wide_notice_but_not_a_quoted_paragraph(spark):
     assert extracted(spark, pages) == ["\n\n".join(each) for each in articles]
 
 
+@pytest.mark.parametrize("element", ["article", "main"])
+def test_short_stories_lose_a_notice_that_is_longer_than_they_are(spark, element):
+    stories, notice = [prose(n, 20) for n in range(30)], f"<p>{prose(100, 40)}"
+    pages = [("http://a.example/", f"<{element}><p>{story}{notice}") for story in stories]
+    titled = [f"<{element}><h1>Title {n}</h1><p>{story}{notice * 3}" for n, story in enumerate(stories)]
+    expected = stories + [f"Title {n}\n\n{story}" for n, story in enumerate(stories)]
+    assert extracted(spark, pages + [("http://b.example/", page) for page in titled]) == expected
+
+
+def test_the_menu_of_one_section_goes_but_a_link_of_one_page_stays(spark):
+    menu = "<div><h2>Sport</h2><ul><li><a href=/f>Football</a><li><a href=/t>Tennis</a></ul></div>"
+    pages = [f"<main>{menu * (n < 25)}<p>{prose(n, 30)}<p><a href=/s>Source {n}</a></main>" for n in range(100)]
+    expected = [f"{prose(n, 30)}\n\nSource {n}" for n in range(100)]
+    assert extracted(spark, [("http://a.example/", page) for page in pages]) == expected
+
+
+def test_revisions_with_a_rewritten_paragraph_keep_their_body_but_not_their_menu(spark):
+    lead, end, menu = prose(100, 60), prose(101, 60), "<p><a href=/>More news</a>"
+    edits = [prose(n, 20) for n in range(30)]
+    pages = [("http://a.example/", f"<article><h1>Title</h1><p>{lead}<p>{edit}{menu}") for edit in edits]
+    pages += [("http://b.example/", f"<article><p>{lead}<p>{edit}<p>{end}{menu}") for edit in edits]
+    expected = [f"Title\n\n{lead}\n\n{edit}" for edit in edits] + [f"{lead}\n\n{edit}\n\n{end}" for edit in edits]
+    assert extracted(spark, pages) == expected
+
+
 @pytest.mark.parametrize("revised", [False, True])
 def test_copies_and_revisions_of_an_article_keep_their_text(spark, revised):
     articles = [[prose(0, 50), f"Revision {n * revised}"] for n in range(30)]

@@ -61,6 +61,7 @@ class Block(NamedTuple):
     text: str
     zone: str
     is_menu: bool
+    is_heading: bool
 
 
 class Subtree(NamedTuple):
@@ -158,8 +159,9 @@ class Page:
     def _end_block(self) -> None:
         if text := " ".join("".join(self._text).split()):
             element = self._open[self._open[-1].block_depth]
-            is_menu = self._linked >= _MENU_LINK_SHARE * len(text) and element.name not in _HEADINGS
-            self.blocks.append(Block(text, element.zone, is_menu))
+            is_heading = element.name in _HEADINGS
+            is_menu = self._linked >= _MENU_LINK_SHARE * len(text) and not is_heading
+            self.blocks.append(Block(text, element.zone, is_menu, is_heading))
             self._parts.append(text)
         self._text, self._linked, self._in_link = [], 0, False
 

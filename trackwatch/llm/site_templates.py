@@ -8,13 +8,14 @@ be found by counting and is known by its tags and class names.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trackwatch.llm.html_blocks import ARTICLE, MAIN, UNMARKED, Page, Subtree, digest
+from trackwatch.llm.html_blocks import ARTICLE, MAIN, UNMARKED, Block, Page, Subtree, digest
 from trackwatch.llm.texts import readable_text
 from trackwatch.operators.keys import salted_join
 from trackwatch.session import checkpoint
@@ -24,6 +25,9 @@ from trackwatch.session import checkpoint
 _SITE_WIDE = (5, 0.8)
 _USUAL = (3, 0.5)
 _ROTATING = (20, 0.01)
+# A paragraph, unlike a date, a counter or a byline, has this many words or, in any script, bytes.
+_PARAGRAPH_WORDS = 12
+_PARAGRAPH_BYTES = 100
 
 
 def host_of(url: Column) -> Column:
@@ -55,10 +59,10 @@ def find_templates(pages: DataFrame) -> DataFrame:
 def extract_main_text(pages: DataFrame, templates: DataFrame, broadcast_bytes: int = 32 * 2**20) -> DataFrame:
     """One row for each page: ``page_id``, ``url`` and its main ``text``, with two line feeds between blocks.
 
-    Where the markup names an article or a main part, only that counts, and it loses only site-wide subtrees: a
-    paragraph that several articles quote stays. If most of the main text recurs, the page is taken for one of
-    several revisions of an article and that text stays. An article that is site-wide as a whole is a teaser, and
-    gives way to any other article and to any longer text.
+    Where the markup names an article or a main part, only that counts, and it loses only site-wide subtrees and
+    recurring ones that are mostly links: a paragraph that several articles quote stays. So does recurring text that
+    looks like the body of a revised article. An article that is site-wide as a whole is a teaser, and gives way to
+    any other article and to any longer text.
 
     A null or textless page gives an empty text. A page without a host is judged by its markup alone.
 
@@ -84,7 +88,7 @@ def _candidates(page: Page) -> list[int]:
     """The numbers of the blocks that, by the markup, can be main text."""
     return [
         number
-        for number, (_, zone, is_menu) in enumerate(page.blocks)
+        for number, (_, zone, is_menu, _) in enumerate(page.blocks)
         if zone in (ARTICLE, MAIN) or (zone == UNMARKED and not is_menu)
     ]
 
@@ -109,20 +113,57 @@ def _outside(numbers: list[int], subtrees: list[Subtree], digests: pa.ListScalar
     return [number for number in numbers if not covered[number]]
 
 
-def _best_text(page: Page, numbers: list[int], site_wide: pa.ListScalar, recurring: pa.ListScalar) -> tuple[str, str]:
-    """The likeliest zone among the numbered blocks, and its text without the templates."""
+def _link_lists(page: Page) -> list[Subtree]:
+    """The subtrees that hold menus, and beside them only headings and labels."""
+    menus = [0, *accumulate(block.is_menu for block in page.blocks)]
+    paragraphs = [0, *accumulate(map(_is_paragraph, page.blocks))]
+    return [
+        subtree
+        for subtree in page.subtrees
+        if 2 * (menus[subtree.end] - menus[subtree.first]) >= subtree.end - subtree.first
+        and paragraphs[subtree.end] == paragraphs[subtree.first]
+    ]
+
+
+def _is_paragraph(block: Block) -> bool:
+    if block.is_menu or block.is_heading:
+        return False
+    return len(block.text.encode()) >= _PARAGRAPH_BYTES or len(block.text.split()) >= _PARAGRAPH_WORDS
 
-    def joined(numbers: list[int]) -> str:
-        return "\n\n".join(page.blocks[number].text for number in numbers)
 
+def _is_revision(page: Page, whole: list[int], own: list[int]) -> bool:
+    """Whether the blocks that are not the page's ``own`` look like the body of a revised article.
+
+    A body is most of the text. Unlike a long notice beside a short story, it leaves the page no paragraph of its
+    own, or includes the headline and the lead, or has most paragraphs unless both of those are the page's own.
+    """
+    shared = {*whole} - {*own}
+    if sum(len(page.blocks[number].text) for number in shared) <= sum(len(page.blocks[number].text) for number in own):
+        return False
+    recurs = [number in shared for number in whole if _is_paragraph(page.blocks[number])]
+    if all(recurs):
+        return True
+    if page.blocks[whole[0]].is_heading:
+        if whole[0] in shared and recurs[0]:
+            return True
+        if whole[0] not in shared and not recurs[0]:
+            return False
+    return 2 * sum(recurs) > len(recurs)
+
+
+def _best_text(page: Page, numbers: list[int], site_wide: pa.ListScalar, recurring: pa.ListScalar) -> tuple[str, str]:
+    """The likeliest zone among the numbered blocks, and its text without the templates."""
     zones = {page.blocks[number].zone for number in numbers}
     zone = next((marked for marked in (ARTICLE, MAIN) if marked in zones), UNMARKED)
     whole = [number for number in numbers if page.blocks[number].zone == zone]
+    if any(page.blocks[number].is_menu for number in whole):
+        link_lists = _link_lists(page)
+        whole = _outside(_outside(whole, link_lists, site_wide), link_lists, recurring)
     trimmed = _outside(whole, page.subtrees, site_wide)
     if zone == UNMARKED:
         whole, trimmed = trimmed, _outside(trimmed, page.subtrees, recurring)
-    whole_text, trimmed_text = joined(whole), joined(trimmed)
-    return zone, trimmed_text if 2 * len(trimmed_text) >= len(whole_text) else whole_text
+    kept = whole if _is_revision(page, whole, trimmed) else trimmed
+    return zone, "\n\n".join(page.blocks[number].text for number in kept)
 
 
 def _main_text(page: Page, site_wide: pa.ListScalar, recurring: pa.ListScalar) -> str:
