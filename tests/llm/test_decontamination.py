@@ -95,6 +95,18 @@ def test_an_excerpt_is_found_however_many_documents_hold_it(spark, copies):
     assert found == [(n, n % 2, 10) for n in range(2 * copies)]
 
 
+def test_short_items_are_found_if_they_match_closely_and_are_no_stock_phrase(spark):
+    items = [prose(-1, 3), prose(-2, 5), prose(-3, 6), prose(-4, 8), "all of the above"]
+    words = items[3].split()
+    passages = [*items[:3], " ".join([*words[:3], "other", *words[4:]]), " ".join(words[:5]), items[4]]
+    texts = [f"{prose(n, 10)} {passage} {prose(n + 100, 10)}" for n, passage in enumerate(passages, 10)]
+    flood = [f"the {prose(n, 3)} of {items[1]} above all" for n in range(200, 500)]
+    docs = documents(spark, texts + flood).union(documents(spark, [items[2]] * 2000, doc_id=[999] * 2000))
+    found = values(find_leaks(docs, benchmark(spark, *items)), "doc_id", "item_id", "score")
+    flooded = [(n, 1, 1.0) for n in range(6, 306)]
+    assert found == [(0, 0, 1.0), (1, 1, 1.0), (2, 2, 1.0), (3, 3, 13 / 16), *flooded, (999, 2, 1.0)]
+
+
 def test_repeated_documents_and_items_give_one_row(spark, odd):
     items = benchmark(spark, prose(2, 80))
     assert values(find_leaks(odd, items.union(items)), "doc_id", "item_id") == [(11, 0), (12, 0)]

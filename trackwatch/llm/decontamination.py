@@ -22,13 +22,15 @@ from trackwatch.llm.alignment import MATCH, Alignment, align
 from trackwatch.llm.corpus import document_key, without_keys
 from trackwatch.llm.key_filter import KeyFilter
 from trackwatch.llm.texts import ALPHANUMERIC, lists_by_owner, per_slice, per_text, scrambled, split_words, word_hashes
-from trackwatch.operators.keys import salted_join
+from trackwatch.operators.keys import salted_join, with_group_figures
 from trackwatch.session import checkpoint
 
 # Each character of a script without spaces is a word, and signs beyond ASCII part words as those within it do.
 _WORD_BREAKS = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}])|[^\x00-\x7F\pL\pN\pM]"
 # By how many words insertions and deletions may shift one seed of a copy against the next.
 _DRIFT = 16
+# A match of few words is a stock phrase if chance would put it into the corpus more often than this.
+_CHANCE_MATCHES = 0.001
 _DESCRIPTION = "struct<words: array<long>, grams: array<struct<offset: long, gram: long>>>"
 
 
@@ -39,20 +41,23 @@ def find_leaks(
     min_score: float = 0.5,
     min_words: int = 7,
     enough_words: int = 13,
+    close_score: float = 0.75,
 ) -> DataFrame:
     """One row for each document ``key`` and ``item_id`` found in it, with the best ``score`` and its span of words.
 
     Case and punctuation do not count. An alignment earns 2 points for each equal word and loses 1 for each edit, and
     its score is its share of the points of a perfect copy. An item is found if it scores ``min_score``, which allows
     a third of its words to be replaced, or earns the points of ``enough_words`` equal words. Fewer points than those
-    of ``min_words`` could be chance, so shorter, empty and null items are never found.
+    of ``min_words`` could be chance. They count if they make ``close_score``, and if the item's words are too rare
+    outside its copies to meet by accident. Null items and those of under ``seed_words`` words have no n-gram to find.
 
-    A passage is aligned if it has two seeds in place. No n-gram is too common to be a seed, so an item or an
-    excerpt that floods the corpus is found everywhere. Rows of equal id and text give one result row.
+    A passage is aligned if it has two seeds in place, or the only one of its item. No n-gram is too common to be a
+    seed, so an item or an excerpt that floods the corpus is found everywhere. Rows of equal id and text give one
+    result row.
     """
     described = per_text(benchmark, partial(_describe, seed_words), _DESCRIPTION)
     named = benchmark.select("item_id", described.alias("described")).select("item_id", "described.*")
-    named = checkpoint(named.withColumn("item", F.xxhash64("words"))).where(F.size("words") >= min_words)
+    named = checkpoint(named.withColumn("item", F.xxhash64("words"))).where(F.size("words") >= seed_words)
     items = named.drop("item_id").dropDuplicates(["item"])
     candidates = _candidates(docs, _seeds(docs, items, seed_words), seed_words)
 
@@ -62,12 +67,18 @@ def find_leaks(
     worded = salted_join(candidates, items.drop("grams"), ["item"], "key", "inner")
     work = suspects.dropDuplicates(["key"]).join(worded.groupBy("key").agg(wanted), "key")
     schema = "key struct<doc_id: long, text_hash: long>, item long, points long, first_word long, last_word long"
-    aligned = per_slice(work, _align_candidates, schema, "key", "wanted").where(F.col("points") >= MATCH * min_words)
+    aligned = per_slice(work, _align_candidates, schema, "key", "wanted")
 
     names = named.select("item", "item_id", (MATCH * F.size("words")).alias("perfect")).distinct()
     identified = salted_join(aligned, names, ["item"], "key", "inner", candidates.select("item", F.lit(1)))
     scored = identified.withColumn("score", F.col("points") / F.col("perfect"))
-    found = scored.where((F.col("score") >= min_score) | (F.col("points") >= MATCH * enough_words))
+    matches = scored.where((F.col("score") >= min_score) | (F.col("points") >= MATCH * enough_words))
+    is_long = F.col("points") >= MATCH * min_words
+    if named.where(close_score * F.size("words") < min_words).isEmpty():
+        found = matches.where(is_long)
+    else:
+        matches = checkpoint(matches.where(is_long | (F.col("score") >= close_score)))
+        found = matches.where(is_long).unionByName(_beyond_chance(docs, items, matches.where(~is_long)))
     return found.select("key", "key.doc_id", "item_id", "score", "first_word", "last_word")
 
 
@@ -76,9 +87,32 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **thresholds: float
     return without_keys(docs, checkpoint(find_leaks(docs, benchmark, **thresholds).select("key").distinct()))
 
 
+def _beyond_chance(docs: DataFrame, items: DataFrame, matches: DataFrame) -> DataFrame:
+    """The matches that the words of the corpus, put in random order, would hardly ever form.
+
+    An item's own copies do not make its words common. An edited copy is taken to have kept the commonest words.
+    """
+    copies = matches.groupBy("item").agg(F.count("*").alias("copies"))
+    words = checkpoint(items.join(copies, "item").select("item", "copies", F.explode("words").alias("word")))
+    # A repeated row is one copy, so its words are counted once too.
+    keyed = docs.select(document_key(docs).alias("key"), "text")
+    repeats = keyed.groupBy("key").agg(F.count("*").alias("rows")).where("rows > 1")
+    weighted = with_group_figures(keyed, repeats, ["key"]).fillna(1, ["rows"])
+    count = partial(_count_words, KeyFilter(words.select("word")))
+    counts = per_slice(weighted, count, "word long, places double", "rows")
+    places = checkpoint(counts.groupBy("word").agg(F.round(F.sum("places")).alias("places")))
+    total = places.agg(F.sum("places")).first()[0] or 1.0
+    share = F.greatest(F.col("places") - F.col("copies"), F.lit(1)) / total
+    shares = F.sort_array(F.collect_list(share), asc=False).alias("shares")
+    rated = salted_join(words, places, ["word"], "item").groupBy("item").agg(shares)
+    equal = F.slice("shares", 1, F.ceil(F.col("points") / MATCH).cast("int"))
+    expected = F.aggregate(equal, F.lit(total), lambda product, each: product * each)
+    return salted_join(matches, rated, ["item"], "key").where(expected <= _CHANCE_MATCHES).select(*matches.columns)
+
+
 def _seeds(docs: DataFrame, items: DataFrame, length: int) -> DataFrame:
-    """The items' n-grams that the documents have: ``gram``, ``item``, the ``offset`` in it, and its ``places``."""
-    grams = checkpoint(items.select("item", F.inline("grams")))
+    """Each ``gram`` of an ``item`` with ``places`` in the documents, its ``offset``, and whether it is ``alone``."""
+    grams = checkpoint(items.select("item", (F.size("grams") == 1).alias("alone"), F.inline("grams")))
     counts = per_slice(docs, partial(_count_grams, length, KeyFilter(grams.select("gram"))), "gram long, places long")
     places = counts.groupBy("gram").agg(F.sum("places").alias("places"))
     return checkpoint(salted_join(grams, places, ["gram"], "item", "inner"))
@@ -91,8 +125,9 @@ def _candidates(docs: DataFrame, seeds: DataFrame, length: int) -> DataFrame:
     hits = per_slice(keyed, partial(_locate_grams, length, KeyFilter(seeds.select("gram"))), schema, "key")
     vote = F.struct((F.col("word") - F.col("offset")).alias("start"), "offset")
     seeded = salted_join(hits, seeds.drop("places"), ["gram"], "key", "inner", seeds.select("gram", "places"))
-    votes = seeded.groupBy("key", "item").agg(F.sort_array(F.collect_set(vote)).alias("votes"))
-    agreed = F.filter("votes", lambda each, number: F.get("votes", number + 1)["start"] - each["start"] <= _DRIFT)
+    votes = seeded.groupBy("key", "item", "alone").agg(F.sort_array(F.collect_set(vote)).alias("votes"))
+    paired = F.filter("votes", lambda each, number: F.get("votes", number + 1)["start"] - each["start"] <= _DRIFT)
+    agreed = F.when(F.col("alone"), F.col("votes")).otherwise(paired)
     starts = F.array_distinct(agreed["start"]).alias("starts")
     return checkpoint(votes.select("key", "item", starts).where(F.size("starts") > 0))
 
@@ -132,6 +167,14 @@ def _count_grams(length: int, wanted: KeyFilter, texts: pa.Array) -> pa.Table:
     return pa.table(list(np.unique(grams, return_counts=True)), ["gram", "places"])
 
 
+def _count_words(wanted: KeyFilter, texts: pa.Array, rows: pa.Array) -> pa.Table:
+    """The places of each word that may be wanted, and of all others as word 0. Each text is shared by its ``rows``."""
+    words, bounds = _hashed_words(texts)
+    distinct, numbers = np.unique(np.where(wanted.may_hold(words), words, 0), return_inverse=True)
+    places = np.bincount(numbers, np.repeat(1 / rows.to_numpy(), np.diff(bounds)))
+    return pa.table({"word": distinct, "places": places.astype(float)})
+
+
 def _locate_grams(length: int, wanted: KeyFilter, texts: pa.Array, keys: pa.Array) -> pa.Table:
     grams, owner, word = _grams(*_hashed_words(texts), length, wanted)
     return pa.table({"key": keys.take(owner), "gram": grams, "word": word})
