@@ -13,7 +13,7 @@ from tests.support import assert_same_rows, frame, position, records, run, value
 from trackwatch.functions.geo import has_valid_coordinates, metres_from
 from trackwatch.functions.numbers import is_finite
 from trackwatch.functions.times import EPOCH
-from trackwatch.learning import centres, forecast, routes, speeds, verdicts
+from trackwatch.learning import boundaries, centres, forecast, routes, speeds, verdicts
 from trackwatch.operators.spatial import SectorIndex
 from trackwatch.plans import HELD_OUT_FROM, learning
 from trackwatch.schemas import PLACE
@@ -167,6 +167,14 @@ def test_a_lone_flight_is_its_own_route(spark, tmp_path):
     assert values(scored, "route", "route_flights", "stray_score") == [(1, 1, 0.0)]
 
 
+@pytest.mark.parametrize("cells", [35, 50])
+def test_sectors_over_one_spot_get_a_home_while_they_have_a_free_cell(spark, cells):
+    cell = f"id % {cells} AS column", "0L AS row"
+    claims = spark.range(40 * cells).selectExpr(f"string(id div {cells}) AS code", *cell, "1L AS own", "0L AS won")
+    homes = boundaries._homes(claims)
+    assert len(homes) == len({*homes.values()}) == min(40, cells)
+
+
 def test_redrawn_sectors_keep_their_place_and_share_the_load_more_evenly(archive):
     proposals = run(learning.learn_sector_boundaries, archive).cache()
     assert values(proposals, "code") == values(archive.sectors, "code")

@@ -19,7 +19,7 @@ from trackwatch.session import checkpoint
 # The map on which borders are chosen has at most this many columns and rows, each with an equal share of traffic.
 _MAP_SIDE = 256
 _CELL = ["column", "row"]
-# Of how many of its own cells a sector tries to hold one that no other holds.
+# How many of its free cells a sector is offered at a time. If others take them all, it is offered the next.
 _HOME_CHOICES = 16
 # Borders are moved this many degrees off the positions that define them, since edges belong to nobody.
 _OFF_EDGE = 1e-7
@@ -85,13 +85,21 @@ def _homes(claims: DataFrame) -> dict[tuple[int, int], str]:
     sector = Window.partitionBy("code")
     middle = (F.sum(F.col(name) * F.col("own")).over(sector) / F.sum("own").over(sector) for name in _CELL)
     placed = claims.withColumn("off_middle", F.hypot(*(F.col(name) - mean for name, mean in zip(_CELL, middle))))
-    ranked = placed.withColumn("choice", F.row_number().over(sector.orderBy(F.col("won") == 0, "off_middle", *_CELL)))
+    choice = F.row_number().over(sector.orderBy(F.col("won") == 0, "off_middle", *_CELL))
     choices = F.sort_array(F.collect_list(F.struct("choice", *_CELL))).alias("choices")
-    offers, homes = ranked.where(F.col("choice") <= _HOME_CHOICES).groupBy("code").agg(choices).collect(), {}
-    for code, cells in sorted(offers, key=lambda offer: (len(offer.choices), offer.code)):
-        if free := [(column, row) for _, column, row in cells if (column, row) not in homes]:
-            homes[free[0]] = code
-    return homes
+    unsettled, homes = placed, {}
+    while True:
+        ranked = unsettled.withColumn("choice", choice)
+        offers, housed = ranked.where(F.col("choice") <= _HOME_CHOICES).groupBy("code").agg(choices).collect(), 0
+        for code, cells in sorted(offers, key=lambda offer: (len(offer.choices), offer.code)):
+            if free := [(column, row) for _, column, row in cells if (column, row) not in homes]:
+                homes[free[0]] = code
+                housed += 1
+        if housed == len(offers):
+            return homes
+        held = [{"column": column, "row": row, "code": code} for (column, row), code in homes.items()]
+        taken = F.broadcast(claims.sparkSession.createDataFrame(pa.Table.from_pylist(held)))
+        unsettled = placed.join(taken, "code", "left_anti").join(taken, _CELL, "left_anti")
 
 
 def _tiles(density: np.ndarray, homes: np.ndarray) -> Iterator[tuple[tuple[int, int], np.ndarray]]:
