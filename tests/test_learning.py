@@ -162,6 +162,34 @@ def test_a_hundred_routes_are_found_and_a_short_detour_ranks_first(spark, tmp_pa
     assert (scored[-1]["icao24"], scored[-1]["deviation_km"]) == ("stray", pytest.approx(111, abs=3))
 
 
+def shapes(spark, points, name):
+    schema = ", ".join([f"{name} long", *(f"{axis} double" for axis in routes._SHAPE)])
+    return spark.createDataFrame([(number, *point) for number, point in enumerate(points.tolist())], schema)
+
+
+def test_the_nearest_route_is_exact_and_found_among_few(spark, monkeypatch):
+    random, within, pairs = np.random.default_rng(3), routes._within, []
+    cells, usual = random.uniform(-25, 25, (2500, 6)), random.uniform(-25, 25, (1000, 6))
+    cells[0] = 9000
+
+    def counted(*arguments):
+        pairs.append((near := within(*arguments)).count())
+        return near
+
+    monkeypatch.setattr(routes, "_within", counted)
+    found = routes._nearest_routes(shapes(spark, cells, "cell"), shapes(spark, usual, "route"), 5)
+    distances = np.array([np.sqrt(((usual - cell) ** 2).sum(axis=1) / 3) for cell in cells])
+    expected = [(number, row.argmin(), row.min() <= 5) for number, row in enumerate(distances)]
+    assert values(found, "cell", "route", "is_own") == expected
+    assert sum(pairs) < distances.size / 10
+
+
+def test_flights_that_only_cross_one_place_are_not_compared(spark):
+    courses = np.array([(-x, 0, x, -y, 0, y) for x in range(0, 600, 30) for y in range(0, 600, 30)], float)
+    cells = shapes(spark, courses, "cell")
+    assert values(routes._candidates(cells, cells, 5), "cell") == list(range(len(courses)))
+
+
 def test_a_lone_flight_is_its_own_route(spark, tmp_path):
     scored = routes.route_patterns(frame(spark, [position(0)]), str(tmp_path))
     assert values(scored, "route", "route_flights", "stray_score") == [(1, 1, 0.0)]

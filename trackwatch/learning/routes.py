@@ -30,6 +30,11 @@ _FLIGHT = ["icao24", "flight"]
 _LEAST_FLIGHTS = 3
 # A flight may be this many minutes ahead of or behind its route's usual progress without straying.
 _SLACK_MINUTES = 30
+_BOX = [f"box{number}" for number in range(len(_SHAPE))]
+# Comparing this many pairs of shapes takes no longer than one more pass of a search.
+_FEW_PAIRS = 1_000_000
+# No two shapes on the map are further apart.
+_WORLD_KM = math.hypot(360, 180) * _KM_PER_DEGREE
 
 
 def flight_minutes(positions: DataFrame, silence: float = 300) -> DataFrame:
@@ -111,41 +116,69 @@ def _shapes(minutes: DataFrame) -> DataFrame:
     )
 
 
-def _within(cells: DataFrame, others: DataFrame, reach: float) -> DataFrame:
-    """Each cell with every ``other`` whose shape is within ``reach``, as the root mean square ``distance``.
+def _boxes(reach: float) -> list[tuple[Column, float]]:
+    """A shape's middle, course and bend along each axis, each with the side of the boxes that it is cut into.
 
-    The middles of two such shapes are no further apart, so only neighbouring squares of the map are joined.
+    These are the shape's coordinates turned, so none differs between two shapes by more than their distance. Most
+    flights hardly bend, and then lie well inside one wide box.
     """
+    boxes = []
+    for axis in "xy":
+        first, middle, last = (F.col(f"{axis}{part}") for part in range(_PARTS))
+        boxes += [
+            ((first + middle + last) / 3, 2 * reach),
+            ((last - first) / math.sqrt(6), 2 * reach),
+            ((first - 2 * middle + last) / math.sqrt(18), 4 * reach),
+        ]
+    return boxes
 
-    def square(axis: str) -> Column:
-        return F.floor(sum(F.col(f"{axis}{part}") for part in range(_PARTS)) / (_PARTS * reach))
 
-    spread = others.withColumn("other", F.struct("*"))
-    for axis in "xy":
-        cells = cells.withColumn(axis, square(axis))
-        spread = spread.withColumn(axis, F.explode(F.sequence(square(axis) - 1, square(axis) + 1)))
-    distance = F.sqrt(sum((F.col(name) - F.col(f"other.{name}")) ** 2 for name in _SHAPE) / _PARTS)
-    near = cells.join(spread.select("x", "y", "other"), ["x", "y"]).withColumn("distance", distance)
+def _candidates(cells: DataFrame, others: DataFrame, reach: float) -> DataFrame:
+    """Each cell with every ``other`` whose shape may be within ``reach``, since it reaches into the cell's box.
+
+    Boxes are bounded in all six directions, so only so many cells fit into one, however many cross a place. Their
+    rows are few for the pairs that they make, so the number of tasks is not left to Spark's estimate by size.
+    """
+    # The margin keeps rounding from hiding a pair that is exactly ``reach`` apart.
+    own, spread, margin = {}, others.withColumn("other", F.struct("*")), reach * 1.000001
+    for name, (place, side) in zip(_BOX, _boxes(reach)):
+        first, own[name], last = (F.floor((place + shift) / side + 0.5) for shift in (-margin, 0, margin))
+        spread = spread.withColumn(name, F.explode(F.array(first, first + 1, first + 2))).where(F.col(name) <= last)
+    spark = cells.sparkSession
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    boxed = cells.withColumns(own).repartition(tasks, *_BOX).hint("shuffle_hash")
+    return boxed.join(spread.select(*_BOX, "other").repartition(tasks, *_BOX), _BOX).drop(*_BOX)
+
+
+def _within(cells: DataFrame, others: DataFrame, reach: float) -> DataFrame:
+    """Each cell with every ``other`` whose shape is within ``reach``, as the root mean square ``distance``."""
+    squares = " + ".join(f"({name} - other.{name}) * ({name} - other.{name})" for name in _SHAPE)
+    near = _candidates(cells, others, reach).withColumn("distance", F.sqrt(F.expr(squares) / _PARTS))
     return near.where(F.col("distance") <= reach)
 
 
 def _routes(cells: DataFrame, reach: float) -> DataFrame:
     """The cells that are the busiest within reach, if enough flights are within reach of them."""
-    busiest = F.max_by("other.cell", F.struct("other.flights", "other.cell")).alias("busiest")
-    around = _within(cells, cells, reach).groupBy(*cells.columns).agg(busiest, F.sum("other.flights").alias("near"))
-    peaks = checkpoint(around.where("cell = busiest"))
+    busier = F.expr("other.flights > flights OR other.flights = flights AND other.cell > cell")
+    figures = F.bool_or(busier).alias("outdone"), F.sum("other.flights").alias("near")
+    peaks = checkpoint(_within(cells, cells, reach).groupBy(*cells.columns).agg(*figures).where("NOT outdone"))
     least = min(_LEAST_FLIGHTS, peaks.agg(F.max("near")).first()[0] or 0)
     usual = peaks.where(F.col("near") >= least).withColumn("quiet", -F.col("near"))
     return with_rank(usual, ["quiet", "cell"], "route").select("route", *_SHAPE)
 
 
 def _nearest_routes(cells: DataFrame, routes: DataFrame, route_km: float) -> DataFrame:
-    """The nearest ``route`` of each cell, and whether it ``is_own``. The search widens for those that find none."""
-    reach, found = route_km, []
-    while not found or not cells.isEmpty():
+    """The nearest ``route`` of each cell, and whether it ``is_own``.
+
+    The search widens for those that find none. It only doubles, so that a cell meets few routes beyond its nearest.
+    """
+    reach, found, left, route_count = route_km, [], 0, routes.count()
+    while not found or left:
         near = _within(cells, routes, reach).select("cell", "distance", "other.route")
         found.append(checkpoint(first_per_key(near, ["cell"], ["distance", "route"])))
-        cells, reach = checkpoint(cells.join(found[-1], "cell", "left_anti")), 8 * reach
+        cells = checkpoint(cells.join(found[-1], "cell", "left_anti"))
+        left = cells.count()
+        reach = 2 * (reach if left * route_count > _FEW_PAIRS else _WORLD_KM)
     return reduce(DataFrame.union, found).select("cell", "route", (F.col("distance") <= route_km).alias("is_own"))
 
 
