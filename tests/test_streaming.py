@@ -7,6 +7,7 @@ from concurrent.futures import ProcessPoolExecutor
 from datetime import datetime, timezone
 from itertools import count
 from multiprocessing import get_context
+from random import Random
 
 import pyarrow.parquet as pq
 import pytest
@@ -38,7 +39,7 @@ from trackwatch.streaming.board import BoardService, LostContactService, StoreBo
 from trackwatch.streaming.detection import DetectorService, StoreDetectorService, VectorDetectorService
 from trackwatch.streaming.ingest import DedupeService, IngestService
 from trackwatch.streaming.sectors import AlertLoadService, CrossingService, SectorCountService, placed_events
-from trackwatch.streaming.stateful import detect_in_stream
+from trackwatch.streaming.stateful import detect_in_stream, lanes_for
 
 
 class Feed:
@@ -157,6 +158,29 @@ def test_a_state_row_holds_only_the_recent_readings_of_one_aircraft(spark, feed,
     assert values(state.selectExpr("size(value.groupState.time) AS readings"), "readings") == [12] * 20
 
 
+def test_lanes_give_the_same_events_from_few_state_rows(spark, feed, tmp_path):
+    random, vectors = Random(4), feed(VECTOR)
+    sent = [
+        vector(second, random.choice([100.0, 160.0, None]), second + random.choice([0, 3, 40, 90]), icao24=f"a{n}")
+        for n in range(60)
+        for second in random.choices(range(200, 380, 5), k=30)
+    ]
+    sent.sort(key=lambda row: row["poll_time"])
+    lanes = lanes_for(frame(spark, sent, VECTOR), aircraft_per_lane=25)
+    assert lanes == 3
+    for rows in (sent[:900], sent[900:]):
+        stream = vectors.send(*rows)
+        for each in (None, lanes):
+            writer = detect_in_stream(stream, lanes=each).writeStream.trigger(availableNow=True)
+            writer.start(f"{tmp_path}/events{each}", checkpointLocation=f"{tmp_path}/state{each}").awaitTermination()
+    apart, together = (spark.read.parquet(f"{tmp_path}/events{each}") for each in (None, lanes))
+    assert apart.count() > 100
+    assert_same_rows(together, apart)
+    apart, together = (spark.read.format("statestore").load(f"{tmp_path}/state{each}") for each in (None, lanes))
+    sizes = [values(state.selectExpr("size(value.groupState.time) AS size"), "size") for state in (apart, together)]
+    assert len(sizes[0]) == 20 * len(sizes[1]) > 0 and sum(sizes[0]) == sum(sizes[1])
+
+
 def test_a_backlog_is_worked_off_in_batches_of_limited_size(store, feed, tmp_path):
     positions = feed(POSITION)
     for second in range(3):

@@ -23,7 +23,7 @@ from trackwatch.streaming.ingest import DedupeService, IngestService
 from trackwatch.streaming.replay import Replay, deliveries
 from trackwatch.streaming.sectors import AlertLoadService, CrossingService, SectorCountService, placed_events
 from trackwatch.streaming.service import Service
-from trackwatch.streaming.stateful import detect_in_stream
+from trackwatch.streaming.stateful import detect_in_stream, lanes_for
 
 
 def _play(service: Service, replay: Replay) -> None:
@@ -98,8 +98,9 @@ def stream_detect_stateful(
     It does not wait for a cycle and needs no store, so any streaming sink can take the events.
     """
     folder = scratch_folder(spark, "live-events")
-    replay = Replay(Archive(spark, data_dir).vectors, "poll_time", installments)
-    events = detect_in_stream(replay.stream, settings)
+    vectors = Archive(spark, data_dir).vectors
+    replay = Replay(vectors, "poll_time", installments)
+    events = detect_in_stream(replay.stream, settings, lanes_for(vectors))
     writer = events.writeStream.option("checkpointLocation", f"{folder}/progress").trigger(availableNow=True)
     for _ in deliveries(replay):
         writer.start(f"{folder}/events", format="parquet").awaitTermination()

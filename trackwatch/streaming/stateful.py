@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+import math
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import partial
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from trackwatch.functions.times import gap_seconds, micros, watermark_time
+from trackwatch.functions.times import gap_seconds, micros, period_number, watermark_time
 from trackwatch.operators.detection import build_evidence
 from trackwatch.operators.ingest import VECTOR_ARRIVAL, is_late, normalize_positions, usable_vectors
 from trackwatch.operators.sequences import SLICE, overlapping_slices, slice_seconds
@@ -19,6 +21,7 @@ from trackwatch.settings import DEFAULTS, Settings
 
 _ARRAY_TYPES = {"string": object, "long": np.int64, "double": np.float64}
 _READING = {"time": "long", "arrival": "long", "vector_id": "long", "velocity": "double", "callsign": "string"}
+_ADDRESSED_READING = {"icao24": "string", **_READING}
 _FINDING = {
     "icao24": "string",
     "callsign": "string",
@@ -28,9 +31,20 @@ _FINDING = {
     "last_contact": "long",
     "detected_at": "long",
 }
+AIRCRAFT_PER_LANE = 4000
 
+# Arrays of equal length by column name.
+Readings = dict[str, np.ndarray]
 
-def detect_in_stream(vectors: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+
+def lanes_for(recorded: DataFrame, aircraft_per_lane: int = AIRCRAFT_PER_LANE) -> int:
+    """The ``lanes`` that hold about ``aircraft_per_lane`` each in the busiest slice of some recorded vectors."""
+    slices = recorded.groupBy(period_number("last_contact", slice_seconds(recorded)))
+    busiest = slices.agg(F.approx_count_distinct("icao24").alias("aircraft")).agg(F.max("aircraft")).first()[0]
+    return math.ceil((busiest or 1) / aircraft_per_lane)
+
+
+def detect_in_stream(vectors: DataFrame, settings: Settings = DEFAULTS, lanes: int | None = None) -> DataFrame:
     """Turn a stream of vectors, in order of arrival, into a stream of events without waiting for a cycle.
 
     A vector that arrives within the lookback is slotted into its track by event time and compared with
@@ -38,23 +52,30 @@ def detect_in_stream(vectors: DataFrame, settings: Settings = DEFAULTS) -> DataF
     the pair.
 
     State is kept per aircraft and slice of time. It holds only the readings that a later vector can still meet,
-    and expires with them. The width of a slice may not change for an existing checkpoint.
+    and expires with them. Spark takes milliseconds to pass a row of state to Python and back, far longer than one
+    aircraft's readings take. So for heavy traffic give ``lanes``, as from ``lanes_for``: the aircraft are then dealt
+    over that many rows per slice, with the same events. Neither that number nor the width of a slice may change for
+    an existing checkpoint.
     """
     timely = usable_vectors(vectors, settings.box).where(~is_late(settings.lookback))
     times = {"time": F.unix_micros("last_contact"), "arrival": F.unix_micros("poll_time")}
-    copies = normalize_positions(timely, *VECTOR_ARRIVAL).withColumns(times).select("icao24", *_READING)
+    copies = normalize_positions(timely, *VECTOR_ARRIVAL).withColumns(times).select(*_ADDRESSED_READING)
     readings = copies.mapInPandas(_drop_repeats, copies.schema).withColumns(
         {"last_contact": F.timestamp_micros("time"), "clock": watermark_time(F.timestamp_micros("arrival"))}
     )
+    lane, remembered = "icao24", _READING
+    if lanes is not None:
+        lane, remembered = "lane", _ADDRESSED_READING
+        readings = readings.withColumn(lane, F.pmod(F.xxhash64("icao24"), F.lit(lanes)))
     findings = (
         overlapping_slices(readings, back=settings.max_gap)
-        .select("icao24", SLICE, "clock", *_READING)
+        .select(lane, SLICE, "clock", *remembered)
         .withWatermark("clock", f"{settings.lookback + 1} seconds")
-        .groupBy("icao24", SLICE)
+        .groupBy(lane, SLICE)
         .applyInPandasWithState(
-            partial(_update_slice, settings, micros(slice_seconds(vectors))),
+            partial(_update_slice, settings, micros(slice_seconds(vectors)), list(remembered)),
             ", ".join(f"{name} {kind}" for name, kind in _FINDING.items()),
-            ", ".join(f"{name} array<{kind}>" for name, kind in _READING.items()),
+            ", ".join(f"{name} array<{kind}>" for name, kind in remembered.items()),
             "append",
             GroupStateTimeout.EventTimeTimeout,
         )
@@ -71,68 +92,86 @@ def _drop_repeats(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _update_slice(
-    settings: Settings, width: int, key: tuple[str, int], batches: Iterable[pd.DataFrame], state: GroupState
+    settings: Settings,
+    width: int,
+    remembered: Sequence[str],
+    key: tuple[str | int, int],
+    batches: Iterable[pd.DataFrame],
+    state: GroupState,
 ) -> Iterator[pd.DataFrame]:
-    """Add a batch's readings to those of one aircraft and slice, and give the findings that they complete."""
+    """Add a batch's readings to those of one slice of an aircraft or lane, and give the findings that they complete."""
     if state.hasTimedOut:
         state.remove()
         return
     start = int(key[1]) * width
-    known = _as_readings(state.get if state.exists else [[]] * len(_READING), is_new=False)
-    arrived = (_as_readings([batch[name] for name in _READING], is_new=True) for batch in batches)
-    readings = _first_copies(np.concatenate([known, *arrived]))
+    known = [{"icao24": key[0], **dict(zip(remembered, state.get))}] if state.exists else []
+    parts = [_as_readings(old, is_new=False) for old in known] + [_as_readings(new, is_new=True) for new in batches]
+    readings = _first_copies({name: np.concatenate([part[name] for part in parts]) for name in parts[0]})
     # A reading within the lookback needs its predecessor, which tells whether it has been flagged already.
-    needed = readings[readings["time"] >= readings["arrival"].max() - micros(settings.lookback + settings.max_gap)]
-    state.update(tuple(needed[name].tolist() for name in _READING))
+    heard = np.maximum.reduceat(readings["arrival"], np.flatnonzero(_starts(readings["aircraft"])))
+    needed = readings["time"] >= heard[readings["aircraft"]] - micros(settings.lookback + settings.max_gap)
+    state.update(tuple(readings[name][needed].tolist() for name in remembered))
     expiry = (start + width + micros(settings.lookback)) // 1000
     state.setTimeoutTimestamp(max(expiry, state.getCurrentWatermarkMs()) + 1)
 
-    readings = readings[~np.isnan(readings["velocity"])]
+    readings = _take(readings, ~np.isnan(readings["velocity"]))
     older, newer = _first_flagged_pairs(readings, settings)
     wanted = (readings["is_new"][older] | readings["is_new"][newer]) & (readings["time"][newer] >= start)
     if wanted.any():
-        old, new = readings[older[wanted]], readings[newer[wanted]]
+        old, new = _take(readings, older[wanted]), _take(readings, newer[wanted])
         figures = old["velocity"], new["velocity"], old["time"], new["time"], np.maximum(old["arrival"], new["arrival"])
-        yield pd.DataFrame(dict(zip(_FINDING, (key[0], new["callsign"], *figures))))
+        yield pd.DataFrame(dict(zip(_FINDING, (new["icao24"], new["callsign"], *figures))))
+
+
+def _as_readings(columns: Mapping[str, Sequence] | pd.DataFrame, *, is_new: bool) -> Readings:
+    """A column that is a single value holds for all readings."""
+    size = len(columns["time"])
+    arrays = {name: np.asarray(columns[name], _ARRAY_TYPES[kind]) for name, kind in _ADDRESSED_READING.items()}
+    return {name: np.broadcast_to(values, size) for name, values in {**arrays, "is_new": is_new}.items()}
+
+
+def _take(readings: Readings, rows: np.ndarray) -> Readings:
+    return {name: values[rows] for name, values in readings.items()}
 
 
-def _as_readings(columns: Sequence[Sequence], *, is_new: bool) -> np.ndarray:
-    layout = [(name, _ARRAY_TYPES[kind]) for name, kind in _READING.items()]
-    readings = np.empty(len(columns[0]), [*layout, ("is_new", bool)])
-    for name, values in zip(readings.dtype.names, [*columns, is_new]):
-        readings[name] = values
-    return readings
+def _starts(values: np.ndarray) -> np.ndarray:
+    """Whether each value is the first of a run of equal ones."""
+    starts = np.ones(len(values), bool)
+    starts[1:] = values[1:] != values[:-1]
+    return starts
 
 
-def _first_copies(readings: np.ndarray) -> np.ndarray:
-    """The first reading to arrive of each observation, sorted by time."""
-    readings = readings[np.lexsort((readings["vector_id"], readings["arrival"]))]
-    return readings[np.unique(readings["time"], return_index=True)[1]]
+def _first_copies(readings: Readings) -> Readings:
+    """The first reading to arrive of each observation, sorted by ``aircraft``, which numbers them from 0, and time."""
+    aircraft = pa.array(readings["icao24"], pa.string()).dictionary_encode().indices.to_numpy()
+    order = np.lexsort((readings["vector_id"], readings["arrival"], readings["time"], aircraft))
+    is_first = _starts(aircraft[order]) | _starts(readings["time"][order])
+    return _take({**readings, "aircraft": aircraft}, order[is_first])
 
 
-def _first_flagged_pairs(readings: np.ndarray, settings: Settings) -> tuple[np.ndarray, np.ndarray]:
-    """For readings sorted by time, the two rows of the first anomalous pair that ends at each."""
-    rows, last = np.arange(len(readings)), len(readings) - 1
-    turn = np.argsort(np.lexsort((readings["vector_id"], readings["arrival"])))
-    older = np.concatenate([_nearest_earlier(turn), rows])
-    newer = np.concatenate([rows, last - _nearest_earlier(turn[::-1])[::-1]])
+def _first_flagged_pairs(readings: Readings, settings: Settings) -> tuple[np.ndarray, np.ndarray]:
+    """For readings sorted by aircraft and time, the two rows of the first anomalous pair that ends at each."""
+    aircraft, time, arrival, velocity = (readings[name] for name in ("aircraft", "time", "arrival", "velocity"))
+    rows, last = np.arange(len(time)), len(time) - 1
+    turn = np.argsort(np.lexsort((readings["vector_id"], arrival)))
+    older = np.concatenate([_nearest_earlier(turn, aircraft), rows])
+    newer = np.concatenate([rows, last - _nearest_earlier(turn[::-1], aircraft[::-1])[::-1]])
     paired = (older >= 0) & (newer <= last)
     older, newer = older[paired], newer[paired]
 
-    old, new = readings[older], readings[newer]
-    gap = (new["time"] - old["time"]) / 1e6
-    in_lookback = old["time"] >= np.maximum(old["arrival"], new["arrival"]) - micros(settings.lookback)
+    gap = (time[newer] - time[older]) / 1e6
+    in_lookback = time[older] >= np.maximum(arrival[older], arrival[newer]) - micros(settings.lookback)
     with np.errstate(all="ignore"):
-        abrupt = np.abs(new["velocity"] - old["velocity"]) / gap > settings.threshold
+        abrupt = np.abs(velocity[newer] - velocity[older]) / gap > settings.threshold
     flagged = np.flatnonzero((gap <= settings.max_gap) & in_lookback & abrupt)
     flagged = flagged[np.argsort(np.maximum(turn[older], turn[newer])[flagged])]
     first = flagged[np.unique(newer[flagged], return_index=True)[1]]
     return older[first], newer[first]
 
 
-def _nearest_earlier(turn: np.ndarray) -> np.ndarray:
-    """For each row, the closest row above it that had its turn earlier; -1 if there is none."""
-    nearest = np.arange(len(turn)) - 1
+def _nearest_earlier(turn: np.ndarray, aircraft: np.ndarray) -> np.ndarray:
+    """For each row, the closest row of its aircraft above it that had its turn earlier; -1 if there is none."""
+    nearest = np.where(_starts(aircraft), -1, np.arange(len(turn)) - 1)
     searching = np.arange(1, len(turn))
     while len(searching := searching[(nearest[searching] >= 0) & (turn[nearest[searching]] > turn[searching])]):
         nearest[searching] = nearest[nearest[searching]]
