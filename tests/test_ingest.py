@@ -5,6 +5,7 @@ The broken responses and vectors in these tests are made up.
 
 from __future__ import annotations
 
+import gzip
 import json
 
 import pytest
@@ -111,6 +112,36 @@ def test_plain_response_files_are_ranked_by_their_own_time(store, tmp_path):
     assert values(store.unreadable_files.read(), "source_file") == ["d.json"]
 
 
+def test_many_small_response_files_are_read_by_few_tasks(store, tmp_path, monkeypatch):
+    cores, settings = store.spark.sparkContext.defaultParallelism, store.spark.conf
+    open_cost, checkpointed, tasks = settings.get("spark.sql.files.openCostInBytes"), jobs.checkpointed, []
+    (folder := tmp_path / "responses").mkdir()
+    for second in range(100 * cores):
+        (folder / f"{second}.json").write_text(json.dumps({"states": [state(second)]}))
+
+    def counted(rows):
+        tasks.append(rows.rdd.getNumPartitions())
+        return checkpointed(rows)
+
+    monkeypatch.setattr(jobs, "checkpointed", counted)
+    assert jobs.ingest_landed(store, Landing(store.spark, str(folder), RESPONSES).read()) == (100 * cores,) * 3
+    assert cores / 2 < tasks[0] <= 2 * cores
+    assert settings.get("spark.sql.files.openCostInBytes") == open_cost
+
+
+def test_responses_read_alike_with_and_without_a_compressed_neighbour(spark, tmp_path):
+    def bodies():
+        files = Landing(spark, str(tmp_path), RESPONSES).read()
+        return values(files.selectExpr("source_file", "binary(body) AS body"), "source_file", "body")
+
+    plain = [("a.json", b'\xef\xbb\xbf{\r\n"time": 1}\n'), ("b.json", b'{"\xff\xc3\xa9": 2}')]
+    for name, body in [*plain, ("empty.json", b"")]:
+        (tmp_path / name).write_bytes(body)
+    assert bodies() == plain
+    (tmp_path / "c.json.gz").write_bytes(gzip.compress(b"{}"))
+    assert bodies() == [*plain, ("c.json.gz", b"{}")]
+
+
 def test_the_first_usable_vector_wins_and_a_second_run_adds_nothing(any_store):
     first = poll(0, [state(velocity=1.0, on_ground=True), state(velocity=2.0), state(velocity=3.0), "junk"])
     second = poll(10, [state(velocity=4.0), state(10, velocity=5.0), state(9, velocity="6")])

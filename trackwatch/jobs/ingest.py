@@ -14,7 +14,7 @@ from trackwatch.functions.text import clean_callsign
 from trackwatch.jobs.writes import insert_new, rows_beside, upsert, with_id
 from trackwatch.operators import ingest
 from trackwatch.schemas import OBSERVATION, OBSERVATION_KEY
-from trackwatch.session import cached, checkpoint, checkpointed, side_by_side, widened
+from trackwatch.session import cached, checkpoint, checkpointed, packing_small_files, side_by_side, widened
 from trackwatch.settings import DEFAULTS, BoundingBox
 from trackwatch.sources.snapshots import explode_vectors, parse_responses, typed_vectors
 from trackwatch.sources.store import Store
@@ -53,9 +53,7 @@ def ingest_response_files(store: Store, files: DataFrame, box: BoundingBox = DEF
 
     Files that hold something other than a JSON object are listed in the table ``unreadable_files``.
     """
-    vectors = typed_vectors(parse_responses(widened(files)), keep_empty=True)
-    origin = ["source_file", "saved_at", "good", "response_time", "pos"]
-    with checkpointed(ingest.judge_polled_vectors(vectors, box, origin)) as judged:
+    with packing_small_files(files.sparkSession), checkpointed(_judged_files(files, box)) as judged:
         new = insert_new(store.positions, with_id(ingest.positions_from_files(judged)), source=judged.where("kept"))
         fetched, kept, unreadable = judged.selectExpr("count(pos)", "count_if(kept)", "count_if(NOT good)").first()
         if unreadable:
@@ -65,6 +63,11 @@ def ingest_response_files(store: Store, files: DataFrame, box: BoundingBox = DEF
     return _logged(IngestReport(fetched, kept, new.count()))
 
 
+def _judged_files(files: DataFrame, box: BoundingBox) -> DataFrame:
+    vectors = typed_vectors(parse_responses(widened(files)), keep_empty=True)
+    return ingest.judge_polled_vectors(vectors, box, ["source_file", "saved_at", "good", "response_time", "pos"])
+
+
 def ingest_landed(store: Store, landed: DataFrame, box: BoundingBox = DEFAULTS.box) -> IngestReport:
     """Store the new observations in polls or in plain response files, whichever have landed."""
     return (ingest_response_files if "source_file" in landed.columns else ingest_polls)(store, landed, box)

@@ -28,6 +28,7 @@ RECOMMENDED_CONFIG = {
 # Files that are read back at once should split evenly among the readers, and a row group cannot be split.
 SMALL_ROW_GROUPS = {"parquet.block.size": 8 * 2**20}
 _ONE_TASK_BYTES = 64 * 2**20
+_SMALL_FILE_PACKING = {"spark.sql.files.openCostInBytes": "16k", "spark.sql.files.maxPartitionBytes": "32m"}
 
 
 def get_session(config: Mapping[str, str] | None = None) -> SparkSession:
@@ -92,6 +93,22 @@ def widened(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
 
 
+@contextmanager
+def packing_small_files(spark: SparkSession) -> Iterator[None]:
+    """For one block, fill the session's tasks with files by their true size, up to about 2,000 each.
+
+    By default Spark counts every file as 4 MB, so it starts a task for every 32, however small they are.
+    """
+    earlier = {name: spark.conf.get(name) for name in _SMALL_FILE_PACKING}
+    try:
+        for name, value in _SMALL_FILE_PACKING.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in earlier.items():
+            spark.conf.set(name, value)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors while a block uses them. Lost partitions are recomputed."""

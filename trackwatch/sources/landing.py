@@ -5,11 +5,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 # The format of plain saved responses: one whole JSON document per file, without poll time or status.
 RESPONSES = "responses"
+_COMPRESSED = r"(?i)\.(bz2|deflate|gz|gzip|lz4|lzo|snappy|zst|zstd)$"
 
 
 @dataclass(frozen=True)
@@ -27,6 +29,11 @@ class Landing:
 
     def read(self, schema: StructType | None = None) -> DataFrame:
         """All files that have landed so far."""
+        if self.file_format == RESPONSES:
+            # Only the text reader unpacks files, but it takes several times as long to open one.
+            files = self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
+            if files.where(F.col("_metadata.file_name").rlike(_COMPRESSED)).isEmpty():
+                return _responses(files, "content")
         return self._load(self.spark.read, schema)
 
     def stream(self, schema: StructType | None = None) -> DataFrame:
@@ -37,8 +44,12 @@ class Landing:
     def _load(self, reader: DataFrameReader | DataStreamReader, schema: StructType | None) -> DataFrame:
         if self.file_format != RESPONSES:
             return reader.load(self.path, self.file_format, schema, recursiveFileLookup=True)
-        return reader.text(self.path, wholetext=True, recursiveFileLookup=True).selectExpr(
-            "url_decode(replace(_metadata.file_name, '+', '%2B')) AS source_file",
-            "_metadata.file_modification_time AS saved_at",
-            "value AS body",
-        )
+        return _responses(reader.text(self.path, wholetext=True, recursiveFileLookup=True), "value")
+
+
+def _responses(files: DataFrame, body: str) -> DataFrame:
+    return files.selectExpr(
+        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS source_file",
+        "_metadata.file_modification_time AS saved_at",
+        f"string({body}) AS body",
+    )
