@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, at, crash_before, event, frame, position, values, vector
 from trackwatch.functions.times import DAY, HOUR
-from trackwatch.jobs import maintenance, migration
+from trackwatch.jobs import maintenance, migration, scheduled
 from trackwatch.jobs.detection import store_and_alert
 from trackwatch.jobs.scheduled import run_batch
 from trackwatch.jobs.writes import BROADCAST_KEY_BYTES, insert_new, rows_beside, upsert
@@ -232,3 +232,15 @@ def test_scheduled_runs_pair_across_their_boundary_and_can_stop_anywhere(store):
     assert times(store) == [-5, 5]
     for table in (store.events, store.alerts):
         assert values(table.read(), "last_contact", "detected_at") == [(at(5), at(HOUR))]
+
+
+def test_a_large_scheduled_run_pairs_without_first_joining_the_store_to_itself(store):
+    history = [position(-30, 10), position(-20, 50), position(-10, 50), position(10, 200)]
+    store.positions.append(frame(store.spark, history))
+    fleet = store.spark.range(120_000).selectExpr("id AS vector_id", "concat('a', id) AS icao24")
+    vectors = fleet.crossJoin(frame(store.spark, [vector(0, 100)], VECTOR).drop(*fleet.columns))
+    with patch.object(scheduled, "positions_near", wraps=scheduled.positions_near) as joined:
+        positions, events = run_batch(store, vectors, at(0))
+    assert (positions.inserted, events.inserted) == (120_000, 2)
+    assert values(store.events.read(), "prev_contact", "last_contact") == [(at(-10), at(0)), (at(0), at(10))]
+    joined.assert_not_called()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import datetime
 from typing import NamedTuple
 
@@ -14,10 +15,15 @@ from trackwatch.jobs.ingest import append_vectors
 from trackwatch.jobs.maintenance import prune_history
 from trackwatch.jobs.migration import migrate_store
 from trackwatch.operators.detection import anomalous_pairs, build_evidence
-from trackwatch.operators.ingest import usable_vectors
+from trackwatch.operators.ingest import refusal_reason
 from trackwatch.operators.sequences import positions_near
+from trackwatch.session import side_by_side
 from trackwatch.settings import DEFAULTS, Settings
 from trackwatch.sources.store import Store
+from trackwatch.sources.table import Table
+
+# Around so few new positions, picking out the stored ones is cheap. For more it costs more than pairing them all.
+_FEW_VECTORS = 100_000
 
 
 class TableReport(NamedTuple):
@@ -30,6 +36,14 @@ class TableReport(NamedTuple):
     oldest_kept: datetime | None
 
 
+class _Backlog(NamedTuple):
+    """The last arrival among some vectors in microseconds, how many are usable, and the hours around those."""
+
+    latest: int | None
+    usable: int
+    hours: Collection[int]
+
+
 def run_batch(
     store: Store, vectors: DataFrame, run_time: datetime, settings: Settings = DEFAULTS, *, take_all: bool = False
 ) -> list[TableReport]:
@@ -46,27 +60,44 @@ def run_batch(
     if not take_all:
         due &= F.col("poll_time") <= instant(run_time)
     inserted = [0, 0]
-    if (latest := vectors.where(due).agg(F.max(F.unix_micros("poll_time"))).first()[0]) is not None:
+    if (backlog := _backlog(vectors.where(due), settings)).latest is not None:
         positions = append_vectors(store, vectors.where(due), settings.box)
-        found = _completed_anomalies(store, usable_vectors(vectors.where(due), settings.box), due, settings)
+        found = _completed_anomalies(store, backlog, due, settings)
         events = store_and_alert(store, found.withColumn("detected_at", instant(run_time)))
-        inserted = [positions.count(), events.count()]
-        memory.save({"taken_until": latest})
-
-    deleted, reports = prune_history(store, run_time, settings.retention), []
-    for (name, table), count in zip(store.history.items(), inserted):
-        kept, oldest = table.read().agg(F.count("*"), F.min(F.unix_micros(table.time_column))).first()
-        oldest_kept = from_micros(oldest) if kept else None
-        reports.append(TableReport(name, count, sum(deleted[name].values()), kept, oldest_kept))
-    return reports
-
-
-def _completed_anomalies(store: Store, vectors: DataFrame, is_new: Column, settings: Settings) -> DataFrame:
-    """The evidence of the stored pairs with a new position. Only the hours around the vectors are opened."""
-    gap = settings.max_gap
-    around = F.sequence(*(period_number(shifted("last_contact", seconds), HOUR) for seconds in (-gap, gap)))
-    hours = vectors.select(F.explode(around).alias("hour")).agg(F.collect_set("hour")).first()[0]
-    stored = store.positions.read_parts(store.positions.parts(hours)).withColumn("is_new", is_new)
-    near = positions_near(stored, stored.where("is_new"), F.col("last_contact"), gap, gap)
-    pairs = anomalous_pairs(near, settings, "is_new").where("is_new OR prev_is_new")
+        inserted = side_by_side(store.spark, DataFrame.count, [positions, events])
+        memory.save({"taken_until": backlog.latest})
+
+    deleted = prune_history(store, run_time, settings.retention)
+    held = side_by_side(store.spark, _held, store.history.values())
+    tables = zip(store.history, inserted, held)
+    return [TableReport(name, count, sum(deleted[name].values()), *kept) for name, count, kept in tables]
+
+
+def _held(table: Table) -> tuple[int, datetime | None]:
+    """The number of a table's rows, and the time of the oldest."""
+    kept, oldest = table.read().agg(F.count("*"), F.min(F.unix_micros(table.time_column))).first()
+    return kept, from_micros(oldest) if kept else None
+
+
+def _backlog(vectors: DataFrame, settings: Settings) -> _Backlog:
+    """Sum up the vectors in one pass."""
+    is_usable, gap = refusal_reason(settings.box).isNull(), settings.max_gap
+    ends = (F.when(is_usable, period_number(shifted("last_contact", seconds), HOUR)) for seconds in (-gap, gap))
+    counted = vectors.groupBy(*ends).agg(F.count("*"), F.max(F.unix_micros("poll_time")))
+    spans = counted.toDF("first", "last", "vectors", "latest").collect()
+    usable = [span for span in spans if span.first is not None]
+    return _Backlog(
+        max((span.latest for span in spans if span.latest is not None), default=None),
+        sum(span.vectors for span in usable),
+        {hour for span in usable for hour in range(span.first, span.last + 1)},
+    )
+
+
+def _completed_anomalies(store: Store, backlog: _Backlog, is_new: Column, settings: Settings) -> DataFrame:
+    """The evidence of the stored pairs with a new position. Only the hours around the backlog are opened."""
+    stored = store.positions.read_parts(store.positions.parts(backlog.hours)).withColumn("is_new", is_new)
+    if backlog.usable <= _FEW_VECTORS:
+        gap = settings.max_gap
+        stored = positions_near(stored, stored.where("is_new"), F.col("last_contact"), gap, gap)
+    pairs = anomalous_pairs(stored, settings, "is_new").where("is_new OR prev_is_new")
     return build_evidence(pairs, settings.threshold)

@@ -68,7 +68,8 @@ def normalize_positions(vectors: DataFrame, *extra: str) -> DataFrame:
 
 def first_arrivals(vectors: DataFrame, arrival: Sequence[str] = VECTOR_ARRIVAL) -> DataFrame:
     """The vector that came first for each observation. Later corrections never replace it."""
-    return first_per_key(vectors, OBSERVATION_KEY, arrival)
+    # Spark sorts by the key, and times are quicker to compare than addresses.
+    return first_per_key(vectors, ["last_contact", "icao24"], arrival)
 
 
 def positions_from_vectors(vectors: DataFrame, box: BoundingBox = DEFAULTS.box) -> DataFrame:
